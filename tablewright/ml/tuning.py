@@ -63,8 +63,8 @@ def tree_fold_areas(
     """The held-out area under ROC of each probability tree in each fold; features are learned anew per fold."""
 
     def held_out_area(tree: Tree, training: DataFrame, held_out: DataFrame) -> float | None:
-        scored = with_probability(held_out, fit_probability_tree(training, featurizer, label, tree))
-        return area_under_roc(scored, "score", label, weight=WEIGHT).first().auc
+        scored = with_probability(held_out, fit_probability_tree(training, featurizer, label, tree), "_score")
+        return area_under_roc(scored, "_score", label, weight=WEIGHT).first().auc
 
     return cross_validate(examples, trees, held_out_area, n_folds)
 

@@ -6,8 +6,11 @@ Every reader here takes either form and gives the same rows.
 """
 
 import os.path
+from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -22,9 +25,6 @@ LINE_SCHEMA = "file_name string, line_no bigint, line string"
 # Compression formats in which a file can only be read from its start.
 _UNSPLITTABLE = (".gz", ".zst", ".deflate", ".snappy", ".lz4")
 
-# Control characters that no delivery holds in a row; as separator, they make the CSV reader keep lines whole.
-_NO_SEPARATOR = "\x1f\x1e\x1d\x1c"
-
 
 def is_parquet(location: str) -> bool:
     """Whether ``location`` names Parquet data and not text files."""
@@ -95,13 +95,28 @@ def read_first_header(spark: SparkSession, location: str) -> str | None:
 
 
 def _text_body(reader: DataFrameReader | DataStreamReader, location: str, header: bool) -> DataFrame:
-    if header:
-        text = reader.schema("value string").csv(location, header=True, sep=_NO_SEPARATOR, quote="")
-    else:
-        text = reader.text(location)
-    return text.select(_decoded("_metadata.file_name").alias("file_name"), F.col("value").alias("line")).where(
-        ~is_blank()
-    )
+    text = reader.text(location)
+    lines = _without_first_lines(text) if header else text.select("_metadata.file_name", "value")
+    return lines.select(_decoded("file_name").alias("file_name"), F.col("value").alias("line")).where(~is_blank())
+
+
+def _without_first_lines(text: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``value`` of every line but the first of each file, in a batch or a stream.
+
+    The CSV reader could skip headers too, but it also loses lines of tabs and the line after a blank header.
+    """
+
+    def skip_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in filter(len, batches):
+            opened = batch["opened_file"].to_numpy()
+            is_first = (opened != 0) & (opened != np.r_[previous, opened[:-1]])
+            previous = opened[-1]
+            yield batch.drop_columns("opened_file").filter(~is_first)
+
+    opened_file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0) AS opened_file")
+    lines = text.select("_metadata.file_name", "value", opened_file)
+    return lines.mapInArrow(skip_first, lines.drop("opened_file").schema)
 
 
 def _text_files(text: DataFrame) -> list[str]:

@@ -52,6 +52,13 @@ def test_quoted_fields_hold_separators_and_quotes(spark, tmp_path):
     assert_same_rows(records.collect(), [("x, y", 7, None), ('say "hi", ok', 8, "back\\"), ('5" disk', 9, ",")])
 
 
+def test_exactly_the_first_line_of_each_file_is_its_header(spark, tmp_path):
+    files = {"blank.csv": ["", "1"], "twice.csv": ["name", "name", "\t"], "alone.csv": ["name"], "empty.csv": []}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2", "spark.sql.files.maxPartitionNum": "1"}):
+        lines = read_body_lines(spark, write_files(tmp_path, files), header=True).collect()
+    assert_same_rows(lines, [("blank.csv", "1"), ("twice.csv", "name"), ("twice.csv", "\t")])
+
+
 def test_a_filter_does_not_repeat_the_split(spark, tmp_path):
     records = parse(spark, tmp_path, ["1,2"], "a int, b int").where("a > 0 AND b > 0")
     assert plan_of(records).count("split(") == 1
