@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "engines-formula": engine_model.run_formula_job,
     "engines-train": engine_model.train_life_model,
     "engines-tune": engine_model.run_tune_job,
+    "engines-assess": engine_scoring.assess_by_horizon,
     "engines-stream-ingest": engine_feeds.ingest_feed,
     "engines-stream-dedup": engine_feeds.drop_resent_readings,
     "engines-stream-latest": engine_feeds.track_last_readings,
@@ -53,6 +54,36 @@ JOBS: dict[str, Job] = {
     "engines-refresh": engine_scoring.refresh_model,
 }
 
+OPTION_HELP = {
+    "deliveries": "headed impression files, plain or compressed, or their line archive",
+    "log": "the impression log, as Parquet",
+    "parquet": "where to write the typed copy of the deliveries",
+    "quarantine": "where to write the rejected lines",
+    "compact": "shuffle the rows to get evenly sized files",
+    "extracts": "headed subscriber files, or their line archive",
+    "subscribers": "the stored subscriber extracts, as Parquet",
+    "as_inferred": "take column names and types from the files",
+    "measurements": "headerless flower files, or their line archive",
+    "penalty": "weight of the squared coefficients against the summed log loss",
+    "train_log": "sensor files or Parquet table of engines that ran to failure",
+    "test_log": "sensor files or Parquet table of the test fleet",
+    "labels": "label files of the test fleet, one line per engine in id order",
+    "formula": "label and terms of the model",
+    "model": "the folder of the saved model",
+    "max_depth": "levels of splits in a tree",
+    "max_bins": "candidate thresholds per feature",
+    "seed": "seed of the learner",
+    "n_trees": "number of boosted trees",
+    "step_size": "weight of each tree after the first",
+    "fits_at_once": "how many models to fit side by side",
+    "band_width": "cycles of remaining life per band",
+    "feed": "the folder in which files arrive",
+    "target": "where to write the table",
+    "table": "the name under which SQL finds the predictions",
+    "files_per_batch": "the most files to take in one batch; without it, all that wait",
+    "poll_seconds": "keep watching the feed at this interval; without it, stop when it is drained",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, write or preview its rows, and print its report as one line of JSON."""
@@ -91,11 +122,12 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     flag, value_type = f"--{name.replace('_', '-')}", next(iter(get_args(annotation)), annotation)
     if default is inspect.Parameter.empty:
-        command.add_argument(flag, type=value_type, required=True)
+        command.add_argument(flag, type=value_type, required=True, help=OPTION_HELP[name])
     elif value_type is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=OPTION_HELP[name])
     elif value_type in (str, int, float):
-        command.add_argument(flag, type=value_type, default=default, help="default: %(default)s")
+        usual = "" if default is None else " (default: %(default)s)"
+        command.add_argument(flag, type=value_type, default=default, help=OPTION_HELP[name] + usual)
 
 
 def _arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:

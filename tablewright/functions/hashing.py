@@ -1,4 +1,4 @@
-"""Pseudo-random draws that depend on a row's content and not on where it is stored."""
+"""Hashes and pseudo-random draws that depend on a row's content and not on where it is stored."""
 
 from collections.abc import Iterable
 
@@ -10,6 +10,14 @@ from tablewright.functions.names import quoted
 DRAW_BITS = 63
 
 
+def fingerprint(name: str) -> Column:
+    """A 64-bit hash of the named column, null for null.
+
+    Sketches take it whatever the column's type, and count the empty string, which they would otherwise skip.
+    """
+    return F.expr(f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END")
+
+
 def draw(names: Iterable[str], seed: int, purpose: str) -> Column:
     """A uniform whole number below ``2 ** DRAW_BITS``, equal for rows equal in the named columns.
 

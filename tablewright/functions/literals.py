@@ -1,10 +1,16 @@
 """Small lookup lists embedded in the plan, in place of a join."""
 
 import json
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tablewright.functions.names import column
+
+_PLAIN_DECIMAL = re.compile("0|-?[1-9][0-9]{0,17}")
 
 
 def array_literal(values: Sequence[object], element_type: str) -> Column:
@@ -12,13 +18,18 @@ def array_literal(values: Sequence[object], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def position_in(text: Column, values: Sequence[str | None]) -> Column:
-    """The place of ``text`` in ``values``, from 0, or ``len(values)`` if it is not there.
+def position_in(rows: DataFrame, name: str, texts: Sequence[str | None]) -> Column:
+    """The place of the named column's text in ``texts``, from 0, or ``len(texts)`` if it is not there.
 
-    ``values`` may hold ``None``, which gives null a place of its own.
+    ``texts`` may hold ``None``, which gives null a place of its own.
     """
-    absent = len(values)
-    null_place = values.index(None) if None in values else absent
+    is_whole = isinstance(rows.schema[name].dataType, IntegralType)
+    if is_whole and all(text is None or _PLAIN_DECIMAL.fullmatch(text) for text in texts):
+        # Comparing numbers finds the same place, and spares every row a conversion to text.
+        place = F.array_position(array_literal(texts, "string").cast("array<bigint>"), column(name).cast("bigint"))
+    else:
+        place = F.array_position(array_literal(texts, "string"), column(name).cast("string"))
+    absent = len(texts)
+    null_place = texts.index(None) if None in texts else absent
     # array_position counts from 1 and gives 0 for a miss, which the modulus turns into the last code.
-    place = F.pmod(F.array_position(array_literal(values, "string"), text) - 1, absent + 1)
-    return F.coalesce(place.cast("int"), F.lit(null_place))
+    return F.coalesce(F.pmod(place - 1, absent + 1).cast("int"), F.lit(null_place))

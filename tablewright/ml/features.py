@@ -61,19 +61,19 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         numeric = [Feature(name, "numeric") for name in self.numeric_columns()]
         return numeric + [Feature(name, "nominal") for name in self.category_lists()]
 
-    def as_array(self) -> Column:
-        """``features`` as an ``array<double>`` that carries the same description as the vector."""
-        return self._values().alias(FEATURES, metadata=self._metadata())
+    def as_array(self, rows: DataFrame) -> Column:
+        """The ``features`` of ``rows`` as an ``array<double>`` that carries the same description as the vector."""
+        return self._values(rows).alias(FEATURES, metadata=self._metadata())
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.select("*", array_to_vector(self._values()).alias(FEATURES, metadata=self._metadata()))
+        return dataset.select("*", array_to_vector(self._values(dataset)).alias(FEATURES, metadata=self._metadata()))
 
-    def _values(self) -> Column:
+    def _values(self, rows: DataFrame) -> Column:
         numbers = [
             F.expr(f"greatest(least(nanvl(coalesce(double({quoted(name)}), 0D), 0D), {_LARGEST}), -{_LARGEST})")
             for name in self.numeric_columns()
         ]
-        codes = [position_in(column(name).cast("string"), values) for name, values in self.category_lists().items()]
+        codes = [position_in(rows, name, values) for name, values in self.category_lists().items()]
         return F.array(*numbers, *codes).cast("array<double>")
 
     def _metadata(self) -> dict:
@@ -124,7 +124,7 @@ def with_coded_label(rows: DataFrame, source: str) -> DataFrame:
     if len(values) > MAX_EMBEDDED:
         coded = encode_columns(rows, {source: "label"}, CodeOrder.FREQUENCY)
         return coded.withColumn("label", F.when(is_known, F.col("label")))
-    return rows.select("*", as_label(F.when(is_known, position_in(column(source).cast("string"), values)), values))
+    return rows.select("*", as_label(F.when(is_known, position_in(rows, source, values)), values))
 
 
 def fit_formula(rows: DataFrame, formula: str) -> tuple[RFormulaModel, list[str]]:

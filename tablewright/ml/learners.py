@@ -16,6 +16,9 @@ from tablewright.ml.examples import WEIGHT
 # The deepest tree that Spark can grow.
 MAX_TREE_DEPTH = 30
 
+# Every task of a boosting job is sent all trees since the last checkpoint; this bounds their leaves.
+_LEAVES_BETWEEN_CHECKPOINTS = 2048
+
 Featurizer = Estimator | Transformer
 
 
@@ -39,7 +42,8 @@ class Boosting(Tree):
     step_size: float = 0.1
 
     def params(self) -> dict[str, object]:
-        return {**super().params(), "maxIter": self.n_trees, "stepSize": self.step_size}
+        interval = min(max(_LEAVES_BETWEEN_CHECKPOINTS // 2**self.max_depth, 1), 10)
+        return {**super().params(), "maxIter": self.n_trees, "stepSize": self.step_size, "checkpointInterval": interval}
 
 
 def fit_boosted_classifier(examples: DataFrame, featurizer: Featurizer, label: str, trees: Boosting) -> PipelineModel:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import position_in
-from tablewright.functions.names import column
 from tablewright.ml.examples import WEIGHT, training_examples
 from tablewright.ml.features import FeatureEncoder, as_label
 from tablewright.operators.categories import CodeOrder, category_counts, leading_categories
@@ -48,7 +47,7 @@ def fit_multinomial(
         maxIter=_MAX_ITERATIONS,
     )
     namer = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
-    coded = examples.select("*", as_label(position_in(column(label).cast("string"), classes), classes, "class_code"))
+    coded = examples.select("*", as_label(position_in(examples, label, classes), classes, "class_code"))
     return Pipeline(stages=[FeatureEncoder(features), learner, namer]).fit(coded)
 
 

@@ -1,20 +1,33 @@
-"""Saving and loading models together with their feature preparation."""
+"""Saving and loading models together with their feature preparation.
+
+A model's location holds one numbered folder per save, and the newest finished one is the model. A save that
+dies halfway therefore leaves the earlier model in force, and a job that starts meanwhile never loads half of one.
+"""
+
+from fnmatch import filter as matching
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from tablewright.sources.folders import require_only
+from tablewright.sources.folders import entries, is_complete, mark_complete, require_only
 
-# What Spark leaves in the folder of a saved pipeline.
-_MODEL_ENTRIES = ("metadata", "stages")
+_DIGITS = 6
+_VERSION = "v" + "[0-9]" * _DIGITS
 
 
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:
-    """Save ``model`` in place of an earlier one. The location must be new or hold nothing but a model."""
-    require_only(spark, location, _MODEL_ENTRIES)
-    model.write().overwrite().save(location)
+    """Make ``model`` the one that ``location`` stands for. The location must be new or hold nothing but models."""
+    earlier = require_only(spark, location, [_VERSION])
+    number = int(earlier[-1].removeprefix("v")) + 1 if earlier else 1
+    folder = f"{location}/v{number:0{_DIGITS}}"
+    model.save(folder)
+    mark_complete(spark, folder)
 
 
-def load_model(location: str) -> PipelineModel:
-    """Load a model saved by :func:`save_model`."""
-    return PipelineModel.load(location)
+def load_model(spark: SparkSession, location: str) -> PipelineModel:
+    """Load the model last saved at ``location``, or an earlier one if ``location`` is its numbered folder."""
+    versions = [f"{location}/{name}" for name in matching(entries(spark, location), _VERSION)]
+    for folder in [*reversed(versions), location]:
+        if is_complete(spark, folder):
+            return PipelineModel.load(folder)
+    raise FileNotFoundError(f"{location} holds no completely saved model.")

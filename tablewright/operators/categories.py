@@ -14,7 +14,7 @@ from tablewright.functions.literals import position_in
 from tablewright.functions.names import column, columns_of_type, quoted
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import number_rows
-from tablewright.operators.profiling import approx_distinct_profile, melt
+from tablewright.operators.profiling import columns_proven_over, value_counts
 
 # Each column's values in code order.
 Categories = dict[str, list[str | None]]
@@ -38,13 +38,9 @@ class CodeOrder(Enum):
 def category_counts(
     rows: DataFrame, names: Sequence[str], sums: Sequence[str] = (), count_null: bool = False
 ) -> DataFrame:
-    """``n_rows``, and ``<name>_sum`` for each of ``sums``, by ``column_name`` and ``category``, in one scan."""
-    values = melt(rows, names, keep=sums).withColumnRenamed("value", "category")
-    if not count_null:
-        values = values.where("category IS NOT NULL")
-    return values.groupBy("column_name", "category").agg(
-        F.count("*").alias("n_rows"), *(F.sum(column(name)).alias(f"{name}_sum") for name in sums)
-    )
+    """``n_rows``, and ``<name>_sum`` for each of ``sums``, by ``column_name`` and ``category``."""
+    totals = [F.sum(column(name)).alias(f"{name}_sum") for name in sums]
+    return value_counts(rows, names, *totals, count_null=count_null).withColumnRenamed("value", "category")
 
 
 def leading_categories(
@@ -83,8 +79,8 @@ def unseen_categories(rows: DataFrame, known: Categories) -> DataFrame:
     """The :func:`category_counts` of the values in ``rows`` that ``known`` does not list."""
 
     def if_unseen(name: str) -> Column:
-        text = column(name).cast("string")
-        return F.when(position_in(text, known[name]) == len(known[name]), text).alias(name)
+        is_unseen = position_in(rows, name, known[name]) == len(known[name])
+        return F.when(is_unseen, column(name).cast("string")).alias(name)
 
     return category_counts(rows.select(*map(if_unseen, known)), list(known))
 
@@ -103,7 +99,7 @@ def encode_columns(rows: DataFrame, outputs: Mapping[str, str], order: CodeOrder
     names = list(outputs)
     found = leading_categories(category_counts(rows, names), names, MAX_EMBEDDED + 1, order)
     few = [name for name in names if len(found[name]) <= MAX_EMBEDDED]
-    coded = rows.withColumns({outputs[name]: position_in(column(name).cast("string"), found[name]) for name in few})
+    coded = rows.withColumns({outputs[name]: position_in(rows, name, found[name]) for name in few})
     for name in names:
         if name not in few:
             coded = _join_codes(coded, name, outputs[name], code_table(rows, name, order))
@@ -124,9 +120,7 @@ def _leaders(counts: DataFrame, n: int, order: CodeOrder) -> DataFrame:
 
 
 def _shortlist(rows: DataFrame, max_values: int, exclude: Sequence[str]) -> list[str]:
-    """The candidate columns, less those whose sketch is far over the limit: their values are never shuffled."""
+    """The candidate columns, less those that are plainly over the limit: their values are never shuffled."""
     names = columns_of_type(rows, StringType, IntegerType, exclude=exclude)
-    if not names:
-        return []
-    estimates = {row.column_name: row.approx_distinct for row in approx_distinct_profile(rows, names).collect()}
-    return [name for name in names if estimates[name] <= 2 * max_values]
+    ruled_out = columns_proven_over(rows, names, max_values)
+    return [name for name in names if name not in ruled_out]

@@ -1,62 +1,76 @@
-"""Per-column statistics of wide tables, each in one scan whatever the number of columns."""
+"""Per-column statistics of wide tables. Each column is read once, however many columns there are."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tablewright.functions.hashing import fingerprint
 from tablewright.functions.literals import array_literal
 from tablewright.functions.names import quoted
 from tablewright.functions.numbers import all_finite, ratio
 from tablewright.sources.tables import local_table
 
 # 2 ** 14 registers give a standard error of 0.8%; small sets are held nearly exactly and take little room.
-_SKETCH_BITS = 14
+SKETCH_BITS = 14
 
 # Whole-table sketches are merged in this many groups first, so that no task merges one per input split.
 MERGE_GROUPS = 64
 
 
-def melt(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), as_type: str = "string") -> DataFrame:
-    """One row per input row and named column: the ``keep`` columns, ``column_name`` and ``value``.
+def melt(rows: DataFrame, names: Sequence[str], as_type: str) -> DataFrame:
+    """Repeat each row for every named column, adding its ``column_name`` and its ``value`` cast to ``as_type``.
 
-    Values are cast to ``as_type``. NaN becomes null, and negative zero becomes zero.
+    NaN becomes null.
     """
-    kept = [quoted(name) for name in keep]
-    if not names:
-        return rows.selectExpr(*kept, "'' AS column_name", f"CAST(NULL AS {as_type}) AS value").where(F.lit(False))
+    return _with_column_name(_stack(rows, names, as_type), names)
 
-    def value_sql(name: str) -> str:
-        value = quoted(name)
-        if isinstance(rows.schema[name].dataType, (FloatType, DoubleType)):
-            value = f"CASE WHEN NOT isnan({value}) THEN {value} + 0F END"
-        return f"CAST({value} AS {as_type}) AS {quoted(name)}"
 
-    wide = rows.selectExpr(*kept, *map(value_sql, names))
-    return wide.unpivot(kept, [quoted(name) for name in names], "column_name", "value")
+def value_counts(
+    rows: DataFrame, names: Sequence[str], *aggregates: Column, count_null: bool = True, as_type: str = "string"
+) -> DataFrame:
+    """``n_rows`` and any further ``aggregates`` for each ``column_name`` and ``value``; NaN counts as null.
+
+    Columns of one type share a scan and are grouped in that type. Only the distinct values are cast to ``as_type``.
+    """
+    types, names_by_type = dict(rows.dtypes), {}
+    for name in names:
+        names_by_type.setdefault(types[name], []).append(name)
+
+    def counts_of(data_type: str, alike: Sequence[str]) -> DataFrame:
+        values = _stack(rows, alike, data_type)
+        if not count_null:
+            values = values.where("_value IS NOT NULL")
+        counts = values.groupBy("_column_no", "_value").agg(F.count("*").alias("n_rows"), *aggregates)
+        return _with_column_name(counts.withColumn("_value", F.col("_value").cast(as_type)), alike)
+
+    parts = [counts_of(*entry) for entry in names_by_type.items()] or [counts_of(as_type, [])]
+    return reduce(lambda left, right: left.union(right), parts)
 
 
-def column_table(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``column_name`` and ``data_type`` of the named columns."""
-    described = [(name, rows.schema[name].dataType.simpleString()) for name in names]
-    return local_table(rows.sparkSession, described, "column_name string, data_type string")
+def for_every_column(profile: DataFrame, names: Sequence[str], zero: Sequence[str]) -> DataFrame:
+    """``profile`` with a row for each ``column_name`` in ``names``, even one without values.
+
+    Missing counts, which ``zero`` names, become 0.
+    """
+    every_column = local_table(profile.sparkSession, zip(names), "column_name string")
+    return every_column.join(profile, "column_name", "left").fillna(0, list(zero))
 
 
 def distinct_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each named column: ``data_type``, ``n_missing`` (null or NaN) and the exact ``n_distinct`` of the rest."""
-    counts = melt(rows, names).groupBy("column_name", "value").count()
-    profile = counts.groupBy("column_name").agg(
-        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("n_missing"), F.count("value").alias("n_distinct")
+    by_column = value_counts(rows, names).groupBy("column_name")
+    profile = by_column.agg(
+        F.sum(F.when(F.isnull("value"), F.col("n_rows"))).alias("n_missing"), F.count("value").alias("n_distinct")
+    )
+    types = F.map_from_arrays(array_literal(names, "string"), _type_names(rows, names))
+    counts = ["n_missing", "n_distinct"]
+    return for_every_column(profile, names, zero=counts).select(
+        "column_name", types[F.col("column_name")].alias("data_type"), *counts
     )
-    return column_table(rows, names).join(profile, "column_name", "left").fillna(0)
-
-
-def distinct_sketch_sql(name: str) -> str:
-    """SQL for an aggregate that sketches the distinct non-null values of a column of any type."""
-    # Hashing first admits every type, and the empty string, which the sketch itself would skip.
-    value = quoted(name)
-    return f"hll_sketch_agg(CASE WHEN {value} IS NOT NULL THEN xxhash64({value}) END, {_SKETCH_BITS})"
 
 
 def approx_distinct_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -65,38 +79,83 @@ def approx_distinct_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     Only sketches of a fixed size are shuffled, however many values there are.
     """
     places = range(len(names))
-    groups = rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(
-        *(F.expr(f"count({quoted(names[i])}) AS count_{i}") for i in places),
-        *(F.expr(f"{distinct_sketch_sql(names[i])} AS sketch_{i}") for i in places),
+    hashes = rows.select(*(fingerprint(names[i]).alias(f"hash_{i}") for i in places))
+    groups = hashes.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(
+        *(F.expr(f"count(hash_{i}) AS count_{i}") for i in places),
+        *(F.expr(f"hll_sketch_agg(hash_{i}, {SKETCH_BITS}) AS sketch_{i}") for i in places),
     )
     counts = ", ".join(f"coalesce(sum(count_{i}), 0)" for i in places)
     estimates = ", ".join(f"hll_sketch_estimate(hll_union_agg(sketch_{i}, true))" for i in places)
     totals = groups.select(
         array_literal(names, "string").alias("column_name"),
-        array_literal([rows.schema[name].dataType.simpleString() for name in names], "string").alias("data_type"),
+        _type_names(rows, names).alias("data_type"),
         F.expr(f"array({counts}) AS n_values"),
         F.expr(f"array({estimates}) AS approx_distinct"),
     )
     return totals.select(F.inline(F.arrays_zip(*totals.columns)))
 
 
+def columns_proven_over(rows: DataFrame, names: Sequence[str], max_values: int) -> set[str]:
+    """Named columns that certainly have more than ``max_values`` non-null values; one just over may be missed.
+
+    Every value sets one bit of a small bitmap, so a column has at least as many values as bits set.
+    This costs little more than the scan, and no value is shuffled.
+    """
+    if not names:
+        return set()
+    n_words = math.ceil(2 * (max_values + 1) / 64)
+    bits = rows.select(*(F.pmod(fingerprint(name), 64 * n_words).alias(f"bit_{i}") for i, name in enumerate(names)))
+
+    def n_set(bit: str) -> str:
+        words = (f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L))" for word in range(n_words))
+        return f"coalesce({' + '.join(f'bit_count({word})' for word in words)}, 0)"
+
+    floors = bits.selectExpr(*map(n_set, bits.columns)).first()
+    return {name for name, floor in zip(names, floors) if floor > max_values}
+
+
 def numeric_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each named column: how many values are finite or not, and their distinct count, range and mean."""
-    finite = melt(rows, names, as_type="double").withColumn("value", F.when(all_finite(["value"]), F.col("value")))
-    value, count = F.col("value"), F.col("count")
-    n_values = F.sum(F.when(value.isNotNull(), count))
-    profile = (
-        finite.groupBy("column_name", "value")
-        .count()
-        .groupBy("column_name")
-        .agg(
-            n_values.alias("n_values"),
-            F.sum(F.when(value.isNull(), count)).alias("n_missing"),
-            F.count(value).alias("n_distinct"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            ratio(F.sum(value * count), n_values).alias("mean_value"),
-        )
+    is_finite, n_rows = all_finite(["value"]), F.col("n_rows")
+    value, n_values = F.when(is_finite, F.col("value")), F.sum(F.when(is_finite, n_rows))
+    by_column = value_counts(rows, names, as_type="double").groupBy("column_name")
+    profile = by_column.agg(
+        n_values.alias("n_values"),
+        F.sum(F.when(~is_finite, n_rows)).alias("n_missing"),
+        F.count(value).alias("n_distinct"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        ratio(F.sum(value * n_rows), n_values).alias("mean_value"),
     )
-    every_column = column_table(rows, names).select("column_name")
-    return every_column.join(profile, "column_name", "left").fillna(0, ["n_values", "n_missing", "n_distinct"])
+    return for_every_column(profile, names, zero=["n_values", "n_missing", "n_distinct"])
+
+
+def correlation_profile(rows: DataFrame, names: Sequence[str], target: str) -> DataFrame:
+    """Each named column's ``correlation`` with ``target`` over the ``n_values`` rows in which both are finite.
+
+    It is null where either of them is constant.
+    """
+    pairs = melt(rows, names, "double").where(all_finite(["value", target]))
+    correlation = ratio(F.covar_pop("value", target), F.stddev_pop("value") * F.stddev_pop(target))
+    profile = pairs.groupBy("column_name").agg(F.count("*").alias("n_values"), correlation.alias("correlation"))
+    return for_every_column(profile, names, zero=["n_values"])
+
+
+def _stack(rows: DataFrame, names: Sequence[str], as_type: str) -> DataFrame:
+    def value_sql(name: str) -> str:
+        is_real = isinstance(rows.schema[name].dataType, (FloatType, DoubleType))
+        value = f"CASE WHEN NOT isnan({quoted(name)}) THEN {quoted(name)} END" if is_real else quoted(name)
+        return f"CAST({value} AS {as_type})"
+
+    values = f"CAST(array({', '.join(map(value_sql, names))}) AS array<{as_type}>)"
+    return rows.selectExpr("*", f"posexplode({values}) AS (_column_no, _value)")
+
+
+def _with_column_name(stacked: DataFrame, names: Sequence[str]) -> DataFrame:
+    others = stacked.drop("_column_no", "_value", "column_name", "value").columns
+    column_name = F.get(array_literal(names, "string"), "_column_no")
+    return stacked.select(column_name.alias("column_name"), F.col("_value").alias("value"), *map(quoted, others))
+
+
+def _type_names(rows: DataFrame, names: Sequence[str]) -> Column:
+    return array_literal([rows.schema[name].dataType.simpleString() for name in names], "string")

@@ -71,6 +71,28 @@ def approx_area_under_roc(rows: DataFrame, score: str, label: str, max_error: fl
     )
 
 
+def roc_points(rows: DataFrame, probability: str, label: str, n_steps: int = 100) -> DataFrame:
+    """What acting on every row whose probability reaches a ``cutoff`` would achieve, highest cut-off first.
+
+    Cut-offs are the multiples of ``1 / n_steps`` at which the outcome changes, so their number is bounded.
+    Each has its ``n_flagged``, ``precision_score``, ``recall_score`` and ``false_positive_rate``.
+    """
+    step = F.floor(F.col(probability) * n_steps)
+    scored = rows.where(is_labelled(label) & F.col(probability).between(0, 1))
+    steps = scored.groupBy((step / n_steps).alias("cutoff")).agg(*class_counts(label))
+
+    from_top = Window.orderBy(F.desc("cutoff"))
+    overall = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hits, false_alarms = (F.sum(name).over(from_top) for name in ("n_positive", "n_negative"))
+    return steps.select(
+        "cutoff",
+        (hits + false_alarms).alias("n_flagged"),
+        ratio(hits, hits + false_alarms).alias("precision_score"),
+        ratio(hits, F.sum("n_positive").over(overall)).alias("recall_score"),
+        ratio(false_alarms, F.sum("n_negative").over(overall)).alias("false_positive_rate"),
+    ).orderBy(F.desc("cutoff"))
+
+
 def _summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in by]
     return rows.groupBy(*by).agg(*totals)

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
+from tablewright.functions.hashing import fingerprint
 from tablewright.functions.names import columns_of_type
 from tablewright.functions.numbers import ratio, ratio_or_zero
 from tablewright.operators.categories import categorical_counts
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import first_rows
 from tablewright.operators.profiling import (
+    SKETCH_BITS,
     approx_distinct_profile,
-    column_table,
     distinct_profile,
-    distinct_sketch_sql,
-    melt,
+    for_every_column,
+    value_counts,
 )
 from tablewright.operators.rates import rate_by
 from tablewright.operators.roc import area_from_tallies, class_counts, is_labelled
@@ -62,11 +63,11 @@ def impressions_with_site_ctr(spark: SparkSession, tables: str) -> DataFrame:
 
 def site_reach(spark: SparkSession, tables: str) -> DataFrame:
     """Each site's exact volume and clicks, and an estimate of how many different devices it reaches."""
-    sites = stored_log(spark, tables).groupBy("site_id")
+    sites = stored_log(spark, tables).withColumn("device", fingerprint("device_id")).groupBy("site_id")
     return sites.agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col(LABEL) == 1).alias("n_clicks"),
-        F.hll_sketch_estimate(F.expr(distinct_sketch_sql("device_id"))).alias("approx_devices"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("device", SKETCH_BITS)).alias("approx_devices"),
     )
 
 
@@ -89,10 +90,11 @@ def feature_auc(spark: SparkSession, tables: str) -> DataFrame:
     """
     impressions = stored_log(spark, tables).where(is_labelled(LABEL))
     names = [name for name in impressions.columns if name not in ("id", LABEL)]
-    groups = melt(impressions, names, keep=[LABEL]).groupBy("column_name", "value").agg(*class_counts(LABEL))
-    tallies = groups.drop("value").selectExpr("*", "n_positive / (n_positive + n_negative) AS score", "1 AS n_groups")
-    areas = column_table(impressions, names).join(area_from_tallies(tallies, ["column_name"]), "column_name", "left")
-    return areas.selectExpr("column_name", "coalesce(n_groups, 0) AS n_groups", "auc")
+    tallies = value_counts(impressions, names, *class_counts(LABEL)).selectExpr(
+        "column_name", "n_positive", "n_negative", "n_positive / n_rows AS score", "1 AS n_groups"
+    )
+    areas = area_from_tallies(tallies, ["column_name"]).select("column_name", "n_groups", "auc")
+    return for_every_column(areas, names, zero=["n_groups"])
 
 
 def site_baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,7 +51,7 @@ def featurized_impressions(spark: SparkSession, tables: str) -> DataFrame:
     The metadata of ``features`` names its positions, and that of ``label`` lists the click value of each code.
     """
     impressions = with_hour_of_day(stored_log(spark, tables))
-    features = FeatureEncoder(categories=click_features(impressions)).as_array()
+    features = FeatureEncoder(categories=click_features(impressions)).as_array(impressions)
     return with_coded_label(impressions, LABEL).select("id", features, "label")
 
 

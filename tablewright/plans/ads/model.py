@@ -55,7 +55,7 @@ def run_click_job(spark: SparkSession, deliveries: str, parquet: str, model: str
     split = cut_lineage(random_split(labelled, separate_copies=True))
     save_model(spark, fit_click_model(split.where("NOT is_test"), features), model)
 
-    reloaded = load_model(model)
+    reloaded = load_model(spark, model)
     scored = cut_lineage(with_probability(split, reloaded).select("id", LABEL, "is_test", "score", hard_prediction()))
     test = scored.where("is_test")
     return reported(
@@ -75,7 +75,7 @@ def train_click_model(spark: SparkSession, log: str, model: str) -> JobResult:
 
 def score_deliveries(spark: SparkSession, model: str, deliveries: str) -> JobResult:
     """Score every record of delivered impression files with a saved click model."""
-    scored = score_impressions(read_deliveries(spark, deliveries), load_model(model))
+    scored = score_impressions(read_deliveries(spark, deliveries), load_model(spark, model))
     return JobResult(scored.select("*", hard_prediction()))
 
 

@@ -33,7 +33,7 @@ def score_impression_feed(
     poll_seconds: float | None = None,
 ) -> JobResult:
     """Append the saved click model's score for every impression to a table, as files arrive."""
-    scored = score_impressions(stream_records(spark, feed, IMPRESSION_FILES, files_per_batch), load_model(model))
+    scored = score_impressions(stream_records(spark, feed, IMPRESSION_FILES, files_per_batch), load_model(spark, model))
     return JobResult(append_rows(scored, target, poll_seconds=poll_seconds))
 
 

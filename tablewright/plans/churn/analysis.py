@@ -7,7 +7,7 @@ from tablewright.functions.numbers import ratio
 from tablewright.operators.categories import category_counts
 from tablewright.operators.cleaning import drop_repeats
 from tablewright.operators.metrics import binary_outcomes
-from tablewright.operators.profiling import column_table, distinct_profile, melt
+from tablewright.operators.profiling import distinct_profile, for_every_column, melt
 from tablewright.operators.roc import approx_area_under_roc, area_under_roc, is_labelled
 from tablewright.plans.churn.extracts import (
     ID,
@@ -19,11 +19,12 @@ from tablewright.plans.churn.extracts import (
     stored_subscribers,
 )
 from tablewright.plans.churn.model import CHURN_TREE
+from tablewright.workspace import cut_lineage
 
 
 def column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Each column's role, missing and distinct values, and whether it has more categories than the tree has bins."""
-    subscribers = drop_repeats(stored_subscribers(spark, tables)).drop(*PERIOD)
+    subscribers = cut_lineage(drop_repeats(stored_subscribers(spark, tables)).drop(*PERIOD))
     name, is_text = F.col("column_name"), F.col("data_type") == "string"
     role = F.when(name == ID, "id").when(name == LABEL, "label").when(is_text, "categorical").otherwise("numeric")
     return distinct_profile(subscribers, subscribers.columns).select(
@@ -46,9 +47,8 @@ def feature_auc(spark: SparkSession, tables: str) -> DataFrame:
     """The exact area under ROC of each numeric column taken as a churn score; below 0.5, low values mean churn."""
     subscribers = stored_subscribers(spark, tables).where(is_labelled(LABEL))
     names = numeric_features(subscribers)
-    areas = area_under_roc(melt(subscribers, names, [LABEL], as_type="double"), "value", LABEL, by=["column_name"])
-    every_column = column_table(subscribers, names).select("column_name")
-    return every_column.join(areas, "column_name", "left").fillna(0, ["n_positive", "n_negative"])
+    areas = area_under_roc(melt(subscribers, names, "double"), "value", LABEL, by=["column_name"])
+    return for_every_column(areas, names, zero=["n_positive", "n_negative"])
 
 
 def drop_rate_approx_auc(spark: SparkSession, tables: str) -> DataFrame:

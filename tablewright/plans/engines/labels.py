@@ -14,7 +14,9 @@ from tablewright.operators.lifecycle import (
     with_remaining_life,
 )
 from tablewright.operators.metrics import rmse
+from tablewright.operators.profiling import correlation_profile
 from tablewright.plans.engines.logs import (
+    CHANNELS,
     FEATURES,
     FILE_ORDER,
     LABEL,
@@ -47,11 +49,23 @@ def holdout_set(log: DataFrame, labels: str) -> JobResult:
     return JobResult(cut_lineage(labelled.rows.where("cycle = last_cycle").drop("last_cycle")), labelled.report)
 
 
+def holdout_history(log: DataFrame, labels: str) -> JobResult:
+    """The readings of :func:`with_ground_truth`, each with the ``rul`` that was left at its own cycle."""
+    labelled = with_ground_truth(log, labels)
+    carried_back = labelled.rows.withColumn(LABEL, cycles_to_last() + F.col(LABEL))
+    return JobResult(carried_back.drop("last_cycle"), labelled.report)
+
+
 def training_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Every reading of the run-to-failure log with the cycles its engine still ran."""
     return with_remaining_life(stored_train_log(spark, tables).select("id", *FEATURES))
 
 
+def sensor_wear(spark: SparkSession, tables: str) -> DataFrame:
+    """How closely each channel follows remaining life, to choose the sensors that a model should read."""
+    return correlation_profile(with_remaining_life(stored_train_log(spark, tables)), CHANNELS, LABEL)
+
+
 def last_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Each test engine's readings from its last cycle, by ascending id."""
     last = cut_lineage(last_observations(stored_holdout_log(spark, tables).select("id", *FEATURES)))
@@ -66,8 +80,7 @@ def holdout_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 def holdout_history_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Each test engine's ground truth carried back over its whole log, to judge a model at every cycle."""
-    labelled = with_ground_truth(stored_holdout_log(spark, tables), labels_path(tables)).rows
-    return labelled.select("id", "cycle", (cycles_to_last() + F.col(LABEL)).alias(LABEL))
+    return holdout_history(stored_holdout_log(spark, tables), labels_path(tables)).rows.select("id", "cycle", LABEL)
 
 
 def mean_life_baseline(spark: SparkSession, tables: str) -> DataFrame:

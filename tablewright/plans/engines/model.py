@@ -117,14 +117,15 @@ def run_tune_job(
     The result has every setting's cross-validated error, and for the best one the saved model's test error.
     Each of the ``fits_at_once`` caches its own binned copy of the training rows.
     """
+    # The test set is read first, so that a wrong location is noticed before the long search.
+    test = _holdout(spark, test_log, labels)
     folded = assign_folds(training_readings(read_log(spark, train_log)), N_FOLDS)
     examples = training_examples(folded, [*FEATURES, LABEL, "fold"], fits_at_once)
     errors = boosting_errors(examples, FeatureEncoder(FEATURES), LABEL, grid, N_FOLDS, fits_at_once)
     best = min(grid, key=lambda trees: float("inf") if errors[trees] is None else errors[trees])
     save_model(spark, _fit(training_examples(folded, [*FEATURES, LABEL]), best), model)
 
-    test = _holdout(spark, test_log, labels)
-    test_rmse = _rmse(with_prediction(test.rows, load_model(model)))
+    test_rmse = _rmse(with_prediction(test.rows, load_model(spark, model)))
     rows = [
         (trees.n_trees, trees.max_depth, trees.step_size, error, trees == best, test_rmse if trees == best else None)
         for trees, error in errors.items()

@@ -1,4 +1,4 @@
-"""Predicting remaining life for a live fleet with the saved model."""
+"""Putting the saved remaining-life model to use: on a live fleet, and on the test fleet's whole history."""
 
 import uuid
 from dataclasses import replace
@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 from tablewright.ml.learners import Boosting
 from tablewright.ml.scoring import with_prediction
 from tablewright.ml.store import load_model
-from tablewright.plans.engines.logs import SENSOR_FILES, feed_path, is_usable, train_log_path
+from tablewright.operators.metrics import errors_by_band
+from tablewright.plans.engines.labels import holdout_history
+from tablewright.plans.engines.logs import (
+    LABEL,
+    SENSOR_FILES,
+    feed_path,
+    holdout_log_path,
+    is_usable,
+    labels_path,
+    read_log,
+    train_log_path,
+)
 from tablewright.plans.engines.model import LIFE_TREES, train_life_model
 from tablewright.plans.results import JobResult, reported
 from tablewright.sources.records import stream_records
@@ -35,7 +46,7 @@ def score_feed(
 
     A faulty reading gets a null prediction and never stops the stream. ``model_id`` tells which model scored a row.
     """
-    saved = load_model(model)
+    saved = load_model(spark, model)
     predicted = with_prediction(stream_records(spark, feed, SENSOR_FILES, files_per_batch), saved)
     rows = predicted.select("id", "cycle", "prediction", F.lit(saved.uid).alias("model_id"))
     return reported(append_to_named_table(rows, table, target, poll_seconds), table=table, model_id=saved.uid)
@@ -72,7 +83,7 @@ def track_fleet(
     readings = stream_records(spark, feed, SENSOR_FILES, files_per_batch).where(F.isnotnull("id") & is_usable())
     latest = F.max(F.struct("cycle", (-F.col("prediction")).alias("caution")))
     fleet = (
-        with_prediction(readings, load_model(model))
+        with_prediction(readings, load_model(spark, model))
         .groupBy("id")
         .agg(F.count("*").alias("n_readings"), latest.alias("latest"))
         .selectExpr("id", "n_readings", "latest.cycle AS last_cycle", "-latest.caution AS prediction")
@@ -89,6 +100,16 @@ def engine_predictions(spark: SparkSession, engine_id: int, table: str = PREDICT
     )
 
 
+def assess_by_horizon(spark: SparkSession, model: str, test_log: str, labels: str, band_width: int = 25) -> JobResult:
+    """Measure the saved model's error at every cycle of the test fleet, by how much life was really left.
+
+    One overall error hides what matters for maintenance: whether the model is too hopeful close to failure.
+    """
+    history = holdout_history(read_log(spark, test_log), labels)
+    predicted = with_prediction(history.rows, load_model(spark, model))
+    return JobResult(errors_by_band(predicted, LABEL, "prediction", band_width).orderBy("band_start"), history.report)
+
+
 def _saved_light_model(spark: SparkSession, tables: str) -> str:
     model = scratch_path(spark, "life-model")
     train_life_model(spark, train_log_path(tables), model, LIGHT_TREES)
@@ -113,3 +134,9 @@ def streamed_engine_check(spark: SparkSession, tables: str, engine_id: int = 42)
 def streamed_fleet_table(spark: SparkSession, tables: str) -> DataFrame:
     """The table of :func:`track_fleet` after the whole feed."""
     return track_fleet(spark, _saved_light_model(spark, tables), feed_path(tables), scratch_path(spark, "fleet")).rows
+
+
+def errors_by_horizon(spark: SparkSession, tables: str) -> DataFrame:
+    """The bands of :func:`assess_by_horizon` for the model that scores the feed."""
+    model = _saved_light_model(spark, tables)
+    return assess_by_horizon(spark, model, holdout_log_path(tables), labels_path(tables)).rows

@@ -35,6 +35,14 @@ SELECT id, cycle, s9, s11, s14, s15, max(cycle::BIGINT) OVER (PARTITION BY id) -
 FROM engine_train WHERE id IS NOT NULL
 """
 
+SENSOR_WEAR = for_each(
+    CHANNELS,
+    """SELECT '{name}' AS column_name, count(*) AS n_values,
+           CASE WHEN min(v) < max(v) AND min(rul) < max(rul) THEN corr(v, rul) END AS correlation
+    FROM (SELECT id, {name}::DOUBLE AS v, max(cycle::BIGINT) OVER (PARTITION BY id) - cycle AS rul FROM engine_train)
+    WHERE id IS NOT NULL AND rul IS NOT NULL AND isfinite(v)""",
+)
+
 FORMULA_FEATURES = f"""
 SELECT id, cycle, [cycle::DOUBLE, s9, s11, s14, s15] AS features, rul::DOUBLE AS label
 FROM ({TRAINING_LABELS}) WHERE {finite(FEATURES)}

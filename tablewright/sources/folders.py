@@ -5,10 +5,8 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
-
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+# The empty file with which Spark marks a finished output.
+COMPLETE_MARKER = "_SUCCESS"
 
 
 def as_uri(spark: SparkSession, location: str) -> str:
@@ -17,21 +15,38 @@ def as_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString().rstrip("/")
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in name order."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+def entries(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder, in order; none if it does not exist."""
+    file_system, path = _locate(spark, location)
+    if not file_system.isDirectory(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def is_complete(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is marked as finished."""
+    file_system, marker = _locate(spark, f"{location}/{COMPLETE_MARKER}")
+    return file_system.exists(marker)
 
 
-def require_only(spark: SparkSession, location: str, own_names: Sequence[str]) -> None:
-    """Refuse a location that holds anything but entries named like ``own_names``.
+def mark_complete(spark: SparkSession, location: str) -> None:
+    """Mark a folder as finished."""
+    file_system, marker = _locate(spark, f"{location}/{COMPLETE_MARKER}")
+    file_system.createNewFile(marker)
 
-    Spark's overwrite mode empties its target, so a mistyped output path must be stopped beforehand.
-    """
+
+def require_only(spark: SparkSession, location: str, own_names: Sequence[str]) -> list[str]:
+    """The :func:`entries` of an output folder. A location that holds anything but ``own_names`` is refused."""
     file_system, path = _locate(spark, location)
     if file_system.isFile(path):
         raise FileExistsError(f"{location} is a file, not the folder of an earlier output.")
-    for entry in find(spark, f"{location}/*"):
-        name = entry.rpartition("/")[2]
+    names = entries(spark, location)
+    for name in names:
         if not any(fnmatchcase(name, pattern) for pattern in own_names):
             raise FileExistsError(f"{location} holds {name!r}, which is no part of an earlier output.")
+    return names
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,6 +1,7 @@
 """Parquet tables, and small tables made from values that are already at hand."""
 
 from collections.abc import Iterable, Sequence
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tablewright.sources.folders import as_uri, require_only
+from tablewright.sources.folders import COMPLETE_MARKER, as_uri, require_only
 
-# What Spark leaves in the folder of a finished or interrupted Parquet write.
-_TABLE_ENTRIES = ("part-*.parquet", "*=*", "_SUCCESS", "_temporary", ".*.crc", ".spark-staging-*")
+# What Spark leaves beside the data in the folder of a finished or interrupted write.
+_BOOKKEEPING = (COMPLETE_MARKER, "_temporary", ".*.crc", ".spark-staging-*")
+
+# Whatever the cluster's defaults, the whole table is replaced and then marked as finished.
+_REPLACING = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,16 +51,12 @@ def stream_table(
 def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier output, and return the written copy.
 
-    The location must be new or hold nothing but an earlier output, and ``rows`` must not be read from it.
+    The location must be new or hold nothing but a table of the same columns and layout, and ``rows`` must not
+    be read from it. A mistyped path thus raises an error and costs no data.
     """
-    spark = rows.sparkSession
-    require_only(spark, location, _TABLE_ENTRIES)
-    inside = as_uri(spark, location) + "/"
-    if any(source.startswith(inside) for source in rows.inputFiles()):
-        raise ValueError(f"Cannot replace {location} with rows that are read from it.")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(location)
-    return read_table(spark, location, rows.schema)
+    _check_replaceable(rows, location, partition_by)
+    rows.write.mode("overwrite").options(**_REPLACING).partitionBy(*partition_by).parquet(location)
+    return read_table(rows.sparkSession, location, rows.schema)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -64,3 +64,16 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _check_replaceable(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
+    spark, data = rows.sparkSession, f"{partition_by[0]}=*" if partition_by else "part-*.parquet"
+    names = require_only(spark, location, [data, *_BOOKKEEPING])
+    if not any(fnmatchcase(name, data) for name in names):
+        return
+    inside = as_uri(spark, location) + "/"
+    if any(source.startswith(inside) for source in rows.inputFiles()):
+        raise ValueError(f"Cannot replace {location} with rows that are read from it.")
+    has_files = read_table(spark, location, rows.schema).inputFiles()
+    if has_files and set(spark.read.parquet(location).columns) != set(rows.columns):
+        raise FileExistsError(f"{location} holds a table with other columns, which is no earlier output.")

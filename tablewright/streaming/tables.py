@@ -4,72 +4,64 @@ Each batch writes a folder of its own, which counts only once Spark has marked i
 half a batch, a replayed batch changes nothing, and committed files are never rewritten in place.
 """
 
-import re
 from collections.abc import Sequence
-from itertools import takewhile
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewright.operators.joins import lookup
-from tablewright.sources.folders import find
+from tablewright.sources.folders import is_complete
 from tablewright.sources.tables import local_table, replace_table
 from tablewright.workspace import cut_lineage
 
-# A keyed table merges its newest folders whenever this many of similar size have piled up.
-_MERGE_BITS = 3
-_MERGE_AT = 2**_MERGE_BITS
-
-
-class _Span(NamedTuple):
-    """The consecutive batches that one folder covers."""
-
-    first: int
-    last: int
-
-    @property
-    def size_class(self) -> int:
-        return ((self.last - self.first + 1).bit_length() - 1) // _MERGE_BITS
+# How many consecutive batches one folder may cover, widest first.
+_WIDTHS = [8**power for power in range(8, -1, -1)]
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch of one stream adds rows."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
         self.spark, self.location, self.schema = spark, location.rstrip("/"), schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Commit the rows of a batch, unless an earlier attempt already has."""
-        spans = self._spans()
-        if spans and spans[-1].last >= batch_id:
+        span = range(batch_id, batch_id + 1)
+        if self._is_committed(span):
             # The rows must still be computed, or a stateful stream would not commit its state for this batch.
             rows.write.format("noop").mode("append").save()
         else:
-            self._store(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), _Span(batch_id, batch_id))
+            self._store(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), span)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
         return self._scan(self._spans()).drop("_batch")
 
-    def _folder(self, span: _Span) -> str:
-        return f"{self.location}/batches={span.first}-{span.last}"
+    def _folder(self, span: range) -> str:
+        return f"{self.location}/batches={span[0]}-{span[-1]}"
+
+    def _is_committed(self, span: range) -> bool:
+        return is_complete(self.spark, self._folder(span))
 
-    def _store(self, rows: DataFrame, span: _Span) -> None:
+    def _store(self, rows: DataFrame, span: range) -> None:
         replace_table(rows.select(*self.schema.names, "_batch"), self._folder(span))
 
-    def _spans(self) -> list[_Span]:
-        """The committed folders that no wider one covers, oldest first."""
-        markers = find(self.spark, f"{self.location}/batches=*/_SUCCESS")
-        committed = [_Span(*map(int, re.search(r"(\d+)-(\d+)/_SUCCESS$", marker).groups())) for marker in markers]
-        spans: list[_Span] = []
-        for span in sorted(committed, key=lambda span: (span.first, -span.last)):
-            if not spans or span.first > spans[-1].last:
-                spans.append(span)
-        return spans
-
-    def _scan(self, spans: Sequence[_Span]) -> DataFrame:
+    def _spans(self, first: int = 0) -> list[range]:
+        """The batches of the widest committed folders from batch ``first`` on, oldest first.
+
+        Folders are asked for by name, so the ones that wider folders have superseded cost nothing.
+        """
+        spans: list[range] = []
+        while True:
+            candidates = (range(first, first + width) for width in _WIDTHS if first % width == 0)
+            span = next(filter(self._is_committed, candidates), None)
+            if span is None:
+                return spans
+            spans.append(span)
+            first = span.stop
+
+    def _scan(self, spans: Sequence[range]) -> DataFrame:
         schema = StructType([*self.schema, StructField("_batch", LongType())])
         if not spans:
             return local_table(self.spark, [], schema.toDDL())
@@ -79,8 +71,9 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table in which the rows that a batch writes for a key replace all earlier rows of that key.
 
-    A batch writes only the keys it touches, so its cost does not grow with the table. Reading keeps each key's
-    newest rows. A key may have any number of rows, and null is a key value like any other.
+    A batch writes only the keys it touches, and reading keeps each key's newest rows. Every 8th batch merges the
+    last 8 into one folder, every 64th the last 64 and so on, which keeps the folders to read few.
+    A key may have any number of rows, and null is a key value like any other.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str]) -> None:
@@ -89,8 +82,11 @@ class KeyedTable(AppendTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         super().write(rows, batch_id)
-        while len(pile := self._newest_pile()) >= _MERGE_AT:
-            self._store(self._current(self._scan(pile), pile), _Span(pile[0].first, pile[-1].last))
+        n_batches = batch_id + 1
+        merged = range(n_batches - next(width for width in _WIDTHS if n_batches % width == 0), n_batches)
+        if not self._is_committed(merged):
+            parts = self._spans(merged.start)
+            self._store(self._current(self._scan(parts), parts), merged)
 
     def read(self) -> DataFrame:
         spans = self._spans()
@@ -113,14 +109,10 @@ class KeyedTable(AppendTable):
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_key", F.struct(*self.keys))
 
-    def _current(self, versions: DataFrame, spans: Sequence[_Span]) -> DataFrame:
+    def _current(self, versions: DataFrame, spans: Sequence[range]) -> DataFrame:
         if len(spans) < 2:
             return versions
         keyed = self._keyed(versions)
         # The oldest folder, usually by far the largest, replaces nothing and need not be aggregated.
-        newest = keyed.where(F.col("_batch") > spans[0].last).groupBy("_key").agg(F.max("_batch").alias("_newest"))
+        newest = keyed.where(F.col("_batch") >= spans[0].stop).groupBy("_key").agg(F.max("_batch").alias("_newest"))
         return lookup(keyed, newest, "_key", "left").where("_newest IS NULL OR _newest = _batch")
-
-    def _newest_pile(self) -> list[_Span]:
-        spans = self._spans()
-        return sorted(takewhile(lambda span: span.size_class <= spans[-1].size_class, reversed(spans)))

@@ -73,7 +73,7 @@ def test_the_score_is_that_of_a_click_and_survives_saving(spark, tmp_path):
     for _ in range(2):
         save_model(spark, fitted, f"{tmp_path}/model")
     new = spark.range(32).selectExpr("id", "string(nullif(id, 31)) AS site", "0 AS click", "0 AS hour")
-    scores = [row.score for row in model.score_impressions(new, load_model(f"{tmp_path}/model")).collect()]
+    scores = [row.score for row in model.score_impressions(new, load_model(spark, f"{tmp_path}/model")).collect()]
     assert [score > 0.5 for score in scores[:30]] == [site >= 5 for site in range(30)]
     assert None not in scores
     assert scores == [row.score for row in model.score_impressions(new, fitted).collect()]

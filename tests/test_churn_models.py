@@ -36,7 +36,8 @@ def assert_rules_account_for_every_row(spark, folder):
             churned[node.node_id] += subscriber["churn"]
         scored.append((node.n_churned / node.n_rows, subscriber["churn"]))
     assert max(nodes) < 64
-    assert {i: (node.n_rows, node.n_churned) for i, node in nodes.items()} == {i: (reached[i], churned[i]) for i in nodes}
+    for node_id, node in nodes.items():
+        assert (node.n_rows, node.n_churned) == (reached[node_id], churned[node_id])
     return nodes, pairwise_auc(scored)
 
 
@@ -101,6 +102,14 @@ def test_extracts_are_scored_despite_unseen_categories(spark, tables):
     assert pairwise_auc((row.score, row.churn) for row in rows) > 0.75
 
 
+def test_higher_cutoffs_reach_fewer_subscribers_more_precisely(spark, tables):
+    points = model.extract_cutoffs(spark, tables).collect()
+    middle, lowest = points[len(points) // 2], points[-1]
+    assert (lowest.n_flagged, lowest.recall_score) == (len(run_sql(f"{DELIVERED} WHERE label IN (0, 1)", tables)), 1)
+    assert middle.n_flagged < lowest.n_flagged
+    assert middle.precision_score > 1.5 * lowest.precision_score
+
+
 def test_tree_job_from_files(spark, tables, tmp_path):
     result = model.run_tree_job(spark, write_files(tmp_path, archived_files(tables, "subscriber_csv_lines")))
     rows, report = result.rows.collect(), result.report

@@ -1,11 +1,13 @@
-"""The command line, and where intermediate results go."""
+"""The command line, and where models and intermediate results go."""
 
 import json
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tablewright.cli import JOBS, main
+from tablewright.ml.features import FeatureEncoder
 from tablewright.ml.store import load_model, save_model
 from tablewright.plans.engines.logs import train_log_path
 from tablewright.workspace import SHARED_FOLDER_SETTING, scratch_path, shared_folder
@@ -40,12 +42,25 @@ def test_a_command_writes_its_rows_and_prints_its_report(spark, small_tables, tm
 def test_model_settings_are_options_and_a_model_replaces_only_a_model(spark, small_tables, tmp_path):
     location = f"{tmp_path}/model"
     main(["engines-train", "--train-log", train_log_path(small_tables), "--model", location, "--n-trees", "2"])
-    model = load_model(location)
+    model = load_model(spark, location)
     assert (model.stages[-1].getNumTrees, model.stages[-1].getMaxDepth()) == (2, 5)
     with pytest.raises(FileExistsError):
         save_model(spark, model, str(tmp_path))
 
 
+def test_the_newest_finished_save_is_the_model(spark, tmp_path):
+    location = f"{tmp_path}/model"
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, location)
+    first, second = (PipelineModel([FeatureEncoder([name])]) for name in ("a", "b"))
+    save_model(spark, first, location)
+    (tmp_path / "model" / "v000002" / "metadata").mkdir(parents=True)
+    assert load_model(spark, location).uid == first.uid
+    save_model(spark, second, location)
+    assert load_model(spark, location).uid == second.uid
+    assert load_model(spark, f"{location}/v000001").uid == first.uid
+
+
 def test_scratch_locations_are_new_and_in_the_configured_folder():
     cluster = session_on("yarn", "hdfs:///shared/")
     first, second = scratch_path(cluster, "model"), scratch_path(cluster, "model")

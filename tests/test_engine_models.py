@@ -1,6 +1,7 @@
 """The remaining-life model, against brute force and held-out error."""
 
 import math
+from collections import defaultdict
 from dataclasses import replace
 from itertools import pairwise
 from statistics import fmean, pstdev
@@ -15,7 +16,7 @@ from tablewright.ml.scoring import with_prediction
 from tablewright.ml.store import load_model
 from tablewright.ml.tuning import boosting_errors, parameter_grid
 from tablewright.operators.splitting import assign_folds
-from tablewright.plans.engines import model, sql
+from tablewright.plans.engines import model, scoring, sql
 from tablewright.plans.engines.labels import holdout_labels, last_readings
 from tablewright.plans.engines.logs import FEATURES, holdout_log_path, labels_path, stored_train_log, train_log_path
 from tablewright.plans.sql import finite
@@ -24,6 +25,7 @@ from tests.support import archived_files, assert_same_rows, run_sql, sensor_line
 FEW_TREES = replace(model.LIFE_TREES, n_trees=4, max_depth=3)
 TRAINING_ROWS = f"SELECT * FROM ({sql.TRAINING_LABELS}) WHERE {finite(FEATURES)}"
 TEST_ROWS = f"SELECT id, cycle, rul, {finite(FEATURES)} FROM ({sql.HOLDOUT_LABELS})"
+LABELLED_ENGINES = f"SELECT * FROM ({sql.HOLDOUT_LABELS}) WHERE rul IS NOT NULL"
 
 
 def inputs(folder):
@@ -119,11 +121,29 @@ def test_tuning_saves_the_best_setting_refitted_on_all_rows(spark, tables, tmp_p
     assert (result.report["n_trees"], result.report["max_depth"]) == (best.n_trees, best.max_depth) == (3, 3)
 
     refitted = model.fit_life_model(stored_train_log(spark, tables), grid[-1])
-    for fitted in (refitted, load_model(f"{tmp_path}/model")):
+    for fitted in (refitted, load_model(spark, f"{tmp_path}/model")):
         predicted = with_prediction(holdout_labels(spark, tables), fitted).select("rul", "prediction")
         assert error(predicted.collect()) == pytest.approx(best.test_rmse)
 
 
+@pytest.mark.parametrize("which", ["small_tables", "awkward_tables"])
+def test_errors_by_horizon_equal_brute_force(spark, request, tmp_path, which):
+    folder, location = request.getfixturevalue(which), f"{tmp_path}/model"
+    train_log, test_log, labels = inputs(folder)
+    model.train_life_model(spark, train_log, location, FEW_TREES)
+    predict = predictor(tree_nodes(spark, load_model(spark, location)))
+
+    failures = {row["id"]: row["cycle"] + row["rul"] for row in sql_records(LABELLED_ENGINES, folder)}
+    bands = defaultdict(list)
+    for reading in sql_records(f"SELECT * FROM engine_test WHERE {finite(FEATURES)}", folder):
+        if reading["id"] in failures:
+            left = failures[reading["id"]] - reading["cycle"]
+            bands[left // 4 * 4].append((left, predict(reading)))
+    expected = [(start, len(pairs), error(pairs), fmean(b - a for a, b in pairs)) for start, pairs in bands.items()]
+    assert len(expected) > 1
+    assert_same_rows(scoring.assess_by_horizon(spark, location, test_log, labels, 4).rows.collect(), expected)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("query", [model.train_job_predictions, model.formula_job_predictions])
 def test_full_models_beat_the_mean(spark, tables, query):

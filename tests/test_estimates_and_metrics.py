@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 
 from tablewright.operators.metrics import accuracy, class_report, rmse
 from tablewright.operators.profiling import approx_distinct_profile
-from tablewright.operators.roc import approx_area_under_roc, area_under_roc
+from tablewright.operators.roc import approx_area_under_roc, area_under_roc, roc_points
 from tablewright.plans.ads.analysis import approx_distinct_counts, site_reach
 from tablewright.plans.ads.sql import DISTINCT_COUNTS
 from tablewright.plans.churn.analysis import drop_rate_approx_auc
@@ -50,8 +50,12 @@ def test_area_is_null_without_both_classes(spark):
 
 @pytest.mark.parametrize(
     "score",
-    ["randn(1) + y", "exp(30 * (randn(1) + y))", "1e9 + (rand(1) + y / 3) / 1e3", "if(id % 3 = 0, 0, round(randn(1) + y))"],
-    ids=["normal", "heavy_tail", "narrow", "mostly_ties"],
+    [
+        pytest.param("randn(1) + y", id="normal"),
+        pytest.param("exp(30 * (randn(1) + y))", id="heavy_tail"),
+        pytest.param("1e9 + (rand(1) + y / 3) / 1e3", id="narrow"),
+        pytest.param("if(id % 3 = 0, 0, round(randn(1) + y))", id="mostly_ties"),
+    ],
 )
 def test_approximate_area_keeps_its_bound(spark, score):
     rows = spark.range(0, 200_000, numPartitions=70).selectExpr("id", "int(id % 50 = 1) AS y")
@@ -61,8 +65,23 @@ def test_approximate_area_keeps_its_bound(spark, score):
     assert estimate.approx_auc == pytest.approx(exact.auc, abs=0.005)
 
 
+def test_roc_points_count_what_reaches_each_cutoff(spark):
+    rng = random.Random(5)
+    scores = [None, NAN, 0.0, 0.25, 1.0, *(rng.random() for _ in range(20))]
+    rows = [(rng.choice(scores), rng.choice([0, 0, 1, 2, None])) for _ in range(500)]
+    counted = [(s, y) for s, y in rows if s is not None and s == s and y in (0, 1)]
+    labels = [y for _, y in counted]
+    expected = []
+    for cutoff in sorted({s * 8 // 1 / 8 for s, _ in counted}, reverse=True):
+        flagged = [y for s, y in counted if s >= cutoff]
+        rates = [flagged.count(y) / labels.count(y) for y in (1, 0)]
+        expected.append((cutoff, len(flagged), sum(flagged) / len(flagged), *rates))
+    assert roc_points(local_table(spark, rows, "s double, y int"), "s", "y", n_steps=8).collect() == expected
+
+
 def test_metrics_agree_with_spark_evaluators(spark):
-    rows = spark.range(2000).selectExpr("double(id % 3) AS label", "double(if(id % 7 < 5, id % 3, id % 2)) AS prediction")
+    mostly_right = "double(if(id % 7 < 5, id % 3, id % 2)) AS prediction"
+    rows = spark.range(2000).selectExpr("double(id % 3) AS label", mostly_right)
     assert rows.agg(rmse("label", "prediction")).first()[0] == pytest.approx(RegressionEvaluator().evaluate(rows))
     hits = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(rows)
     assert rows.agg(accuracy("label", "prediction")).first()[0] == pytest.approx(hits)
@@ -73,7 +92,8 @@ def test_metrics_agree_with_spark_evaluators(spark):
 
 
 def test_drop_rate_area(spark, folder):
-    scored = run_sql("SELECT call_drop_rate AS s, churn FROM subscribers WHERE churn IN (0, 1) AND NOT isnan(s)", folder)
+    sql = "SELECT call_drop_rate AS s, churn FROM subscribers WHERE churn IN (0, 1) AND NOT isnan(s)"
+    scored = run_sql(sql, folder)
     (result,) = drop_rate_approx_auc(spark, folder).collect()
     assert (result.n_positive, result.n_positive + result.n_negative) == (sum(y for _, y in scored), len(scored))
     assert result.approx_auc == (pytest.approx(pairwise_auc(scored), abs=0.005) if scored else None)
@@ -96,7 +116,8 @@ def test_distinct_estimates_of_many_values_from_many_tasks(spark):
 
 
 def test_site_reach(spark, folder):
-    sql = "SELECT site_id, count(*), count(*) FILTER (click = 1), count(DISTINCT device_id) FROM ad_impressions GROUP BY 1"
+    sql = """SELECT site_id, count(*), count(*) FILTER (click = 1), count(DISTINCT device_id)
+             FROM ad_impressions GROUP BY site_id"""
     exact = {site: figures for site, *figures in run_sql(sql, folder)}
     reach = site_reach(spark, folder).collect()
     assert len(reach) == len(exact)

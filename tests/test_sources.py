@@ -28,7 +28,11 @@ def parse(spark, folder, lines, schema, **options):
     [
         ("int", {"+7": 7, "-0": 0, "007": 7, "2147483647": 2**31 - 1}, [" 7", "7 ", "7.0", "1e2", "2147483648", "-"]),
         ("decimal(20,0)", {"9" * 20: Decimal("9" * 20), "0" * 30 + "5": Decimal(5)}, ["1" + "0" * 20, "1.0", "٣"]),
-        ("float", {"7.": 7.0, ".5": 0.5, "-1E+2": -100.0, "1e39": INF}, ["NaN", "Infinity", "1.5f", "0x1p3", ".", "1e"]),
+        (
+            "float",
+            {"7.": 7.0, ".5": 0.5, "-1E+2": -100.0, "1e39": INF},
+            ["NaN", "Infinity", "1.5f", "0x1p3", ".", "1e"],
+        ),
         ("string", {" a ": " a ", '"a"': '"a"', "null": "null", "\\": "\\"}, [""]),
     ],
 )
@@ -144,3 +148,18 @@ def test_a_table_replaces_neither_foreign_files_nor_its_own_input(spark, tmp_pat
     with pytest.raises(ValueError, match="read from it"):
         replace_table(source.where("id > 0"), f"{tmp_path}/the source/")
     assert source.count() == 3
+
+
+def test_a_table_replaces_no_other_table(spark, tmp_path):
+    days = spark.range(3).selectExpr("id", "int(id) AS day")
+    for name, partition_by in (("plain", []), ("by_day", ["day"])):
+        other = replace_table(days, f"{tmp_path}/{name}", partition_by)
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(1), f"{tmp_path}/{name}")
+        assert other.count() == 3
+
+
+def test_pattern_characters_in_a_location_do_not_hide_its_files(spark, tmp_path):
+    foreign = write_files(tmp_path / "[old]", {"notes.txt": ["keep"]})
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), foreign)
