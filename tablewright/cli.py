@@ -16,6 +16,7 @@ from tablewright.plans.churn import model as churn_model
 from tablewright.plans.engines import feeds as engine_feeds
 from tablewright.plans.engines import model as engine_model
 from tablewright.plans.engines import scoring as engine_scoring
+from tablewright.plans.exports import trees as saved_trees
 from tablewright.plans.flowers import model as flower_model
 from tablewright.plans.results import JobResult
 from tablewright.session import build_session
@@ -52,6 +53,7 @@ JOBS: dict[str, Job] = {
     "engines-stream-score": engine_scoring.score_feed,
     "engines-stream-fleet": engine_scoring.track_fleet,
     "engines-refresh": engine_scoring.refresh_model,
+    "describe-model": saved_trees.describe_model,
 }
 
 OPTION_HELP = {

@@ -1,4 +1,4 @@
-"""Tree models, fitted on the weighted rows of :func:`tablewright.ml.examples.training_examples`.
+"""Tree models, fitted on the weighted rows of :mod:`tablewright.ml.examples`.
 
 Each function returns a ``PipelineModel`` whose first stage prepares the features, so that a saved model
 needs nothing else to score raw rows.
@@ -30,6 +30,11 @@ class Tree:
     max_bins: int = 32
     seed: int = 0
 
+    @property
+    def n_levels(self) -> int:
+        """How many values of a numeric feature are sure to get a bin each; Spark may spend one bin on zero."""
+        return self.max_bins - 1
+
     def params(self) -> dict[str, object]:
         return {"maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed, "weightCol": WEIGHT}
 

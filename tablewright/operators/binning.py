@@ -1,0 +1,64 @@
+"""Reducing numeric columns to a few representative values."""
+
+import math
+import sys
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablewright.functions.literals import array_literal
+from tablewright.functions.names import column
+from tablewright.functions.numbers import all_finite
+from tablewright.operators.profiling import value_counts
+from tablewright.workspace import cut_lineage
+
+# Each column's representative values, in rising order.
+Levels = dict[str, list[float]]
+
+
+def quantile_levels(rows: DataFrame, names: Sequence[str], n_levels: int) -> Levels:
+    """For each column, the middle values of ``n_levels`` equal shares of its finite values, without repeats.
+
+    A column with no more values than that keeps them all. The quantiles are exact, so they do not depend on how
+    the rows are stored: distinct values are sorted into ranges, and a running count gives each its rank.
+    """
+    numbers = rows.select(*(column(name).cast("double").alias(name) for name in names))
+    counts = value_counts(numbers, names, as_type="double").where(all_finite(["value"]))
+    ranged = cut_lineage(counts.repartitionByRange("column_name", "value").withColumn("range", F.spark_partition_id()))
+
+    in_range = ["column_name", "range"]
+    ranges = ranged.groupBy(*in_range).agg(F.sum("n_rows").alias("size"), F.count("*").alias("n_values"))
+    whole_column = Window.partitionBy("column_name")
+    offsets = ranges.select(
+        *in_range,
+        (F.sum("size").over(whole_column.orderBy("range")) - F.col("size")).alias("offset"),
+        F.sum("size").over(whole_column).alias("total"),
+        F.sum("n_values").over(whole_column).alias("n_values"),
+    )
+    last_rank = F.col("offset") + F.sum("n_rows").over(Window.partitionBy(*in_range).orderBy("value"))
+    ranked = ranged.join(offsets, in_range).withColumn("last_rank", last_rank)
+    covers_a_middle = f"round(last_rank * {n_levels} / total) > round((last_rank - n_rows) * {n_levels} / total)"
+    chosen = ranked.where(f"n_values <= {n_levels} OR {covers_a_middle}").select("column_name", "value").collect()
+    return {name: sorted(value for owner, value in chosen if owner == name) for name in names}
+
+
+def snap_to_levels(rows: DataFrame, levels: Levels) -> DataFrame:
+    """Replace each column in ``levels`` by its nearest level, the lower one in a tie. NaN becomes null."""
+    numbers, bins = ([f"_{kind}_{i}" for i in range(len(levels))] for kind in ("number", "bin"))
+    splits = [_bin_edges(values) for values in levels.values()]
+    bucketizer = Bucketizer(inputCols=numbers, outputCols=bins, splitsArray=splits, handleInvalid="keep")
+    binned = bucketizer.transform(rows.withColumns(dict(zip(numbers, map(column, levels)))))
+    snapped = {
+        name: F.get(array_literal(values + values[-1:], "double"), F.col(bin_no).cast("int"))
+        for (name, values), bin_no in zip(levels.items(), bins)
+    }
+    return binned.withColumns(snapped).drop(*numbers, *bins)
+
+
+def _bin_edges(values: Sequence[float]) -> list[float]:
+    # A bin includes its lower edge, and there must be two bins at least; the last level therefore has two.
+    above_midpoints = [math.nextafter((lower + upper) / 2, math.inf) for lower, upper in pairwise(values)]
+    return [-math.inf, *above_midpoints, sys.float_info.max, math.inf]

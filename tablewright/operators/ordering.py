@@ -40,6 +40,11 @@ def pair_by_position(left: DataFrame, left_order: Order, right: DataFrame, right
     return Pairing(left.join(right, "_position").drop("_position"), n_left, n_right)
 
 
+def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """``rows`` in ``order``. Unlike in a plain sort, rows that tie may fall into several ranges and tasks."""
+    return cut_lineage(rows.withColumn("_tie", F.monotonically_increasing_id())).orderBy(*order, "_tie").drop("_tie")
+
+
 def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows in ``order``, led by their ``row_no``. Each task passes on only its own first ``n``."""
     head = rows.orderBy(*order).limit(n)

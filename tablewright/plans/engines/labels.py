@@ -14,6 +14,7 @@ from tablewright.operators.lifecycle import (
     with_remaining_life,
 )
 from tablewright.operators.metrics import rmse
+from tablewright.operators.ordering import sort_rows
 from tablewright.operators.profiling import correlation_profile
 from tablewright.plans.engines.logs import (
     CHANNELS,
@@ -68,9 +69,7 @@ def sensor_wear(spark: SparkSession, tables: str) -> DataFrame:
 
 def last_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Each test engine's readings from its last cycle, by ascending id."""
-    last = cut_lineage(last_observations(stored_holdout_log(spark, tables).select("id", *FEATURES)))
-    # Sorting by every column lets the ties of one engine fall into several ranges.
-    return last.orderBy(*last.columns)
+    return sort_rows(last_observations(stored_holdout_log(spark, tables).select("id", *FEATURES)), ["id"])
 
 
 def holdout_labels(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import all_finite
-from tablewright.ml.examples import training_examples
+from tablewright.ml.examples import binned_examples, laid_out, training_examples
 from tablewright.ml.explain import describe_trees, feature_weights, node_table, tree_nodes
-from tablewright.ml.features import FeatureEncoder, fit_formula
+from tablewright.ml.features import FeatureEncoder, describe_features, fit_formula
 from tablewright.ml.learners import Boosting, fit_boosted_regressor
 from tablewright.ml.scoring import rmse_by_tree_count, with_prediction
 from tablewright.ml.store import load_model, save_model
 from tablewright.ml.tuning import FITS_AT_ONCE, N_FOLDS, boosting_errors, parameter_grid
+from tablewright.operators.binning import Levels, quantile_levels
 from tablewright.operators.lifecycle import with_remaining_life
 from tablewright.operators.metrics import rmse
 from tablewright.operators.splitting import assign_folds
@@ -26,7 +27,6 @@ from tablewright.plans.engines.logs import (
     FEATURES,
     LABEL,
     holdout_log_path,
-    is_usable,
     labels_path,
     read_log,
     stored_train_log,
@@ -46,14 +46,14 @@ FORMULA = "rul ~ cycle + s9 + s11 + s14 + s15"
 ONE_SPLIT_TREES = replace(LIFE_TREES, max_depth=1, step_size=0.2)
 
 
-def training_readings(log: DataFrame) -> DataFrame:
-    """The usable readings of a run-to-failure log, labelled. Unusable ones still count towards a lifetime."""
-    return with_remaining_life(log.select("id", *FEATURES)).where(is_usable())
+def training_readings(log: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The labelled readings of a run-to-failure log whose features are finite. Others count towards a lifetime."""
+    return with_remaining_life(_narrowed(log, features)).where(all_finite([*features, LABEL]))
 
 
 def fit_life_model(log: DataFrame, trees: Boosting = LIFE_TREES) -> PipelineModel:
     """Train on a run-to-failure log."""
-    return _fit(training_examples(training_readings(log), [*FEATURES, LABEL]), trees)
+    return _fit(_examples(log, trees), trees)
 
 
 def train_life_model(spark: SparkSession, train_log: str, model: str, trees: Boosting = LIFE_TREES) -> JobResult:
@@ -91,11 +91,18 @@ def run_formula_job(
 
     Trees of one split each make the model a sum of one curve per term.
     """
-    labelled = with_remaining_life(read_log(spark, train_log))
-    stage, terms = fit_formula(labelled, formula)
+    if formula.partition("~")[0].strip() != LABEL:
+        raise ValueError(f"The ground truth can only test a model of {LABEL}, which {formula!r} is not.")
+    log = read_log(spark, train_log)
+    stage, terms = fit_formula(log.withColumn(LABEL, F.lit(0.0)), formula)
+    has_products = [feature.name for feature in describe_features(stage.transform(log))] != terms
 
     def fit() -> PipelineModel:
-        examples = training_examples(labelled.where(all_finite([*terms, LABEL])), [*terms, LABEL])
+        if has_products:
+            # A split on a product of columns cuts across their bins, so the readings cannot be binned.
+            examples = training_examples(training_readings(log, terms), [*terms, LABEL])
+        else:
+            examples = _examples(log, trees, terms)
         return fit_boosted_regressor(examples, stage, "label", trees)
 
     model, test = concurrently(spark, [fit, partial(_holdout, spark, test_log, labels, terms)])
@@ -115,15 +122,16 @@ def run_tune_job(
     """Cross-validate the remaining-life model over a grid of settings, refit the best, save it and test it.
 
     The result has every setting's cross-validated error, and for the best one the saved model's test error.
-    Each of the ``fits_at_once`` caches its own binned copy of the training rows.
+    Each of the ``fits_at_once`` caches its own copy of the examples.
     """
     # The test set is read first, so that a wrong location is noticed before the long search.
     test = _holdout(spark, test_log, labels)
-    folded = assign_folds(training_readings(read_log(spark, train_log)), N_FOLDS)
-    examples = training_examples(folded, [*FEATURES, LABEL, "fold"], fits_at_once)
+    log = read_log(spark, train_log)
+    levels = _levels(log, FEATURES, min(trees.n_levels for trees in grid))
+    examples = binned_examples(assign_folds(training_readings(log), N_FOLDS), levels, LABEL, ["fold"], fits_at_once)
     errors = boosting_errors(examples, FeatureEncoder(FEATURES), LABEL, grid, N_FOLDS, fits_at_once)
     best = min(grid, key=lambda trees: float("inf") if errors[trees] is None else errors[trees])
-    save_model(spark, _fit(training_examples(folded, [*FEATURES, LABEL]), best), model)
+    save_model(spark, _fit(laid_out(examples), best), model)
 
     test_rmse = _rmse(with_prediction(test.rows, load_model(spark, model)))
     rows = [
@@ -141,12 +149,28 @@ def run_tune_job(
     )
 
 
+def _narrowed(log: DataFrame, features: Sequence[str]) -> DataFrame:
+    return log.select(*dict.fromkeys(["id", "cycle", *features]))
+
+
+def _levels(log: DataFrame, features: Sequence[str], n_levels: int) -> Levels:
+    """The levels of the :func:`training_readings`, found without the join that labels them."""
+    return quantile_levels(log.where(all_finite(["id", "cycle", *features])), features, n_levels)
+
+
+def _examples(log: DataFrame, trees: Boosting, features: Sequence[str] = FEATURES) -> DataFrame:
+    readings, levels = concurrently(
+        log.sparkSession, [partial(training_readings, log, features), partial(_levels, log, features, trees.n_levels)]
+    )
+    return binned_examples(readings, levels, LABEL)
+
+
 def _fit(examples: DataFrame, trees: Boosting) -> PipelineModel:
     return fit_boosted_regressor(examples, FeatureEncoder(FEATURES), LABEL, trees)
 
 
 def _holdout(spark: SparkSession, test_log: str, labels: str, features: Sequence[str] = FEATURES) -> JobResult:
-    return holdout_set(read_log(spark, test_log).select(*dict.fromkeys(["id", "cycle", *features])), labels)
+    return holdout_set(_narrowed(read_log(spark, test_log), features), labels)
 
 
 def _rmse(predicted: DataFrame) -> float | None:
@@ -192,7 +216,7 @@ def life_model_trees(spark: SparkSession, tables: str) -> DataFrame:
 
 def boosting_curve(spark: SparkSession, tables: str) -> DataFrame:
     """The training and test error after each added tree, to see how many trees the model needs."""
-    examples = training_examples(training_readings(stored_train_log(spark, tables)), [*FEATURES, LABEL])
+    examples = _examples(stored_train_log(spark, tables), LIFE_TREES)
     model, test = concurrently(spark, [partial(_fit, examples, LIFE_TREES), partial(holdout_labels, spark, tables)])
     train_errors = rmse_by_tree_count(examples, model)
     test_errors = rmse_by_tree_count(test.where(all_finite([*FEATURES, LABEL])), model)

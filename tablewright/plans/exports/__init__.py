@@ -1 +1 @@
-"""Raw exports of saved models."""
+"""Looking into saved models and into raw exports of other models."""

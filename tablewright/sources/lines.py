@@ -6,14 +6,14 @@ Every reader here takes either form and gives the same rows.
 """
 
 import os.path
+import re
 from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tablewright.operators.joins import lookup
 from tablewright.session import task_count
@@ -23,7 +23,10 @@ from tablewright.workspace import cut_lineage
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 # Compression formats in which a file can only be read from its start.
-_UNSPLITTABLE = (".gz", ".zst", ".deflate", ".snappy", ".lz4")
+_UNSPLITTABLE = re.compile(r"\.(gz|zst|deflate|snappy|lz4)$")
+
+# Such a file of this size holds several times the text of an ordinary input split.
+_LARGE_FILE_BYTES = 128 << 20
 
 
 def is_parquet(location: str) -> bool:
@@ -67,11 +70,16 @@ def read_body_lines(spark: SparkSession, location: str, header: bool) -> DataFra
     """The record lines of a delivery as ``file_name`` and ``line``, in a single pass."""
     if is_parquet(location):
         return body_of(read_table(spark, location, LINE_SCHEMA), header).drop("line_no")
-    lines = _text_body(spark.read, location, header)
-    if any(path.endswith(_UNSPLITTABLE) for path in _text_files(lines)):
-        # One task has to unpack each such file, but it need not parse and write it as well.
-        return lines.repartition(task_count(spark))
-    return lines
+    text = spark.read.text(location)
+    paths = _text_files(text)
+    if not any(map(_UNSPLITTABLE.search, paths)):
+        return _text_body(text, header)
+    # One task has to unpack each such file, but it need not parse and write it as well. Where there are
+    # enough files to keep the cluster busy, only the lines of the large ones are worth a shuffle.
+    smallest = _LARGE_FILE_BYTES if len(paths) >= spark.sparkContext.defaultParallelism else 0
+    is_spread = F.col("_metadata.file_name").rlike(_UNSPLITTABLE.pattern) & (F.col("_metadata.file_size") >= smallest)
+    spread = _text_body(text.where(is_spread), header).repartition(task_count(spark))
+    return spread.union(_text_body(text.where(~is_spread), header))
 
 
 def stream_body_lines(
@@ -80,7 +88,7 @@ def stream_body_lines(
     """The record lines of a growing delivery as a stream of ``file_name`` and ``line``."""
     if is_parquet(location):
         return body_of(stream_table(spark, location, LINE_SCHEMA, files_per_batch), header).drop("line_no")
-    return _text_body(file_stream(spark, files_per_batch), watchable(location), header)
+    return _text_body(file_stream(spark, files_per_batch).text(watchable(location)), header)
 
 
 def read_first_header(spark: SparkSession, location: str) -> str | None:
@@ -94,8 +102,7 @@ def read_first_header(spark: SparkSession, location: str) -> str | None:
     return openings.agg(F.min_by("value", "place")).first()[0]
 
 
-def _text_body(reader: DataFrameReader | DataStreamReader, location: str, header: bool) -> DataFrame:
-    text = reader.text(location)
+def _text_body(text: DataFrame, header: bool) -> DataFrame:
     lines = _without_first_lines(text) if header else text.select("_metadata.file_name", "value")
     return lines.select(_decoded("file_name").alias("file_name"), F.col("value").alias("line")).where(~is_blank())
 

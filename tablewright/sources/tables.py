@@ -55,10 +55,15 @@ def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
     be read from it. A mistyped path thus raises an error and costs no data.
     """
     _check_replaceable(rows, location, partition_by)
-    rows.write.mode("overwrite").options(**_REPLACING).partitionBy(*partition_by).parquet(location)
+    write_table(rows, location, partition_by)
     return read_table(rows.sparkSession, location, rows.schema)
 
 
+def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+    """The write of :func:`replace_table` without its checks, for folders that the library names itself."""
+    rows.write.mode("overwrite").options(**_REPLACING).partitionBy(*partition_by).parquet(location)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A table of values held in this process, such as a model's parameters; it needs no Python worker."""
     struct = StructType.fromDDL(schema)

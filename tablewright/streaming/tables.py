@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewright.operators.joins import lookup
 from tablewright.sources.folders import is_complete
-from tablewright.sources.tables import local_table, replace_table
+from tablewright.sources.tables import local_table, write_table
 from tablewright.workspace import cut_lineage
 
 # How many consecutive batches one folder may cover, widest first.
@@ -45,7 +45,7 @@ class AppendTable:
         return is_complete(self.spark, self._folder(span))
 
     def _store(self, rows: DataFrame, span: range) -> None:
-        replace_table(rows.select(*self.schema.names, "_batch"), self._folder(span))
+        write_table(rows.select(*self.schema.names, "_batch"), self._folder(span))
 
     def _spans(self, first: int = 0) -> list[range]:
         """The batches of the widest committed folders from batch ``first`` on, oldest first.

@@ -1,0 +1,52 @@
+"""Exact quantile levels, and trees that learn from binned examples what they would from every row."""
+
+import math
+import random
+
+import pytest
+
+from tablewright.ml.examples import WEIGHT, binned_examples
+from tablewright.ml.features import FeatureEncoder
+from tablewright.ml.learners import Boosting, fit_boosted_regressor
+from tablewright.ml.scoring import rmse_by_tree_count, with_prediction
+from tablewright.operators.binning import quantile_levels, snap_to_levels
+from tablewright.operators.metrics import rmse
+from tablewright.sources.tables import local_table
+from tests.awkward import INF, NAN
+from tests.support import settings
+
+
+def test_levels_are_exact_quantiles_across_many_ranges(spark):
+    rng = random.Random(11)
+    odd = [None, NAN, INF, -INF, -0.0, *[0.25] * 10]
+    rows = [(rng.choice(odd) if i % 2 else rng.gauss(0, 1), min(i, 2), None) for i in range(2000)]
+    table = local_table(spark, rows, "`a.b` double, few int, nothing float")
+    with settings(spark, {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.enabled": "false"}):
+        levels = quantile_levels(table, table.columns, 10)
+    finite = sorted(value for value, *_ in rows if value is not None and math.isfinite(value))
+    middles = sorted({finite[math.ceil((share + 0.5) * len(finite) / 10) - 1] for share in range(10)})
+    assert levels == {"a.b": middles, "few": [0, 1, 2], "nothing": []}
+
+
+def test_values_snap_to_the_nearest_level(spark):
+    nearest = {-INF: 1.0, 2.0: 1.0, math.nextafter(2, INF): 3.0, 6.0: 8.0, INF: 8.0, NAN: None, None: None}
+    rows = local_table(spark, [(value, value) for value in nearest], "`a.b` double, constant double")
+    snapped = snap_to_levels(rows, {"a.b": [1.0, 3.0, 8.0], "constant": [5.0]})
+    assert snapped.collect() == [(level, level and 5.0) for level in nearest.values()]
+
+
+def test_binned_examples_give_the_model_and_the_error_of_all_rows(spark):
+    trees, encoder = Boosting(n_trees=3, max_depth=3, max_bins=9), FeatureEncoder(["a", "b"])
+    rows = spark.range(0, 9000, numPartitions=2).selectExpr("randn(1) AS a", "if(id % 3 = 0, 0.5, rand(2)) AS b")
+    rows = rows.selectExpr("*", "a * b + randn(3) AS y")
+    levels = quantile_levels(rows, ["a", "b"], trees.n_levels)
+    examples = binned_examples(rows, levels, "y")
+    assert examples.count() <= trees.n_levels**2
+
+    from_examples = fit_boosted_regressor(examples, encoder, "y", trees)
+    every_row = snap_to_levels(rows, levels).selectExpr("*", f"1 AS {WEIGHT}")
+    from_rows = fit_boosted_regressor(every_row, encoder, "y", trees)
+    predicted, expected = (with_prediction(rows, model) for model in (from_examples, from_rows))
+    assert [row[-1] for row in predicted.collect()] == pytest.approx([row[-1] for row in expected.collect()])
+    error = predicted.agg(rmse("y", "prediction")).first()[0]
+    assert rmse_by_tree_count(examples, from_examples)[-1] == pytest.approx(error)

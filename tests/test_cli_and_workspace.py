@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from tablewright.cli import JOBS, main
 from tablewright.ml.features import FeatureEncoder
 from tablewright.ml.store import load_model, save_model
+from tablewright.plans.churn.extracts import subscribers_path
 from tablewright.plans.engines.logs import train_log_path
 from tablewright.workspace import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 from tests.support import archived_files, write_files
@@ -48,6 +49,16 @@ def test_model_settings_are_options_and_a_model_replaces_only_a_model(spark, sma
         save_model(spark, model, str(tmp_path))
 
 
+def test_a_saved_model_describes_itself(spark, small_tables, tmp_path, capsys):
+    main(["churn-train", "--subscribers", subscribers_path(small_tables), "--model", f"{tmp_path}/model"])
+    main(["describe-model", "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/nodes"])
+    report = json.loads(capsys.readouterr().out.splitlines()[-1])
+    nodes = spark.read.parquet(f"{tmp_path}/nodes").collect()
+    assert len(report["trees"].splitlines()) == len(nodes) > 1
+    used = {entry["feature"] for entry in report["feature_weights"] if entry["weight"]}
+    assert used == {node.feature for node in nodes if node.feature}
+
+
 def test_the_newest_finished_save_is_the_model(spark, tmp_path):
     location = f"{tmp_path}/model"
     with pytest.raises(FileNotFoundError):

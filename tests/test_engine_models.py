@@ -88,6 +88,17 @@ def test_the_formula_chooses_the_features(spark, small_tables):
     assert_same_rows(featurized.collect(), run_sql(expected, small_tables))
 
 
+@pytest.mark.parametrize("formula", ["rul ~ s11 + s4", "rul ~ s11 + cycle:s9"])
+def test_other_formulas_are_fitted_too(spark, tables, formula):
+    result = model.run_formula_job(spark, *inputs(tables), formula, FEW_TREES)
+    assert 0 < result.report["test_rmse"] < 0.8 * label_spread(tables)
+
+
+def test_a_formula_of_another_label_is_refused(spark, small_tables):
+    with pytest.raises(ValueError, match="model of rul"):
+        model.run_formula_job(spark, *inputs(small_tables), "s9 ~ cycle")
+
+
 def test_nodes_reproduce_the_predictions(spark, small_tables):
     log = stored_train_log(spark, small_tables)
     fitted = model.fit_life_model(log, FEW_TREES)
@@ -131,14 +142,14 @@ def test_errors_by_horizon_equal_brute_force(spark, request, tmp_path, which):
     folder, location = request.getfixturevalue(which), f"{tmp_path}/model"
     train_log, test_log, labels = inputs(folder)
     model.train_life_model(spark, train_log, location, FEW_TREES)
-    predict = predictor(tree_nodes(spark, load_model(spark, location)))
+    readings = with_prediction(spark.read.parquet(test_log), load_model(spark, location)).collect()
 
     failures = {row["id"]: row["cycle"] + row["rul"] for row in sql_records(LABELLED_ENGINES, folder)}
     bands = defaultdict(list)
-    for reading in sql_records(f"SELECT * FROM engine_test WHERE {finite(FEATURES)}", folder):
-        if reading["id"] in failures:
-            left = failures[reading["id"]] - reading["cycle"]
-            bands[left // 4 * 4].append((left, predict(reading)))
+    for reading in readings:
+        if reading.id in failures and reading.prediction is not None:
+            left = failures[reading.id] - reading.cycle
+            bands[left // 4 * 4].append((left, reading.prediction))
     expected = [(start, len(pairs), error(pairs), fmean(b - a for a, b in pairs)) for start, pairs in bands.items()]
     assert len(expected) > 1
     assert_same_rows(scoring.assess_by_horizon(spark, location, test_log, labels, 4).rows.collect(), expected)

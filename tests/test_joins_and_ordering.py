@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import BROADCAST_SETTING, lookup, natural_join
 from tablewright.operators.lifecycle import last_observations
-from tablewright.operators.ordering import number_rows, pair_by_position
+from tablewright.operators.ordering import number_rows, pair_by_position, sort_rows
 from tablewright.sources.tables import local_table
 from tests.support import assert_same_rows, plan_of, settings
 
@@ -62,6 +62,14 @@ def test_rows_are_numbered_across_many_ranges(spark):
     assert_same_rows(numbered.collect(), [(value, 20_000 - value) for value in range(20_000)])
 
 
+def test_ties_are_sorted_by_several_tasks(spark, skewed):
+    with settings(spark, MANY_RANGES):
+        ordered = sort_rows(skewed.select("key").dropna(), ["key"])
+        assert largest_task_share(ordered) < 0.1
+        keys = [row.key for row in ordered.collect()]
+    assert len(keys) == 60_000 and keys == sorted(keys)
+
+
 def test_pairing_leaves_out_and_counts_the_surplus(spark):
     ids = local_table(spark, [(30,), (4,), (100,)], "id int")
     labels = local_table(spark, [(2, "second"), (1, "first")], "line int, label string")

@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.plans.ads.impressions import IMPRESSION_FILES
@@ -104,6 +105,15 @@ def test_a_compressed_file_is_spread_over_tasks(spark, tmp_path):
     assert read_body_lines(spark, location, header=False).rdd.getNumPartitions() >= 8
 
 
+def test_among_many_compressed_files_only_large_ones_are_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tablewright.sources.lines._LARGE_FILE_BYTES", 1000)
+    files = {f"small{i}.gz": range(21) for i in range(spark.sparkContext.defaultParallelism)}
+    files |= {"large.gz": range(5001), "plain.csv": range(5001)}
+    lines = read_body_lines(spark, write_files(tmp_path, files), header=True).withColumn("task", F.spark_partition_id())
+    found = lines.groupBy("file_name").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_same_rows(found.collect(), [(name, len(content) - 1, name == "large.gz") for name, content in files.items()])
+
+
 def test_parquet_is_not_mistaken_for_text_or_for_another_table(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/ids")
     with pytest.raises(ValueError, match="is not text"):
