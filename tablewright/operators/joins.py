@@ -24,10 +24,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps only rows of its left side; {how!r} does not.")
-    table = cut_lineage(table)
-    if _size_in_bytes(table) <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    table, conf = cut_lineage(table), rows.sparkSession.conf
+    size, limit = _size_in_bytes(table), int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if size <= limit:
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how)
+    # Where each task's share of the table is within the limit, it is hashed and the rows need no sorting.
+    share = size / int(conf.get("spark.sql.shuffle.partitions"))
+    return _salted_join(rows, table, key, how, "shuffle_hash" if share <= limit else "merge")
 
 
 def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -53,7 +56,7 @@ def _size_sql(value: str, data_type: DataType) -> str:
     return "16"
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, method: str) -> DataFrame:
     hot = F.broadcast(_hot_keys(rows, key))
 
     def with_fanout(side: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataF
     # The salt is the number of the reading task: it parts exact copies too, and is the same on a retry.
     salted = with_fanout(rows).withColumn("_salt", F.spark_partition_id() % F.col("_fanout"))
     copies = with_fanout(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_fanout") - 1)))
-    return salted.drop("_fanout").join(copies.drop("_fanout").hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted.drop("_fanout").join(copies.drop("_fanout").hint(method), [key, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -15,6 +15,12 @@ def as_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString().rstrip("/")
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is one existing file."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
 def entries(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder, in order; none if it does not exist."""
     file_system, path = _locate(spark, location)
@@ -37,8 +43,7 @@ def mark_complete(spark: SparkSession, location: str) -> None:
 
 def require_only(spark: SparkSession, location: str, own_names: Sequence[str]) -> list[str]:
     """The :func:`entries` of an output folder. A location that holds anything but ``own_names`` is refused."""
-    file_system, path = _locate(spark, location)
-    if file_system.isFile(path):
+    if is_file(spark, location):
         raise FileExistsError(f"{location} is a file, not the folder of an earlier output.")
     names = entries(spark, location)
     for name in names:

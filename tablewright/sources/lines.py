@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
 from tablewright.session import task_count
+from tablewright.sources.folders import entries
 from tablewright.sources.tables import file_stream, read_table, stream_table, watchable
 from tablewright.workspace import cut_lineage
 
@@ -88,7 +89,8 @@ def stream_body_lines(
     """The record lines of a growing delivery as a stream of ``file_name`` and ``line``."""
     if is_parquet(location):
         return body_of(stream_table(spark, location, LINE_SCHEMA, files_per_batch), header).drop("line_no")
-    return _text_body(file_stream(spark, files_per_batch).text(watchable(location)), header)
+    _refuse_parquet(entries(spark, location))
+    return _text_body(file_stream(spark, files_per_batch).text(watchable(spark, location)), header)
 
 
 def read_first_header(spark: SparkSession, location: str) -> str | None:
@@ -128,10 +130,14 @@ def _without_first_lines(text: DataFrame) -> DataFrame:
 
 def _text_files(text: DataFrame) -> list[str]:
     paths = [unquote(urlsplit(uri).path) for uri in text.inputFiles()]
+    _refuse_parquet(paths)
+    return paths
+
+
+def _refuse_parquet(paths: list[str]) -> None:
     misread = next(filter(is_parquet, paths), None)
     if misread:
         raise ValueError(f"{misread} is not text. End the location in '.parquet' or '/*.parquet' to read Parquet.")
-    return paths
 
 
 def _relative_name(text: DataFrame) -> Column:

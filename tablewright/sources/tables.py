@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tablewright.sources.folders import COMPLETE_MARKER, as_uri, require_only
+from tablewright.sources.folders import COMPLETE_MARKER, as_uri, is_file, require_only
 
 # What Spark leaves beside the data in the folder of a finished or interrupted write.
 _BOOKKEEPING = (COMPLETE_MARKER, "_temporary", ".*.crc", ".spark-staging-*")
@@ -34,18 +34,18 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def watchable(location: str) -> str:
+def watchable(spark: SparkSession, location: str) -> str:
     """``location`` in a form that a file stream accepts even if it is a single file."""
     # File streams insist on a folder unless they are given a pattern.
-    folder, slash, name = location.rstrip("/").rpartition("/")
-    return location if folder.endswith(":/") else f"{folder}{slash}{{{name}}}"
+    folder, slash, name = location.rpartition("/")
+    return f"{folder}{slash}{{{name}}}" if is_file(spark, location) else location
 
 
 def stream_table(
     spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet file, or a folder to which Parquet files are added, as a stream."""
-    return file_stream(spark, files_per_batch).schema(schema).parquet(watchable(location))
+    return file_stream(spark, files_per_batch).schema(schema).parquet(watchable(spark, location))
 
 
 def replace_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:

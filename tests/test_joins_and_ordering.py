@@ -25,10 +25,12 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, skewed, no_broadcast, how):
+@pytest.mark.parametrize(("limit", "method"), [("-1", "SortMergeJoin"), ("10000", "ShuffledHashJoin")])
+def test_a_salted_lookup_equals_a_plain_join(spark, skewed, limit, method, how):
     table = spark.range(500).selectExpr("id AS key", "id * 2 AS fact")
-    joined = lookup(skewed, table, "key", how)
-    assert "SortMergeJoin" in plan_of(joined)
+    with settings(spark, {BROADCAST_SETTING: limit}):
+        joined = lookup(skewed, table, "key", how)
+    assert method in plan_of(joined)
     assert_same_rows(joined.collect(), skewed.join(table, "key", how).collect())
 
 
@@ -40,9 +42,12 @@ def test_hot_keys_are_spread_over_tasks(spark, skewed, no_broadcast):
 
 
 def test_a_table_is_broadcast_only_within_the_size_limit(spark, skewed):
-    short, long = (spark.range(10).selectExpr("id AS key", f"repeat('x', {n}) AS text") for n in (1, 10_000))
+    short, middling, long = (
+        spark.range(10).selectExpr("id AS key", f"repeat('x', {n}) AS text") for n in (1, 10_000, 100_000)
+    )
     with settings(spark, {BROADCAST_SETTING: "50000"}):
         assert "Exchange hashpartitioning" not in plan_of(lookup(skewed, short, "key"))
+        assert "ShuffledHashJoin" in plan_of(lookup(skewed, middling, "key"))
         assert "SortMergeJoin" in plan_of(lookup(skewed, long, "key"))
 
 

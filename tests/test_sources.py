@@ -1,5 +1,8 @@
 """Text files, line archives and Parquet output. The corrupted lines are made up for the tests."""
 
+import csv
+import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -11,7 +14,7 @@ from tablewright.plans.engines.logs import SENSOR_FILES
 from tablewright.plans.flowers.measurements import FLOWER_FILES
 from tablewright.sources.inference import infer_columns, type_drift
 from tablewright.sources.lines import read_body_lines, read_first_header, read_numbered_lines
-from tablewright.sources.records import TextLayout, read_records
+from tablewright.sources.records import TextLayout, read_records, stream_records
 from tablewright.sources.tables import replace_table
 from tests.awkward import INF
 from tests.support import archived_files, assert_same_rows, plan_of, settings, write_files
@@ -57,6 +60,15 @@ def test_quoted_fields_hold_separators_and_quotes(spark, tmp_path):
     assert_same_rows(records.collect(), [("x, y", 7, None), ('say "hi", ok', 8, "back\\"), ('5" disk', 9, ",")])
 
 
+def test_what_a_csv_writer_quotes_is_read_back_whole(spark, tmp_path):
+    rng, written = random.Random(2), io.StringIO()
+    rows = [(i, *("".join(rng.choices('a ,"\\é', k=rng.randrange(5))) or None for _ in "ab")) for i in range(2000)]
+    rows.append((-1, 'long, "text" ' * 20_000, None))
+    csv.writer(written).writerows(rows)
+    records = parse(spark, tmp_path, written.getvalue().splitlines(), "id int, a string, b string", quoting=True)
+    assert_same_rows(records.collect(), rows)
+
+
 def test_exactly_the_first_line_of_each_file_is_its_header(spark, tmp_path):
     files = {"blank.csv": ["", "1"], "twice.csv": ["name", "name", "\t"], "alone.csv": ["name"], "empty.csv": []}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2", "spark.sql.files.maxPartitionNum": "1"}):
@@ -114,12 +126,13 @@ def test_among_many_compressed_files_only_large_ones_are_spread(spark, tmp_path,
     assert_same_rows(found.collect(), [(name, len(content) - 1, name == "large.gz") for name, content in files.items()])
 
 
-def test_parquet_is_not_mistaken_for_text_or_for_another_table(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_records, stream_records])
+def test_parquet_is_not_mistaken_for_text_or_for_another_table(spark, tmp_path, read):
     spark.range(3).write.parquet(f"{tmp_path}/ids")
     with pytest.raises(ValueError, match="is not text"):
-        read_records(spark, f"{tmp_path}/ids", SENSOR_FILES)
+        read(spark, f"{tmp_path}/ids", SENSOR_FILES)
     with pytest.raises(ValueError, match="lacks the columns cycle"):
-        read_records(spark, f"{tmp_path}/ids/*.parquet", SENSOR_FILES)
+        read(spark, f"{tmp_path}/ids/*.parquet", SENSOR_FILES)
 
 
 def test_a_single_field_decides_a_type(spark, tmp_path):
