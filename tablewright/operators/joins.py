@@ -16,7 +16,7 @@ _PROBE_SHARE = 0.01
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per ``key``, however unevenly ``rows`` uses the keys.
+    """Join ``rows`` to a ``table`` that has one or a few rows per ``key``, however unevenly ``rows`` uses the keys.
 
     The table is computed once and measured. Up to ``spark.tablewright.broadcastBytes`` it is broadcast and
     ``rows`` is not shuffled at all. Beyond that both sides are shuffled, and each hot key is spread over as
