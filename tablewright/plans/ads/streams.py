@@ -9,11 +9,18 @@ from tablewright.plans.ads.model import score_impressions, train_click_model
 from tablewright.plans.results import JobResult
 from tablewright.sources.records import stream_records
 from tablewright.streaming.sinks import append_rows, upsert_aggregate
+from tablewright.streaming.tables import N_BUCKETS, KeyedTable
 from tablewright.workspace import scratch_path
 
 
 def track_ctr(
-    spark: SparkSession, feed: str, target: str, files_per_batch: int | None = None, poll_seconds: float | None = None
+    spark: SparkSession,
+    feed: str,
+    target: str,
+    table: str | None = None,
+    n_buckets: int = N_BUCKETS,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> JobResult:
     """Keep the click-through rate of each time code and banner position up to date as impressions arrive.
 
@@ -21,7 +28,8 @@ def track_ctr(
     """
     impressions, keys = stream_records(spark, feed, IMPRESSION_FILES, files_per_batch), ["hour", "banner_pos"]
     rates = rate_by(impressions, keys, LABEL, "ctr", per="banner_pos")
-    return JobResult(upsert_aggregate(rates, target, keys, poll_seconds))
+    current = KeyedTable(spark, target, rates.schema, keys, table, n_buckets)
+    return JobResult(upsert_aggregate(rates, current, poll_seconds))
 
 
 def score_impression_feed(

@@ -19,7 +19,7 @@ from tablewright.plans.results import JobResult
 from tablewright.sources.lines import stream_body_lines
 from tablewright.sources.records import parse_records, stream_records
 from tablewright.streaming.sinks import append_first_arrivals, append_rows, upsert_revised
-from tablewright.streaming.tables import KeyedTable
+from tablewright.streaming.tables import N_BUCKETS, KeyedTable
 from tablewright.workspace import scratch_path
 
 
@@ -51,21 +51,34 @@ def drop_resent_readings(
 
 
 def track_last_readings(
-    spark: SparkSession, feed: str, target: str, files_per_batch: int | None = None, poll_seconds: float | None = None
+    spark: SparkSession,
+    feed: str,
+    target: str,
+    table: str | None = None,
+    n_buckets: int = N_BUCKETS,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> JobResult:
     """Keep a table of the readings at each engine's highest cycle so far; ties all stay."""
     readings = stream_records(spark, feed, SENSOR_FILES, files_per_batch).select("id", *FEATURES)
-    table = KeyedTable(spark, target, readings.schema, ["id"])
-    return JobResult(upsert_revised(readings, table, last_observations, poll_seconds))
+    latest = KeyedTable(spark, target, readings.schema, ["id"], table, n_buckets)
+    return JobResult(upsert_revised(readings, latest, last_observations, poll_seconds))
 
 
 def track_training_labels(
-    spark: SparkSession, feed: str, target: str, files_per_batch: int | None = None, poll_seconds: float | None = None
+    spark: SparkSession,
+    feed: str,
+    target: str,
+    table: str | None = None,
+    n_buckets: int = N_BUCKETS,
+    files_per_batch: int | None = None,
+    poll_seconds: float | None = None,
 ) -> JobResult:
     """Keep the labelled training table current, relabelling an engine's earlier readings when its log grows."""
     readings = stream_records(spark, feed, SENSOR_FILES, files_per_batch).select("id", *FEATURES)
-    table = KeyedTable(spark, target, StructType([*readings.schema, StructField(LABEL, LongType())]), ["id"])
-    return JobResult(upsert_revised(readings, table, with_remaining_life, poll_seconds))
+    schema = StructType([*readings.schema, StructField(LABEL, LongType())])
+    labelled = KeyedTable(spark, target, schema, ["id"], table, n_buckets)
+    return JobResult(upsert_revised(readings, labelled, with_remaining_life, poll_seconds))
 
 
 def ingested_readings(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,6 +25,7 @@ from tablewright.plans.engines.model import LIFE_TREES, train_life_model
 from tablewright.plans.results import JobResult, reported
 from tablewright.sources.records import stream_records
 from tablewright.streaming.sinks import append_to_named_table, upsert_aggregate
+from tablewright.streaming.tables import N_BUCKETS, KeyedTable
 from tablewright.workspace import scratch_path
 
 PREDICTION_TABLE = "life_predictions"
@@ -76,6 +77,8 @@ def track_fleet(
     model: str,
     feed: str,
     target: str,
+    table: str | None = None,
+    n_buckets: int = N_BUCKETS,
     files_per_batch: int | None = None,
     poll_seconds: float | None = None,
 ) -> JobResult:
@@ -88,7 +91,8 @@ def track_fleet(
         .agg(F.count("*").alias("n_readings"), latest.alias("latest"))
         .selectExpr("id", "n_readings", "latest.cycle AS last_cycle", "-latest.caution AS prediction")
     )
-    return JobResult(upsert_aggregate(fleet, target, ["id"], poll_seconds))
+    estimates = KeyedTable(spark, target, fleet.schema, ["id"], table, n_buckets)
+    return JobResult(upsert_aggregate(fleet, estimates, poll_seconds))
 
 
 def engine_predictions(spark: SparkSession, engine_id: int, table: str = PREDICTION_TABLE) -> DataFrame:
@@ -137,6 +141,7 @@ def streamed_fleet_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def errors_by_horizon(spark: SparkSession, tables: str) -> DataFrame:
-    """The bands of :func:`assess_by_horizon` for the model that scores the feed."""
-    model = _saved_light_model(spark, tables)
+    """The bands of :func:`assess_by_horizon` for the full remaining-life model."""
+    model = scratch_path(spark, "life-model")
+    train_life_model(spark, train_log_path(tables), model)
     return assess_by_horizon(spark, model, holdout_log_path(tables), labels_path(tables)).rows

@@ -29,16 +29,25 @@ def entries(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def is_complete(spark: SparkSession, location: str) -> bool:
+def is_complete(spark: SparkSession, location: str, marker: str = COMPLETE_MARKER) -> bool:
     """Whether a folder is marked as finished."""
-    file_system, marker = _locate(spark, f"{location}/{COMPLETE_MARKER}")
-    return file_system.exists(marker)
+    file_system, path = _locate(spark, f"{location}/{marker}")
+    return file_system.exists(path)
 
 
-def mark_complete(spark: SparkSession, location: str) -> None:
+def mark_complete(spark: SparkSession, location: str, marker: str = COMPLETE_MARKER) -> None:
     """Mark a folder as finished."""
-    file_system, marker = _locate(spark, f"{location}/{COMPLETE_MARKER}")
-    file_system.createNewFile(marker)
+    file_system, path = _locate(spark, f"{location}/{marker}")
+    file_system.createNewFile(path)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file, or the files of a small folder, over any of the same names. Other files stay."""
+    if is_file(spark, source):
+        origin, destination = _locate(spark, source), _locate(spark, target)
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*origin, *destination, False, origin[0].getConf())
+    for name in entries(spark, source):
+        copy(spark, f"{source}/{name}", f"{target}/{name}")
 
 
 def require_only(spark: SparkSession, location: str, own_names: Sequence[str]) -> list[str]:

@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 from tablewright.sources.folders import COMPLETE_MARKER, as_uri, is_file, require_only
 
 # What Spark leaves beside the data in the folder of a finished or interrupted write.
-_BOOKKEEPING = (COMPLETE_MARKER, "_temporary", ".*.crc", ".spark-staging-*")
+BOOKKEEPING = (COMPLETE_MARKER, "_temporary", ".*.crc", ".spark-staging-*")
+
+# Left to itself, a file stream ignores any file dated more than a week before the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
 
 # Whatever the cluster's defaults, the whole table is replaced and then marked as finished.
 _REPLACING = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -29,8 +32,8 @@ def read_table(spark: SparkSession, location: str, schema: StructType | str) ->
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that takes up to ``files_per_batch`` new files at a time, or all that wait."""
-    reader = spark.readStream
+    """A stream reader that takes up to ``files_per_batch`` new files at a time, or all that wait, however old."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -73,7 +76,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 
 def _check_replaceable(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
     spark, data = rows.sparkSession, f"{partition_by[0]}=*" if partition_by else "part-*.parquet"
-    names = require_only(spark, location, [data, *_BOOKKEEPING])
+    names = require_only(spark, location, [data, *BOOKKEEPING])
     if not any(fnmatchcase(name, data) for name in names):
         return
     inside = as_uri(spark, location) + "/"

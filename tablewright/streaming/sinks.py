@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablewright.operators.merging import upsert
 from tablewright.sources.tables import read_table
-from tablewright.streaming.tables import AppendTable, KeyedTable
-from tablewright.workspace import cut_lineage
+from tablewright.streaming.tables import CHECKPOINT_FOLDER, AppendTable, KeyedTable
 
 # State that grows with the data is kept on disk, and only its changes are uploaded with each batch.
 _DISK_STATE = {
@@ -61,12 +61,16 @@ def append_first_arrivals(stream: DataFrame, location: str, poll_seconds: float
     return table.read()
 
 
-def upsert_aggregate(
-    aggregate: DataFrame, location: str, keys: Sequence[str], poll_seconds: float | None = None
-) -> DataFrame:
-    """Keep a streaming aggregation's current row for each of its ``keys`` in a table, and return the table."""
-    table = KeyedTable(aggregate.sparkSession, location, aggregate.schema, keys)
-    _run_updates(aggregate, location, table.write, poll_seconds)
+def upsert_aggregate(aggregate: DataFrame, table: KeyedTable, poll_seconds: float | None = None) -> DataFrame:
+    """Keep a streaming aggregation's current row for each key in a table, and return the table."""
+
+    def replace_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return upsert(*(rows.withColumn("_key", F.struct(*table.keys)) for rows in (stored, updates)), "_key")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id, replace_rows)
+
+    _run_updates(aggregate, table.location, merge, poll_seconds)
     return table.read()
 
 
@@ -76,17 +80,21 @@ def upsert_revised(
     """Replace the rows of each key in a batch by ``revise`` of its new and stored rows, and return the table.
 
     This serves results with many rows per key. The table itself is the state, so no key has to fit in a task.
+    ``revise`` also sees the other keys of the same buckets, and must give their rows back as they are.
     """
 
+    def revise_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return revise(new.unionByName(stored.select(*new.columns)))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write(revise(table.with_stored_rows(cut_lineage(batch))), batch_id)
+        table.merge(batch, batch_id, revise_rows)
 
     _writer(stream, table.location, poll_seconds).foreachBatch(merge).start().awaitTermination()
     return table.read()
 
 
 def _writer(stream: DataFrame, location: str, poll_seconds: float | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", f"{location.rstrip('/')}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{location.rstrip('/')}/{CHECKPOINT_FOLDER}")
     if poll_seconds is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=f"{poll_seconds} seconds")

@@ -1,118 +1,106 @@
-"""Parquet tables that micro-batches append to or upsert into, exactly once.
+"""Ordinary Parquet tables that micro-batches append to or merge into, exactly once."""
 
-Each batch writes a folder of its own, which counts only once Spark has marked it complete. Readers never see
-half a batch, a replayed batch changes nothing, and committed files are never rewritten in place.
-"""
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote, urlsplit
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tablewright.operators.joins import lookup
-from tablewright.sources.folders import is_complete
-from tablewright.sources.tables import local_table, write_table
+from tablewright.sources.folders import as_uri, entries, is_complete, mark_complete, require_only
+from tablewright.sources.tables import BOOKKEEPING, local_table, write_table
 from tablewright.workspace import cut_lineage
 
-# How many consecutive batches one folder may cover, widest first.
-_WIDTHS = [8**power for power in range(8, -1, -1)]
+N_BUCKETS = 16
+
+# Parquet readers skip folders whose names start with an underscore.
+CHECKPOINT_FOLDER = "_checkpoint"
+_STAGING_FOLDER = "_staged"
 
 
 class AppendTable:
-    """A table to which each batch of one stream adds rows."""
+    """A table to which each batch of one stream adds a folder, which counts once Spark has marked it complete."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
         self.spark, self.location, self.schema = spark, location.rstrip("/"), schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Commit the rows of a batch, unless an earlier attempt already has."""
-        span = range(batch_id, batch_id + 1)
-        if self._is_committed(span):
+        folder = f"{self.location}/batch={batch_id}"
+        if is_complete(self.spark, folder):
             # The rows must still be computed, or a stateful stream would not commit its state for this batch.
             rows.write.format("noop").mode("append").save()
         else:
-            self._store(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), span)
+            write_table(rows.select(*self.schema.names), folder)
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        return self._scan(self._spans()).drop("_batch")
-
-    def _folder(self, span: range) -> str:
-        return f"{self.location}/batches={span[0]}-{span[-1]}"
-
-    def _is_committed(self, span: range) -> bool:
-        return is_complete(self.spark, self._folder(span))
-
-    def _store(self, rows: DataFrame, span: range) -> None:
-        write_table(rows.select(*self.schema.names, "_batch"), self._folder(span))
+        folders = [f"{self.location}/{name}" for name in entries(self.spark, self.location) if name.startswith("batch=")]
+        return _scan(self.spark, self.schema, [folder for folder in folders if is_complete(self.spark, folder)])
 
-    def _spans(self, first: int = 0) -> list[range]:
-        """The batches of the widest committed folders from batch ``first`` on, oldest first.
 
-        Folders are asked for by name, so the ones that wider folders have superseded cost nothing.
-        """
-        spans: list[range] = []
-        while True:
-            candidates = (range(first, first + width) for width in _WIDTHS if first % width == 0)
-            span = next(filter(self._is_committed, candidates), None)
-            if span is None:
-                return spans
-            spans.append(span)
-            first = span.stop
+class KeyedTable:
+    """A table that holds only current rows, in one folder for each of ``n_buckets`` hash buckets of its keys.
 
-    def _scan(self, spans: Sequence[range]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("_batch", LongType())])
-        if not spans:
-            return local_table(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*map(self._folder, spans))
+    A batch reads and rewrites the buckets that it touches and no others. Their new content is staged first, so a
+    batch that is replayed after a crash publishes the same rows again and merges nothing twice. A key may have any
+    number of rows, and null is a key value like any other. Given a ``name``, the table is also in Spark's catalog.
 
-
-class KeyedTable(AppendTable):
-    """A table in which the rows that a batch writes for a key replace all earlier rows of that key.
-
-    A batch writes only the keys it touches, and reading keeps each key's newest rows. Every 8th batch merges the
-    last 8 into one folder, every 64th the last 64 and so on, which keeps the folders to read few.
-    A key may have any number of rows, and null is a key value like any other.
+    The location must be new or hold this table with the same number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str]) -> None:
-        super().__init__(spark, location, schema)
-        self.keys = list(keys)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        super().write(rows, batch_id)
-        n_batches = batch_id + 1
-        merged = range(n_batches - next(width for width in _WIDTHS if n_batches % width == 0), n_batches)
-        if not self._is_committed(merged):
-            parts = self._spans(merged.start)
-            self._store(self._current(self._scan(parts), parts), merged)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        keys: Sequence[str],
+        name: str | None = None,
+        n_buckets: int = N_BUCKETS,
+    ) -> None:
+        self.spark, self.location, self.schema = spark, location.rstrip("/"), schema
+        self.keys, self.name, self.n_buckets = list(keys), name, n_buckets
+        self._bucket = f"bucket_of_{n_buckets}"
+        require_only(spark, location, [f"{self._bucket}=*", CHECKPOINT_FOLDER, _STAGING_FOLDER, *BOOKKEEPING])
+        if name:
+            self._register(name)
+
+    def merge(self, batch: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the buckets that ``batch`` touches by ``combine`` of their stored rows and the batch."""
+        batch, staged = cut_lineage(batch), f"{self.location}/{_STAGING_FOLDER}/buckets"
+        if not is_complete(self.spark, staged, f"_batch-{batch_id}"):
+            touched = {f"{self._bucket}={number}" for (number,) in batch.select(self._number()).distinct().collect()}
+            rows = combine(self._stored(touched), batch).select(*self.schema.names, self._number())
+            write_table(rows.hint("rebalance", self._bucket), staged, [self._bucket])
+            mark_complete(self.spark, staged, f"_batch-{batch_id}")
+        self._publish(self.spark.read.schema(f"{self.schema.toDDL()}, {self._bucket} int").parquet(staged))
 
     def read(self) -> DataFrame:
-        spans = self._spans()
-        return self._current(self._scan(spans), spans).select(*self.schema.names)
-
-    def with_stored_rows(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the table's current rows for the same keys, in the columns of ``rows``."""
-        spans = self._spans()
-        if not spans:
-            return rows
-        touched = cut_lineage(rows.select(*self.keys).distinct())
-        leading = F.col(self.keys[0])
-        # This bound reaches the scan, which then skips the row groups of keys far from the batch's.
-        nearby = self._scan(spans).where(
-            leading.between(*touched.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
-        )
-        stored = cut_lineage(lookup(self._keyed(nearby), self._keyed(touched).select("_key"), "_key", "left_semi"))
-        return rows.unionByName(self._current(stored, spans).select(*rows.columns))
-
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key", F.struct(*self.keys))
-
-    def _current(self, versions: DataFrame, spans: Sequence[range]) -> DataFrame:
-        if len(spans) < 2:
-            return versions
-        keyed = self._keyed(versions)
-        # The oldest folder, usually by far the largest, replaces nothing and need not be aggregated.
-        newest = keyed.where(F.col("_batch") >= spans[0].stop).groupBy("_key").agg(F.max("_batch").alias("_newest"))
-        return lookup(keyed, newest, "_key", "left").where("_newest IS NULL OR _newest = _batch")
+        """The table as of the last published batch."""
+        return self._stored(name for name in entries(self.spark, self.location) if name.startswith(self._bucket))
+
+    def _number(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)).cast("int").alias(self._bucket)
+
+    def _stored(self, buckets: Iterable[str]) -> DataFrame:
+        present = sorted(set(entries(self.spark, self.location)).intersection(buckets))
+        return _scan(self.spark, self.schema, [f"{self.location}/{name}" for name in present])
+
+    def _publish(self, buckets: DataFrame) -> None:
+        writer = buckets.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self._bucket).parquet(self.location)
+        if self.name:
+            self.spark.catalog.refreshTable(self.name)
+
+    def _register(self, name: str) -> None:
+        here = as_uri(self.spark, self.location)
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, unquote(here), "parquet", self.schema, recursiveFileLookup="true")
+        facts = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+        places = [as_uri(self.spark, fact.data_type) for fact in facts if fact.col_name == "Location"]
+        if list(map(urlsplit, places)) != [urlsplit(here)]:
+            raise ValueError(f"The name {name} is taken by a table that does not lie at {self.location}.")
+
+
+def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else local_table(spark, [], schema.toDDL())
