@@ -80,13 +80,14 @@ def merge_deliveries(spark: SparkSession, log: str, deliveries: str, target: str
     number of fields are quarantined. The inputs are left untouched, so an interrupted run can be repeated.
     """
     lines = with_fields(body_of(read_numbered_lines(spark, deliveries), header=True), IMPRESSION_FILES)
-    checked = lines.withColumn("id", F.expr(IMPRESSION_FILES.value_sql("id"))).withColumn(
-        "reason", F.coalesce(width_fault(IMPRESSION_FILES), F.when(F.isnull("id"), "no_id"))
-    )
-    _quarantine(checked, quarantine)
-
-    accepted = checked.where("reason IS NULL").select("id", "file_name", "line_no", "line")
-    winners = cut_lineage(parse_records(latest_by_key(accepted, "id", ["file_name", "line_no"]), IMPRESSION_FILES))
+    has_no_id = F.isnull(F.expr(IMPRESSION_FILES.value_sql("id")))
+    checked = lines.withColumn("reason", F.coalesce(width_fault(IMPRESSION_FILES), F.when(has_no_id, "no_id")))
+    faulty_line = "if(reason IS NULL, NULL, line) AS line"
+    records = cut_lineage(checked.selectExpr(*IMPRESSION_FILES.record_sql(), "file_name", "line_no", "reason", faulty_line))
+    _quarantine(records, quarantine)
+
+    latest = latest_by_key(records.where("reason IS NULL"), "id", ["file_name", "line_no"])
+    winners = latest.select(*IMPRESSION_FILES.schema.names)
     return JobResult(replace_table(upsert(read_log(spark, log), winners, "id"), target))
 
 

@@ -29,6 +29,9 @@ _UNSPLITTABLE = re.compile(r"\.(gz|zst|deflate|snappy|lz4)$")
 # Such a file of this size holds several times the text of an ordinary input split.
 _LARGE_FILE_BYTES = 128 << 20
 
+# The lower 33 bits of monotonically_increasing_id count the rows of a task.
+_ROWS_PER_TASK = 1 << 33
+
 
 def is_parquet(location: str) -> bool:
     """Whether ``location`` names Parquet data and not text files."""
@@ -71,16 +74,18 @@ def read_body_lines(spark: SparkSession, location: str, header: bool) -> DataFra
     """The record lines of a delivery as ``file_name`` and ``line``, in a single pass."""
     if is_parquet(location):
         return body_of(read_table(spark, location, LINE_SCHEMA), header).drop("line_no")
-    text = spark.read.text(location)
+    text = (_one_split_per_task(spark) if header else spark).read.text(location)
+    # A union belongs to the session of its first part, which here is empty and vanishes from the plan.
+    lines = spark.sql("SELECT '' AS file_name, '' AS line WHERE false")
     paths = _text_files(text)
     if not any(map(_UNSPLITTABLE.search, paths)):
-        return _text_body(text, header)
+        return lines.union(_text_body(text, header))
     # One task has to unpack each such file, but it need not parse and write it as well. Where there are
     # enough files to keep the cluster busy, only the lines of the large ones are worth a shuffle.
     smallest = _LARGE_FILE_BYTES if len(paths) >= spark.sparkContext.defaultParallelism else 0
     is_spread = F.col("_metadata.file_name").rlike(_UNSPLITTABLE.pattern) & (F.col("_metadata.file_size") >= smallest)
     spread = _text_body(text.where(is_spread), header).repartition(task_count(spark))
-    return spread.union(_text_body(text.where(~is_spread), header))
+    return lines.union(spread).union(_text_body(text.where(~is_spread), header))
 
 
 def stream_body_lines(
@@ -104,28 +109,41 @@ def read_first_header(spark: SparkSession, location: str) -> str | None:
     return openings.agg(F.min_by("value", "place")).first()[0]
 
 
+def _one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that its scans never pack several files or splits into one task."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
 def _text_body(text: DataFrame, header: bool) -> DataFrame:
-    lines = _without_first_lines(text) if header else text.select("_metadata.file_name", "value")
-    return lines.select(_decoded("file_name").alias("file_name"), F.col("value").alias("line")).where(~is_blank())
+    line = F.when(~_is_first_line(text), F.col("value")) if header else F.col("value")
+    return text.select(_decoded("_metadata.file_name").alias("file_name"), line.alias("line")).where(~is_blank())
 
 
-def _without_first_lines(text: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``value`` of every line but the first of each file, in a batch or a stream.
+def _is_first_line(text: DataFrame) -> Column:
+    """Whether a line is the first of its file. A batch must be read with :func:`_one_split_per_task`.
 
     The CSV reader could skip headers too, but it also loses lines of tabs and the line after a blank header.
     """
-
-    def skip_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = 0
-        for batch in filter(len, batches):
-            opened = batch["opened_file"].to_numpy()
-            is_first = (opened != 0) & (opened != np.r_[previous, opened[:-1]])
-            previous = opened[-1]
-            yield batch.drop_columns("opened_file").filter(~is_first)
-
-    opened_file = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0) AS opened_file")
-    lines = text.select("_metadata.file_name", "value", opened_file)
-    return lines.mapInArrow(skip_first, lines.drop("opened_file").schema)
+    opens_file = F.col("_metadata.file_block_start") == 0
+    if not text.isStreaming:
+        return opens_file & (F.monotonically_increasing_id() % _ROWS_PER_TASK == 0)
+
+    # Spark counts no rows in a stream. One number per line goes to Python instead; the text stays in the JVM.
+    @F.arrow_udf("boolean")
+    def is_new(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            previous = np.concatenate((previous[-1:], batch.to_numpy()))
+            yield pa.array((previous[1:] != 0) & (previous[1:] != previous[:-1]))
+
+    return is_new.asNondeterministic()(F.when(opens_file, F.xxhash64("_metadata.file_path")).otherwise(0))
 
 
 def _text_files(text: DataFrame) -> list[str]:

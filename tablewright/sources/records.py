@@ -58,6 +58,10 @@ class TextLayout:
             text = f"""replace({text}, '""', '"')"""
         return strict_cast_sql(text, data_type)
 
+    def record_sql(self) -> list[str]:
+        """The :meth:`value_sql` of every column, under its name."""
+        return [f"{self.value_sql(name)} AS {quoted(name)}" for name in self.schema.names]
+
 
 def with_fields(lines: DataFrame, layout: TextLayout) -> DataFrame:
     """Add ``fields``, the split form of ``line``."""
@@ -67,8 +71,7 @@ def with_fields(lines: DataFrame, layout: TextLayout) -> DataFrame:
 
 def parse_records(lines: DataFrame, layout: TextLayout, keep: Sequence[str] = ()) -> DataFrame:
     """One typed record for each ``line``, followed by the input columns named in ``keep``."""
-    values = [f"{layout.value_sql(name)} AS {quoted(name)}" for name in layout.schema.names]
-    return with_fields(lines, layout).selectExpr(*values, *map(quoted, keep))
+    return with_fields(lines, layout).selectExpr(*layout.record_sql(), *map(quoted, keep))
 
 
 def read_records(spark: SparkSession, location: str, layout: TextLayout) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,9 +14,10 @@ from tablewright.plans.ads.impressions import IMPRESSION_FILES
 from tablewright.plans.engines.logs import SENSOR_FILES
 from tablewright.plans.flowers.measurements import FLOWER_FILES
 from tablewright.sources.inference import infer_columns, type_drift
-from tablewright.sources.lines import read_body_lines, read_first_header, read_numbered_lines
+from tablewright.sources.lines import read_body_lines, read_first_header, read_numbered_lines, stream_body_lines
 from tablewright.sources.records import TextLayout, read_records, stream_records
 from tablewright.sources.tables import replace_table
+from tablewright.streaming.sinks import append_rows
 from tests.awkward import INF
 from tests.support import archived_files, assert_same_rows, plan_of, settings, write_files
 
@@ -72,8 +74,19 @@ def test_what_a_csv_writer_quotes_is_read_back_whole(spark, tmp_path):
 def test_exactly_the_first_line_of_each_file_is_its_header(spark, tmp_path):
     files = {"blank.csv": ["", "1"], "twice.csv": ["name", "name", "\t"], "alone.csv": ["name"], "empty.csv": []}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2", "spark.sql.files.maxPartitionNum": "1"}):
-        lines = read_body_lines(spark, write_files(tmp_path, files), header=True).collect()
-    assert_same_rows(lines, [("blank.csv", "1"), ("twice.csv", "name"), ("twice.csv", "\t")])
+        location = write_files(tmp_path / "in", files)
+        lines = read_body_lines(spark, location, header=True).collect()
+        streamed = append_rows(stream_body_lines(spark, location, header=True), f"{tmp_path}/out").collect()
+    for found in (lines, streamed):
+        assert_same_rows(found, [("blank.csv", "1"), ("twice.csv", "name"), ("twice.csv", "\t")])
+
+
+@pytest.mark.parametrize("suffix", ["", ".gz"])
+def test_many_headed_files_are_read_without_python(spark, tmp_path, suffix):
+    files = {f"{number}.csv{suffix}": ["-1", number] for number in range(60)}
+    records = read_records(spark, write_files(tmp_path, files), TextLayout(StructType.fromDDL("n int"), header=True))
+    assert records.sparkSession is spark and not re.search("Python|Arrow|Pandas", plan_of(records))
+    assert_same_rows(records.collect(), zip(range(60)))
 
 
 def test_a_filter_does_not_repeat_the_split(spark, tmp_path):
