@@ -10,50 +10,61 @@ EXPORT_SCHEMA = "model_id bigint, attrs_json string, weights array<double>"
 # The arrays of a feature description that list features.
 _KINDS = ("nominal", "numeric")
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def name_weights(exports: DataFrame) -> DataFrame:
     """One row for each described feature whose ``idx`` is a position in its model's ``weights``.
 
     ``weight_rank`` is 1 for a model's largest finite weight; ties share a rank. Models without a valid
-    description give no rows. Each export is handled within its own row, so nothing is shuffled.
+    description give no rows, and of a repeated key the last counts. Each export is handled within its own
+    row, so nothing is shuffled.
     """
-    # The one-row generators make Spark parse each document, and list its entries, only once.
-    parsed = exports.withColumn("document", F.explode(F.array(_strict_json(F.col("attrs_json")))))
-    listed = parsed.select("model_id", F.explode(F.array(F.concat(*map(_entries, _KINDS)))).alias("entries"))
-    finite_weights = F.filter("entries.weight", lambda weight: F.abs(weight) < float("inf"))
-    ranked = listed.withColumn("ranking", F.sort_array(finite_weights, asc=False))
-    return ranked.select("model_id", "ranking", F.inline("entries")).selectExpr(
-        "model_id", "idx", "kind", "name", "weight", "int(nullif(array_position(ranking, weight), 0)) AS weight_rank"
+    sealed = _with_computed(exports, "seal", F.concat(F.lit("#"), F.xxhash64("attrs_json").cast("string")))
+    parsed = _with_computed(sealed, "document", _strict_json(F.col("attrs_json")))
+    ordered = _with_computed(parsed, "entries", F.sort_array(F.concat(*map(_entries, _KINDS)), asc=False))
+
+    def if_first_of_its_weight(entry: Column, place: Column) -> Column:
+        return F.when((place == 0) | ~entry.finite.eqNullSafe(F.get("entries", place - 1).finite), place + 1)
+
+    def tie(rank: Column, place: Column) -> Column:
+        next_rank = F.coalesce(F.get("ranks", place + 1), F.size("entries") + 1)
+        return F.struct(rank.alias("rank"), F.slice("entries", rank, next_rank - rank).alias("tied"))
+
+    ranked = _with_computed(ordered, "ranks", F.array_compact(F.transform("entries", if_first_of_its_weight)))
+    ties = ranked.select("model_id", F.inline(F.transform("ranks", tie)))
+    return ties.select("model_id", "rank", F.inline("tied")).selectExpr(
+        "model_id", "idx", "kind", "name", "weight", "if(finite IS NULL, NULL, rank) AS weight_rank"
     )
 
 
+def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-row generator, so that Spark computes it once however often it is used."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def _strict_json(text: Column) -> Column:
-    """``text`` as a variant, or null unless all of it is one JSON value."""
+    """``text``, or null unless all of it is one JSON value. A string that looks like an object is led by the seal."""
+    marked = F.regexp_replace(text, F.lit(r'"(?=\s*\{)'), F.concat(F.lit('"'), "seal"))
     # Spark's parser stops after the first value. Only if that is the whole text does the seal come right after it.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    pair = F.from_json(F.concat(F.lit("["), marked, F.lit(',"'), "seal", F.lit('"]')), "array<string>", _STRICT)
+    return F.get(F.get(F.filter(F.array(pair), lambda parts: F.get(parts, 1) == F.col("seal")), 0), 0)
 
 
 def _entries(kind: str) -> Column:
-    def position(entry: Column) -> Column:
-        return F.try_variant_get(entry, "$.idx", "int")
-
-    def has_weight(entry: Column) -> Column:
-        is_integer = F.schema_of_variant(F.try_variant_get(entry, "$.idx", "variant")) == "BIGINT"
-        return is_integer & (position(entry) >= 0) & (position(entry) < F.array_size("weights"))
-
     def described(entry: Column) -> Column:
+        weight = F.get("weights", entry["idx"])
         return F.struct(
-            position(entry).alias("idx"),
+            F.when(F.abs(weight) < float("inf"), weight).alias("finite"),
+            entry["idx"].alias("idx"),
             F.lit(kind).alias("kind"),
-            F.try_variant_get(entry, "$.name", "string").alias("name"),
-            F.get("weights", position(entry)).alias("weight"),
+            F.replace(entry["name"], "seal").alias("name"),
+            weight.alias("weight"),
         )
 
-    entries = F.coalesce(F.try_variant_get("document", f"$.{kind}", "array<variant>"), F.array().cast("array<variant>"))
-    return F.transform(F.filter(entries, has_weight), described)
+    texts = F.coalesce(F.from_json("document", f"`{kind}` array<string>", _STRICT)[kind], F.array())
+    entries = F.transform(texts, lambda text: F.from_json(text, "idx int, name string", _STRICT))
+    return F.transform(F.filter(entries, lambda entry: entry["idx"].between(0, F.array_size("weights") - 1)), described)
 
 
 def named_weights(spark: SparkSession, tables: str) -> DataFrame:
