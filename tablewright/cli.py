@@ -6,8 +6,10 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
+from tablewright.plans import search
+from tablewright.plans.ads import analysis as ads_analysis
 from tablewright.plans.ads import ingest as ads_ingest
 from tablewright.plans.ads import model as ads_model
 from tablewright.plans.ads import streams as ads_streams
@@ -29,22 +31,29 @@ JOBS: dict[str, Job] = {
     "ads-validate": ads_ingest.validate_deliveries,
     "ads-store-by-day": ads_ingest.store_by_day,
     "ads-merge": ads_ingest.merge_deliveries,
+    "ads-explore": ads_analysis.run_explore_job,
+    "ads-explore-log": ads_analysis.explore_log,
     "ads-click": ads_model.run_click_job,
     "ads-train": ads_model.train_click_model,
+    "ads-train-wide": ads_model.train_wide_click_model,
     "ads-score": ads_model.score_deliveries,
     "ads-stream-ctr": ads_streams.track_ctr,
     "ads-stream-score": ads_streams.score_impression_feed,
     "churn-load": churn_extracts.load_extracts,
+    "churn-drift": churn_extracts.measure_drift,
     "churn-tree": churn_model.run_tree_job,
     "churn-deep-tree": churn_model.run_deep_tree_job,
     "churn-train": churn_model.train_churn_tree,
     "churn-score": churn_model.score_extracts,
     "flowers-logistic": flower_model.run_logistic_job,
     "flowers-ridge": flower_model.run_ridge_job,
+    "flowers-penalty-path": flower_model.trace_penalty_path,
     "engines-evaluate": engine_model.run_train_job,
     "engines-formula": engine_model.run_formula_job,
     "engines-train": engine_model.train_life_model,
     "engines-tune": engine_model.run_tune_job,
+    "engines-publish": engine_model.run_publish_job,
+    "engines-score-published": engine_model.score_with_published_model,
     "engines-assess": engine_scoring.assess_by_horizon,
     "engines-stream-ingest": engine_feeds.ingest_feed,
     "engines-stream-dedup": engine_feeds.drop_resent_readings,
@@ -53,6 +62,7 @@ JOBS: dict[str, Job] = {
     "engines-stream-score": engine_scoring.score_feed,
     "engines-stream-fleet": engine_scoring.track_fleet,
     "engines-refresh": engine_scoring.refresh_model,
+    "search-settings": search.search_settings,
     "describe-model": saved_trees.describe_model,
 }
 
@@ -67,6 +77,8 @@ OPTION_HELP = {
     "as_inferred": "take column names and types from the files",
     "measurements": "headerless flower files, or their line archive",
     "penalty": "weight of the squared coefficients against the summed log loss",
+    "strengths": "weights of the penalty against the mean log loss",
+    "l1_share": "the part of the penalty that is on absolute values",
     "train_log": "sensor files or Parquet table of engines that ran to failure",
     "test_log": "sensor files or Parquet table of the test fleet",
     "labels": "label files of the test fleet, one line per engine in id order",
@@ -77,26 +89,35 @@ OPTION_HELP = {
     "seed": "seed of the learner",
     "n_trees": "number of boosted trees",
     "step_size": "weight of each tree after the first",
+    "max_training_rows": "the most labelled rows that the fully grown tree learns from",
+    "kind": "the model to tune: churn or rul",
+    "source": "the stored subscriber extracts, or the run-to-failure log",
+    "depths": "the tree depths to try",
+    "tree_counts": "the numbers of boosted trees to try",
+    "step_sizes": "the boosting steps to try",
+    "n_folds": "the number of folds for cross-validation",
     "fits_at_once": "how many models to fit side by side",
     "band_width": "cycles of remaining life per band",
     "feed": "the folder in which files arrive",
     "target": "where to write the table",
-    "table": "the name under which SQL finds the predictions",
+    "table": "the name under which SQL finds the table",
+    "n_buckets": "folders into which the table's keys are hashed; it cannot change later",
     "files_per_batch": "the most files to take in one batch; without it, all that wait",
     "poll_seconds": "keep watching the feed at this interval; without it, stop when it is drained",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, write or preview its rows, and print its report as one line of JSON."""
+    """Run one job, write or preview its rows and further tables, and print its report as one line of JSON."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     job = JOBS[options["command"]]
     result = job(build_session(), **_arguments(job, options))
-    if options["output"]:
-        replace_table(result.rows, options["output"])
-    else:
-        result.rows.show()
+    for suffix, rows in {"": result.rows, **{f"-{name}": table for name, table in result.tables.items()}}.items():
+        if options["output"]:
+            replace_table(rows, options["output"].rstrip("/") + suffix)
+        else:
+            rows.show()
     print(json.dumps(result.report))
 
 
@@ -127,9 +148,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         command.add_argument(flag, type=value_type, required=True, help=OPTION_HELP[name])
     elif value_type is bool:
         command.add_argument(flag, action="store_true", help=OPTION_HELP[name])
-    elif value_type in (str, int, float):
+    else:
         usual = "" if default is None else " (default: %(default)s)"
-        command.add_argument(flag, type=value_type, default=default, help=OPTION_HELP[name] + usual)
+        n_values = "+" if get_origin(annotation) is Sequence else None
+        command.add_argument(flag, type=value_type, nargs=n_values, default=default, help=OPTION_HELP[name] + usual)
 
 
 def _arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
@@ -138,6 +160,6 @@ def _arguments(job: Job, options: dict[str, Any]) -> dict[str, Any]:
         settings = parameter.default
         if is_dataclass(settings):
             arguments[parameter.name] = type(settings)(*(options[field.name] for field in fields(settings)))
-        elif parameter.name in options:
+        else:
             arguments[parameter.name] = options[parameter.name]
     return arguments

@@ -1,8 +1,9 @@
-"""Small lookup lists embedded in the plan, in place of a join."""
+"""Lookup lists embedded in the plan, in place of a join."""
 
 import json
 import re
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from tablewright.functions.names import column
 
 _PLAIN_DECIMAL = re.compile("0|-?[1-9][0-9]{0,17}")
 
+# A longer list is not searched from its start, but dealt into short ones by hash.
+_LONGEST_SEARCH = 256
+
 
 def array_literal(values: Sequence[object], element_type: str) -> Column:
     """A constant array, handed to Spark in one piece and folded when the plan is optimised."""
@@ -24,7 +28,9 @@ def position_in(rows: DataFrame, name: str, texts: Sequence[str | None]) -> Colu
     ``texts`` may hold ``None``, which gives null a place of its own.
     """
     is_whole = isinstance(rows.schema[name].dataType, IntegralType)
-    if is_whole and all(text is None or _PLAIN_DECIMAL.fullmatch(text) for text in texts):
+    if len(texts) > _LONGEST_SEARCH:
+        place = _hashed_position(column(name).cast("string"), texts)
+    elif is_whole and all(text is None or _PLAIN_DECIMAL.fullmatch(text) for text in texts):
         # Comparing numbers finds the same place, and spares every row a conversion to text.
         place = F.array_position(array_literal(texts, "string").cast("array<bigint>"), column(name).cast("bigint"))
     else:
@@ -33,3 +39,14 @@ def position_in(rows: DataFrame, name: str, texts: Sequence[str | None]) -> Colu
     null_place = texts.index(None) if None in texts else absent
     # array_position counts from 1 and gives 0 for a miss, which the modulus turns into the last code.
     return F.coalesce(F.pmod(place - 1, absent + 1).cast("int"), F.lit(null_place))
+
+
+def _hashed_position(text: Column, texts: Sequence[str | None]) -> Column:
+    """What ``array_position`` gives, in a time that does not grow with the list."""
+    slots: list[dict[str, int]] = [{} for _ in range(len(texts) // 4)]
+    for place, known in enumerate(texts, start=1):
+        if known is not None:
+            slots[crc32(known.encode()) % len(slots)].setdefault(known, place)
+    slot = (F.crc32(text) % len(slots)).cast("int")
+    within = F.array_position(F.get(array_literal([list(own) for own in slots], "array<string>"), slot), text)
+    return F.get(F.get(array_literal([[0, *own.values()] for own in slots], "array<int>"), slot), within.cast("int"))

@@ -1,6 +1,6 @@
 """Preparing rows for learners that pass over them hundreds of times.
 
-An *example* is one row that stands for ``n_copies`` rows, and teaches a learner what they would.
+An *example* is one row that stands for ``n_copies`` equal rows, and teaches a learner what they would.
 """
 
 import math
@@ -10,54 +10,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import quoted
-from tablewright.operators.binning import Levels, snap_to_levels
 from tablewright.workspace import cut_lineage
 
 WEIGHT = "n_copies"
-LABEL_VARIANCE = "label_variance"
 
 # Below the first size a task's fixed cost outweighs its work; above the second its cached rows crowd memory.
 _MIN_ROWS_PER_TASK = 12_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
-def training_examples(rows: DataFrame, names: Sequence[str], fits_at_once: int = 1, min_rows: int = 0) -> DataFrame:
-    """One example for each distinct row of the named columns, :func:`laid_out` for training.
+class NothingToLearn(ValueError):
+    """There are no usable rows to learn from."""
 
-    This loses nothing, and over categorical or coarsely measured features their number levels off as rows grow.
-    """
-    distinct = rows.groupBy(*map(quoted, names)).agg(F.count("*").alias(WEIGHT))
-    return laid_out(cut_lineage(distinct), fits_at_once, min_rows)
-
-
-def binned_examples(
-    rows: DataFrame, levels: Levels, label: str, by: Sequence[str] = (), fits_at_once: int = 1
-) -> DataFrame:
-    """One example for each combination of feature ``levels`` and of ``by``, with its mean label and its variance.
-
-    Trees split halfway between the values that they see, so they send a row the way of its nearest levels. Under
-    squared error they learn the same from a group's mean as from its rows. The cost of training is thus bounded
-    by the number of combinations, however many rows there are.
-    """
-    groups = snap_to_levels(rows, levels).groupBy(*map(quoted, [*levels, *by]))
-    means = groups.agg(F.avg(label).alias(label), F.var_pop(label).alias(LABEL_VARIANCE), F.count("*").alias(WEIGHT))
-    return laid_out(cut_lineage(means), fits_at_once)
 
+def training_examples(rows: DataFrame, names: Sequence[str], fits_at_once: int = 1) -> DataFrame:
+    """One example for each distinct row of the named columns, written to the shared folder once.
 
-def laid_out(examples: DataFrame, fits_at_once: int = 1, min_rows: int = 0) -> DataFrame:
-    """Place and order examples by content, which makes a fit independent of how the input was stored.
-
-    ``fits_at_once`` says how many fits will share the cluster. Spark's trees refuse a feature with more
-    categories than there are rows, so fewer than ``min_rows`` examples are padded with weightless copies.
+    This loses nothing, and over categorical or coarsely measured features their number levels off as rows grow.
+    They are placed and ordered by content, which makes a fit independent of how the input was stored.
+    ``fits_at_once`` says how many fits will share the cluster.
     """
-    n_examples = examples.count()
+    content = [quoted(name) for name in names]
+    n_examples = rows.agg(F.approx_count_distinct(F.xxhash64(*content))).first()[0]
     if n_examples == 0:
-        raise ValueError("There are no usable rows to learn from.")
-    if n_examples < min_rows:
-        weights = F.concat(F.array(WEIGHT), F.array_repeat(F.lit(0).cast("bigint"), min_rows))
-        examples = examples.withColumn(WEIGHT, F.explode(weights))
-
-    cores = math.ceil(examples.sparkSession.sparkContext.defaultParallelism / fits_at_once)
+        raise NothingToLearn(NothingToLearn.__doc__)
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
     n_tasks = max(min(cores, math.ceil(n_examples / _MIN_ROWS_PER_TASK)), math.ceil(n_examples / _MAX_ROWS_PER_TASK))
-    content = [quoted(name) for name in examples.columns if name not in (WEIGHT, LABEL_VARIANCE)]
-    return cut_lineage(examples.repartition(n_tasks, *content).sortWithinPartitions(*content))
+    distinct = rows.groupBy(*content).agg(F.count("*").alias(WEIGHT))
+    return cut_lineage(distinct.repartition(n_tasks, *content).sortWithinPartitions(*content))
+
+
+def padded(examples: DataFrame, n_rows: int) -> DataFrame:
+    """``examples`` with as many weightless copies of one of them as make ``n_rows``."""
+    shortfall = n_rows and n_rows - examples.count()
+    if shortfall <= 0:
+        return examples
+    return examples.union(examples.limit(1).withColumn(WEIGHT, F.expr(f"explode(array_repeat(0L, {shortfall}))")))

@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.literals import position_in
 from tablewright.functions.names import column, quoted
 from tablewright.ml.examples import WEIGHT
-from tablewright.operators.categories import (
-    MAX_EMBEDDED,
-    Categories,
-    CodeOrder,
-    category_counts,
-    encode_columns,
-    leading_categories,
-)
+from tablewright.operators.categories import Categories, all_categories, category_counts
 
 FEATURES = "features"
 
@@ -56,6 +49,10 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     def category_lists(self) -> Categories:
         return self.getOrDefault(self.categories)
 
+    def most_codes(self) -> int:
+        """How many codes the widest categorical column has, that of unseen values included."""
+        return max((len(values) + 1 for values in self.category_lists().values()), default=0)
+
     def features(self) -> list[Feature]:
         """What each position of the vector holds."""
         numeric = [Feature(name, "numeric") for name in self.numeric_columns()]
@@ -87,18 +84,17 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 class FeatureIndexer(Estimator):
     """Learns a :class:`FeatureEncoder` from weighted training examples, null being a category like any other.
 
-    A column gets at most ``max_codes`` codes. If it has more values, the rarest share the last code with the
-    unseen ones, so the model stays of bounded size and no row is lost.
+    Every value gets a code of its own, commonest first, so the model grows with the number of values.
     """
 
-    def __init__(self, numeric: Sequence[str], categorical: Sequence[str], max_codes: int) -> None:
+    def __init__(self, numeric: Sequence[str], categorical: Sequence[str]) -> None:
         super().__init__()
-        self._numeric, self._categorical, self._max_codes = list(numeric), list(categorical), max_codes
+        self._numeric, self._categorical = list(numeric), list(categorical)
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoder:
         counts = category_counts(dataset, self._categorical, sums=[WEIGHT], count_null=True)
         weighted = counts.withColumn("n_rows", F.col(f"{WEIGHT}_sum"))
-        return FeatureEncoder(self._numeric, leading_categories(weighted, self._categorical, self._max_codes - 1))
+        return FeatureEncoder(self._numeric, all_categories(weighted, self._categorical))
 
 
 def describe_features(rows: DataFrame, name: str = FEATURES) -> list[Feature]:
@@ -116,15 +112,10 @@ def as_label(code: Column, values: Sequence[str], name: str = "label") -> Column
 def with_coded_label(rows: DataFrame, source: str) -> DataFrame:
     """Add ``label``: the code of ``source``, 0 for its commonest value and null for null.
 
-    The metadata of ``label`` lists the value of each code, unless there are too many to embed in a plan;
-    :func:`tablewright.operators.categories.code_table` gives the same mapping at any size.
+    The metadata of ``label`` lists the value of every code.
     """
-    values = leading_categories(category_counts(rows, [source]), [source], MAX_EMBEDDED + 1)[source]
-    is_known = column(source).isNotNull()
-    if len(values) > MAX_EMBEDDED:
-        coded = encode_columns(rows, {source: "label"}, CodeOrder.FREQUENCY)
-        return coded.withColumn("label", F.when(is_known, F.col("label")))
-    return rows.select("*", as_label(F.when(is_known, position_in(rows, source, values)), values))
+    values = all_categories(category_counts(rows, [source]), [source])[source]
+    return rows.select("*", as_label(F.when(column(source).isNotNull(), position_in(rows, source, values)), values))
 
 
 def fit_formula(rows: DataFrame, formula: str) -> tuple[RFormulaModel, list[str]]:

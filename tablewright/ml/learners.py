@@ -4,14 +4,16 @@ Each function returns a ``PipelineModel`` whose first stage prepares the feature
 needs nothing else to score raw rows.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame
 
-from tablewright.ml.examples import WEIGHT
+from tablewright.ml.examples import WEIGHT, padded
+from tablewright.ml.features import FeatureEncoder
 
 # The deepest tree that Spark can grow.
 MAX_TREE_DEPTH = 30
@@ -24,17 +26,12 @@ Featurizer = Estimator | Transformer
 
 @dataclass(frozen=True)
 class Tree:
-    """Settings of a single decision tree."""
+    """Settings of a single decision tree. A categorical feature with more codes than ``max_bins`` raises it."""
 
     max_depth: int = 5
     max_bins: int = 32
     seed: int = 0
 
-    @property
-    def n_levels(self) -> int:
-        """How many values of a numeric feature are sure to get a bin each; Spark may spend one bin on zero."""
-        return self.max_bins - 1
-
     def params(self) -> dict[str, object]:
         return {"maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed, "weightCol": WEIGHT}
 
@@ -53,18 +50,23 @@ class Boosting(Tree):
 
 def fit_boosted_classifier(examples: DataFrame, featurizer: Featurizer, label: str, trees: Boosting) -> PipelineModel:
     """Boosted trees for a label of 0 or 1."""
-    return Pipeline(stages=[featurizer, GBTClassifier(labelCol=label, **trees.params())]).fit(examples)
+    return _fit(GBTClassifier(labelCol=label), examples, featurizer, trees)
 
 
 def fit_boosted_regressor(examples: DataFrame, featurizer: Featurizer, label: str, trees: Boosting) -> PipelineModel:
     """Boosted trees that minimise the squared error."""
-    learner = GBTRegressor(labelCol=label, lossType="squared", **trees.params())
-    return Pipeline(stages=[featurizer, learner]).fit(examples)
+    return _fit(GBTRegressor(labelCol=label, lossType="squared"), examples, featurizer, trees)
+
 
+def fit_fully_grown_tree(examples: DataFrame, featurizer: Featurizer, label: str, seed: int) -> PipelineModel:
+    """A decision tree that predicts a class, grown until no split helps or it is as deep as Spark allows.
 
-def fit_class_tree(examples: DataFrame, featurizer: Featurizer, label: str, tree: Tree) -> PipelineModel:
-    """A decision tree that predicts a class."""
-    return Pipeline(stages=[featurizer, DecisionTreeClassifier(labelCol=label, **tree.params())]).fit(examples)
+    Every value of every feature gets a bin of its own, so the work grows with the square of the examples.
+    """
+    n_examples = examples.count()
+    # Spark takes its thresholds from a sample of maxBins squared rows, and squares in 32 bits.
+    n_bins = next(n for n in count(n_examples + 1) if n_examples <= n * n % 2**32 < 2**31)
+    return _fit(DecisionTreeClassifier(labelCol=label), examples, featurizer, Tree(MAX_TREE_DEPTH, n_bins, seed))
 
 
 def fit_probability_tree(examples: DataFrame, featurizer: Featurizer, label: str, tree: Tree) -> PipelineModel:
@@ -74,4 +76,12 @@ def fit_probability_tree(examples: DataFrame, featurizer: Featurizer, label: str
     is a classification tree's; but Spark's classifier merges sibling leaves that favour the same class,
     which erases most differences in risk when one class is rare.
     """
-    return Pipeline(stages=[featurizer, DecisionTreeRegressor(labelCol=label, **tree.params())]).fit(examples)
+    return _fit(DecisionTreeRegressor(labelCol=label), examples, featurizer, tree)
+
+
+def _fit(learner: Estimator, examples: DataFrame, featurizer: Featurizer, tree: Tree) -> PipelineModel:
+    encoder = featurizer.fit(examples) if isinstance(featurizer, Estimator) else featurizer
+    # Spark's trees refuse a feature that has more codes than there are bins, or rows.
+    n_codes = encoder.most_codes() if isinstance(encoder, FeatureEncoder) else 0
+    learner.setParams(**replace(tree, max_bins=max(tree.max_bins, n_codes)).params())
+    return Pipeline(stages=[encoder, learner]).fit(padded(examples, n_codes))

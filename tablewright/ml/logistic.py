@@ -1,6 +1,7 @@
 """Multinomial logistic regression on named classes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -9,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import position_in
+from tablewright.functions.names import column
 from tablewright.ml.examples import WEIGHT, training_examples
 from tablewright.ml.features import FeatureEncoder, as_label
-from tablewright.operators.categories import CodeOrder, category_counts, leading_categories
+from tablewright.operators.categories import CodeOrder, all_categories, category_counts
+from tablewright.session import concurrently
 from tablewright.sources.tables import local_table
 
-# Every task holds a coefficient per class and feature; a column with more values is not a class label.
-MAX_CLASSES = 999
-
 # High enough that the solver stops because it has converged.
-_MAX_ITERATIONS = 1000
+MAX_ITERATIONS = 1000
+
+_COEFFICIENTS = "class string, term string, coefficient double"
 
 
 def fit_multinomial(
@@ -29,14 +31,53 @@ def fit_multinomial(
     It minimises the summed log loss plus ``penalty`` times half the sum of the squared coefficients, taken on
     the unscaled features. ``l1_share`` moves that part of the penalty to their absolute values.
     """
-    examples = training_examples(rows, [*features, label])
-    counts = category_counts(examples, [label])
-    classes = leading_categories(counts, [label], MAX_CLASSES + 1, CodeOrder.ALPHABET)[label]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label!r} has more than {MAX_CLASSES} classes.")
-
+    examples, classes = _coded_examples(rows, features, label)
     # Spark weighs the penalty against the mean loss, not the summed one.
     strength = penalty / examples.agg(F.sum(WEIGHT)).first()[0] if penalty else 0.0
+    return _fit(examples, features, classes, strength, l1_share)
+
+
+def penalty_path(
+    rows: DataFrame, features: Sequence[str], label: str, strengths: Sequence[float], l1_share: float
+) -> DataFrame:
+    """The :func:`coefficient_table` at each ``strength`` of a penalty on standardised coefficients; empty without rows.
+
+    With w a coefficient times its feature's sample standard deviation, a fit minimises the mean log loss plus
+    ``strength`` times the sum of ``l1_share * |w| + (1 - l1_share) * w * w / 2``. The table is in unscaled units.
+    """
+    spark, schema, strengths = rows.sparkSession, f"strength double, {_COEFFICIENTS}", sorted(set(strengths))
+    n_rows, *deviations = rows.agg(F.count("*"), *(F.stddev_samp(column(name)) for name in features)).first()
+    if not n_rows:
+        return local_table(spark, [], schema)
+    # Spark's own standardisation would not take the weights of examples as numbers of copies.
+    scales = {name: deviation or 1.0 for name, deviation in zip(features, deviations)}
+    scaled = rows.withColumns({name: column(name) / scale for name, scale in scales.items()})
+    examples, classes = _coded_examples(scaled, features, label, len(strengths))
+    models = concurrently(spark, [partial(_fit, examples, features, classes, each, l1_share) for each in strengths])
+    path = [
+        (float(strength), name, term, value / scales.get(term, 1.0))
+        for strength, model in zip(strengths, models)
+        for name, term, value in _coefficients(model)
+    ]
+    return local_table(spark, path, schema)
+
+
+def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """The ``coefficient`` of each ``class`` and ``term``; a term is ``"intercept"`` or a feature."""
+    return local_table(spark, _coefficients(model), _COEFFICIENTS)
+
+
+def _coded_examples(
+    rows: DataFrame, features: Sequence[str], label: str, fits_at_once: int = 1
+) -> tuple[DataFrame, list[str]]:
+    examples = training_examples(rows, [*features, label], fits_at_once)
+    classes = all_categories(category_counts(examples, [label]), [label], CodeOrder.ALPHABET)[label]
+    return examples.select("*", as_label(position_in(examples, label, classes), classes, "class_code")), classes
+
+
+def _fit(
+    examples: DataFrame, features: Sequence[str], classes: list[str], strength: float, l1_share: float
+) -> PipelineModel:
     learner = LogisticRegression(
         family="multinomial",
         labelCol="class_code",
@@ -44,22 +85,19 @@ def fit_multinomial(
         regParam=strength,
         elasticNetParam=l1_share,
         standardization=False,
-        maxIter=_MAX_ITERATIONS,
+        maxIter=MAX_ITERATIONS,
     )
     namer = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
-    coded = examples.select("*", as_label(position_in(examples, label, classes), classes, "class_code"))
-    return Pipeline(stages=[FeatureEncoder(features), learner, namer]).fit(coded)
+    return Pipeline(stages=[FeatureEncoder(features), learner, namer]).fit(examples)
 
 
-def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """The ``coefficient`` of each ``class`` and ``term``; a term is ``"intercept"`` or a feature."""
+def _coefficients(model: PipelineModel) -> list[tuple[str, str, float]]:
     encoder, regression, namer = model.stages
     classes, terms = namer.getLabels(), ["intercept", *encoder.numeric_columns()]
     # A lone class is certain whatever its intercept; Spark reports infinity there.
     intercepts = regression.interceptVector.toArray() if len(classes) > 1 else [0.0]
-    rows = [
+    return [
         (name, term, float(value))
         for name, intercept, weights in zip(classes, intercepts, regression.coefficientMatrix.toArray())
         for term, value in zip(terms, [intercept, *weights])
     ]
-    return local_table(spark, rows, "class string, term string, coefficient double")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import quoted
-from tablewright.functions.numbers import all_finite, ratio
-from tablewright.ml.examples import LABEL_VARIANCE, WEIGHT
+from tablewright.functions.numbers import all_finite
+from tablewright.ml.examples import WEIGHT
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str = "score") -> DataFrame:
@@ -47,10 +47,7 @@ def rmse_by_tree_count(rows: DataFrame, model: PipelineModel) -> list[float | No
     Given examples, it is the error over the rows that they stand for.
     """
     featurizer, trees = model.stages
-    defaults = {WEIGHT: F.lit(1), LABEL_VARIANCE: F.lit(0.0)}
-    examples = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
-    within_examples = examples.agg(ratio(F.sum(F.col(LABEL_VARIANCE) * F.col(WEIGHT)), F.sum(WEIGHT))).first()[0]
-    if within_examples is None:
+    if rows.isEmpty():
         return [None] * trees.getNumTrees
-    errors = trees.evaluateEachIteration(featurizer.transform(examples), "squared")
-    return [math.sqrt(error + within_examples) for error in errors]
+    examples = rows if WEIGHT in rows.columns else rows.withColumn(WEIGHT, F.lit(1))
+    return [math.sqrt(error) for error in trees.evaluateEachIteration(featurizer.transform(examples), "squared")]

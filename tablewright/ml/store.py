@@ -9,7 +9,8 @@ from fnmatch import filter as matching
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from tablewright.sources.folders import entries, is_complete, mark_complete, require_only
+from tablewright.sources.folders import copy, entries, is_complete, mark_complete, require_only
+from tablewright.workspace import scratch_path
 
 _DIGITS = 6
 _VERSION = "v" + "[0-9]" * _DIGITS
@@ -31,3 +32,21 @@ def load_model(spark: SparkSession, location: str) -> PipelineModel:
         if is_complete(spark, folder):
             return PipelineModel.load(folder)
     raise FileNotFoundError(f"{location} holds no completely saved model.")
+
+
+def publish_model(spark: SparkSession, model: PipelineModel, location: str) -> None:
+    """Put ``model`` at exactly ``location``, where ``PipelineModel.load`` finds it in Python or on the JVM.
+
+    Its stages must be Spark's own, and the location must be new or hold nothing but a published model. The new
+    stages are put beside the earlier ones and the description that names them is rewritten last, so the earlier
+    model stays in force until the new one is whole.
+    """
+    foreign = [type(stage).__name__ for stage in model.stages if not type(stage).__module__.startswith("pyspark.")]
+    if foreign:
+        raise ValueError(f"Spark alone cannot load {', '.join(foreign)}.")
+    require_only(spark, location, ["metadata", "stages"])
+    draft = scratch_path(spark, "published-model")
+    model.save(draft)
+    copy(spark, f"{draft}/stages", f"{location}/stages")
+    (new,), earlier = (matching(entries(spark, f"{folder}/metadata"), "part-*") for folder in (draft, location))
+    copy(spark, f"{draft}/metadata/{new}", f"{location}/metadata/{earlier[0] if earlier else new}")

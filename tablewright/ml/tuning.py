@@ -1,7 +1,7 @@
 """Choosing settings by cross-validation, on examples that carry a ``fold`` column."""
 
 from collections.abc import Callable, Hashable, Iterable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -30,6 +30,20 @@ def parameter_grid(base: Setting, **axes: Iterable[object]) -> list[Setting]:
     return [replace(base, **dict(zip(axes, values))) for values in product(*axes.values())]
 
 
+@dataclass(frozen=True)
+class BoostingGrid:
+    """The values to try for boosted trees; every combination is a setting."""
+
+    tree_counts: Sequence[int]
+    depths: Sequence[int]
+    step_sizes: Sequence[float]
+
+    def settings(self, base: Boosting) -> list[Boosting]:
+        """The combinations in rising order, otherwise like ``base``."""
+        n_trees, max_depth, step_size = (sorted(set(axis)) for axis in (self.tree_counts, self.depths, self.step_sizes))
+        return parameter_grid(base, n_trees=n_trees, max_depth=max_depth, step_size=step_size)
+
+
 def cross_validate(
     examples: DataFrame,
     settings: Sequence[Setting],
@@ -75,15 +89,20 @@ def highest_mean(scores: dict[Setting, list[float | None]]) -> Setting:
     return max(means, key=lambda setting: float("-inf") if means[setting] is None else means[setting])
 
 
-def boosting_errors(
+def lowest_mean(errors: dict[Setting, list[float | None]]) -> Setting:
+    """The setting with the lowest mean error; the earlier one in a tie."""
+    return highest_mean({setting: [error and -error for error in folds] for setting, folds in errors.items()})
+
+
+def boosting_fold_errors(
     examples: DataFrame,
     featurizer: Featurizer,
     label: str,
     grid: Sequence[Boosting],
     n_folds: int = N_FOLDS,
     fits_at_once: int = FITS_AT_ONCE,
-) -> dict[Boosting, float | None]:
-    """The mean held-out root mean squared error of each setting.
+) -> dict[Boosting, list[float | None]]:
+    """The held-out root mean squared error of each setting in each fold.
 
     A boosted model's first k trees are the model that k trees would give. Settings that differ only in
     their number of trees therefore share one fit per fold.
@@ -96,7 +115,4 @@ def boosting_errors(
 
     slowest_first = sorted(dict.fromkeys(longest.values()), key=lambda trees: -trees.max_depth)
     curves = cross_validate(examples, slowest_first, held_out_curve, n_folds, fits_at_once)
-    return {
-        setting: mean_score(curve[setting.n_trees - 1] for curve in curves[longest[setting]] if curve)
-        for setting in grid
-    }
+    return {setting: [curve and curve[setting.n_trees - 1] for curve in curves[longest[setting]]] for setting in grid}

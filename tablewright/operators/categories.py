@@ -22,6 +22,8 @@ Categories = dict[str, list[str | None]]
 # Up to this many values, a column's codes are embedded in the plan; beyond it they are joined on.
 MAX_EMBEDDED = 256
 
+_LARGEST_CODE = 2**31 - 1
+
 
 class CodeOrder(Enum):
     """Which value of a column gets code 0."""
@@ -53,6 +55,11 @@ def leading_categories(
     return categories
 
 
+def all_categories(counts: DataFrame, names: Sequence[str], order: CodeOrder = CodeOrder.FREQUENCY) -> Categories:
+    """Every value of each named column, from its :func:`category_counts`, for a model that must hold them all."""
+    return leading_categories(counts, names, _LARGEST_CODE, order)
+
+
 def pick_categoricals(rows: DataFrame, max_values: int, exclude: Sequence[str] = ()) -> Categories:
     """The string and int columns with at most ``max_values`` non-null values, commonest value first.
 

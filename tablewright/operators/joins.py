@@ -33,14 +33,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return _salted_join(rows, table, key, how, "shuffle_hash" if share <= limit else "merge")
 
 
-def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join two tables on all the column names they share."""
-    shared = [name for name in left.columns if name in right.columns]
-    if not shared:
-        raise ValueError("The tables share no column name.")
-    return left.join(right, shared, how)
-
-
 def _size_in_bytes(table: DataFrame) -> int:
     row_size = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in table.schema)
     return table.selectExpr(f"sum(8L + {row_size})").first()[0] or 0

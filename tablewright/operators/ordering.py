@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array_literal
+from tablewright.operators.joins import lookup
 from tablewright.session import concurrently
 from tablewright.workspace import cut_lineage
 
@@ -40,6 +41,29 @@ def pair_by_position(left: DataFrame, left_order: Order, right: DataFrame, right
     return Pairing(left.join(right, "_position").drop("_position"), n_left, n_right)
 
 
+def with_running_totals(rows: DataFrame, order: Order, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """For each of ``names``, add ``<name>_so_far`` (its sum up to the row) and ``<name>_total``, within ``by``.
+
+    ``order`` should tell the rows of a group apart. They are cut into ranges that are summed in parallel; only one
+    row per range and group meets the others.
+    """
+    range_key = F.struct(*by, F.spark_partition_id().alias("_number"))
+    ranged = cut_lineage(rows.repartitionByRange(*by, *order).withColumn("_range", range_key))
+    group = Window.partitionBy(*(F.col("_range")[name] for name in by))
+    shifts = (
+        ranged.groupBy("_range")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .select(
+            "_range",
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in names),
+            *((F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"{name}_so_far") for name in names),
+        )
+    )
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_range) for name in names}
+    return lookup(ranged, shifts, "_range").withColumns(totals).drop("_range")
+
+
 def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
     """``rows`` in ``order``. Unlike in a plain sort, rows that tie may fall into several ranges and tasks."""
     return cut_lineage(rows.withColumn("_tie", F.monotonically_increasing_id())).orderBy(*order, "_tie").drop("_tie")

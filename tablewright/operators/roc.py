@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.literals import array_literal
 from tablewright.functions.numbers import ratio
+from tablewright.operators.ordering import with_running_totals
 from tablewright.operators.profiling import MERGE_GROUPS
 
 
@@ -47,6 +48,14 @@ def area_from_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _with_area(_combine(ranges, by, order="_range"))
 
 
+def area_and_accuracy(tallies: DataFrame) -> DataFrame:
+    """One row: the :func:`area_from_tallies` of probabilities, and the ``accuracy`` of predicting 1 above one half."""
+    n_correct = "if(score > 0.5, n_positive, n_negative) AS n_correct"
+    totals = area_from_tallies(tallies.selectExpr("score", "n_positive", "n_negative", n_correct))
+    accuracy = ratio("n_correct", F.expr("n_positive + n_negative")).alias("accuracy")
+    return totals.select("n_positive", "n_negative", "auc", accuracy)
+
+
 def approx_area_under_roc(rows: DataFrame, score: str, label: str, max_error: float = 0.005) -> DataFrame:
     """One row of exact ``n_positive`` and ``n_negative`` and an ``approx_auc`` within ``max_error``.
 
@@ -71,26 +80,23 @@ def approx_area_under_roc(rows: DataFrame, score: str, label: str, max_error: fl
     )
 
 
-def roc_points(rows: DataFrame, probability: str, label: str, n_steps: int = 100) -> DataFrame:
-    """What acting on every row whose probability reaches a ``cutoff`` would achieve, highest cut-off first.
+def roc_points(rows: DataFrame, score: str, label: str) -> DataFrame:
+    """What acting on every row whose score reaches a ``cutoff`` would achieve, for each distinct score, highest first.
 
-    Cut-offs are the multiples of ``1 / n_steps`` at which the outcome changes, so their number is bounded.
-    Each has its ``n_flagged``, ``precision_score``, ``recall_score`` and ``false_positive_rate``.
+    Each has its ``n_flagged``, ``precision_score``, ``recall_score`` and ``false_positive_rate``. The rows that
+    count are those of :func:`area_under_roc`.
     """
-    step = F.floor(F.col(probability) * n_steps)
-    scored = rows.where(is_labelled(label) & F.col(probability).between(0, 1))
-    steps = scored.groupBy((step / n_steps).alias("cutoff")).agg(*class_counts(label))
-
-    from_top = Window.orderBy(F.desc("cutoff"))
-    overall = from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hits, false_alarms = (F.sum(name).over(from_top) for name in ("n_positive", "n_negative"))
-    return steps.select(
+    scored = rows.where(is_labelled(label)).dropna(subset=score)
+    steps = scored.groupBy(F.col(score).alias("cutoff")).agg(*class_counts(label))
+    hits, false_alarms = F.col("n_positive_so_far"), F.col("n_negative_so_far")
+    points = with_running_totals(steps, [F.desc("cutoff")], ["n_positive", "n_negative"]).select(
         "cutoff",
         (hits + false_alarms).alias("n_flagged"),
         ratio(hits, hits + false_alarms).alias("precision_score"),
-        ratio(hits, F.sum("n_positive").over(overall)).alias("recall_score"),
-        ratio(false_alarms, F.sum("n_negative").over(overall)).alias("false_positive_rate"),
-    ).orderBy(F.desc("cutoff"))
+        ratio(hits, "n_positive_total").alias("recall_score"),
+        ratio(false_alarms, "n_negative_total").alias("false_positive_rate"),
+    )
+    return points.orderBy(F.desc("cutoff"))
 
 
 def _summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -18,16 +18,68 @@ from tablewright.operators.profiling import (
     value_counts,
 )
 from tablewright.operators.rates import rate_by
-from tablewright.operators.roc import area_from_tallies, class_counts, is_labelled
+from tablewright.operators.roc import area_and_accuracy, area_from_tallies, class_counts, is_labelled
 from tablewright.plans.ads.impressions import (
     LABEL,
     MAX_CATEGORIES,
     deliveries_path,
     read_deliveries,
+    read_log,
     stored_log,
     with_hour_of_day,
 )
-from tablewright.workspace import cut_lineage
+from tablewright.plans.ads.ingest import convert_deliveries
+from tablewright.plans.results import JobResult
+from tablewright.workspace import cut_lineage, scratch_path
+
+
+def explore_log(spark: SparkSession, log: str) -> JobResult:
+    """Report the click-through rates, distinct counts and usable features of a Parquet log at any location.
+
+    The reports ``banner_pos`` and ``hr`` give each value's impressions and rate, by ascending value. The report
+    ``distinct`` gives each column's number of values and whether it can be a feature, by ascending count.
+    """
+    impressions = with_hour_of_day(read_log(spark, log))
+
+    def as_report(rates: DataFrame, name: str, part: int) -> DataFrame:
+        order = (f"{part} AS part", f"{name} AS place")
+        return rates.selectExpr(*order, f"'{name}' AS report", f"string({name}) AS item", "n_rows AS n", "ctr")
+
+    by_banner = as_report(_banner_rates(impressions), "banner_pos", 1)
+    by_hour = as_report(_hour_rates(impressions), "hr", 2)
+    counts = _distinct_counts(impressions).selectExpr(
+        "3 AS part",
+        "n_distinct AS place",
+        "'distinct' AS report",
+        "column_name AS item",
+        "n_distinct AS n",
+        f"n_distinct <= {MAX_CATEGORIES} AND column_name != '{LABEL}' AS is_feature",
+    )
+    reports = by_banner.union(by_hour).unionByName(counts, allowMissingColumns=True)
+    return JobResult(reports.orderBy("part", "place", "item").drop("part", "place"))
+
+
+def run_explore_job(spark: SparkSession, deliveries: str, parquet: str) -> JobResult:
+    """Convert impression files to Parquet, and report rates, distinct counts and usable features from that copy."""
+    convert_deliveries(spark, deliveries, parquet)
+    return explore_log(spark, parquet)
+
+
+def _banner_rates(impressions: DataFrame) -> DataFrame:
+    return rate_by(impressions, ["banner_pos"], LABEL, "ctr", per="banner_pos")
+
+
+def _hour_rates(impressions: DataFrame) -> DataFrame:
+    return rate_by(impressions, ["hr"], LABEL, "ctr", per="hour")
+
+
+def _distinct_counts(impressions: DataFrame) -> DataFrame:
+    return distinct_profile(impressions, columns_of_type(impressions, StringType, IntegerType)).drop("n_missing")
+
+
+def explore_job_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """The reports of :func:`run_explore_job` on the delivered records."""
+    return run_explore_job(spark, deliveries_path(tables), scratch_path(spark, "impressions")).rows
 
 
 def preview(spark: SparkSession, tables: str, n_rows: int = 20) -> DataFrame:
@@ -39,12 +91,12 @@ def preview(spark: SparkSession, tables: str, n_rows: int = 20) -> DataFrame:
 
 def ctr_by_banner(spark: SparkSession, tables: str) -> DataFrame:
     """The click-through rate of each banner position. Impressions without a position are counted but not rated."""
-    return rate_by(stored_log(spark, tables), ["banner_pos"], LABEL, "ctr", per="banner_pos").orderBy("banner_pos")
+    return _banner_rates(stored_log(spark, tables)).orderBy("banner_pos")
 
 
 def ctr_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     """The click-through rate of each hour of the day, over the impressions that have a time code."""
-    return rate_by(with_hour_of_day(stored_log(spark, tables)), ["hr"], LABEL, "ctr", per="hour").orderBy("hr")
+    return _hour_rates(with_hour_of_day(stored_log(spark, tables))).orderBy("hr")
 
 
 def ctr_by_feature(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,8 +125,7 @@ def site_reach(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The exact number of distinct values in every string and int column."""
-    impressions = with_hour_of_day(stored_log(spark, tables))
-    return distinct_profile(impressions, columns_of_type(impressions, StringType, IntegerType)).drop("n_missing")
+    return _distinct_counts(with_hour_of_day(stored_log(spark, tables)))
 
 
 def approx_distinct_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -111,8 +162,4 @@ def site_baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
     rates = past.selectExpr("site_id", "n_positive / (n_positive + n_negative) AS score")
     # Both sides are reduced to one row per site before they meet, so a dominant site skews nothing.
     scored = by_site(read_deliveries(spark, deliveries_path(tables))).join(rates, "site_id", "left")
-    tallies = scored.fillna(overall_rate, "score").selectExpr(
-        "score", "n_positive", "n_negative", "if(score > 0.5, n_positive, n_negative) AS n_correct"
-    )
-    accuracy = ratio("n_correct", F.expr("n_positive + n_negative")).alias("accuracy")
-    return area_from_tallies(tallies).select("n_positive", "n_negative", "auc", accuracy)
+    return area_and_accuracy(scored.fillna(overall_rate, "score"))

@@ -1,4 +1,4 @@
-"""The click model: gradient-boosted trees over the categorical columns of an impression."""
+"""The click models: boosted trees over the columns with few values, and a regression over those with many too."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,13 @@ from tablewright.ml.features import FeatureEncoder
 from tablewright.ml.learners import Boosting, fit_boosted_classifier
 from tablewright.ml.scoring import hard_prediction, with_probability
 from tablewright.ml.store import load_model, save_model
+from tablewright.ml.wide import fit_wide_model, value_weights
 from tablewright.operators.categories import Categories
-from tablewright.operators.metrics import accuracy
-from tablewright.operators.roc import area_under_roc, is_labelled
-from tablewright.operators.splitting import random_split
+from tablewright.operators.roc import area_and_accuracy, class_counts, is_labelled
+from tablewright.operators.splitting import split_nearly_distinct
 from tablewright.plans.ads.features import click_features
 from tablewright.plans.ads.impressions import (
+    IMPRESSION_SCHEMA,
     LABEL,
     MAX_CATEGORIES,
     deliveries_path,
@@ -30,6 +31,13 @@ from tablewright.workspace import cut_lineage, scratch_path
 # One bin for each value of a feature, and one for null and unseen values.
 CLICK_TREES = Boosting(n_trees=10, max_depth=10, max_bins=MAX_CATEGORIES + 1, seed=42)
 
+# Devices and addresses grow with the log, and the time code never comes again; every other column gets weights.
+WIDE_FEATURES = [
+    *(name for name in IMPRESSION_SCHEMA.names if name not in ("id", LABEL, "hour", "device_id", "device_ip")),
+    "hr",
+]
+WIDE_PENALTY = 10.0
+
 
 def fit_click_model(impressions: DataFrame, features: Categories, trees: Boosting = CLICK_TREES) -> PipelineModel:
     """Train on the impressions whose click is 0 or 1."""
@@ -52,16 +60,16 @@ def run_click_job(spark: SparkSession, deliveries: str, parquet: str, model: str
     impressions = with_hour_of_day(convert_deliveries(spark, deliveries, parquet).rows)
     features = click_features(impressions)
     labelled = impressions.where(is_labelled(LABEL)).select("id", LABEL, *features)
-    split = cut_lineage(random_split(labelled, separate_copies=True))
+    split = split_nearly_distinct(labelled)
     save_model(spark, fit_click_model(split.where("NOT is_test"), features), model)
 
     reloaded = load_model(spark, model)
     scored = cut_lineage(with_probability(split, reloaded).select("id", LABEL, "is_test", "score", hard_prediction()))
-    test = scored.where("is_test")
+    test = area_and_accuracy(scored.where("is_test").groupBy("score").agg(*class_counts(LABEL))).first()
     return reported(
         scored,
-        test_auc=area_under_roc(test, "score", LABEL).first().auc,
-        test_accuracy=test.agg(accuracy(LABEL, "prediction")).first()[0],
+        test_auc=test.auc,
+        test_accuracy=test.accuracy,
         feature_weights=as_records(feature_weights(spark, reloaded).select("feature", "weight")),
     )
 
@@ -73,8 +81,15 @@ def train_click_model(spark: SparkSession, log: str, model: str) -> JobResult:
     return JobResult(feature_weights(spark, fitted))
 
 
+def train_wide_click_model(spark: SparkSession, log: str, model: str, penalty: float = WIDE_PENALTY) -> JobResult:
+    """Learn a click weight for every site, app, device model and ad code, and save them; the result lists them."""
+    fitted = fit_wide_model(with_hour_of_day(read_log(spark, log)), WIDE_FEATURES, LABEL, penalty)
+    save_model(spark, fitted, model)
+    return JobResult(value_weights(spark, fitted))
+
+
 def score_deliveries(spark: SparkSession, model: str, deliveries: str) -> JobResult:
-    """Score every record of delivered impression files with a saved click model."""
+    """Score every record of delivered impression files with a saved click model of either kind."""
     scored = score_impressions(read_deliveries(spark, deliveries), load_model(spark, model))
     return JobResult(scored.select("*", hard_prediction()))
 
@@ -100,3 +115,10 @@ def delivery_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = scratch_path(spark, "click-model")
     train_click_model(spark, log_path(tables), model)
     return score_deliveries(spark, model, deliveries_path(tables)).rows
+
+
+def wide_delivery_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """New deliveries, scored by weights that were learned from the stored log, saved and loaded again."""
+    model = scratch_path(spark, "wide-click-model")
+    train_wide_click_model(spark, log_path(tables), model)
+    return score_deliveries(spark, model, deliveries_path(tables)).rows.drop("prediction")

@@ -166,3 +166,12 @@ ANTI JOIN codes USING (column_name, category)
 WHERE category IS NOT NULL
 GROUP BY ALL
 """
+
+EXPLORATION_REPORTS = f"""
+WITH ad_impressions AS MATERIALIZED ({DELIVERED_RECORDS})
+SELECT 'banner_pos' AS report, banner_pos::VARCHAR AS item, n_rows AS n, ctr, NULL::BOOLEAN AS is_feature
+FROM ({CTR_BY_BANNER})
+UNION ALL SELECT 'hr', hr::VARCHAR, n_rows, ctr, NULL FROM ({CTR_BY_HOUR})
+UNION ALL SELECT 'distinct', column_name, n_distinct, NULL, n_distinct <= 70 AND column_name <> 'click'
+FROM ({DISTINCT_COUNTS})
+"""

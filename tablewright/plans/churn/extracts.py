@@ -1,12 +1,14 @@
 """Monthly subscriber extracts: loading and cleaning."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, NumericType, StringType, StructField, StructType
 
 from tablewright.functions.names import columns_of_type
 from tablewright.operators.cleaning import clean_table
+from tablewright.operators.drift import column_drift
 from tablewright.plans.results import JobResult, reported
 from tablewright.sources.inference import infer_columns, inferred_schema, type_drift
 from tablewright.sources.records import TextLayout, read_records
@@ -27,6 +29,7 @@ SUBSCRIBER_SCHEMA = StructType(
         *(StructField(name, IntegerType()) for name in ("complaints", "churn", "year", "month")),
     ]
 )
+EXTRACT_FILES = TextLayout(SUBSCRIBER_SCHEMA, header=True, quoting=True)
 
 ID = "subscriber_id"
 LABEL = "churn"
@@ -73,7 +76,20 @@ def load_extracts(spark: SparkSession, extracts: str, as_inferred: bool = False)
     drift = type_drift(columns, schema)
     if drift:
         logger.warning("Inferred types differ from the expected ones in %s: %s", extracts, drift)
-    return reported(read_records(spark, extracts, TextLayout(schema, header=True, quoting=True)), type_drift=drift)
+    return reported(read_records(spark, extracts, replace(EXTRACT_FILES, schema=schema)), type_drift=drift)
+
+
+def measure_drift(spark: SparkSession, subscribers: str, extracts: str) -> JobResult:
+    """Measure how far each feature of new subscriber files has moved from the stored extracts that trained the tree."""
+    old = clean(read_table(spark, subscribers, SUBSCRIBER_SCHEMA))
+    new = clean(read_records(spark, extracts, EXTRACT_FILES))
+    drift = column_drift(old, new, numeric_features(old), categorical_features(old))
+    return JobResult(drift.withColumnRenamed("column_name", "feature"))
+
+
+def extract_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """The distances of :func:`measure_drift`; large ones say that the churn tree needs retraining."""
+    return measure_drift(spark, subscribers_path(tables), extracts_path(tables)).rows
 
 
 def extract_schema(spark: SparkSession, tables: str) -> DataFrame:

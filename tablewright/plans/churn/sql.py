@@ -1,14 +1,13 @@
 """The results of the churn queries, restated in DuckDB SQL over views named after the tables."""
 
-from tablewright.plans.churn.extracts import SUBSCRIBER_SCHEMA
+from tablewright.plans.churn.extracts import EXTRACT_FILES, SUBSCRIBER_SCHEMA
 from tablewright.plans.sql import QUOTED_FIELDS, REAL_NUMBER, WHOLE_NUMBER, for_each, plain_records, rank_sum_auc
-from tablewright.sources.records import TextLayout
 
 _KEPT = [name for name in SUBSCRIBER_SCHEMA.names if name not in ("year", "month")]
 _TEXT = [name for name in _KEPT if SUBSCRIBER_SCHEMA[name].dataType.simpleString() == "string"]
 _NUMERIC = [name for name in _KEPT if name not in (*_TEXT, "subscriber_id", "churn")]
 
-EXTRACT_RECORDS = plain_records("subscriber_csv_lines", TextLayout(SUBSCRIBER_SCHEMA, header=True, quoting=True))
+EXTRACT_RECORDS = plain_records("subscriber_csv_lines", EXTRACT_FILES)
 
 EXTRACT_SCHEMA = f"""
 WITH lines AS (SELECT *, {QUOTED_FIELDS} AS fields FROM subscriber_csv_lines),
@@ -97,3 +96,24 @@ SELECT subscriber_id,
        churn
 FROM counted
 """
+
+_SHARE_GAP = "abs(n_old / nullif((SELECT count(*) FROM old), 0) - n_new / nullif((SELECT count(*) FROM new), 0))"
+
+_NUMERIC_DRIFT = f"""
+SELECT '{{name}}' AS feature, 'numeric' AS kind, max({_SHARE_GAP}) AS distance,
+       (SELECT count(*) FROM new, (SELECT min({{name}}) AS low, max({{name}}) AS high FROM old)
+        WHERE low IS NULL OR {{name}} NOT BETWEEN low AND high) AS n_unseen
+FROM (SELECT sum(1 - is_new) OVER up_to AS n_old, sum(is_new) OVER up_to AS n_new
+      FROM pooled WINDOW up_to AS (ORDER BY {{name}}))"""
+
+_NOMINAL_DRIFT = f"""
+SELECT '{{name}}', 'nominal', sum({_SHARE_GAP}) / 2,
+       coalesce(sum(n_new) FILTER (n_old = 0), 0)::BIGINT
+FROM (SELECT sum(1 - is_new) AS n_old, sum(is_new) AS n_new FROM pooled GROUP BY {{name}})"""
+
+EXTRACT_DRIFT = f"""
+WITH old AS MATERIALIZED ({CLEANED_SUBSCRIBERS}),
+new AS MATERIALIZED (SELECT {_FILLED} FROM (SELECT DISTINCT * FROM ({EXTRACT_RECORDS}))),
+pooled AS (SELECT *, 0 AS is_new FROM old UNION ALL SELECT *, 1 FROM new)
+{for_each(_NUMERIC, _NUMERIC_DRIFT)} UNION ALL {for_each(_TEXT, _NOMINAL_DRIFT)}
+"""

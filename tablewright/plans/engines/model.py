@@ -6,19 +6,19 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import all_finite
-from tablewright.ml.examples import binned_examples, laid_out, training_examples
+from tablewright.ml.examples import training_examples
 from tablewright.ml.explain import describe_trees, feature_weights, node_table, tree_nodes
-from tablewright.ml.features import FeatureEncoder, describe_features, fit_formula
+from tablewright.ml.features import FeatureEncoder, fit_formula
 from tablewright.ml.learners import Boosting, fit_boosted_regressor
 from tablewright.ml.scoring import rmse_by_tree_count, with_prediction
-from tablewright.ml.store import load_model, save_model
-from tablewright.ml.tuning import FITS_AT_ONCE, N_FOLDS, boosting_errors, parameter_grid
-from tablewright.operators.binning import Levels, quantile_levels
+from tablewright.ml.store import load_model, publish_model, save_model
+from tablewright.ml.tuning import FITS_AT_ONCE, N_FOLDS, BoostingGrid, boosting_fold_errors, lowest_mean, mean_score
 from tablewright.operators.lifecycle import with_remaining_life
 from tablewright.operators.metrics import rmse
 from tablewright.operators.splitting import assign_folds
@@ -27,6 +27,7 @@ from tablewright.plans.engines.logs import (
     FEATURES,
     LABEL,
     holdout_log_path,
+    is_usable,
     labels_path,
     read_log,
     stored_train_log,
@@ -40,7 +41,7 @@ from tablewright.workspace import scratch_path
 logger = logging.getLogger(__name__)
 
 LIFE_TREES = Boosting(n_trees=100, max_depth=5, step_size=0.1, seed=5)
-TUNING_GRID = tuple(parameter_grid(LIFE_TREES, n_trees=(10, 50, 100), max_depth=(5, 10), step_size=(0.1, 0.2)))
+TUNING_GRID = BoostingGrid(tree_counts=(10, 50, 100), depths=(5, 10), step_sizes=(0.1, 0.2))
 
 FORMULA = "rul ~ cycle + s9 + s11 + s14 + s15"
 ONE_SPLIT_TREES = replace(LIFE_TREES, max_depth=1, step_size=0.2)
@@ -53,7 +54,7 @@ def training_readings(log: DataFrame, features: Sequence[str] = FEATURES) -> Dat
 
 def fit_life_model(log: DataFrame, trees: Boosting = LIFE_TREES) -> PipelineModel:
     """Train on a run-to-failure log."""
-    return _fit(_examples(log, trees), trees)
+    return _fit(_examples(log), trees)
 
 
 def train_life_model(spark: SparkSession, train_log: str, model: str, trees: Boosting = LIFE_TREES) -> JobResult:
@@ -95,15 +96,9 @@ def run_formula_job(
         raise ValueError(f"The ground truth can only test a model of {LABEL}, which {formula!r} is not.")
     log = read_log(spark, train_log)
     stage, terms = fit_formula(log.withColumn(LABEL, F.lit(0.0)), formula)
-    has_products = [feature.name for feature in describe_features(stage.transform(log))] != terms
 
     def fit() -> PipelineModel:
-        if has_products:
-            # A split on a product of columns cuts across their bins, so the readings cannot be binned.
-            examples = training_examples(training_readings(log, terms), [*terms, LABEL])
-        else:
-            examples = _examples(log, trees, terms)
-        return fit_boosted_regressor(examples, stage, "label", trees)
+        return fit_boosted_regressor(_examples(log, terms), stage, "label", trees)
 
     model, test = concurrently(spark, [fit, partial(_holdout, spark, test_log, labels, terms)])
     predicted = with_prediction(test.rows, model, all_finite(terms)).select("id", "cycle", LABEL, "prediction")
@@ -116,7 +111,8 @@ def run_tune_job(
     test_log: str,
     labels: str,
     model: str,
-    grid: Sequence[Boosting] = TUNING_GRID,
+    grid: BoostingGrid = TUNING_GRID,
+    n_folds: int = N_FOLDS,
     fits_at_once: int = FITS_AT_ONCE,
 ) -> JobResult:
     """Cross-validate the remaining-life model over a grid of settings, refit the best, save it and test it.
@@ -126,12 +122,12 @@ def run_tune_job(
     """
     # The test set is read first, so that a wrong location is noticed before the long search.
     test = _holdout(spark, test_log, labels)
-    log = read_log(spark, train_log)
-    levels = _levels(log, FEATURES, min(trees.n_levels for trees in grid))
-    examples = binned_examples(assign_folds(training_readings(log), N_FOLDS), levels, LABEL, ["fold"], fits_at_once)
-    errors = boosting_errors(examples, FeatureEncoder(FEATURES), LABEL, grid, N_FOLDS, fits_at_once)
-    best = min(grid, key=lambda trees: float("inf") if errors[trees] is None else errors[trees])
-    save_model(spark, _fit(laid_out(examples), best), model)
+    readings = training_readings(read_log(spark, train_log))
+    folded = training_examples(assign_folds(readings, n_folds), [*FEATURES, LABEL, "fold"], fits_at_once)
+    settings = grid.settings(LIFE_TREES)
+    fold_errors = boosting_fold_errors(folded, FeatureEncoder(FEATURES), LABEL, settings, n_folds, fits_at_once)
+    best, errors = lowest_mean(fold_errors), {trees: mean_score(folds) for trees, folds in fold_errors.items()}
+    save_model(spark, _fit(training_examples(readings, [*FEATURES, LABEL]), best), model)
 
     test_rmse = _rmse(with_prediction(test.rows, load_model(spark, model)))
     rows = [
@@ -149,20 +145,28 @@ def run_tune_job(
     )
 
 
-def _narrowed(log: DataFrame, features: Sequence[str]) -> DataFrame:
-    return log.select(*dict.fromkeys(["id", "cycle", *features]))
+def run_publish_job(
+    spark: SparkSession, train_log: str, test_log: str, model: str, trees: Boosting = LIFE_TREES
+) -> JobResult:
+    """Publish the remaining-life model for any Spark application to load, and score a sensor log with that copy."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    publish_model(spark, fit_boosted_regressor(_examples(read_log(spark, train_log)), assembler, LABEL, trees), model)
+    return score_with_published_model(spark, model, test_log)
 
 
-def _levels(log: DataFrame, features: Sequence[str], n_levels: int) -> Levels:
-    """The levels of the :func:`training_readings`, found without the join that labels them."""
-    return quantile_levels(log.where(all_finite(["id", "cycle", *features])), features, n_levels)
+def score_with_published_model(spark: SparkSession, model: str, test_log: str) -> JobResult:
+    """Predict remaining life at every reading of a log whose features are finite, from a published model alone."""
+    published = PipelineModel.load(model)
+    predicted = published.transform(read_log(spark, test_log).where(is_usable()))
+    return reported(predicted.select("id", *FEATURES, "prediction"), model_id=published.uid)
 
 
-def _examples(log: DataFrame, trees: Boosting, features: Sequence[str] = FEATURES) -> DataFrame:
-    readings, levels = concurrently(
-        log.sparkSession, [partial(training_readings, log, features), partial(_levels, log, features, trees.n_levels)]
-    )
-    return binned_examples(readings, levels, LABEL)
+def _narrowed(log: DataFrame, features: Sequence[str]) -> DataFrame:
+    return log.select(*dict.fromkeys(["id", "cycle", *features]))
+
+
+def _examples(log: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    return training_examples(training_readings(log, features), [*features, LABEL])
 
 
 def _fit(examples: DataFrame, trees: Boosting) -> PipelineModel:
@@ -196,6 +200,11 @@ def tune_job_errors(spark: SparkSession, tables: str) -> DataFrame:
     return run_tune_job(spark, *_inputs(tables), scratch_path(spark, "life-model")).rows
 
 
+def published_model_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """The predictions of :func:`run_publish_job`."""
+    return run_publish_job(spark, train_log_path(tables), holdout_log_path(tables), scratch_path(spark, "life")).rows
+
+
 def formula_features(spark: SparkSession, tables: str, formula: str = FORMULA) -> DataFrame:
     """The label and feature vector that a formula gives each training reading whose terms are all finite."""
     labelled = with_remaining_life(stored_train_log(spark, tables))
@@ -216,7 +225,7 @@ def life_model_trees(spark: SparkSession, tables: str) -> DataFrame:
 
 def boosting_curve(spark: SparkSession, tables: str) -> DataFrame:
     """The training and test error after each added tree, to see how many trees the model needs."""
-    examples = _examples(stored_train_log(spark, tables), LIFE_TREES)
+    examples = _examples(stored_train_log(spark, tables))
     model, test = concurrently(spark, [partial(_fit, examples, LIFE_TREES), partial(holdout_labels, spark, tables)])
     train_errors = rmse_by_tree_count(examples, model)
     test_errors = rmse_by_tree_count(test.where(all_finite([*FEATURES, LABEL])), model)

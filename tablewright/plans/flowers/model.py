@@ -1,10 +1,11 @@
 """Multinomial logistic regression of a flower's class on its measurements."""
 
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.ml.logistic import coefficient_table, fit_multinomial
+from tablewright.ml.logistic import coefficient_table, fit_multinomial, penalty_path
 from tablewright.ml.scoring import with_class
 from tablewright.operators.metrics import accuracy, class_report, confusion_matrix
 from tablewright.operators.splitting import exact_split, random_split
@@ -17,11 +18,12 @@ from tablewright.plans.flowers.measurements import (
     usable,
 )
 from tablewright.plans.results import JobResult, as_records, reported
-from tablewright.session import concurrently
 from tablewright.sources.records import read_records
+from tablewright.sources.tables import table_path
 from tablewright.workspace import cut_lineage
 
 RIDGE_PENALTY = 1.0
+PATH_STRENGTHS, PATH_L1_SHARE = (0.001, 0.01, 0.1, 1.0), 0.2
 
 
 def run_logistic_job(spark: SparkSession, measurements: str) -> JobResult:
@@ -42,21 +44,29 @@ def run_logistic_job(spark: SparkSession, measurements: str) -> JobResult:
 def run_ridge_job(spark: SparkSession, measurements: str, penalty: float = RIDGE_PENALTY) -> JobResult:
     """Load measurement files, fit a penalised regression and test it on exactly 30% of the flowers.
 
-    The result classifies every usable flower. The report has the test accuracy, confusion matrix and class report.
+    The result classifies every usable flower. The report has the test accuracy, and the tables
+    ``confusion_matrix`` and ``class_report`` describe the test rows by class.
     """
     split = exact_split(usable(read_records(spark, measurements, FLOWER_FILES)))
     model = fit_multinomial(split.where("NOT is_test"), MEASUREMENTS, LABEL, penalty)
     classified = with_class(split, model).drop("probability")
     test = classified.where("is_test")
-    test_accuracy, matrix, by_class = concurrently(
-        spark,
-        [
-            partial(_accuracy, test),
-            lambda: as_records(confusion_matrix(test, LABEL, "predicted_class")),
-            lambda: as_records(class_report(test, LABEL, "predicted_class")),
-        ],
-    )
-    return reported(classified, test_accuracy=test_accuracy, confusion_matrix=matrix, class_report=by_class)
+    by_class = {
+        "confusion_matrix": confusion_matrix(test, LABEL, "predicted_class"),
+        "class_report": class_report(test, LABEL, "predicted_class"),
+    }
+    return replace(reported(classified, test_accuracy=_accuracy(test)), tables=by_class)
+
+
+def trace_penalty_path(
+    spark: SparkSession, measurements: str, strengths: Sequence[float] = PATH_STRENGTHS, l1_share: float = PATH_L1_SHARE
+) -> JobResult:
+    """Fit the regression under a mix of absolute and squared penalties at several strengths.
+
+    The result has the coefficients at each strength; a zero marks a measurement that a class can do without.
+    """
+    flowers = usable(read_records(spark, measurements, FLOWER_FILES))
+    return JobResult(penalty_path(flowers, MEASUREMENTS, LABEL, strengths, l1_share))
 
 
 def _accuracy(classified: DataFrame) -> float | None:
@@ -82,3 +92,8 @@ def logistic_coefficients(spark: SparkSession, tables: str, penalty: float = 0.0
 def ridge_coefficients(spark: SparkSession, tables: str) -> DataFrame:
     """The :func:`logistic_coefficients` under a squared penalty."""
     return logistic_coefficients(spark, tables, RIDGE_PENALTY)
+
+
+def penalty_path_coefficients(spark: SparkSession, tables: str) -> DataFrame:
+    """The coefficients of :func:`trace_penalty_path` on all usable stored flowers."""
+    return trace_penalty_path(spark, table_path(tables, "flowers")).rows

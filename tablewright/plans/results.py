@@ -11,10 +11,11 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobResult:
-    """A job's result table, and its report: figures, text and small tables, all fit for JSON."""
+    """A job's result table; its report of figures, text and short lists, all fit for JSON; and any further tables."""
 
     rows: DataFrame
     report: dict[str, Any] = field(default_factory=dict)
+    tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def reported(rows: DataFrame, **report: Any) -> JobResult:
@@ -25,5 +26,5 @@ def reported(rows: DataFrame, **report: Any) -> JobResult:
 
 
 def as_records(summary: DataFrame) -> list[dict[str, Any]]:
-    """A table whose size the model sets, such as weights or a class report, as entries for a report."""
+    """A table whose size the model sets, such as its weights, as entries for a report."""
     return [row.asDict() for row in summary.collect()]

@@ -1,5 +1,6 @@
 """The ad jobs that write tables or train the click model."""
 
+import numpy as np
 import pytest
 
 from tablewright.ml.features import describe_features
@@ -8,6 +9,7 @@ from tablewright.plans.ads import ingest, model, sql
 from tablewright.plans.ads.analysis import ctr_by_banner, ctr_by_hour
 from tablewright.plans.ads.features import click_features, featurized_impressions
 from tablewright.plans.ads.impressions import deliveries_path, log_path, read_log, stored_log, with_hour_of_day
+from tests import awkward
 from tests.support import archived_files, assert_matches_sql, assert_same_rows, pairwise_auc, run_sql, write_files
 
 DELIVERED = f"SELECT id, click FROM ({sql.DELIVERED_RECORDS})"
@@ -79,6 +81,39 @@ def test_the_score_is_that_of_a_click_and_survives_saving(spark, tmp_path):
     assert scores == [row.score for row in model.score_impressions(new, fitted).collect()]
 
 
+@pytest.mark.parametrize("which", ["small_tables", "awkward_tables"])
+def test_wide_scores_are_those_of_the_exact_minimiser(spark, request, which):
+    folder = request.getfixturevalue(which)
+    values = f"id, click, {', '.join(model.WIDE_FEATURES[:-1])}, try_cast(substr(hour::VARCHAR, 7, 2) AS INT)"
+    training = run_sql(f"SELECT {values} FROM ad_impressions WHERE click IN (0, 1)", folder)
+    delivered = run_sql(f"SELECT {values} FROM ({sql.DELIVERED_RECORDS})", folder)
+    terms = list(dict.fromkeys(term for row in training for term in enumerate(row[2:], start=2)))
+    x, new = (np.array([[1.0, *(row[at] == value for at, value in terms)] for row in rows]) for rows in (training, delivered))
+    weights, penalties = np.zeros(x.shape[1]), np.array([0, *[10] * len(terms)])
+    for _ in range(8):
+        chances = 1 / (1 + np.exp(-x @ weights))
+        gradient = x.T @ (chances - [row[1] for row in training]) + penalties * weights
+        weights -= np.linalg.solve((x.T * chances * (1 - chances)) @ x + np.diag(penalties), gradient)
+
+    def in_order(rows):
+        return sorted(rows, key=lambda row: (repr(tuple(row[:2])), row[2]))
+
+    expected = in_order((*row[:2], score) for row, score in zip(delivered, 1 / (1 + np.exp(-new @ weights))))
+    found = in_order(model.wide_delivery_scores(spark, folder).collect())
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row[2] for row in expected], abs=0.002)
+
+
+@pytest.mark.parametrize(("clicks", "n_weights"), [((0, 1), 22), ((1, 2), 0)])
+def test_wide_weights_name_their_values_and_need_both_classes(spark, awkward_tables, tmp_path, clicks, n_weights):
+    rows = [{"click": click, "site_id": site} for click, site in zip(clicks, ("a=b", None))]
+    folder = awkward.write_tables(tmp_path, {"ad_impressions": rows})
+    weights = model.train_wide_click_model(spark, log_path(folder), f"{tmp_path}/model").rows.collect()
+    scores = model.score_deliveries(spark, f"{tmp_path}/model", deliveries_path(awkward_tables)).rows.collect()
+    assert len(weights) == n_weights and {row.score is None for row in scores} == {not n_weights}
+    assert all((row.weight > 0) == {"a=b": False, None: True}[row.value] for row in weights if row.column_name == "site_id")
+
+
 @pytest.mark.slow
 def test_click_job_from_compressed_files(spark, tables, tmp_path):
     files = {f"{name}.gz": lines for name, lines in archived_files(tables, "ad_csv_lines").items()}

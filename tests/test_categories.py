@@ -3,6 +3,7 @@
 import pytest
 
 from tablewright.functions.literals import position_in
+from tablewright.ml.features import with_coded_label
 from tablewright.operators.categories import pick_categoricals
 from tablewright.operators.profiling import columns_proven_over, value_counts
 from tablewright.plans.ads.features import category_dictionary
@@ -47,3 +48,17 @@ def test_a_number_has_the_place_of_its_text(spark, texts, places):
     rows = local_table(spark, [(7,), (-1,), (None,), (3,)], "number int").selectExpr("*", "string(number) AS text")
     for name in rows.columns:
         assert [row[0] for row in rows.select(position_in(rows, name, texts)).collect()] == places
+
+
+def test_a_label_with_many_values_keeps_its_mapping(spark):
+    rows = spark.range(1500).selectExpr("nullif(int(id % 1000), 7) AS click")
+    coded = with_coded_label(rows, "click")
+    values = coded.schema["label"].metadata["ml_attr"]["vals"]
+    assert values == sorted((str(n) for n in range(1000) if n != 7), key=lambda text: (int(text) >= 500, text))
+    assert all(label is None if click is None else values[label] == str(click) for click, label in coded.collect())
+
+
+def test_places_in_a_long_list(spark):
+    texts = [None, "", *(f"é{n}" for n in range(400))]
+    rows = local_table(spark, zip([*texts, "unseen"]), "text string")
+    assert [place for (place,) in rows.select(position_in(rows, "text", texts)).collect()] == list(range(403))

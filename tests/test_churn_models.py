@@ -1,5 +1,6 @@
 """The churn trees, against brute force and held-out accuracy."""
 
+import random
 from collections import Counter
 from statistics import fmean
 
@@ -49,13 +50,13 @@ def test_rules_with_infinite_numbers_and_odd_text(spark, awkward_tables):
     assert_rules_account_for_every_row(spark, awkward_tables)
 
 
-def test_rules_with_more_categories_than_bins(spark, tmp_path):
-    stayers = [{"subscriber_id": i, "occupation": f"rare {i}", "churn": 0} for i in range(300)]
-    leavers = [{"subscriber_id": i, "occupation": [None, "common"][i % 2], "churn": 1} for i in range(100)]
-    folder = awkward.write_tables(tmp_path, {"subscribers": stayers + leavers})
-    nodes, area = assert_rules_account_for_every_row(spark, folder)
-    assert set(nodes[1].left_categories) == {None, "common"}
-    assert area == 1
+@pytest.mark.parametrize(("n_occupations", "n_rows"), [(100, 3000), (300, 300)])
+def test_more_categories_than_bins_are_all_told_apart(spark, tmp_path, n_occupations, n_rows):
+    occupations = [None, *(f"job {number}" for number in range(1, n_occupations))]
+    rows = [{"subscriber_id": i, "occupation": occupations[i % n_occupations], "churn": i % 2} for i in range(n_rows)]
+    nodes, area = assert_rules_account_for_every_row(spark, awkward.write_tables(tmp_path, {"subscribers": rows}))
+    assert set(nodes[1].left_categories) in (set(occupations[::2]), set(occupations[1::2]))
+    assert (len(nodes), area) == (3, 1)
 
 
 def test_a_single_class_gives_a_single_leaf_and_no_area(spark, tmp_path):
@@ -134,6 +135,19 @@ def test_deep_tree_job(spark, tables):
     assert test_area > 0.58
 
 
+def test_the_deep_tree_parts_any_two_values(spark, tmp_path):
+    rng = random.Random(0)
+    runs = [rng.randrange(2) for _ in range(300)]
+    lines = ["annual_income,churn", *(f"{income},{runs[income // 5]}" for income in range(1500))]
+    files = write_files(tmp_path, {"incomes.csv": lines})
+    result = model.run_deep_tree_job(spark, files, as_inferred=True)
+    assert result.report["n_training_rows"] == 1050
+    assert result.rows.where("NOT is_test AND prediction <> churn").count() == 0
+
+    bounded = model.run_deep_tree_job(spark, files, as_inferred=True, max_training_rows=40)
+    assert (bounded.report["n_training_rows"], bounded.rows.count()) == (40, 1500)
+
+
 @pytest.mark.parametrize("job", [model.run_tree_job, model.run_deep_tree_job])
 def test_jobs_take_files_with_other_columns(spark, tmp_path, job):
     lines = ["no. of calls,home-region,score,churn,year"]

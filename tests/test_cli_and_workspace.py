@@ -9,10 +9,12 @@ from pyspark.ml import PipelineModel
 from tablewright.cli import JOBS, main
 from tablewright.ml.features import FeatureEncoder
 from tablewright.ml.store import load_model, save_model
-from tablewright.plans.churn.extracts import subscribers_path
-from tablewright.plans.engines.logs import train_log_path
+from tablewright.plans.ads.analysis import explore_log
+from tablewright.plans.ads.sql import EXPLORATION_REPORTS
+from tablewright.plans.churn.extracts import extracts_path, subscribers_path
+from tablewright.plans.engines.logs import holdout_log_path, labels_path, train_log_path
 from tablewright.workspace import SHARED_FOLDER_SETTING, scratch_path, shared_folder
-from tests.support import archived_files, write_files
+from tests.support import archived_files, assert_matches_sql, write_files
 
 
 def session_on(master, configured=None):
@@ -38,6 +40,28 @@ def test_a_command_writes_its_rows_and_prints_its_report(spark, small_tables, tm
     test = spark.read.parquet(f"{tmp_path}/out").where("is_test")
     report = json.loads(capsys.readouterr().out)
     assert report["test_accuracy"] == test.where("class = predicted_class").count() / test.count()
+    assert spark.read.parquet(f"{tmp_path}/out-confusion_matrix").groupBy().sum("n_rows").first()[0] == test.count()
+
+
+def test_a_log_is_explored_wherever_it_lies(spark, small_tables, tmp_path):
+    files = write_files(tmp_path / "in", archived_files(small_tables, "ad_csv_lines"))
+    main(["ads-explore", "--deliveries", files, "--parquet", f"{tmp_path}/any name", "--output", f"{tmp_path}/first"])
+    main(["ads-explore-log", "--log", f"{tmp_path}/any name", "--output", f"{tmp_path}/second"])
+    for output in ("first", "second"):
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{output}"), EXPLORATION_REPORTS, small_tables)
+    rows = explore_log(spark, f"{tmp_path}/any name").rows.dropna(subset="item").collect()
+    for report in ("banner_pos", "hr", "distinct"):
+        keys = [row.n if report == "distinct" else int(row.item) for row in rows if row.report == report]
+        assert keys == sorted(keys)
+
+
+def test_grids_and_folds_are_options(spark, small_tables, tmp_path, capsys):
+    main(["churn-tree", "--extracts", extracts_path(small_tables), "--depths", "2", "1", "--n-folds", "2"])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["best_depth"] in (1, 2)
+    inputs = ["--train-log", train_log_path(small_tables), "--test-log", holdout_log_path(small_tables)]
+    outputs = ["--labels", labels_path(small_tables), "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/out"]
+    main(["engines-tune", *inputs, *outputs, *"--tree-counts 1 2 --depths 1 --step-sizes 0.5 --n-folds 2".split()])
+    assert [row[:3] for row in sorted(spark.read.parquet(f"{tmp_path}/out").collect())] == [(1, 1, 0.5), (2, 1, 0.5)]
 
 
 def test_model_settings_are_options_and_a_model_replaces_only_a_model(spark, small_tables, tmp_path):

@@ -4,21 +4,30 @@ import math
 from collections import defaultdict
 from dataclasses import replace
 from itertools import pairwise
-from statistics import fmean, pstdev
+from statistics import correlation, fmean, pstdev
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
 from tablewright.ml.examples import training_examples
 from tablewright.ml.explain import describe_trees, tree_nodes
 from tablewright.ml.features import FeatureEncoder
 from tablewright.ml.learners import fit_boosted_regressor
 from tablewright.ml.scoring import with_prediction
-from tablewright.ml.store import load_model
-from tablewright.ml.tuning import boosting_errors, parameter_grid
+from tablewright.ml.store import load_model, publish_model
+from tablewright.ml.tuning import BoostingGrid, boosting_fold_errors
 from tablewright.operators.splitting import assign_folds
 from tablewright.plans.engines import model, scoring, sql
 from tablewright.plans.engines.labels import holdout_labels, last_readings
-from tablewright.plans.engines.logs import FEATURES, holdout_log_path, labels_path, stored_train_log, train_log_path
+from tablewright.plans.engines.logs import (
+    FEATURES,
+    holdout_log_path,
+    is_usable,
+    labels_path,
+    stored_train_log,
+    train_log_path,
+)
 from tablewright.plans.sql import finite
 from tests.support import archived_files, assert_same_rows, run_sql, sensor_lines, sql_records, write_files
 
@@ -118,12 +127,12 @@ def test_shared_fits_score_as_separate_fits_would(spark, small_tables):
         fitted = fit_boosted_regressor(examples.where(f"fold <> {fold}"), encoder, "rul", shorter)
         return error(with_prediction(folded.where(f"fold = {fold}"), fitted).select("rul", "prediction").collect())
 
-    shared = boosting_errors(examples, encoder, "rul", [shorter, FEW_TREES])
-    assert shared[shorter] == pytest.approx(fmean(map(held_out_error, range(3))))
+    shared = boosting_fold_errors(examples, encoder, "rul", [shorter, FEW_TREES])
+    assert shared[shorter] == pytest.approx(list(map(held_out_error, range(3))))
 
 
 def test_tuning_saves_the_best_setting_refitted_on_all_rows(spark, tables, tmp_path):
-    grid = parameter_grid(FEW_TREES, n_trees=(1, 3), max_depth=(1, 3))
+    grid = BoostingGrid(tree_counts=(1, 3), depths=(1, 3), step_sizes=(0.1,))
     result = model.run_tune_job(spark, *inputs(tables), f"{tmp_path}/model", grid)
     rows = result.rows.collect()
     (best,) = [row for row in rows if row.is_best]
@@ -131,7 +140,7 @@ def test_tuning_saves_the_best_setting_refitted_on_all_rows(spark, tables, tmp_p
     assert [row for row in rows if row.test_rmse is not None] == [best]
     assert (result.report["n_trees"], result.report["max_depth"]) == (best.n_trees, best.max_depth) == (3, 3)
 
-    refitted = model.fit_life_model(stored_train_log(spark, tables), grid[-1])
+    refitted = model.fit_life_model(stored_train_log(spark, tables), replace(FEW_TREES, n_trees=3))
     for fitted in (refitted, load_model(spark, f"{tmp_path}/model")):
         predicted = with_prediction(holdout_labels(spark, tables), fitted).select("rul", "prediction")
         assert error(predicted.collect()) == pytest.approx(best.test_rmse)
@@ -155,6 +164,38 @@ def test_errors_by_horizon_equal_brute_force(spark, request, tmp_path, which):
     assert_same_rows(scoring.assess_by_horizon(spark, location, test_log, labels, 4).rows.collect(), expected)
 
 
+def test_a_published_model_replaces_the_earlier_one_and_loads_on_the_jvm_alone(spark, awkward_tables, tmp_path):
+    train_log, test_log, _ = inputs(awkward_tables)
+    for n_trees in (1, 4):
+        result = model.run_publish_job(spark, train_log, test_log, f"{tmp_path}/life", replace(FEW_TREES, n_trees=n_trees))
+    fitted, readings = model.fit_life_model(spark.read.parquet(train_log), FEW_TREES), spark.read.parquet(test_log)
+    expected = with_prediction(readings, fitted).select(result.rows.columns).dropna(subset="prediction").collect()
+    assert_same_rows(result.rows.collect(), expected)
+
+    on_jvm = spark._jvm.org.apache.spark.ml.PipelineModel.load(f"{tmp_path}/life")
+    scored = DataFrame(on_jvm.transform(readings._jdf), spark)
+    assert scored.dropna(subset="prediction").count() == readings.count()
+    assert_same_rows(scored.where(is_usable()).select(result.rows.columns).collect(), expected)
+    with pytest.raises(FileExistsError):
+        publish_model(spark, PipelineModel([]), str(tmp_path))
+    with pytest.raises(ValueError, match="FeatureEncoder"):
+        publish_model(spark, fitted, f"{tmp_path}/life")
+
+
+@pytest.mark.slow
+def test_the_published_model_follows_wear(spark, tables):
+    s11, cycles, predictions = zip(*model.published_model_predictions(spark, tables)["s11", "cycle", "prediction"].collect())
+    assert correlation(s11, predictions) < -0.7 and correlation(cycles, predictions) < -0.4
+
+
+@pytest.mark.slow
+def test_the_full_model_errs_least_close_to_failure(spark, tables):
+    bands = scoring.errors_by_horizon(spark, tables).collect()
+    usable = f"SELECT count(*) FROM engine_test WHERE {finite(FEATURES)} AND id IN (SELECT id FROM ({LABELLED_ENGINES}))"
+    assert [(sum(band.n_rows for band in bands),)] == run_sql(usable, tables)
+    assert bands[0].band_start == 0 and bands[0].rmse == min(band.rmse for band in bands)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("query", [model.train_job_predictions, model.formula_job_predictions])
 def test_full_models_beat_the_mean(spark, tables, query):

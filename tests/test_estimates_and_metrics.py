@@ -67,16 +67,17 @@ def test_approximate_area_keeps_its_bound(spark, score):
 
 def test_roc_points_count_what_reaches_each_cutoff(spark):
     rng = random.Random(5)
-    scores = [None, NAN, 0.0, 0.25, 1.0, *(rng.random() for _ in range(20))]
+    scores = [None, NAN, 0.0, 0.25, 1.0, *(rng.random() / 1000 for _ in range(200))]
     rows = [(rng.choice(scores), rng.choice([0, 0, 1, 2, None])) for _ in range(500)]
     counted = [(s, y) for s, y in rows if s is not None and s == s and y in (0, 1)]
     labels = [y for _, y in counted]
     expected = []
-    for cutoff in sorted({s * 8 // 1 / 8 for s, _ in counted}, reverse=True):
+    for cutoff in sorted({s for s, _ in counted}, reverse=True):
         flagged = [y for s, y in counted if s >= cutoff]
         rates = [flagged.count(y) / labels.count(y) for y in (1, 0)]
         expected.append((cutoff, len(flagged), sum(flagged) / len(flagged), *rates))
-    assert roc_points(local_table(spark, rows, "s double, y int"), "s", "y", n_steps=8).collect() == expected
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert roc_points(local_table(spark, rows, "s double, y int"), "s", "y").collect() == expected
 
 
 def test_metrics_agree_with_spark_evaluators(spark):

@@ -79,6 +79,45 @@ def test_an_absolute_penalty_silences_a_useless_feature(spark):
     assert {row.term for row in table.collect()} == {"intercept", "signal"}
 
 
+def test_a_thousand_classes_are_fitted(spark):
+    rows = spark.range(1000).selectExpr("id / 1000 AS size", "string(id) AS kind")
+    assert coefficient_table(spark, fit_multinomial(rows, ["size"], "kind", penalty=100)).count() == 2000
+
+
+def lowest_mixed_objective(x, y, strength):
+    """The minimum over standardised features, by accelerated proximal gradient steps."""
+    weights = ahead = np.zeros((y.shape[1], x.shape[1]))
+    step = 2 / np.linalg.eigvalsh(x.T @ x / len(x))[-1]
+    for n in range(1500):
+        moved = ahead - step * (np.exp(log_probabilities(x, ahead)) - y).T @ x / len(x)
+        shrunk = np.maximum(np.abs(moved[:, 1:]) - 0.2 * step * strength, 0) / (1 + 0.8 * step * strength)
+        moved[:, 1:] = np.sign(moved[:, 1:]) * shrunk
+        weights, ahead = moved, moved + n / (n + 3) * (moved - weights)
+    return objective(x, y, weights, 0) / len(x) + mixed_penalty(weights[:, 1:], strength)
+
+
+def mixed_penalty(weights, strength):
+    return strength * (0.2 * np.abs(weights) + 0.4 * weights**2).sum()
+
+
+@pytest.mark.parametrize("which", ["small_tables", "awkward_tables"])
+def test_the_penalty_path_reaches_each_minimum(spark, request, which):
+    folder = request.getfixturevalue(which)
+    path = model.penalty_path_coefficients(spark, folder)
+    for strength in (0.001, 0.01, 0.1, 1):
+        x, y, weights = fitted_problem(spark, folder, lambda *_: path.where(path.strength == strength).drop("strength"))
+        deviations = x[:, 1:].std(axis=0, ddof=1)
+        reached = objective(x, y, weights, 0) / len(x) + mixed_penalty(weights[:, 1:] * deviations, strength)
+        x[:, 1:] = (x[:, 1:] - x[:, 1:].mean(axis=0)) / np.where(deviations > 0, deviations, 1)
+        assert reached == pytest.approx(lowest_mixed_objective(x, y, strength), abs=0.002)
+        assert abs(weights[:, 0].sum()) < 1e-6
+    assert (weights[:, 1:] == 0).mean() > 0.5
+
+
+def test_the_penalty_path_of_no_flowers_is_empty(spark, empty_tables):
+    assert model.penalty_path_coefficients(spark, empty_tables).collect() == []
+
+
 def test_logistic_job_from_files(spark, tables, tmp_path):
     result = model.run_logistic_job(spark, write_files(tmp_path, archived_files(tables, "flower_csv_lines")))
     rows = result.rows.collect()
@@ -102,9 +141,10 @@ def test_ridge_job(spark, tables):
     assert_same_rows([row[:5] for row in rows], run_sql(USABLE_RECORDS, tables))
     assert outcomes.total() == -(-3 * len(rows) // 10)
     assert report["test_accuracy"] == sum(n for (a, b), n in outcomes.items() if a == b) / outcomes.total() > 0.9
-    cells = {(cell["actual_class"], cell["predicted_class"]): cell["n_rows"] for cell in report["confusion_matrix"]}
+    cells = {(actual, predicted): n for actual, predicted, n in result.tables["confusion_matrix"].collect()}
     assert Counter(cells) == outcomes
-    assert sum(line["support"] for line in report["class_report"] if line["row_kind"] == "class") == outcomes.total()
+    by_class = result.tables["class_report"].where("row_kind = 'class'").collect()
+    assert sum(line.support for line in by_class) == outcomes.total()
 
 
 @pytest.mark.parametrize("query", [model.logistic_job_predictions, model.ridge_job_predictions])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import BROADCAST_SETTING, lookup, natural_join
+from tablewright.operators.joins import BROADCAST_SETTING, lookup
 from tablewright.operators.lifecycle import last_observations
 from tablewright.operators.ordering import number_rows, pair_by_position, sort_rows
 from tablewright.sources.tables import local_table
@@ -51,14 +51,6 @@ def test_a_table_is_broadcast_only_within_the_size_limit(spark, skewed):
         assert "SortMergeJoin" in plan_of(lookup(skewed, long, "key"))
 
 
-def test_natural_join_uses_every_shared_name(spark):
-    left = local_table(spark, [(1, 1, "a"), (1, 2, "b"), (None, 2, "c")], "id int, cycle int, v string")
-    right = local_table(spark, [(2, 1, "x"), (2, None, "y")], "cycle int, id int, w string")
-    assert_same_rows(natural_join(left, right).collect(), [(1, 2, "b", "x")])
-    with pytest.raises(ValueError):
-        natural_join(left.select("v"), right)
-
-
 def test_rows_are_numbered_across_many_ranges(spark):
     shuffled = spark.range(20_000).selectExpr("id * 7919 % 20000 AS value")
     with settings(spark, MANY_RANGES):
