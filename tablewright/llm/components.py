@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
-from tablewright.workspace import cut_lineage
+from tablewright.sources.tables import read_table
+from tablewright.workspace import cut_lineage, scratch_path
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     neighbours are only aggregated, never gathered, so a hub makes no large task.
     """
     edges = links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
-    edges = cut_lineage(edges.where("high > low"))
+    edges = _written(edges.where("high > low"))
     while True:
         parents = edges.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")
         lifted = lookup(edges, parents, "low", "left").select(
@@ -29,7 +30,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             return nodes.select(F.col("high").alias("node"), F.col("parent").alias("root"))
         forks = lookup(lifted, nodes.where("forks").select("high", "parent"), "high").where("low > parent")
         joined = forks.select("low", "parent").distinct()
-        edges = cut_lineage(nodes.select("high", F.col("parent").alias("low")).union(joined).hint("rebalance"))
+        edges = _written(nodes.select("high", F.col("parent").alias("low")).union(joined))
 
 
 def spanning_links(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,3 +45,10 @@ def spanning_links(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, n
         ends = ends[:, ends[0] != ends[1]]
     linked = names[root] != names
     return names[linked], names[root[linked]]
+
+
+def _written(edges: DataFrame) -> DataFrame:
+    """``edges`` as a shared table. A checkpoint would hand on size estimates that every step multiplies."""
+    location = scratch_path(edges.sparkSession, "links")
+    edges.write.parquet(location)
+    return read_table(edges.sparkSession, location, edges.schema)
