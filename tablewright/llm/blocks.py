@@ -72,7 +72,7 @@ class Block:
 
 
 class BlockedCorpus:
-    """A corpus in blocks of about ``block_bytes``. A document is never divided, so a longer one makes a larger block."""
+    """A corpus in blocks of about ``block_bytes``. A document is never divided, however long it is."""
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
         text = F.col("text").cast("binary")
@@ -100,7 +100,9 @@ class BlockedCorpus:
         paired = self._rows.groupBy("block").cogroup(answers.groupBy("block"))
         return paired.applyInArrow(lambda rows, own: work(Block(rows), own).cast(target), schema)
 
-    def cut(self, answers: DataFrame, spans_of: Callable[[Block, pa.Table], Spans], spans_column: str | None) -> DataFrame:
+    def cut(
+        self, answers: DataFrame, spans_of: Callable[[Block, pa.Table], Spans], spans_column: str | None
+    ) -> DataFrame:
         """The corpus without the spans that each block derives from its ``answers``.
 
         A binary text is cut exactly. A string keeps any character that a span covers only in part.

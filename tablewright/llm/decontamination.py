@@ -125,7 +125,8 @@ def _count_shingles(texts: DataFrame, wanted: ShingleFilter, sizes: Sequence[int
         for _, words in _in_portions(batches):
             for size in sizes:
                 _, hashes = words.shingles(size)
-                yield pa.record_batch(list(np.unique(hashes[wanted.passes(hashes)], return_counts=True)), ["shingle", "n"])
+                shingles, counts = np.unique(hashes[wanted.passes(hashes)], return_counts=True)
+                yield pa.record_batch({"shingle": shingles, "n": counts})
 
     return texts.select("text").mapInArrow(count, "shingle bigint, n bigint")
 
@@ -139,8 +140,8 @@ def _scan(texts: DataFrame, wanted: ShingleFilter, reaches: dict[int, int]) -> D
             for size, reach in reaches.items():
                 places, hashes = words.shingles(size)
                 passed = wanted.passes(hashes)
-                places, hashes = places[passed], hashes[passed]
-                for row, place, shingle in zip(piece_at(words.offsets, places).tolist(), places.tolist(), hashes.tolist()):
+                found = np.column_stack((piece_at(words.offsets, places[passed]), places[passed], hashes[passed]))
+                for row, place, shingle in found.tolist():
                     start, end = max(place + size - reach, offsets[row]), min(place + reach, offsets[row + 1])
                     hits[row].append((shingle, place - offsets[row], place - start, words.between(start, end)))
             columns = [batch["key"], np.diff(words.offsets), pa.array(hits, pa.list_(_HIT))]

@@ -70,7 +70,7 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[TextBlock]:
     """The blocks of a whole page in order, without scripts, styles, comments and markup."""
     page = _Page()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -127,7 +127,8 @@ class _Page:
             # Bare text makes its container a paragraph of the next one out.
             home = self._stack[-2] if element.tag in _CONTAINERS and element.region != ARTICLE else element
             is_heading, is_links = element.tag in _HEADINGS, 2 * self._link_length > len(text)
-            self.blocks.append(TextBlock(text, element.region, home.container, home.path, home.depth, is_heading, is_links))
+            block = TextBlock(text, element.region, home.container, home.path, home.depth, is_heading, is_links)
+            self.blocks.append(block)
         self._pieces, self._link_length = [], 0
 
     def _child(self, tag: str, declared: int | None, attributes: str) -> _Element:

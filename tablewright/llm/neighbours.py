@@ -103,5 +103,5 @@ def _search_cells(batches: Iterator[pa.RecordBatch], k: int, relaxation: float)
             for start in range(0, len(queries.ids), at_once):
                 asking = queries.at(slice(start, start + at_once))
                 ids, scores = tree.search(points, asking, k, relaxation)
-                filled = np.nonzero(scores > -np.inf)
-                yield pa.record_batch({"query_id": asking.ids[filled[0]], "vec_id": ids[filled], "score": scores[filled]})
+                found = np.nonzero(scores > -np.inf)
+                yield pa.record_batch({"query_id": asking.ids[found[0]], "vec_id": ids[found], "score": scores[found]})

@@ -87,7 +87,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, open_bins: int = 2048,
         bins, places = OpenBins(capacity, open_bins), np.zeros((len(lengths), 2), np.int64)
         places[order] = np.reshape([bins.place(size) for size in lengths[order].tolist()], (-1, 2))
         places[:, 0] += rows["shard"][0].as_py() << 32
-        return pa.table([*(pa.array(part, mask=lengths == 0) for part in places.T), rows["row"]], target.names).cast(target)
+        sequence_ids, offsets = (pa.array(part, mask=lengths == 0) for part in places.T)
+        return pa.table([sequence_ids, offsets, rows["row"]], target.names).cast(target)
 
     return dealt.groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 

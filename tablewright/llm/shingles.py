@@ -58,7 +58,8 @@ class ShingleFilter(NamedTuple):
     def of(cls, shingles: DataFrame) -> "ShingleFilter":
         """The filter for the hashes in the column ``shingle``."""
         n_bits = min(MAX_FILTER_BITS, _BITS_PER_SHINGLE << shingles.count().bit_length())
-        cells = shingles.groupBy(F.expr(f"(shingle & {n_bits - 1}) DIV 64")).agg(F.expr("bit_or(1L << int(shingle & 63))"))
+        cell = F.expr(f"(shingle & {n_bits - 1}) DIV 64")
+        cells = shingles.groupBy(cell).agg(F.expr("bit_or(1L << int(shingle & 63))"))
         places, bits = (part.to_numpy() for part in cells.toArrow().columns)
         bitmap = np.zeros(n_bits // 64, "<i8")
         bitmap[places] = bits

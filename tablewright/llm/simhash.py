@@ -112,7 +112,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = 3, tile_size: int =
 def _classes(documents: DataFrame, max_distance: int, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
-    printed = documents.select(document_key().alias("key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    printed = documents.select(document_key(), fingerprint(F.col("text"), shingle_words)).toDF("key", "fingerprint")
     printed = cut_lineage(printed).withColumn("node", F.col("key.doc_id"))
     named = printed.where("node IS NOT NULL").select("node", "fingerprint")
     distinct = cut_lineage(named.groupBy("fingerprint").agg(F.min("node").alias("node"), F.count("*").alias("n")))

@@ -81,9 +81,9 @@ def _thin_out(shards: SuffixShards, block: Block, starts: np.ndarray, ends: np.n
     unsettled = unsettled[np.argsort(first[unsettled])]
     heads, n_copies = runs(first[unsettled])
     windows = positions[unsettled[heads]]
-    drawn = [xxh3_64_intdigest(window) % shards.n_shards for window in excerpts(block.data, windows, windows + shards.width)]
+    hashes = np.fromiter(map(xxh3_64_intdigest, excerpts(block.data, windows, windows + shards.width)), np.uint64)
     copies = pa.ListArray.from_arrays(offsets_of(n_copies), positions[unsettled])
-    return [settled, _rows(block, np.array(drawn), windows, windows + shards.width, copies)]
+    return [settled, _rows(block, hashes % shards.n_shards, windows, windows + shards.width, copies)]
 
 
 def _rows(

@@ -18,7 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tablewright.llm.arrays import MIXERS, binary_array, byte_view, join_spans, mix, octet_shifts, octets, piece_at, runs
+from tablewright.llm.arrays import (
+    MIXERS,
+    binary_array,
+    byte_view,
+    join_spans,
+    mix,
+    octet_shifts,
+    octets,
+    piece_at,
+    runs,
+)
 from tablewright.llm.blocks import Block, BlockedCorpus
 
 CROWDED = -1

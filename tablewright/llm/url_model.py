@@ -70,7 +70,8 @@ def _grams(strings: DataFrame, order: int) -> DataFrame:
 
 def _suffixes(grams: DataFrame, order: int) -> DataFrame:
     rows = grams.withColumn("length", F.explode(F.lit(list(range(1, order + 2)))))
-    return rows.withColumn("suffix", F.right("gram", "length")).withColumn("context", F.left("suffix", F.col("length") - 1))
+    suffix = F.right("gram", "length")
+    return rows.withColumns({"suffix": suffix, "context": F.left(suffix, F.col("length") - 1)})
 
 
 def _probability(ladder: Column, name: str) -> Column:

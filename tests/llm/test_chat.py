@@ -27,7 +27,8 @@ def digests(turns):
 
 
 def test_each_reply_is_an_example_with_all_before_it_as_context(spark):
-    turns = [(1, 3, "assistant", "b😀"), (1, 0, "user", "😀?"), (1, 1, "assistant", "a"), (1, 2, "user", ""), (1, 4, "user", "x")]
+    turns = [(1, 3, "assistant", "b😀"), (1, 0, "user", "😀?"), (1, 1, "assistant", "a"), (1, 2, "user", "")]
+    turns.append((1, 4, "user", "unanswered"))
     first = "<s>user[TEXT]😀?</s><s>assistant[TEXT]a</s>"
     second = first + "<s>user[TEXT]</s><s>assistant[TEXT]b😀</s>"
     for ending in ("", "</s>"):

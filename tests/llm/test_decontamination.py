@@ -8,14 +8,16 @@ import pytest
 
 from tablewright.llm.decontamination import Benchmark
 from tablewright.llm.queries import contamination_report
+from tablewright.llm.sql import CONTAMINATION_REPORT
 from tests.llm.support import corpus, odd_documents, prose, stored
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 ITEMS = "item_id bigint, text string"
 
 
 def words_of(text):
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda one: one[0].lower(), text or "")))
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
 def by_brute_force(documents, items):
@@ -27,20 +29,24 @@ def by_brute_force(documents, items):
     lengths = set(map(len, owners))
     for doc_id, text in documents:
         words = words_of(text)
-        spans = sorted((at, at + n) for n in lengths for at in range(len(words) - n + 1) if words[at : at + n] in owners)
+        stretches = ((start, start + n) for n in lengths for start in range(len(words) - n + 1))
+        spans = sorted((start, end) for start, end in stretches if words[start:end] in owners)
         n_hit = len({place for span in spans for place in range(*span)})
         item_ids = sorted({item_id for start, end in spans for item_id in owners[words[start:end]]} - {None})
         yield doc_id, len(words), n_hit, item_ids, spans, n_hit > 0 and 20 * n_hit >= len(words)
 
 
-def test_the_report_matches_brute_force(spark, tables):
-    found = by_brute_force(stored(tables, "documents", "doc_id", "text"), stored(tables, "benchmark", "item_id", "text"))
+def test_the_report_matches_brute_force_and_sql(spark, tables):
+    items = stored(tables, "benchmark", "item_id", "text")
+    found = by_brute_force(stored(tables, "documents", "doc_id", "text"), items)
     expected = [
         (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bad)
         for doc_id, n_words, n_hit, ids, _, bad in found
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(contamination_report(spark, tables).collect(), expected)
+    report = contamination_report(spark, tables)
+    assert_same_rows(report.collect(), expected)
+    assert_matches_sql(report, CONTAMINATION_REPORT, tables)
 
 
 @pytest.mark.parametrize("joins", ["spark", "no_broadcast"])
@@ -67,7 +73,7 @@ def test_odd_items_and_documents(spark, request, joins):
 def test_a_lower_containment_finds_windows_with_changed_words(spark):
     words = prose("item", 13).split()
     changes = [(first, second) for first in range(13) for second in range(first, 13)]
-    documents = [(n, " ".join("0" if at in pair else word for at, word in enumerate(words))) for n, pair in enumerate(changes)]
+    documents = enumerate(" ".join("0" if at in pair else word for at, word in enumerate(words)) for pair in changes)
     intact = [sum(all(not start <= at < start + 3 for at in pair) for start in range(11)) for pair in changes]
     benchmark = Benchmark(corpus(spark, [(1, " ".join(words))], ITEMS), min_containment=0.7)
     found = benchmark.overlap(corpus(spark, documents)).select("doc_id", "contaminated").collect()

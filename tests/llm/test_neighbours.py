@@ -19,7 +19,8 @@ def by_brute_force(vectors, query_ids, k):
     for place in np.flatnonzero(np.isin(ids, query_ids)):
         scores = (matrix * matrix[place]).sum(axis=1) / (norms * norms[place])
         ranked = [other for other in np.lexsort((ids, -scores)) if other != place][:k]
-        yield from ((int(ids[place]), rank, int(ids[other]), float(scores[other])) for rank, other in enumerate(ranked, 1))
+        for rank, other in enumerate(ranked, start=1):
+            yield int(ids[place]), rank, int(ids[other]), float(scores[other])
 
 
 def clustered(n, width):

@@ -33,7 +33,7 @@ def test_scores_follow_the_formula_on_training_labels_alone_and_predict_held_out
 
     found = {row.doc_id: row for row in quality_scores(spark, tables).collect()}
     assert {doc_id: row.score for doc_id, row in found.items()} == pytest.approx(expected, rel=1e-6, abs=0)
-    assert all(row.predicted == (row.score >= 0.7) and row.held_out == is_held_out(row.doc_id) for row in found.values())
+    assert all(row.predicted == (row.score >= 0.7) and row.held_out == is_held_out(n) for n, row in found.items())
     for own in (0, 1):
         assert np.mean([found[n].predicted == own for n, label in labels if label == own and is_held_out(n)]) >= 0.95
 
@@ -46,7 +46,7 @@ def test_odd_texts_get_a_score(spark, small_tables):
 
 
 def test_odd_labels_and_clashing_columns(spark):
-    texts = [(1, "Plain words."), (2, "$$$ ###"), (3, "disputed"), (4, "unlabelled"), (5, "mislabelled"), (None, "no id")]
+    texts = [(1, "Plain words."), (2, "$$$ ###"), (3, "disputed"), (4, "unlabelled"), (5, "miscoded"), (None, "no id")]
     documents = corpus(spark, [(*row, 0, 0) for row in texts], "doc_id bigint, text string, quality int, label int")
     labels = [(1, 1), (1, 1), (2, 0), (3, 0), (3, 1), (4, None), (5, 7), (None, 0), (99, 0)]
     model = fit_quality_model(documents, corpus(spark, labels, LABELS))

@@ -67,8 +67,8 @@ def test_a_tiny_alphabet_repeats_in_every_way(spark, width):
 def test_passages_in_a_few_in_many_and_in_most_documents(spark):
     passages = {every: prose(every, 14) for every in (1, 30, 400)}
     documents = [
-        (doc_id, f" {prose(-doc_id, 2)} ".join(["", *(text for every, text in passages.items() if doc_id % every == 0), ""]))
-        for doc_id in range(1, 2000)
+        (n, f" {prose(-n, 2)} ".join(["", *(text for every, text in passages.items() if n % every == 0), ""]))
+        for n in range(1, 2000)
     ]
     result = remove_repeated_substrings(as_bytes(spark, documents), block_bytes=100_000)
     assert_same_rows(result.collect(), by_brute_force(documents, 50))

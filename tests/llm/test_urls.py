@@ -71,7 +71,8 @@ def test_the_models_judge_hosts_that_no_rule_names(spark):
 
 def test_odd_urls_and_clashing_columns(spark):
     urls = [None, "", "example.com/en/", "://", "HTTP://WWW.Example.COM/en/É?a=/b", "http://example.com", "a://com/"]
-    urls += ["http://notexample.com/en/", "http://a.www.example.com/en/", "http://example.com:80/en/", "x://É.net/es/#y"]
+    urls += ["http://notexample.com/en/", "http://a.www.example.com/en/", "http://example.com:80/en/"]
+    urls += ["x://É.net/es/#y"]
     urls += ["http://net/fr", "http://a.net?u=http://example.com/en/", "http://example.com/en/" + "é\n" * 100_000]
     pages = corpus(spark, [(url, "mine", 1, 2) for url in urls * 2], "url string, row string, host int, spelling int")
     rows = judge_urls(pages, URL_RULES).collect()
