@@ -82,8 +82,8 @@ def merge_deliveries(spark: SparkSession, log: str, deliveries: str, target: str
     lines = with_fields(body_of(read_numbered_lines(spark, deliveries), header=True), IMPRESSION_FILES)
     has_no_id = F.isnull(F.expr(IMPRESSION_FILES.value_sql("id")))
     checked = lines.withColumn("reason", F.coalesce(width_fault(IMPRESSION_FILES), F.when(has_no_id, "no_id")))
-    faulty_line = "if(reason IS NULL, NULL, line) AS line"
-    records = cut_lineage(checked.selectExpr(*IMPRESSION_FILES.record_sql(), "file_name", "line_no", "reason", faulty_line))
+    origin = ("file_name", "line_no", "reason", "if(reason IS NULL, NULL, line) AS line")
+    records = cut_lineage(checked.selectExpr(*IMPRESSION_FILES.record_sql(), *origin))
     _quarantine(records, quarantine)
 
     latest = latest_by_key(records.where("reason IS NULL"), "id", ["file_name", "line_no"])

@@ -126,7 +126,8 @@ def _score_table(
     rows = []
     for setting, folds in scores.items():
         described = [asdict(setting).get(name) for name in ("max_depth", "n_trees", "step_size")]
-        rows += [(kind, *described, fold, sizes.get(fold, 0), score, setting == best) for fold, score in enumerate(folds)]
+        for fold, score in enumerate(folds):
+            rows.append((kind, *described, fold, sizes.get(fold, 0), score, setting == best))
     return local_table(spark, rows, _SCORES)
 
 

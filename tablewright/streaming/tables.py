@@ -35,7 +35,8 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as of the last committed batch."""
-        folders = [f"{self.location}/{name}" for name in entries(self.spark, self.location) if name.startswith("batch=")]
+        names = entries(self.spark, self.location)
+        folders = [f"{self.location}/{name}" for name in names if name.startswith("batch=")]
         return _scan(self.spark, self.schema, [folder for folder in folders if is_complete(self.spark, folder)])
 
 

@@ -88,7 +88,8 @@ def test_wide_scores_are_those_of_the_exact_minimiser(spark, request, which):
     training = run_sql(f"SELECT {values} FROM ad_impressions WHERE click IN (0, 1)", folder)
     delivered = run_sql(f"SELECT {values} FROM ({sql.DELIVERED_RECORDS})", folder)
     terms = list(dict.fromkeys(term for row in training for term in enumerate(row[2:], start=2)))
-    x, new = (np.array([[1.0, *(row[at] == value for at, value in terms)] for row in rows]) for rows in (training, delivered))
+    design = np.array([[1.0, *(row[at] == value for at, value in terms)] for row in training + delivered])
+    x, new = np.split(design, [len(training)])
     weights, penalties = np.zeros(x.shape[1]), np.array([0, *[10] * len(terms)])
     for _ in range(8):
         chances = 1 / (1 + np.exp(-x @ weights))
@@ -111,7 +112,8 @@ def test_wide_weights_name_their_values_and_need_both_classes(spark, awkward_tab
     weights = model.train_wide_click_model(spark, log_path(folder), f"{tmp_path}/model").rows.collect()
     scores = model.score_deliveries(spark, f"{tmp_path}/model", deliveries_path(awkward_tables)).rows.collect()
     assert len(weights) == n_weights and {row.score is None for row in scores} == {not n_weights}
-    assert all((row.weight > 0) == {"a=b": False, None: True}[row.value] for row in weights if row.column_name == "site_id")
+    favours_clicks = {row.value: row.weight > 0 for row in weights if row.column_name == "site_id"}
+    assert favours_clicks == ({"a=b": False, None: True} if n_weights else {})
 
 
 @pytest.mark.slow

@@ -166,8 +166,8 @@ def test_errors_by_horizon_equal_brute_force(spark, request, tmp_path, which):
 
 def test_a_published_model_replaces_the_earlier_one_and_loads_on_the_jvm_alone(spark, awkward_tables, tmp_path):
     train_log, test_log, _ = inputs(awkward_tables)
-    for n_trees in (1, 4):
-        result = model.run_publish_job(spark, train_log, test_log, f"{tmp_path}/life", replace(FEW_TREES, n_trees=n_trees))
+    for trees in (replace(FEW_TREES, n_trees=1), FEW_TREES):
+        result = model.run_publish_job(spark, train_log, test_log, f"{tmp_path}/life", trees)
     fitted, readings = model.fit_life_model(spark.read.parquet(train_log), FEW_TREES), spark.read.parquet(test_log)
     expected = with_prediction(readings, fitted).select(result.rows.columns).dropna(subset="prediction").collect()
     assert_same_rows(result.rows.collect(), expected)
@@ -184,14 +184,15 @@ def test_a_published_model_replaces_the_earlier_one_and_loads_on_the_jvm_alone(s
 
 @pytest.mark.slow
 def test_the_published_model_follows_wear(spark, tables):
-    s11, cycles, predictions = zip(*model.published_model_predictions(spark, tables)["s11", "cycle", "prediction"].collect())
+    predicted = model.published_model_predictions(spark, tables)
+    s11, cycles, predictions = zip(*predicted.select("s11", "cycle", "prediction").collect())
     assert correlation(s11, predictions) < -0.7 and correlation(cycles, predictions) < -0.4
 
 
 @pytest.mark.slow
 def test_the_full_model_errs_least_close_to_failure(spark, tables):
     bands = scoring.errors_by_horizon(spark, tables).collect()
-    usable = f"SELECT count(*) FROM engine_test WHERE {finite(FEATURES)} AND id IN (SELECT id FROM ({LABELLED_ENGINES}))"
+    usable = f"SELECT count(*) FROM engine_test SEMI JOIN ({LABELLED_ENGINES}) USING (id) WHERE {finite(FEATURES)}"
     assert [(sum(band.n_rows for band in bands),)] == run_sql(usable, tables)
     assert bands[0].band_start == 0 and bands[0].rmse == min(band.rmse for band in bands)
 

@@ -13,7 +13,8 @@ def test_repeated_keys_are_valid_json_and_strings_are_no_objects(spark):
         r'"{\"numeric\":[{\"idx\":0}]}"',
     ]
     exports = local_table(spark, [(number, text, [0.5]) for number, text in enumerate(documents)], EXPORT_SCHEMA)
-    assert_same_rows(name_weights(exports).collect(), [(0, 0, "numeric", "a", 0.5, 1), (1, 0, "numeric", " {b}", 0.5, 1)])
+    expected = [(0, 0, "numeric", "a", 0.5, 1), (1, 0, "numeric", " {b}", 0.5, 1)]
+    assert_same_rows(name_weights(exports).collect(), expected)
 
 
 def test_a_wide_model_is_ranked_without_searching_its_weights(spark):

@@ -43,7 +43,8 @@ def test_without_rows_no_score_is_defined(spark, empty_tables):
 
 def test_the_command_crosses_its_grid_and_saves_the_refitted_best(spark, small_tables, tmp_path, capsys):
     places = ["--source", train_log_path(small_tables), "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/out"]
-    main(["search-settings", *places, *"--kind rul --depths 1 --tree-counts 1 3 --step-sizes 0.1 0.5 --n-folds 2".split()])
+    grid = "--kind rul --depths 1 --tree-counts 1 3 --step-sizes 0.1 0.5 --n-folds 2"
+    main(["search-settings", *places, *grid.split()])
     best, rows = json.loads(capsys.readouterr().out)["best"], spark.read.parquet(f"{tmp_path}/out").collect()
     assert len(rows) == 8
     assert {(row.n_trees, row.step_size) for row in rows if row.is_best} == {(best["n_trees"], best["step_size"])}
