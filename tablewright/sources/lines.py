@@ -19,7 +19,6 @@ from tablewright.operators.joins import lookup
 from tablewright.session import task_count
 from tablewright.sources.folders import entries
 from tablewright.sources.tables import file_stream, read_table, stream_table, watchable
-from tablewright.workspace import cut_lineage
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -56,18 +55,13 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if is_parquet(location):
         return read_table(spark, location, LINE_SCHEMA)
-    text = spark.read.text(location)
-    lines = cut_lineage(
-        text.select(
-            F.struct(_relative_name(text).alias("file_name"), "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+    text = _one_split_per_task(spark).read.text(location)
+    split = F.struct(_relative_name(text).alias("file_name"), "_metadata.file_block_start")
+    lines = _in_session(spark, text.select(split, _place_in_split(), "value").toDF("split", "place", "line"))
+    splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"))
     last_line_no = F.sum("n_lines").over(Window.partitionBy("split.file_name").orderBy("split.file_block_start"))
-    shifts = splits.select("split", (last_line_no - F.col("last_place")).alias("shift"))
-    return lookup(lines, shifts, "split").selectExpr("split.file_name", "place + shift AS line_no", "line")
+    starts = splits.select("split", (last_line_no - F.col("n_lines") + 1).alias("first_line_no"))
+    return lookup(lines, starts, "split").selectExpr("split.file_name", "first_line_no + place AS line_no", "line")
 
 
 def read_body_lines(spark: SparkSession, location: str, header: bool) -> DataFrame:
@@ -75,17 +69,15 @@ def read_body_lines(spark: SparkSession, location: str, header: bool) -> DataFra
     if is_parquet(location):
         return body_of(read_table(spark, location, LINE_SCHEMA), header).drop("line_no")
     text = (_one_split_per_task(spark) if header else spark).read.text(location)
-    # A union belongs to the session of its first part, which here is empty and vanishes from the plan.
-    lines = spark.sql("SELECT '' AS file_name, '' AS line WHERE false")
     paths = _text_files(text)
     if not any(map(_UNSPLITTABLE.search, paths)):
-        return lines.union(_text_body(text, header))
+        return _in_session(spark, _text_body(text, header))
     # One task has to unpack each such file, but it need not parse and write it as well. Where there are
     # enough files to keep the cluster busy, only the lines of the large ones are worth a shuffle.
     smallest = _LARGE_FILE_BYTES if len(paths) >= spark.sparkContext.defaultParallelism else 0
     is_spread = F.col("_metadata.file_name").rlike(_UNSPLITTABLE.pattern) & (F.col("_metadata.file_size") >= smallest)
     spread = _text_body(text.where(is_spread), header).repartition(task_count(spark))
-    return lines.union(spread).union(_text_body(text.where(~is_spread), header))
+    return _in_session(spark, spread.union(_text_body(text.where(~is_spread), header)))
 
 
 def stream_body_lines(
@@ -110,7 +102,10 @@ def read_first_header(spark: SparkSession, location: str) -> str | None:
 
 
 def _one_split_per_task(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, except that its scans never pack several files or splits into one task."""
+    """A session with the same settings, except that its scans never pack several files or splits into one task.
+
+    Its splits have a fixed size, so they are the same in every pass, however many executors there are.
+    """
     session = spark.newSession()
     initial = session.conf.getAll
     for key, value in spark.conf.getAll.items():
@@ -121,6 +116,16 @@ def _one_split_per_task(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _place_in_split() -> Column:
+    """The number of lines before a line in its split, for text read with :func:`_one_split_per_task`."""
+    return F.monotonically_increasing_id() % _ROWS_PER_TASK
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` as a DataFrame of ``spark``: a union belongs to its first part, which is empty and leaves the plan."""
+    return spark.range(1).where("false").select(*(F.lit(None).alias(name) for name in rows.columns)).union(rows)
+
+
 def _text_body(text: DataFrame, header: bool) -> DataFrame:
     line = F.when(~_is_first_line(text), F.col("value")) if header else F.col("value")
     return text.select(_decoded("_metadata.file_name").alias("file_name"), line.alias("line")).where(~is_blank())
@@ -133,7 +138,7 @@ def _is_first_line(text: DataFrame) -> Column:
     """
     opens_file = F.col("_metadata.file_block_start") == 0
     if not text.isStreaming:
-        return opens_file & (F.monotonically_increasing_id() % _ROWS_PER_TASK == 0)
+        return opens_file & (_place_in_split() == 0)
 
     # Spark counts no rows in a stream. One number per line goes to Python instead; the text stays in the JVM.
     @F.arrow_udf("boolean")

@@ -113,6 +113,8 @@ def test_lines_are_numbered_across_splits(spark, awkward_tables, tmp_path):
         assert spark.read.text(location).rdd.getNumPartitions() > 20
         assert_same_rows(read_numbered_lines(spark, location).collect(), read_numbered_lines(spark, archive).collect())
         assert read_first_header(spark, location) == read_first_header(spark, archive)
+        picked = [read_numbered_lines(spark, source).where("hash(line) > 0") for source in (location, archive)]
+    assert_same_rows(*(lines.collect() for lines in picked))
 
 
 def test_equal_names_in_different_folders_are_different_files(spark, tmp_path):
