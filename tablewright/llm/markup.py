@@ -24,8 +24,8 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav obj
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -37,8 +37,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# A class such as "has-sidebar" or "tag-cookies" describes the content and names no part of the page.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*+")
+# A class such as "has-sidebar", "tag-cookies" or "post-header" describes the content and names no furniture.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*+|(?:article|entry|post)[-_]+header)")
 _NAME_WORD = re.compile("[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -68,8 +68,15 @@ class _Element(NamedTuple):
 
 
 def text_blocks(html: str) -> list[TextBlock]:
-    """The blocks of a whole page in order, without scripts, styles, comments and markup."""
-    page = _Page()
+    """The blocks of a whole page in order, without scripts, styles, comments and markup.
+
+    If all of them seem to be furniture, some wrapper has a misleading name, and an article counts wherever it lies.
+    """
+    blocks = _read(html, _Page(trusted=(MAIN,)))
+    return blocks if any(block.region != FURNITURE for block in blocks) else _read(html, _Page(trusted=(MAIN, ARTICLE)))
+
+
+def _read(html: str, page: "_Page") -> list[TextBlock]:
     parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
     page.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -84,7 +91,11 @@ def text_blocks(html: str) -> list[TextBlock]:
 
 
 class _Page:
-    def __init__(self):
+    """The state of reading a page. An element that declares a ``trusted`` region has it even inside furniture."""
+
+    def __init__(self, trusted: tuple[int, ...]):
+        self._trusted = trusted
+        self._in_link = False
         self.blocks: list[TextBlock] = []
         self._stack = [_Element("")]
         self._n_open = Counter()
@@ -94,7 +105,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         self._pieces.append(unescape(text) if "&" in text else text)
-        if self._n_open["a"]:
+        if self._in_link and self._n_open["a"]:
             self._link_length += len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
@@ -111,12 +122,22 @@ class _Page:
             self.close("p")
         self._stack.append(self._child(tag, declared, attributes))
         self._n_open[tag] += 1
+        if tag == "a":
+            self._in_link = "href" in attributes.lower()
 
     def close(self, tag: str) -> None:
-        is_open = self._n_open[tag]
-        if tag not in _INLINE or is_open and self._stack[-1][1:] != self._stack[-2][1:]:
+        n_open = self._n_open[tag]
+        if tag == "a":
+            self._in_link = False
+        if tag in _INLINE:
+            # An inline end tag closes only its own element, and leaves any block that is open inside it alone.
+            if self._stack[-1].tag != tag:
+                return
+            if self._stack[-1].region != self._stack[-2].region:
+                self.end_block()
+        else:
             self.end_block()
-        while is_open and self._n_open[tag] == is_open:
+        while n_open and self._n_open[tag] == n_open:
             self._n_open[self._stack.pop().tag] -= 1
 
     def end_block(self) -> None:
@@ -135,6 +156,8 @@ class _Page:
         _, region, container, path, depth, veiled = parent = self._stack[-1]
         if veiled is not None and (declared in (MAIN, ARTICLE) or tag in _HEADINGS and veiled > UNMARKED):
             region, veiled = veiled, None
+        elif declared in self._trusted and region == FURNITURE and self._n_open["article"] == 0:
+            region = UNMARKED
         if declared == FURNITURE or tag == "article" and region == ARTICLE:
             can_wrap = tag == "header" or tag == "form" and region == UNMARKED
             region, veiled = FURNITURE, region if can_wrap and region != FURNITURE else None
