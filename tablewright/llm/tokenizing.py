@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +17,13 @@ from tablewright.llm.arrays import binary_array, byte_view, offsets_of, portions
 TOKEN = np.dtype("<u4")
 
 _BYTES_AT_ONCE = 2 << 20
-_WORDS_AT_ONCE = 512
-_REMEMBERED_WORDS = 600_000
-_PROBE = "One  two,\nthree's\t4 . five"
+_BYTES_PER_WORD_LIST = 32 << 20
+_WORDS_AT_ONCE = 256
+_SEPARATOR = "~"
+_PROBE = "One  two,\nthree's\t4 . five.six., seven."
+
+# Some of the texts, their ids end to end, and the offset of each text there.
+_Encoded = tuple[slice, np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,80 +40,96 @@ def token_pieces(
     ``ids`` (binary: little-endian unsigned 32-bit numbers). A null or empty text is ``end_id`` alone. Every row
     is a document, whether its id is missing or repeated. Other columns are ignored; an empty corpus gives no rows.
 
-    ``by_word`` encodes each different word only once per task, which is several times faster. It is for tokenizers
-    that drop white space, for which it gives the same ids; others are refused.
+    ``by_word`` encodes each different word of a batch only once, which is several times faster. It is for tokenizers
+    that drop white space and part letters from punctuation, for which it gives the same ids; others are refused.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word:
-        probe = pa.array([_PROBE])
-        if not np.array_equal(_WordEncoder(definition).encode(probe)[0], _TextEncoder(definition).encode(probe)[0]):
-            raise ValueError(f"{tokenizer_path} does not drop white space, so it cannot encode by word.")
+    encode = _encode_by_word if by_word else _encode_whole
+    probed = [next(way(_load(definition), pa.array([_PROBE])))[1] for way in (encode, _encode_whole)]
+    if not np.array_equal(*probed):
+        raise ValueError(f"{tokenizer_path} does not cut at white space and punctuation, so it cannot encode by word.")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = None
+        tokenizer = None
         for batch in batches:
-            encoder = encoder or (_WordEncoder if by_word else _TextEncoder)(shared.value)
-            for some in portions(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
-                ids, offsets = encoder.encode(batch["text"][some])
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                starts, ends, row = split_spans(offsets[:-1], offsets[1:], max_tokens)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][some].take(row),
-                        "piece": ((starts - offsets[row]) // max_tokens).astype(np.int32),
-                        "start": starts - offsets[row],
-                        "length": ends - starts,
-                        "ids": binary_array(ids, ends - starts),
-                    }
-                )
+            tokenizer = tokenizer or _load(shared.value)
+            for rows in (batch[some] for some in _by_size(batch["text"], _BYTES_PER_WORD_LIST)):
+                for some, ids, offsets in encode(tokenizer, rows["text"]):
+                    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                    yield _pieces(rows["doc_id"][some], ids, offsets, max_tokens)
 
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-class _TextEncoder:
-    """Turns texts into their ids end to end, with the offset of each text."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode_all(texts.to_pylist())
-
-    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(list(map(len, ids)))
-
-
-class _WordEncoder(_TextEncoder):
-    """Encodes word by word, and remembers the words that it met first, among which are the frequent ones."""
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        spelled = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(spelled) if ids is None]
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[start : start + _WORDS_AT_ONCE]
-            for place, ids in zip(places, self._learn([words[place] for place in places])):
-                spelled[place] = ids
-        data, offsets = byte_view(pa.array(spelled, pa.large_binary()).take(coded.indices))
-        return data.view(TOKEN), offsets[offsets_of(split.value_lengths().to_numpy())] // TOKEN.itemsize
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        ids, offsets = self._encode_all(words)
-        spelled = binary_array(ids, np.diff(offsets)).to_numpy(zero_copy_only=False).tolist()
-        self._known.update(islice(zip(words, spelled), _REMEMBERED_WORDS - len(self._known)))
-        return spelled
+def _load(definition: str) -> Tokenizer:
+    """The tokenizer, set to take whole texts and to leave parallelism to Spark."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _by_size(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).to_numpy(), n_bytes)
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+    starts, ends, row = split_spans(offsets[:-1], offsets[1:], max_tokens)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(row),
+            "piece": ((starts - offsets[row]) // max_tokens).astype(np.int32),
+            "start": starts - offsets[row],
+            "length": ends - starts,
+            "ids": binary_array(ids, ends - starts),
+        }
+    )
+
+
+def _ids_and_lengths(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), TOKEN), list(map(len, ids))
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
+    for some in _by_size(texts, _BYTES_AT_ONCE):
+        ids, lengths = _ids_and_lengths(tokenizer, texts[some].to_pylist())
+        yield some, ids, offsets_of(lengths)
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
+    parts = {some.start: _words(texts[some]) for some in _by_size(texts, _BYTES_AT_ONCE)}
+    coded = pa.chunked_array(words.flatten() for words in parts.values()).dictionary_encode().combine_chunks()
+    counts = {start: words.value_lengths().to_numpy() for start, words in parts.items()}
+    parts.clear()
+    lots = (coded.dictionary.slice(start, _WORDS_AT_ONCE) for start in range(0, len(coded.dictionary), _WORDS_AT_ONCE))
+    spelled, codes = pa.concat_arrays([_spell(tokenizer, words) for words in lots]), coded.indices
+    for start, n_words in counts.items():
+        data, offsets = byte_view(spelled.take(codes[: n_words.sum()]))
+        codes = codes[n_words.sum() :]
+        yield slice(start, start + len(n_words)), data.view(TOKEN), offsets[offsets_of(n_words)] // TOKEN.itemsize
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut at white space, and before a full stop or comma that follows a letter."""
+    data, offsets = byte_view(texts)
+    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    marks = marks[(data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26]
+    spaced = binary_array(np.insert(data, marks, ord(" ")), np.diff(offsets + np.searchsorted(marks, offsets)))
+    return pc.ascii_split_whitespace(spaced.view(pa.string()))
+
+
+def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word. One text of all the words costs half as much, if a separator tells them apart in it."""
+    texts = words.to_numpy(zero_copy_only=False).tolist()
+    ids, _ = _ids_and_lengths(tokenizer, [f" {_SEPARATOR} ".join(["", "", *texts, ""])])
+    is_separator = ids == ids[0]
+    if is_separator[1] and is_separator.sum() == len(texts) + 2:
+        return binary_array(ids[~is_separator], np.diff(np.flatnonzero(is_separator))[1:] - 1)
+    return binary_array(*_ids_and_lengths(tokenizer, texts))
