@@ -9,6 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import task_count
+
+_LONG_CONVERSATION = 512
+_EXAMPLES_PER_TASK = 128
+
 _CONTROL_STRING = re.compile(r"<[^<>\[\]&]+>|\[[^<>\[\]&]+\]")
 
 
@@ -76,33 +81,21 @@ def prefix_examples(
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
     rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and no
-    turns give no rows. The turns are shuffled once. A task holds one conversation at a time, which is no more than
-    the one example that contains it whole; the examples stream out.
+    turns give no rows.
+
+    The turns are shuffled once. A task holds one conversation at a time, which is no more than the one example that
+    contains it whole. The examples of a very long one, which grow with the square of its turns, are cut by many tasks.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
-    body = template.escape(F.col("text"))
-    so_far = F.collect_list(F.concat(header, body, F.lit(template.turn_end)))
-    prefixes = rows.repartition("conv_id").select(
-        "conv_id",
-        so_far.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("so_far"),
-        F.lead("role").over(in_order).isNull().alias("is_last"),
-        (F.col("role") == trained_role).alias("is_reply"),
-        F.length(body).alias("body_length"),
-    )
-    examples = prefixes.where(F.col("is_reply") | (F.col("is_last") & keep_unanswered))
-    examples = examples.withColumn("text", F.array_join("so_far", ""))
-    end = F.length("text").cast("bigint")
-    body_end = end - len(template.turn_end)
-    return examples.select(
-        "conv_id",
-        F.size("so_far").alias("n_turns"),
-        "text",
-        F.when(F.col("is_reply"), body_end - F.col("body_length")).otherwise(end).alias("loss_start"),
-        F.when(F.col("is_reply") & (not train_on_turn_end), body_end).otherwise(end).alias("loss_end"),
-    )
+    conversations = _formatted(turns, template, trained_role, train_on_turn_end, keep_unanswered)
+    if not turns.groupBy("conv_id").count().where(F.col("count") > _LONG_CONVERSATION).isEmpty():
+        is_long = F.size("examples") > _EXAMPLES_PER_TASK
+        firsts = F.sequence(F.lit(1), F.size("examples"), F.lit(_EXAMPLES_PER_TASK))
+        parts = conversations.where(is_long).withColumn("first", F.explode(firsts))
+        parts = parts.withColumn("examples", F.slice("examples", "first", _EXAMPLES_PER_TASK))
+        spread = parts.repartition(task_count(turns.sparkSession), "conv_id", "first").drop("first")
+        conversations = conversations.where(~is_long).union(spread)
+    examples = conversations.select("conv_id", "text", F.inline("examples"))
+    return examples.select("conv_id", "n_turns", F.left("text", "end").alias("text"), "loss_start", "loss_end")
 
 
 def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -125,5 +118,36 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
+def _formatted(
+    turns: DataFrame, template: ChatTemplate, trained_role: str, train_on_turn_end: bool, keep_unanswered: bool
+) -> DataFrame:
+    """Each conversation as one ``text``, with the turns, end and mask of each of its ``examples``."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start))
+    rows = rows.repartition("conv_id").withColumn("body", template.escape(F.col("text")))
+    rows = rows.withColumn("formatted", F.concat(header, "body", F.lit(template.turn_end))).withColumns(
+        {
+            "n_turns": F.row_number().over(in_order),
+            "end": F.sum(F.length("formatted")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            "is_last": F.lead("role").over(in_order).isNull(),
+        }
+    )
+    is_reply, end = F.col("role") == trained_role, F.col("end")
+    body_end = end - len(template.turn_end)
+    example = F.struct(
+        "n_turns",
+        "end",
+        F.when(is_reply, body_end - F.length("body")).otherwise(end).alias("loss_start"),
+        F.when(is_reply & (not train_on_turn_end), body_end).otherwise(end).alias("loss_end"),
+    )
+    is_wanted = is_reply | (F.col("is_last") & keep_unanswered)
+    return rows.groupBy("conv_id").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "formatted"))).formatted, "").alias("text"),
+        F.sort_array(F.collect_list(F.when(is_wanted, example))).alias("examples"),
+    )
+
+
 def _reference(character: str) -> str:
     return f"&#{ord(character)};"

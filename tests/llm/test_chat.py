@@ -67,6 +67,12 @@ def test_odd_conversations_are_read_back_whole(spark):
     assert_same_rows([row[:5] for row in chat_audit(rows).collect()], digests(turns))
 
 
+def test_the_examples_of_a_very_long_conversation_are_cut_by_many_tasks(spark):
+    turns = spark.range(3000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
+    by_task = prefix_examples(turns).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in by_task) == 3000 and max(n for _, n in by_task) < 1000
+
+
 def test_stored_conversations_take_one_shuffle_and_no_python(spark, small_tables):
     audit = chat_audit(read(spark, small_tables, "conversations"))
     assert plan_of(audit).count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan_of(audit))
