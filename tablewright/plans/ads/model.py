@@ -42,7 +42,7 @@ WIDE_PENALTY = 10.0
 def fit_click_model(impressions: DataFrame, features: Categories, trees: Boosting = CLICK_TREES) -> PipelineModel:
     """Train on the impressions whose click is 0 or 1."""
     labelled = impressions.where(is_labelled(LABEL))
-    examples = training_examples(labelled, [*features, LABEL], min_rows=trees.max_bins)
+    examples = training_examples(labelled, [*features, LABEL])
     return fit_boosted_classifier(examples, FeatureEncoder(categories=features), LABEL, trees)
 
 
