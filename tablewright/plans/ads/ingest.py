@@ -17,7 +17,7 @@ from tablewright.plans.ads.impressions import (
 )
 from tablewright.plans.results import JobResult
 from tablewright.sources.lines import body_of, is_blank, read_numbered_lines
-from tablewright.sources.records import parse_records, with_fields
+from tablewright.sources.records import with_fields
 from tablewright.sources.tables import replace_table
 from tablewright.sources.validation import header_matches, number_fault, width_fault
 from tablewright.workspace import cut_lineage, scratch_path
