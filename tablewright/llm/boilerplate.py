@@ -32,7 +32,6 @@ from tablewright.operators.joins import lookup
 _BLOCKS = """array<struct<text: string, region: tinyint, container: int, path: bigint, depth: int,
     is_heading: boolean, is_links: boolean>>"""
 
-_PAGE_BYTES = 256
 _BYTES_AT_ONCE = 2 << 20
 
 # The template of a host never takes more than this share of a body; if it seems to, the pages are near copies.
@@ -59,12 +58,14 @@ class Repeats:
     template_share: float = 0.9
 
 
-def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_bytes: int = 4 << 20) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, repeats: Repeats = Repeats(), shard_pages: int = 200, shard_bytes: int = 8 << 20
+) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_repeated_blocks`` (those removed as repeats) for each page's ``html``.
 
-    The text is the article's blocks in page order, joined by single spaces. A host with over ``shard_bytes`` of
-    HTML is split by hash into shards of that size, each with its own suffix array. Every page is in one, and as
-    the bars are shares of pages, a shard shows the same template as the whole host.
+    The text is the article's blocks in page order, joined by single spaces. A host with over ``shard_pages``, or
+    over ``shard_bytes`` of HTML, is split by hash into shards of that size, each with its own suffix array. Every
+    page is in one, and as the bars are shares of pages, a shard shows the template of the whole host.
 
     Null or empty HTML gives an empty text, and pages without a host count as one site. Repeated rows and rows
     without an id each get their row. Other columns are ignored, and no pages give no rows.
@@ -73,7 +74,7 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_byte
         raise ValueError("A repeat needs at least two tokens.")
     html = F.coalesce(F.make_valid_utf8(F.col("html").cast("string")), F.lit(""))
     rows = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), html.alias("html"))
-    n_shards = F.ceil(F.sum(F.octet_length("html") + _PAGE_BYTES) / shard_bytes)
+    n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes))
     large_hosts = rows.groupBy("host").agg(n_shards.alias("n_shards")).where("n_shards > 1")
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1)))
     rows = lookup(rows, large_hosts, "host", "left").select("host", shard.alias("shard"), "page_id", "url", "html")
@@ -84,7 +85,7 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats(), shard_byte
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in portions(pc.binary_length(batch["html"]).to_numpy(), _BYTES_AT_ONCE):
-                sources = (_ENDLESS_REFERENCE.sub("�", source) for source in batch["html"][some].to_pylist())
+                sources = (_ENDLESS_REFERENCE.sub("\ufffd", source) for source in batch["html"][some].to_pylist())
                 blocks = pa.array([text_blocks(source) for source in sources], arrow_type)
                 yield batch[some].drop_columns("html").append_column("blocks", blocks)
 

@@ -43,20 +43,21 @@ def test_blocks_of_odd_markup(source, texts):
     assert [block.text for block in text_blocks(source)] == texts
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 22, 30_000])
-def test_repeats_alone_find_the_template_of_each_host(spark, shard_bytes):
+@pytest.mark.parametrize("sharding", [{}, {"shard_bytes": 30_000}, {"shard_pages": 40}])
+def test_repeats_alone_find_the_template_of_each_host(spark, sharding):
     sites = {n: "large" if n < 200 else "small" for n in range(205)}
     pages = [(n, f"https://{site}.example/{n}", bare_page(site, paragraphs(n))) for n, site in sites.items()]
     # The same template on a host of one page is not known to be one.
     lone = bare_page("large", paragraphs("lone"))
-    found = extracted(spark, [*pages, (-1, "https://lone.example/", lone)], shard_bytes=shard_bytes)
+    found = extracted(spark, [*pages, (-1, "https://lone.example/", lone)], **sharding)
     assert found.pop(-1) == " ".join(block.text for block in text_blocks(lone))
     assert found == {n: " ".join(paragraphs(n)) for n in sites}
 
 
 def test_copies_and_quotations_keep_their_text(spark):
     articles = [paragraphs(n) for n in range(8)] + [paragraphs(0)] * 20
-    articles += [[paragraphs(20)[0], paragraphs(1)[1], paragraphs(20)[2]], [*paragraphs(2)[:2], paragraphs(2)[2] + " more"]]
+    articles += [[paragraphs(20)[0], paragraphs(1)[1], paragraphs(20)[2]]]
+    articles += [[*paragraphs(2)[:2], paragraphs(2)[2] + " more"]]
     pages = [(n, f"https://site.example/{n}", bare_page("site", texts)) for n, texts in enumerate(articles)]
     assert extracted(spark, pages) == {n: " ".join(texts) for n, texts in enumerate(articles)}
 
@@ -68,7 +69,10 @@ def test_furniture_goes_even_if_it_never_repeats(spark):
         '<body class="sidebar"><form><div id="cookie-notice">{x}</div><main class="x"><h1>{0}</h1>'
         '<div class="has-sidebar"><p>{1}<span hidden>{x}</span><p>{2}</div><ol class="comments"><li>{x}</ol></main>',
         "<div><ul><li><a href=a>{x}</a><li><a href=b>{x}</a></ul></div><div class=k1><h1>{0}</h1><p>{1}</p>"
-        "<div class=ad>{x}</div><p>{2}</p></div><div class=k2><div class=k3><p>{x}</p></div><div class=k3><p>{x}</div></div>",
+        "<div class=ad>{x}</div><p>{2}</p></div>"
+        "<div class=k2><div class=k3><p>{x}</p></div><div class=k3><p>{x}</div></div>",
+        '<a name=top><div class="layout sidebar-left"><article><div class="post-header"><h1>{0}</h1></div>'
+        "<p><a href=x>{1}</a></span><p>{2}</article><div>{x}</div></div>",
     ]
     pages = [(n, f"https://{n}.example/", page.format(*paragraphs(n), x=prose(n, 9))) for n, page in enumerate(layouts)]
     assert extracted(spark, pages) == {n: " ".join(paragraphs(n)) for n in range(len(layouts))}
