@@ -10,6 +10,7 @@ from tablewright.functions.literals import array_literal
 from tablewright.functions.numbers import ratio
 from tablewright.operators.ordering import with_running_totals
 from tablewright.operators.profiling import MERGE_GROUPS
+from tablewright.workspace import cut_lineage
 
 
 def is_labelled(label: str) -> Column:
@@ -86,8 +87,9 @@ def roc_points(rows: DataFrame, score: str, label: str) -> DataFrame:
     Each has its ``n_flagged``, ``precision_score``, ``recall_score`` and ``false_positive_rate``. The rows that
     count are those of :func:`area_under_roc`.
     """
-    scored = rows.where(is_labelled(label)).dropna(subset=score)
-    steps = scored.groupBy(F.col(score).alias("cutoff")).agg(*class_counts(label))
+    # Scores are tallied first: a filter on them would be pushed down, and run the model a second time.
+    tallies = rows.where(is_labelled(label)).groupBy(F.col(score).alias("cutoff")).agg(*class_counts(label))
+    steps = cut_lineage(tallies).dropna(subset="cutoff")
     hits, false_alarms = F.col("n_positive_so_far"), F.col("n_negative_so_far")
     points = with_running_totals(steps, [F.desc("cutoff")], ["n_positive", "n_negative"]).select(
         "cutoff",
