@@ -8,14 +8,12 @@ articles quote each other. So blocks that the markup declares to be furniture go
 an article a repeat must be on nearly every page of the host to count as part of its template.
 """
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+from functools import partial
+from itertools import pairwise, takewhile
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-from tablewright.llm.arrays import offsets_of, portions, runs
-from tablewright.llm.difference_cover import first_occurrences
+from tablewright.llm.arrays import portions
+from tablewright.llm.host_repeats import HOST, HostShard, Repeats, frequent_substrings, with_findings
 from tablewright.llm.markup import ARTICLE, FURNITURE, MAIN, TextBlock, text_blocks
 from tablewright.llm.urls import url_host
 from tablewright.operators.joins import lookup
@@ -41,43 +39,28 @@ _MOST_TEMPLATE_IN_BODY = 0.8
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as boilerplate.
-
-    A block is repeated if ``covered_share`` of its words lie in substrings of ``min_tokens`` or more that occur on
-    ``min_pages`` different pages, and on ``min_share`` of all. Tokens are words and the starts of blocks. In the body
-    of an article the bar is ``template_pages`` and ``template_share``. Pages with the same content count as one.
-    """
-
-    min_tokens: int = 6
-    covered_share: float = 0.8
-    min_pages: int = 2
-    min_share: float = 0.02
-    template_pages: int = 4
-    template_share: float = 0.9
-
-
 def extract_main_text(
-    pages: DataFrame, repeats: Repeats = Repeats(), shard_pages: int = 200, shard_bytes: int = 8 << 20
+    pages: DataFrame, repeats: Repeats = Repeats(), shard_pages: int = 200, shard_bytes: int = 16 << 20
 ) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_repeated_blocks`` (those removed as repeats) for each page's ``html``.
 
     The text is the article's blocks in page order, joined by single spaces. A host with over ``shard_pages``, or
-    over ``shard_bytes`` of HTML, is split by hash into shards of that size, each with its own suffix array. Every
-    page is in one, and as the bars are shares of pages, a shard shows the template of the whole host.
+    over ``shard_bytes`` of HTML, is split by hash into shards of that size, which does not affect the result.
 
     Null or empty HTML gives an empty text, and pages without a host count as one site. Repeated rows and rows
     without an id each get their row. Other columns are ignored, and no pages give no rows.
     """
-    if repeats.min_tokens < 2:
-        raise ValueError("A repeat needs at least two tokens.")
     html = F.coalesce(F.make_valid_utf8(F.col("html").cast("string")), F.lit(""))
-    rows = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), html.alias("html"))
+    rows = pages.select("page_id", "url", url_host(F.col("url")).alias("name"), html.alias("html"))
     n_shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes))
-    large_hosts = rows.groupBy("host").agg(n_shards.alias("n_shards")).where("n_shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_shards", F.lit(1)))
-    rows = lookup(rows, large_hosts, "host", "left").select("host", shard.alias("shard"), "page_id", "url", "html")
+    sizes = rows.groupBy("name").agg(F.count("*").alias("n_pages"), n_shards.alias("n_shards"))
+    rows = lookup(rows, sizes.where("n_shards > 1"), "name", "left").fillna(1, "n_shards").select(
+        F.struct("name", "n_pages", "n_shards").cast(HOST).alias("host"),
+        F.pmod(F.xxhash64("page_id", "url"), "n_shards").alias("shard"),
+        "page_id",
+        "url",
+        "html",
+    )
 
     blocks_type = DataType.fromDDL(_BLOCKS)
     arrow_type = to_arrow_type(blocks_type)
@@ -89,52 +72,22 @@ def extract_main_text(
                 blocks = pa.array([text_blocks(source) for source in sources], arrow_type)
                 yield batch[some].drop_columns("html").append_column("blocks", blocks)
 
-    # Pages are parsed where they are read, so that only their text is shuffled.
+    # Pages are parsed where they are read, so only their text is shuffled. Every pass rereads that one shuffle.
     parsed = rows.mapInArrow(parse, StructType(rows.schema.fields[:-1]).add("blocks", blocks_type))
     schema = StructType(rows.schema.fields[2:4]).add("text", "string").add("n_repeated_blocks", "long")
-    return parsed.groupBy("host", "shard").applyInArrow(lambda site: _extract(site, repeats), schema)
-
-
-def _extract(site: pa.Table, repeats: Repeats) -> pa.Table:
-    pages = site["blocks"].combine_chunks()
-    fields = pages.flatten().flatten()
-    blocks = list(map(TextBlock, *(field.to_numpy(zero_copy_only=False).tolist() for field in fields)))
-    bounds = offsets_of(pages.value_lengths().to_numpy())
-    spans = list(map(slice, bounds[:-1], bounds[1:]))
-    contents: dict[tuple[str, ...], int] = {}
-    identities = [
-        contents.setdefault(tuple(block.text for block in blocks[span] if block.region != FURNITURE), len(contents))
-        for span in spans
-    ]
-    repeated, template = _covered_blocks(fields[0], bounds, np.array(identities), repeats)
+    return with_findings(parsed, frequent_substrings(parsed, repeats), partial(_extract, repeats), schema)
+
 
+def _extract(repeats: Repeats, rows: pa.Table, frequent: pa.StructArray) -> pa.Table:
+    shard = HostShard(rows, repeats)
+    blocks = list(map(TextBlock, *(field.to_numpy(zero_copy_only=False).tolist() for field in shard.blocks.flatten())))
+    repeated, template = shard.covered_blocks(frequent)
     texts, n_removed = [], []
-    for span in spans:
-        kept = _article(blocks[span], repeated[span], template[span])
-        texts.append(" ".join(blocks[span.start + place].text for place in kept))
-        n_removed.append(sum(repeated[span]) - sum(repeated[span.start + place] for place in kept))
-    return pa.table({"page_id": site["page_id"], "url": site["url"], "text": texts, "n_repeated_blocks": n_removed})
-
-
-def _covered_blocks(texts: pa.Array, bounds: np.ndarray, identities: np.ndarray, repeats: Repeats) -> list[list[bool]]:
-    """For each block of a site: whether it is repeated, and whether it is so on nearly every page."""
-    words = pc.split_pattern(texts, " ")
-    n_words = words.value_lengths().to_numpy()
-    codes = words.flatten().dictionary_encode().indices.to_numpy() + 1
-    tokens, block_starts = np.insert(codes, offsets_of(n_words)[:-1], 0), offsets_of(n_words + 1)
-    first = first_occurrences(tokens, block_starts[bounds], repeats.min_tokens)
-
-    n_different = int(identities.max()) + 1
-    sightings = np.sort(first * n_different + np.repeat(identities, np.diff(block_starts[bounds])))
-    n_pages = np.bincount(sightings[runs(sightings)[0]] // n_different, minlength=len(tokens))[first]
-
-    def covered(min_pages: int, share: float) -> list[bool]:
-        n_begun = offsets_of(n_pages >= max(min_pages, math.ceil(share * n_different)))
-        n_ended = n_begun[np.maximum(np.arange(len(tokens)) - repeats.min_tokens + 1, 0)]
-        n_covered = np.diff(offsets_of((n_begun[1:] > n_ended) & (tokens > 0))[block_starts])
-        return (n_covered >= repeats.covered_share * n_words).tolist()
-
-    return [covered(repeats.min_pages, repeats.min_share), covered(repeats.template_pages, repeats.template_share)]
+    for start, end in pairwise(shard.first_blocks.tolist()):
+        kept = [start + place for place in _article(blocks[start:end], repeated[start:end], template[start:end])]
+        texts.append(" ".join(blocks[place].text for place in kept))
+        n_removed.append(sum(repeated[start:end]) - sum(repeated[place] for place in kept))
+    return pa.table({"page_id": rows["page_id"], "url": rows["url"], "text": texts, "n_repeated_blocks": n_removed})
 
 
 def _article(blocks: Sequence[TextBlock], repeated: Sequence[bool], template: Sequence[bool]) -> list[int]:

@@ -9,7 +9,7 @@ from tablewright.llm.boilerplate import extract_main_text
 from tablewright.llm.markup import text_blocks
 from tablewright.llm.queries import main_texts
 from tests.llm.support import corpus, prose, stored
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -54,6 +54,15 @@ def test_repeats_alone_find_the_template_of_each_host(spark, sharding):
     assert found == {n: " ".join(paragraphs(n)) for n in sites}
 
 
+@pytest.mark.parametrize("shard_pages", [1000, 120, 25])
+def test_repeats_are_counted_over_the_whole_host(spark, shard_pages):
+    # Of 500 pages, ten reach the bar of one in fifty and nine do not.
+    endings = [prose("advert", 12)] * 10 + [prose("quotation", 12)] * 9 + [""] * 481
+    pages = [(n, "https://site.example/", bare_page("site", [*paragraphs(n), end])) for n, end in enumerate(endings)]
+    expected = {n: " ".join(paragraphs(n) + [end] * (10 <= n < 19)) for n, end in enumerate(endings)}
+    assert extracted(spark, pages, shard_pages=shard_pages) == expected
+
+
 def test_copies_and_quotations_keep_their_text(spark):
     articles = [paragraphs(n) for n in range(8)] + [paragraphs(0)] * 20
     articles += [[paragraphs(20)[0], paragraphs(1)[1], paragraphs(20)[2]]]
@@ -87,12 +96,14 @@ def test_odd_pages_and_clashing_columns(spark):
     assert extracted(spark, []) == {}
 
 
-def test_the_query_returns_the_stored_articles(spark, tables):
+def test_the_query_returns_the_stored_articles_and_parses_them_once(spark, tables):
     def article(source):
         inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
     pages = stored(tables, "pages", "page_id", "url", "html")
-    rows = main_texts(spark, tables).collect()
+    texts = main_texts(spark, tables)
+    rows = texts.collect()
+    assert plan_of(texts).partition("== Initial Plan ==")[0].count("FileScan") == 1
     assert_same_rows([row[:4] for row in rows], [(n, url, article(page), len(article(page))) for n, url, page in pages])
     assert sum(row.n_repeated_blocks for row in rows) > 0
