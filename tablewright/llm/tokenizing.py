@@ -1,8 +1,9 @@
 """Documents as token ids, in pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +19,14 @@ TOKEN = np.dtype("<u4")
 
 _BYTES_AT_ONCE = 2 << 20
 _BYTES_PER_WORD_LIST = 32 << 20
-_WORDS_AT_ONCE = 256
-_SEPARATOR = "~"
-_PROBE = "One  two,\nthree's\t4 . five.six., seven."
+_WORDS_AT_ONCE = 4096
+
+# Latin, Greek and Cyrillic letters. No Unicode normal form merges one of them with the letter before it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+
+_MARKS = '!"#$%&)*,.:;?'
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_PROBE = "One  two,\nthree's\t4 . fünf., " + " ".join(f"six{mark}seven{mark}" for mark in _MARKS)
 
 # Some of the texts, their ids end to end, and the offset of each text there.
 _Encoded = tuple[slice, np.ndarray, np.ndarray]
@@ -47,8 +53,7 @@ def token_pieces(
         raise ValueError("max_tokens must be positive.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encode = _encode_by_word if by_word else _encode_whole
-    probed = [next(way(_load(definition), pa.array([_PROBE])))[1] for way in (encode, _encode_whole)]
-    if not np.array_equal(*probed):
+    if by_word and not _can_go_by_word(_load(definition)):
         raise ValueError(f"{tokenizer_path} does not cut at white space and punctuation, so it cannot encode by word.")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
@@ -75,6 +80,11 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _can_go_by_word(tokenizer: Tokenizer) -> bool:
+    probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+    return np.array_equal(*(next(encode(tokenizer, probe))[1] for encode in (_encode_by_word, _encode_whole)))
+
+
 def _by_size(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy(), n_bytes)
 
@@ -92,14 +102,19 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_tokens:
     )
 
 
-def _ids_and_lengths(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+def _through_tokenizer(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, list[int]]:
     ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(ids), TOKEN), list(map(len, ids))
 
 
+def _through_model(tokenizer: Tokenizer, prepared_words: list[str]) -> tuple[np.ndarray, list[int]]:
+    tokens = list(map(tokenizer.model.tokenize, prepared_words))
+    return np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), TOKEN), list(map(len, tokens))
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
     for some in _by_size(texts, _BYTES_AT_ONCE):
-        ids, lengths = _ids_and_lengths(tokenizer, texts[some].to_pylist())
+        ids, lengths = _through_tokenizer(tokenizer, texts[some].to_pylist())
         yield some, ids, offsets_of(lengths)
 
 
@@ -108,8 +123,7 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]
     coded = pa.chunked_array(words.flatten() for words in parts.values()).dictionary_encode().combine_chunks()
     counts = {start: words.value_lengths().to_numpy() for start, words in parts.items()}
     parts.clear()
-    lots = (coded.dictionary.slice(start, _WORDS_AT_ONCE) for start in range(0, len(coded.dictionary), _WORDS_AT_ONCE))
-    spelled, codes = pa.concat_arrays([_spell(tokenizer, words) for words in lots]), coded.indices
+    spelled, codes = _spell(tokenizer, coded.dictionary), coded.indices
     for start, n_words in counts.items():
         data, offsets = byte_view(spelled.take(codes[: n_words.sum()]))
         codes = codes[n_words.sum() :]
@@ -117,19 +131,36 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
-    """Each text cut at white space, and before a full stop or comma that follows a letter."""
+    """Each text cut at white space, and before a punctuation mark that follows a letter."""
     data, offsets = byte_view(texts)
-    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    marks = 1 + np.flatnonzero(_IS_MARK[data[1:]])
     marks = marks[(data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26]
     spaced = binary_array(np.insert(data, marks, ord(" ")), np.diff(offsets + np.searchsorted(marks, offsets)))
     return pc.ascii_split_whitespace(spaced.view(pa.string()))
 
 
 def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The ids of each word. One text of all the words costs half as much, if a separator tells them apart in it."""
-    texts = words.to_numpy(zero_copy_only=False).tolist()
-    ids, _ = _ids_and_lengths(tokenizer, [f" {_SEPARATOR} ".join(["", "", *texts, ""])])
-    is_separator = ids == ids[0]
-    if is_separator[1] and is_separator.sum() == len(texts) + 2:
-        return binary_array(ids[~is_separator], np.diff(np.flatnonzero(is_separator))[1:] - 1)
-    return binary_array(*_ids_and_lengths(tokenizer, texts))
+    """The ids of each word. Those of letters alone are prepared from a table, which spares most of the work."""
+
+    def spelled(encode: Callable, texts: pa.Array) -> pa.ChunkedArray:
+        texts = texts.to_numpy(zero_copy_only=False).tolist()
+        lots = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
+        return pa.chunked_array([binary_array(*encode(tokenizer, lot)) for lot in lots], pa.binary())
+
+    forms = _letter_forms(tokenizer)
+    is_plain = pc.and_(pc.equal(pc.utf8_ltrim(words, "".join(forms)), ""), pc.not_equal(words, ""))
+    prepared = "\0".join(words.filter(is_plain).to_numpy(zero_copy_only=False)).translate(str.maketrans(forms))
+    coded = pa.array(prepared.split("\0")).dictionary_encode()
+    plain = spelled(_through_model, coded.dictionary).take(coded.indices[: is_plain.true_count])
+    others = spelled(_through_tokenizer, words.filter(pc.invert(is_plain)))
+    return pa.concat_arrays(others.chunks + plain.chunks).take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+
+def _letter_forms(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer's normalizer and pre-tokenizer make of each letter that they leave inside its word."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
+        return {}
+    normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+    cuts = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(normalize(f"a{letter}a")) for letter in _LETTERS}
+    return {letter: cut[0][0][1:-1] for letter, cut in cuts.items() if len(cut) == 1}

@@ -1,6 +1,7 @@
 """Token pieces against the plain tokenizer, and packing against a list of open bins."""
 
 import math
+import random
 import zlib
 from collections import defaultdict
 
@@ -56,6 +57,8 @@ def test_odd_texts_get_the_ids_of_the_plain_tokenizer(spark, name, by_word):
     # Made-up text with every kind of space, combining marks and the strings of special tokens.
     odd = "ΟΔΟΣ İ é ́x\x1c\x1fy\xa0z \x85 it's 's\x0b\x0c\r <|endoftext|>a <|ENDOFTEXT|> 12,5\x00"
     documents = [*odd_documents(), (40, odd), (41, "a.b, ~ c~ it'd.'s é. !. z"), (42, ".a.\u0301")]
+    rng, characters = random.Random(0), [*map(chr, range(0x530)), *" " * 400, *"aE.," * 100]
+    documents.append((43, "".join(rng.choices(characters, k=100_000))))
     pieces = token_pieces(corpus(spark, documents), tokenizer_file(name), 1, 500, by_word)
     assert_same_rows(pieces.collect(), plain_pieces(documents, name, 500))
 
