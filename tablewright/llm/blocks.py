@@ -18,6 +18,7 @@ from pyspark.sql.types import BinaryType, StructType
 from tablewright.functions.names import column
 from tablewright.llm.arrays import binary_array, byte_view, join_spans, offsets_of, piece_at
 from tablewright.llm.corpus import shard_of
+from tablewright.llm.memory import release_memory
 
 BLOCK_BYTES = 4 << 20
 
@@ -33,6 +34,7 @@ class Block:
     """The documents of one block in order of id, their texts laid end to end. A missing id comes after all others."""
 
     def __init__(self, rows: pa.Table):
+        release_memory()
         self.number = rows["block"][0].as_py()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids = self.rows["doc_id"].fill_null(_LAST_ID).to_numpy()

@@ -11,6 +11,7 @@ from tablewright.llm.boilerplate import extract_main_text
 from tablewright.llm.chat import prefix_examples
 from tablewright.llm.chunk_dedup import remove_repeated_chunks
 from tablewright.llm.decontamination import Benchmark
+from tablewright.llm.memory import prefer_small_batches
 from tablewright.llm.neighbours import build_index, search
 from tablewright.llm.packing import assemble_sequences, pack_pieces
 from tablewright.llm.quality import ACCEPT_FROM, fit_quality_model
@@ -94,6 +95,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Its tables are given as locations of Parquet, and its output folder must be new."""
     options = vars(_parser().parse_args(argv))
     command, output, spark = options.pop("run"), options.pop("output"), build_session()
+    prefer_small_batches(spark)
     tables = [name for name in options if command.__annotations__[name] is DataFrame]
     command(**options | {name: spark.read.parquet(options[name]) for name in tables}).write.parquet(output)
 

@@ -10,12 +10,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import piece_at, portions
+from tablewright.llm.arrays import piece_at
 from tablewright.llm.corpus import covered_length, document_key, match_documents, text_bytes
+from tablewright.llm.memory import in_portions, releasing
 from tablewright.llm.shingles import ShingleFilter, Words
 from tablewright.operators.joins import lookup
 from tablewright.workspace import cut_lineage
@@ -112,30 +112,26 @@ def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFra
     return items.select("item_id", "size", F.inline(F.transform(starts, window))).where("size(words) > 0").distinct()
 
 
-def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    for batch in batches:
-        for some in portions(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
-            yield batch[some], Words(batch["text"][some])
-
-
 def _count_shingles(texts: DataFrame, wanted: ShingleFilter, sizes: Sequence[int]) -> DataFrame:
     """Partial counts, over all texts, of the shingles that pass the filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _in_portions(batches):
+        for batch in in_portions(batches, "text", _BYTES_AT_ONCE):
+            words = Words(batch["text"])
             for size in sizes:
                 _, hashes = words.shingles(size)
                 shingles, counts = np.unique(hashes[wanted.passes(hashes)], return_counts=True)
                 yield pa.record_batch({"shingle": shingles, "n": counts})
 
-    return texts.select("text").mapInArrow(count, "shingle bigint, n bigint")
+    return texts.select("text").mapInArrow(releasing(count), "shingle bigint, n bigint")
 
 
 def _scan(texts: DataFrame, wanted: ShingleFilter, reaches: dict[int, int]) -> DataFrame:
     """Each text's number of words, and its shingles that pass the filter with the words that a window could reach."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in _in_portions(batches):
+        for batch in in_portions(batches, "text", _BYTES_AT_ONCE):
+            words = Words(batch["text"])
             hits, offsets = [[] for _ in range(batch.num_rows)], words.offsets.tolist()
             for size, reach in reaches.items():
                 places, hashes = words.shingles(size)
@@ -147,7 +143,7 @@ def _scan(texts: DataFrame, wanted: ShingleFilter, reaches: dict[int, int]) -> D
             columns = [batch["key"], np.diff(words.offsets), pa.array(hits, pa.list_(_HIT))]
             yield pa.record_batch(columns, ["key", "n_words", "hits"])
 
-    return texts.mapInArrow(scan, _SCANNED)
+    return texts.mapInArrow(releasing(scan), _SCANNED)
 
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:

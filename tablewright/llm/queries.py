@@ -8,6 +8,7 @@ from tablewright.llm.chat import prefix_examples, read_back
 from tablewright.llm.chunk_dedup import remove_repeated_chunks
 from tablewright.llm.corpus import covered_length, text_bytes
 from tablewright.llm.decontamination import Benchmark
+from tablewright.llm.memory import prefer_small_batches
 from tablewright.llm.neighbours import build_index, search
 from tablewright.llm.packing import pack_pieces
 from tablewright.llm.quality import ACCEPT_FROM, QualityModel, fit_quality_model
@@ -30,7 +31,8 @@ TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder, in a session that is set up for passing texts to Python."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

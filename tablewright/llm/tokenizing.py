@@ -1,35 +1,19 @@
 """Documents as token ids, in pieces that fit a training sequence."""
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
-from operator import attrgetter
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tablewright.llm.arrays import binary_array, byte_view, offsets_of, portions, split_spans
+from tablewright.llm.arrays import binary_array, split_spans
+from tablewright.llm.encoders import TextEncoder, WordEncoder
+from tablewright.llm.memory import in_portions, releasing
 
-TOKEN = np.dtype("<u4")
-
-_BYTES_AT_ONCE = 2 << 20
-_BYTES_PER_WORD_LIST = 32 << 20
-_WORDS_AT_ONCE = 4096
-
-# Latin, Greek and Cyrillic letters. No Unicode normal form merges one of them with the letter before it.
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
-
-_MARKS = '!"#$%&)*,.:;?'
-_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
-_PROBE = "One  two,\nthree's\t4 . fünf., " + " ".join(f"six{mark}seven{mark}" for mark in _MARKS)
-
-# Some of the texts, their ids end to end, and the offset of each text there.
-_Encoded = tuple[slice, np.ndarray, np.ndarray]
+_BYTES_AT_ONCE = 4 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,47 +30,27 @@ def token_pieces(
     ``ids`` (binary: little-endian unsigned 32-bit numbers). A null or empty text is ``end_id`` alone. Every row
     is a document, whether its id is missing or repeated. Other columns are ignored; an empty corpus gives no rows.
 
-    ``by_word`` encodes each different word of a batch only once, which is several times faster. It is for tokenizers
+    ``by_word`` encodes each different word only once per task, which is several times faster. It is for tokenizers
     that drop white space and part letters from punctuation, for which it gives the same ids; others are refused.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive.")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encode = _encode_by_word if by_word else _encode_whole
-    if by_word and not _can_go_by_word(_load(definition)):
+    if by_word and not WordEncoder(definition).is_faithful():
         raise ValueError(f"{tokenizer_path} does not cut at white space and punctuation, so it cannot encode by word.")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or _load(shared.value)
-            for rows in (batch[some] for some in _by_size(batch["text"], _BYTES_PER_WORD_LIST)):
-                for some, ids, offsets in encode(tokenizer, rows["text"]):
-                    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                    yield _pieces(rows["doc_id"][some], ids, offsets, max_tokens)
+        encoder = None
+        for rows in in_portions(batches, "text", _BYTES_AT_ONCE if by_word else _BYTES_AT_ONCE // 8):
+            encoder = encoder or (WordEncoder if by_word else TextEncoder)(shared.value)
+            ids, offsets = encoder.encode(rows["text"])
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            yield _pieces(rows["doc_id"], ids, offsets, max_tokens)
 
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
-
-
-def _load(definition: str) -> Tokenizer:
-    """The tokenizer, set to take whole texts and to leave parallelism to Spark."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _can_go_by_word(tokenizer: Tokenizer) -> bool:
-    probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
-    return np.array_equal(*(next(encode(tokenizer, probe))[1] for encode in (_encode_by_word, _encode_whole)))
-
-
-def _by_size(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).to_numpy(), n_bytes)
+    return texts.mapInArrow(releasing(cut), "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_tokens: int) -> pa.RecordBatch:
@@ -100,67 +64,3 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_tokens:
             "ids": binary_array(ids, ends - starts),
         }
     )
-
-
-def _through_tokenizer(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, list[int]]:
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(ids), TOKEN), list(map(len, ids))
-
-
-def _through_model(tokenizer: Tokenizer, prepared_words: list[str]) -> tuple[np.ndarray, list[int]]:
-    tokens = list(map(tokenizer.model.tokenize, prepared_words))
-    return np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), TOKEN), list(map(len, tokens))
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
-    for some in _by_size(texts, _BYTES_AT_ONCE):
-        ids, lengths = _through_tokenizer(tokenizer, texts[some].to_pylist())
-        yield some, ids, offsets_of(lengths)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Encoded]:
-    parts = {some.start: _words(texts[some]) for some in _by_size(texts, _BYTES_AT_ONCE)}
-    coded = pa.chunked_array(words.flatten() for words in parts.values()).dictionary_encode().combine_chunks()
-    counts = {start: words.value_lengths().to_numpy() for start, words in parts.items()}
-    parts.clear()
-    spelled, codes = _spell(tokenizer, coded.dictionary), coded.indices
-    for start, n_words in counts.items():
-        data, offsets = byte_view(spelled.take(codes[: n_words.sum()]))
-        codes = codes[n_words.sum() :]
-        yield slice(start, start + len(n_words)), data.view(TOKEN), offsets[offsets_of(n_words)] // TOKEN.itemsize
-
-
-def _words(texts: pa.Array) -> pa.ListArray:
-    """Each text cut at white space, and before a punctuation mark that follows a letter."""
-    data, offsets = byte_view(texts)
-    marks = 1 + np.flatnonzero(_IS_MARK[data[1:]])
-    marks = marks[(data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26]
-    spaced = binary_array(np.insert(data, marks, ord(" ")), np.diff(offsets + np.searchsorted(marks, offsets)))
-    return pc.ascii_split_whitespace(spaced.view(pa.string()))
-
-
-def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """The ids of each word. Those of letters alone are prepared from a table, which spares most of the work."""
-
-    def spelled(encode: Callable, texts: pa.Array) -> pa.ChunkedArray:
-        texts = texts.to_numpy(zero_copy_only=False).tolist()
-        lots = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
-        return pa.chunked_array([binary_array(*encode(tokenizer, lot)) for lot in lots], pa.binary())
-
-    forms = _letter_forms(tokenizer)
-    is_plain = pc.and_(pc.equal(pc.utf8_ltrim(words, "".join(forms)), ""), pc.not_equal(words, ""))
-    prepared = "\0".join(words.filter(is_plain).to_numpy(zero_copy_only=False)).translate(str.maketrans(forms))
-    coded = pa.array(prepared.split("\0")).dictionary_encode()
-    plain = spelled(_through_model, coded.dictionary).take(coded.indices[: is_plain.true_count])
-    others = spelled(_through_tokenizer, words.filter(pc.invert(is_plain)))
-    return pa.concat_arrays(others.chunks + plain.chunks).take(pc.sort_indices(pc.sort_indices(is_plain)))
-
-
-def _letter_forms(tokenizer: Tokenizer) -> dict[str, str]:
-    """What the tokenizer's normalizer and pre-tokenizer make of each letter that they leave inside its word."""
-    added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
-        return {}
-    normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
-    cuts = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(normalize(f"a{letter}a")) for letter in _LETTERS}
-    return {letter: cut[0][0][1:-1] for letter, cut in cuts.items() if len(cut) == 1}
