@@ -10,19 +10,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.llm.corpus import shard_of
-from tablewright.llm.vantage_tree import Points, VantageTree
+from tablewright.llm.vantage_tree import Points, VantageTree, nearest_of
 from tablewright.session import task_count
 from tablewright.workspace import cut_lineage
 
 SHARD_COMPONENTS = 1 << 19
+TILE_SIDE = 16
 
 _QUERY_COMPONENTS_AT_ONCE = 1 << 16
 _TREE = "order array<bigint>, vantages array<bigint>, radii array<double>"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS) -> DataFrame:
@@ -44,26 +47,37 @@ def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS) ->
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.0, block_components: int = SHARD_COMPONENTS
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    relaxation: float = 1.0,
+    block_components: int = SHARD_COMPONENTS,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, other than that of its own id, or all if there are fewer.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the original vectors in double
     precision; ties go to the smaller id. A ``relaxation`` of 1 is exact. A larger one prunes more, and the k-th
     distance found is at most that many times the true one. An empty index or no queries give no rows.
+
+    A task takes a tile of up to ``tile_side`` shards and as many blocks of queries, so each of them is shuffled once
+    for that many partners. The side bounds the memory of a task and does not affect the result.
     """
-    if k < 1 or relaxation < 1:
-        raise ValueError("k and relaxation must be at least 1.")
+    if min(k, relaxation, tile_side) < 1:
+        raise ValueError("k, relaxation and tile_side must be at least 1.")
     blocks, n_blocks = _bundles(queries, block_components, "block", "queries")
-    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    cell, n_tasks = ["width", "shard", "block"], min(n_shards * n_blocks, task_count(index.sparkSession))
-
-    def copies(bundles: DataFrame, name: str, n: int) -> DataFrame:
-        return bundles.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).repartition(n_tasks, *cell)
-
-    cells = copies(index, "block", n_blocks).join(copies(blocks, "shard", n_shards).hint("merge"), cell)
-    found = cells.mapInArrow(
-        lambda batches: _search_cells(batches, k, relaxation), "query_id bigint, vec_id bigint, score double"
+    n_shards, n_tasks = (index.agg(F.max("shard")).first()[0] or 0) + 1, task_count(index.sparkSession)
+    grid = dict(zip(("shard", "block"), tile_grid(n_shards, n_blocks, tile_side, n_tasks)))
+    tile = ["width", *grid]
+
+    def tiled(bundles: DataFrame, own: str, other: str) -> GroupedData:
+        copies = bundles.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1))))
+        copies = copies.withColumn(own, F.col(own) % grid[own])
+        return copies.repartition(min(math.prod(grid.values()), n_tasks), *tile).groupBy(*tile)
+
+    paired = tiled(index, "shard", "block").cogroup(tiled(blocks, "block", "shard"))
+    found = paired.applyInArrow(
+        lambda shards, asking: _search_tile(shards, asking, k, relaxation), from_arrow_schema(_FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -77,6 +91,12 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return n_hit / n_exact if n_exact else 1.0
 
 
+def tile_grid(n_shards: int, n_blocks: int, tile_side: int, n_tasks: int) -> tuple[int, int]:
+    """Into how many groups shards and blocks are dealt: the largest tiles allowed that leave one for every task."""
+    grids = ((math.ceil(n_shards / side), math.ceil(n_blocks / side)) for side in range(tile_side, 1, -1))
+    return next((grid for grid in grids if math.prod(grid) >= n_tasks), (n_shards, n_blocks))
+
+
 def _bundles(vectors: DataFrame, n_components: int, number: str, content: str) -> tuple[DataFrame, int]:
     """The usable vectors in bundles of equal width, sorted by id, and how many numbers the bundles go by."""
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
@@ -94,14 +114,21 @@ def _points(bundle: pa.ListScalar) -> Points:
     return Points.of(ids.to_numpy(), embeddings.flatten().to_numpy().reshape(len(ids), -1))
 
 
-def _search_cells(batches: Iterator[pa.RecordBatch], k: int, relaxation: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            tree = VantageTree(*(batch[name][row].values.to_numpy() for name in VantageTree._fields))
-            points, queries = _points(batch["points"][row]), _points(batch["queries"][row])
-            at_once = max(_QUERY_COMPONENTS_AT_ONCE // points.vectors.shape[1], 1)
-            for start in range(0, len(queries.ids), at_once):
-                asking = queries.at(slice(start, start + at_once))
-                ids, scores = tree.search(points, asking, k, relaxation)
-                found = np.nonzero(scores > -np.inf)
-                yield pa.record_batch({"query_id": asking.ids[found[0]], "vec_id": ids[found], "score": scores[found]})
+def _search_tile(shards: pa.Table, blocks: pa.Table, k: int, relaxation: float) -> pa.Table:
+    """Each query's ``k`` nearest in all shards of a tile. One shard and one block are unpacked at a time."""
+    found = []
+    for block in blocks["queries"]:
+        queries = _points(block)
+        n_queries, width = queries.vectors.shape
+        at_once = max(_QUERY_COMPONENTS_AT_ONCE // width, 1)
+        ids, scores = np.zeros((n_queries, k), np.int64), np.full((n_queries, k), -np.inf)
+        for row in range(shards.num_rows):
+            tree = VantageTree(*(shards[name][row].values.to_numpy() for name in VantageTree._fields))
+            points = _points(shards["points"][row])
+            for start in range(0, n_queries, at_once):
+                some = slice(start, start + at_once)
+                rivals = tree.search(points, queries.at(some), k, relaxation)
+                ids[some], scores[some] = nearest_of((ids[some], scores[some]), rivals)
+        filled = np.nonzero(scores > -np.inf)
+        found.append(pa.record_batch([queries.ids[filled[0]], ids[filled], scores[filled]], _FOUND))
+    return pa.Table.from_batches(found, _FOUND)

@@ -13,6 +13,9 @@ LEAF_SIZE = 64
 # Slack for rounding, so that it can neither prune a true neighbour nor decide a tie.
 _COSINE_SLACK, _DISTANCE_SLACK = 1e-12, 1e-6
 
+# Ids and cosines, with a row for each query.
+Neighbours = tuple[np.ndarray, np.ndarray]
+
 
 class Points(NamedTuple):
     """Vectors that are finite and not zero, with their ids and lengths."""
@@ -64,7 +67,7 @@ class VantageTree(NamedTuple):
         divide(0, 0, n)
         return tree
 
-    def search(self, points: Points, queries: Points, k: int, relaxation: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, points: Points, queries: Points, k: int, relaxation: float) -> Neighbours:
         """The ids and cosines of each query's ``k`` nearest points found; a place left empty scores minus infinity.
 
         The far side of a node is skipped if the triangle inequality, times ``relaxation``, puts it beyond the k-th
@@ -83,10 +86,8 @@ class VantageTree(NamedTuple):
             improved, slots = np.unique(who[rows], return_inverse=True)
             scores = np.full((len(improved), len(leaf.ids)), -np.inf)
             scores[slots, columns] = products / (asking.norms[rows] * leaf.norms[columns])
-            ids = np.hstack((best_ids[improved], np.broadcast_to(leaf.ids, scores.shape)))
-            scores = np.hstack((best[improved], scores))
-            top = np.lexsort((ids, -scores))[:, :k]
-            best_ids[improved], best[improved] = np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
+            rivals = np.broadcast_to(leaf.ids, scores.shape), scores
+            best_ids[improved], best[improved] = nearest_of((best_ids[improved], best[improved]), rivals)
 
         def visit(node: int, start: int, end: int, who: np.ndarray, bounds: np.ndarray, own_side_only: bool) -> None:
             reach = 0 if own_side_only else _distance(best[who, -1]) + _DISTANCE_SLACK
@@ -109,5 +110,12 @@ class VantageTree(NamedTuple):
         return best_ids, best
 
 
+def nearest_of(held: Neighbours, rivals: Neighbours) -> Neighbours:
+    """The nearest of both, as many for each query as are ``held``; ties go to the smaller id."""
+    ids, scores = map(np.hstack, zip(held, rivals))
+    top = np.lexsort((ids, -scores))[:, : held[0].shape[1]]
+    return np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
+
+
 def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from tablewright.llm.neighbours import build_index, recall, search
+from tablewright.llm.neighbours import build_index, recall, search, tile_grid
 from tablewright.llm.queries import nearest_neighbours
 from tablewright.llm.vantage_tree import Points, VantageTree
 from tests.llm.support import corpus, stored
@@ -40,6 +40,24 @@ def test_factor_one_is_exact_across_shards_blocks_and_copies(spark):
     assert 0.9 <= recall(search(index, queries, 5, relaxation=4), exact) < 1
 
 
+def test_tiles_of_many_shards_and_blocks_change_nothing(spark):
+    matrix = clustered(3000, 6)
+    matrix[::3] = matrix[0]
+    vectors = list(enumerate(matrix.tolist()))
+    rows = corpus(spark, vectors, VECTORS)
+    index, queries = build_index(rows, shard_components=600), rows.where("vec_id % 20 = 0")
+    exact = search(index, queries, 5, block_components=60)
+    assert_same_rows(exact.collect(), by_brute_force(vectors, range(0, 3000, 20), 5))
+    alone, tiled = (search(index, queries, 5, 50, block_components=60, tile_side=side) for side in (1, 16))
+    assert_same_rows(tiled.collect(), alone.collect())
+
+
+def test_tiles_are_as_large_as_memory_and_parallelism_allow():
+    assert tile_grid(16_000, 320, tile_side=16, n_tasks=4000) == (1000, 20)
+    assert tile_grid(400, 8, tile_side=16, n_tasks=200) == (100, 2)
+    assert tile_grid(10, 1, tile_side=16, n_tasks=12) == (10, 1)
+
+
 def test_the_tree_prunes_and_relaxation_prunes_more_within_its_bound():
     points = Points.of(np.arange(8000), clustered(8000, 8))
     tree, queries, work, distances = VantageTree.build(points), points.at(slice(1)), [], []
