@@ -3,7 +3,8 @@
 Each window of a benchmark item is a set of shingles, ordered by how rare they are in the whole corpus. A stretch
 of a document that holds all but m of them must hold one of the m + 1 rarest, so only that prefix is joined, and
 the common shingles that would flood a join never enter it. Candidates are bounded by length and position, and the
-rest are verified word by word. The corpus is scanned twice and its texts are never shuffled.
+rest are verified word by word. A window that many items share, such as an instruction, is joined and verified once.
+The corpus is scanned twice and its texts are never shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,10 +22,11 @@ from tablewright.operators.joins import lookup
 from tablewright.workspace import cut_lineage
 
 _BYTES_AT_ONCE = 1 << 20
+_HITS_AT_ONCE = 1 << 13
 
 _HIT = pa.struct({"shingle": pa.int64(), "place": pa.int64(), "lead": pa.int32(), "context": pa.list_(pa.binary())})
 _SCANNED = """key struct<doc_id: bigint, text_hash: bigint>, n_words bigint,
-    hits array<struct<shingle: bigint, place: bigint, lead: int, context: array<binary>>>"""
+    hit struct<shingle: bigint, place: bigint, lead: int, context: array<binary>>"""
 
 
 class Benchmark:
@@ -68,21 +70,23 @@ class Benchmark:
         prefixes = cut_lineage(self._prefixes(texts))
         reaches = {size: self._window_words if size == self._shingle_words else size for size in self._sizes}
         scanned = cut_lineage(_scan(texts, ShingleFilter.of(prefixes), reaches))
-        found = _occurrences(scanned, prefixes).groupBy("key")
+        occurrences = cut_lineage(_occurrences(scanned.where("hit IS NOT NULL"), prefixes))
+        sighted, owners = occurrences.select("key", "window").distinct(), self._windows.select("window", "item_id")
+        spans = occurrences.select("key", F.struct("start", "end").alias("span"))
+        found = spans.unionByName(lookup(sighted, owners, "window"), allowMissingColumns=True).groupBy("key")
         found = found.agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sort_array(F.collect_set("span")).alias("spans")
         )
-        rows = lookup(scanned.select("key", "n_words"), found, "key", "left")
+        rows = lookup(scanned.where("hit IS NULL").drop("hit"), found, "key", "left")
         rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
         rows = rows.withColumn("n_hit", covered_length(F.col("spans")))
         limit = F.col("n_words") * F.lit(max_share).cast("decimal(10,9)")
         return rows.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= limit))
 
     def _prefixes(self, texts: DataFrame) -> DataFrame:
-        """A row for each shingle in the prefix of each window, with its ``offset`` there."""
-        window = ["item_id", "words", "size", "n_needed"]
-        members = self._windows.select(*window, F.posexplode("shingles").alias("offset", "shingle"))
+        """A row for each shingle in the prefix of each different window, with its ``offset`` there."""
+        window, different = ["window", "words", "size", "n_needed"], self._windows.drop("item_id").distinct()
+        members = different.select(*window, F.posexplode("shingles").alias("offset", "shingle"))
         in_corpus = _count_shingles(texts, ShingleFilter.of(members), self._sizes)
         counts = in_corpus.union(members.select("shingle", F.lit(1))).groupBy("shingle").agg(F.sum("n").alias("n"))
         by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle", "offset")))
@@ -91,7 +95,7 @@ class Benchmark:
 
 
 def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """Each different window of each item: its ``words``, the ``size`` of its shingles and their hashes."""
+    """Each different window of each item: its digest, its ``words``, the ``size`` of its shingles and their hashes."""
 
     @F.arrow_udf("struct<words: array<binary>, size: int, shingles: array<bigint>>")
     def shingled(texts: pa.Array) -> pa.Array:
@@ -109,7 +113,8 @@ def _windows(items: DataFrame, window_words: int, shingle_words: int) -> DataFra
 
     items = items.select("item_id", shingled(text_bytes(F.col("text"))).alias("item")).select("item_id", "item.*")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    return items.select("item_id", "size", F.inline(F.transform(starts, window))).where("size(words) > 0").distinct()
+    windows = items.select("item_id", "size", F.inline(F.transform(starts, window))).where("size(words) > 0").distinct()
+    return windows.withColumn("window", F.unhex(F.sha2(F.array_join(F.col("words").cast("array<string>"), " "), 256)))
 
 
 def _count_shingles(texts: DataFrame, wanted: ShingleFilter, sizes: Sequence[int]) -> DataFrame:
@@ -127,29 +132,42 @@ def _count_shingles(texts: DataFrame, wanted: ShingleFilter, sizes: Sequence[int
 
 
 def _scan(texts: DataFrame, wanted: ShingleFilter, reaches: dict[int, int]) -> DataFrame:
-    """Each text's number of words, and its shingles that pass the filter with the words that a window could reach."""
+    """A row without a ``hit`` for each text, and one for each of its shingles that passes the filter.
+
+    A hit carries the words that a window could reach from it. Hits leave in small batches, however many a text has.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "text", _BYTES_AT_ONCE):
             words = Words(batch["text"])
-            hits, offsets = [[] for _ in range(batch.num_rows)], words.offsets.tolist()
+            sized = pa.record_batch({"key": batch["key"], "n_words": np.diff(words.offsets)})
+            yield sized.append_column("hit", pa.nulls(batch.num_rows, _HIT))
             for size, reach in reaches.items():
-                places, hashes = words.shingles(size)
-                passed = wanted.passes(hashes)
-                found = np.column_stack((piece_at(words.offsets, places[passed]), places[passed], hashes[passed]))
-                for row, place, shingle in found.tolist():
-                    start, end = max(place + size - reach, offsets[row]), min(place + reach, offsets[row + 1])
-                    hits[row].append((shingle, place - offsets[row], place - start, words.between(start, end)))
-            columns = [batch["key"], np.diff(words.offsets), pa.array(hits, pa.list_(_HIT))]
-            yield pa.record_batch(columns, ["key", "n_words", "hits"])
+                for rows, hits in _hits(words, wanted, size, reach):
+                    yield sized.take(rows).append_column("hit", hits)
 
     return texts.mapInArrow(releasing(scan), _SCANNED)
 
 
-def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """``key``, ``item_id``, ``start`` and ``end`` of every occurrence of a window."""
+def _hits(words: Words, wanted: ShingleFilter, size: int, reach: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Batches of the shingles of one size that pass the filter, and the number of the text that has each."""
+    all_places, hashes = words.shingles(size)
+    passed = np.flatnonzero(wanted.passes(hashes))
+    for first in range(0, len(passed), _HITS_AT_ONCE):
+        some = passed[first : first + _HITS_AT_ONCE]
+        places = all_places[some]
+        rows = piece_at(words.offsets, places)
+        origins = words.offsets[rows]
+        starts, ends = np.maximum(places + size - reach, origins), np.minimum(places + reach, words.offsets[rows + 1])
+        contexts = list(map(words.between, starts.tolist(), ends.tolist()))
+        parts = zip((hashes[some], places - origins, places - starts, contexts), _HIT)
+        yield rows, pa.StructArray.from_arrays([pa.array(part, field.type) for part, field in parts], fields=list(_HIT))
+
+
+def _occurrences(hits: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``key``, ``window``, ``start`` and ``end`` of every occurrence of a window."""
     length, start = F.size("words"), F.col("place") - F.col("offset")
-    candidates = lookup(scanned.select("key", "n_words", F.inline("hits")), prefixes, "shingle")
+    candidates = lookup(hits.select("key", "n_words", "hit.*"), prefixes, "shingle")
     is_long_enough = F.col("n_words") >= length
     skip = F.col("lead") - F.col("offset")
     has_room = (skip >= 0) & (skip + length <= F.size("context"))
@@ -159,4 +177,4 @@ def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     n_shared = F.size(F.filter(F.sequence(F.lit(1), length - F.col("size") + 1), is_shared))
     verified = candidates.where(is_long_enough & has_room & (n_shared >= F.col("n_needed")))
-    return verified.select("key", "item_id", start.alias("start"), (start + length).alias("end"))
+    return verified.select("key", "window", start.alias("start"), (start + length).alias("end"))

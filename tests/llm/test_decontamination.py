@@ -70,6 +70,15 @@ def test_odd_items_and_documents(spark, request, joins):
     assert_same_rows(overlap.collect(), by_brute_force(documents, items))
 
 
+def test_an_instruction_of_many_items_that_fills_a_long_document(spark):
+    # Item by item, this would be 40 million windows to verify.
+    instruction = prose("instruction", 20)
+    items = [(n, f"{instruction} {prose(n, 2)}") for n in range(1000)]
+    documents = [(1, f"{instruction} " * 5000), (2, items[7][1]), (3, prose("clean", 40))]
+    overlap = Benchmark(corpus(spark, items, ITEMS)).overlap(corpus(spark, documents))
+    assert_same_rows(overlap.collect(), by_brute_force(documents, items))
+
+
 def test_a_lower_containment_finds_windows_with_changed_words(spark):
     words = prose("item", 13).split()
     changes = [(first, second) for first in range(13) for second in range(first, 13)]
