@@ -92,7 +92,7 @@ def _extract(repeats: Repeats, rows: pa.Table, frequent: pa.StructArray) -> pa.T
 
 def _article(blocks: Sequence[TextBlock], repeated: Sequence[bool], template: Sequence[bool]) -> list[int]:
     """The places of the blocks that make up a page's article."""
-    region = max((block.region for block in blocks), default=FURNITURE)
+    region = _main_region(blocks, repeated)
     if region == FURNITURE:
         return []
     eligible = [place for place, block in enumerate(blocks) if block.region == region]
@@ -107,7 +107,10 @@ def _article(blocks: Sequence[TextBlock], repeated: Sequence[bool], template: Se
         return []
     container = max(weights, key=weights.get)
     own = [place for place in prose if blocks[place].container == container]
-    if region != ARTICLE:
+    if region == ARTICLE:
+        # An article stands by itself, so any others beside it are teasers or comments.
+        unique = [place for place in unique if blocks[place].container == container]
+    else:
         # Where no markup bounds the article, the template on either side of it does.
         is_outside = repeated if container == 0 and unique else template
         own = [place for place in own if not is_outside[place]] or own
@@ -127,5 +130,22 @@ def _article(blocks: Sequence[TextBlock], repeated: Sequence[bool], template: Se
     return sorted({*kept, *others, *before, *after})
 
 
+def _main_region(blocks: Sequence[TextBlock], repeated: Sequence[bool]) -> int:
+    """The most telling region that a page has.
+
+    Several articles that are each shorter than some unique body outside them are teasers or comments, and do not count.
+    """
+    articles, bodies = Counter(), Counter()
+    for block, is_repeated in zip(blocks, repeated):
+        if block.region == ARTICLE:
+            articles[block.container] += len(block.text)
+        elif block.region != FURNITURE and not (is_repeated or block.is_links):
+            bodies[block.container] += len(block.text)
+    regions = {block.region for block in blocks}
+    if len(articles) > 1 and max(articles.values()) < max(bodies.values(), default=0):
+        regions.remove(ARTICLE)
+    return max(regions, default=FURNITURE)
+
+
 def _length(blocks: Sequence[TextBlock], places: Sequence[int]) -> int:
     return sum(len(blocks[place].text) for place in places)

@@ -37,8 +37,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# A class such as "has-sidebar", "tag-cookies" or "post-header" describes the content and names no furniture.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*+|(?:article|entry|post)[-_]+header)")
+# A class such as "has-sidebar", "tag-cookies", "post-header" or "ad-free" describes content and names no furniture.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S*+|(?:article|entry|post)[-_]+header"
+    r"|(?:ads?|comments)[-_]+(?:closed|disabled|enabled|free|open)(?![a-z]))"
+)
 _NAME_WORD = re.compile("[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 

@@ -82,6 +82,10 @@ def test_furniture_goes_even_if_it_never_repeats(spark):
         "<div class=k2><div class=k3><p>{x}</p></div><div class=k3><p>{x}</div></div>",
         '<a name=top><div class="layout sidebar-left"><article><div class="post-header"><h1>{0}</h1></div>'
         "<p><a href=x>{1}</a></span><p>{2}</article><div>{x}</div></div>",
+        "<div class=k1><h1>{0}</h1><p>{1}<p>{2}</div><section><article>{x}</article><article>{x}</article></section>",
+        "<main><h1>{0}</h1><p>{1}<p>{2}</p><article><h2>{x}</h2></article><article><h2>{x}</h2></article></main>",
+        "<div><p>{x}</div><article><h1>{0}</h1><p>{1}<p>{2}</article><article>{x}</article><article>{x}</article>",
+        '<article class="post ad-free comments-open"><h1>{0}</h1><p>{1}<p>{2}<div class="comments">{x}</div></article>',
     ]
     pages = [(n, f"https://{n}.example/", page.format(*paragraphs(n), x=prose(n, 9))) for n, page in enumerate(layouts)]
     assert extracted(spark, pages) == {n: " ".join(paragraphs(n)) for n in range(len(layouts))}
