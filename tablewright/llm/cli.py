@@ -42,6 +42,11 @@ def filter_urls(pages: DataFrame, allow: str = "", block: str = "") -> DataFrame
     return judge_urls(pages, rules).where(F.col("verdict") == ALLOW)
 
 
+def filter_urls_by_table(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The pages whose URL is allowed, under a table of any number of rules: verdict, host and path."""
+    return judge_urls(pages, rules).where(F.col("verdict") == ALLOW)
+
+
 def filter_quality(documents: DataFrame, labels: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """The documents that a classifier learned from the labelled ones accepts."""
     return documents.where(fit_quality_model(documents, labels).score(F.col("text")) >= accept_from)
@@ -81,6 +86,7 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     format_chats,
     extract_text,
     filter_urls,
+    filter_urls_by_table,
     filter_quality,
     dedup_near,
     dedup_substrings,

@@ -45,7 +45,11 @@ def url_path(url: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], order: int = 4, allow_from: float = 0.5, calibration_folds: int = 5
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame,
+    order: int = 4,
+    allow_from: float = 0.5,
+    calibration_folds: int = 5,
 ) -> DataFrame:
     """Give every row a ``verdict`` on its ``url``, with ``host``, ``path``, ``rule``, ``log_ratio`` and ``p_allow``.
 
@@ -56,17 +60,21 @@ def judge_urls(
 
     If the training URLs lack either verdict, ``p_allow`` is null and URLs without a rule are allowed. A null URL is
     judged as the empty one. Repeated rows each get their row, all columns are kept except any with the new names,
-    and no pages give no rows. The rules become one expression, which suits hundreds of them and not millions.
+    and no pages give no rows.
+
+    A sequence of rules becomes one expression, which suits hundreds. A list of any size may be given as a table with
+    the fields of :class:`Rule`; its rows with a null there or with another verdict are ignored.
     """
-    if order < 0 or calibration_folds < 2 or any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError("Needs order >= 0, calibration_folds >= 2, and rules that allow or block.")
+    if order < 0 or calibration_folds < 2:
+        raise ValueError("Needs order >= 0 and calibration_folds >= 2.")
     url = F.col("url").cast("string")
     rows = pages.select(
         F.struct(*map(column, pages.drop(*_ADDED).columns)).alias("row"),
         url_host(url).alias("host"),
         url_path(url).alias("path"),
         F.regexp_replace(lower_ascii(F.coalesce(url, F.lit(""))), "[0-9]", "0").alias("spelling"),
-    ).withColumn("match", _best_rule(rules))
+    )
+    rows = _join_rules(rows, rules) if isinstance(rules, DataFrame) else rows.withColumn("match", _best_rule(rules))
 
     tallies = (F.count_if(F.col("match.verdict") == verdict) for verdict in (ALLOW, BLOCK))
     spellings = cut_lineage(rows.groupBy("spelling").agg(*(n.alias(name) for n, name in zip(tallies, CLASSES))))
@@ -90,7 +98,33 @@ def judge_urls(
     )
 
 
+def _join_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """``rows`` with the ``match`` that :func:`_best_rule` would give, found by equality joins.
+
+    A path is cut at each length that the rules of its domains have. So a host with many URLs and many rules costs
+    no more per URL than its path has characters.
+    """
+    place = F.struct("host", "path")
+    usable = rules.select(*Rule._fields).dropna().where(F.col("verdict").isin(ALLOW, BLOCK))
+    strictest = F.max_by("verdict", F.col("verdict") == BLOCK).alias("verdict")
+    scopes = cut_lineage(usable.groupBy(place.alias("scope")).agg(strictest))
+    lengths = scopes.select("scope.host", F.length("scope.path").alias("length")).distinct()
+    most_labels = scopes.agg(F.max(F.size(F.split("scope.host", "[.]")))).first()[0] or 1
+
+    rows = rows.withColumn("place", place)
+    endings = F.expr(f"transform(sequence(1, {most_labels}), n -> substring_index(place.host, '.', -n))")
+    domains = rows.select("place").distinct().withColumn("host", F.explode(F.array_distinct(endings)))
+    cuts = lookup(domains, lengths, "host").where("length <= length(place.path)")
+    cuts = cuts.withColumn("path", F.left("place.path", "length"))
+    fitting = lookup(cuts.withColumn("scope", place), scopes, "scope").withColumn("name", F.concat("host", "path"))
+    best = F.max_by(F.struct("name", "verdict"), F.struct(F.length("name"), F.length("host")))
+    return lookup(rows, fitting.groupBy("place").agg(best.alias("match")), "place", "left")
+
+
 def _best_rule(rules: Sequence[Rule]) -> Column:
+    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
+        raise ValueError("A rule must allow or block.")
+
     def if_it_fits(rule: Rule) -> Column:
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
         return F.when(fits, F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from tablewright.sources.tables import local_table
 
 CORPUS = "doc_id bigint, text string"
+RULES = "verdict string, host string, path string"
 
 
 def prose(seed, n_words):

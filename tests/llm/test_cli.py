@@ -3,13 +3,15 @@
 import pytest
 
 from tablewright.llm.cli import COMMANDS, main
-from tablewright.llm.queries import TOKENIZER
+from tablewright.llm.queries import TOKENIZER, URL_RULES
 from tablewright.llm.tokenizing import tokenizer_file
+from tests.llm.support import RULES, corpus
 
 CALLS = {
     "format-chats": ("{}/conversations.parquet --train-on-turn-end", "loss_end"),
     "extract-text": ("{}/pages.parquet", "text"),
     "filter-urls": ("{}/pages.parquet --allow com,org --block net/en/", "html"),
+    "filter-urls-by-table": ("{}/pages.parquet {rules}", "rule"),
     "filter-quality": ("{0}/documents.parquet {0}/labels.parquet", "lang"),
     "dedup-near": ("{}/documents.parquet --max-distance 1", "lang"),
     "dedup-substrings": ("{}/documents.parquet", "removed"),
@@ -20,8 +22,16 @@ CALLS = {
 }
 
 
+@pytest.fixture(scope="module")
+def rules(spark, tmp_path_factory):
+    location = f"{tmp_path_factory.mktemp('urls')}/rules"
+    corpus(spark, URL_RULES, RULES).write.parquet(location)
+    return location
+
+
 @pytest.mark.parametrize("name", [command.__name__.replace("_", "-") for command in COMMANDS])
-def test_a_command_writes_its_table(spark, small_tables, tmp_path, name):
+def test_a_command_writes_its_table(spark, small_tables, rules, tmp_path, name):
     arguments, column = CALLS[name]
-    main([name, *arguments.format(small_tables, tokenizer_file(TOKENIZER)).split(), "--output", f"{tmp_path}/out"])
+    arguments = arguments.format(small_tables, tokenizer_file(TOKENIZER), rules=rules)
+    main([name, *arguments.split(), "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").dropna(subset=column).count() > 0

@@ -3,13 +3,14 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
 from tablewright.llm.queries import URL_RULES, url_verdicts
 from tablewright.llm.url_model import ALPHABET_SIZE, calibrate, likelihood_ratios
 from tablewright.llm.urls import ALLOW, BLOCK, Rule, judge_urls
-from tests.llm.support import corpus, prose, stored
+from tests.llm.support import RULES, corpus, prose, stored
 from tests.support import assert_same_rows, plan_of
 
 TALLIES = "accepted bigint, rejected bigint"
@@ -52,6 +53,29 @@ def test_ratios_match_witten_bell_worked_out_by_hand(spark, no_broadcast):
     assert dict(ratios.collect()) == pytest.approx(expected, abs=1e-10)
 
 
+def test_a_table_of_rules_judges_as_the_same_rules_in_a_list_do(spark):
+    rules = [*URL_RULES, Rule(ALLOW, "net", "/es/"), Rule(ALLOW, "a.net", "/f"), Rule(BLOCK, "é.org", "")]
+    unusable = [("maybe", "org", "/"), (None, "org", "/"), (BLOCK, None, "/"), (BLOCK, "org", None)]
+    hosts = ["com", ".com", "xcom", "WWW.example.com", "a." * 2000 + "example.com", "a.net", "ba.net", "é.org", ""]
+    urls = [f"https://{host}{path}" for host, path in product(hosts, ["", "/", "/en", "/en/😀", "/es/?q", "/fr/x"])]
+    pages = corpus(spark, [(url, 1) for url in [*urls, *urls, None, "org"]], "url string, place int")
+    by_table = judge_urls(pages, corpus(spark, [*rules, *rules, *unusable], RULES))
+    assert_same_rows(by_table.collect(), judge_urls(pages, rules).collect())
+
+
+def test_many_rules_on_one_crowded_host(spark):
+    # Rule by rule, this would be 200 million comparisons.
+    rules = [Rule((ALLOW, BLOCK)[n % 2], "site.example", f"/{n}/") for n in range(10_000)]
+    pages = corpus(spark, [(n, f"https://www.site.example/{n}/page") for n in range(20_000)], "n int, url string")
+    judged = judge_urls(pages, corpus(spark, rules, RULES)).where("rule IS NOT NULL").select("n", "rule", "verdict")
+    assert sorted(map(tuple, judged.collect())) == [(n, rule.name, rule.verdict) for n, rule in enumerate(rules)]
+
+
+def test_an_empty_table_of_rules_allows_everything(spark):
+    judged = judge_urls(corpus(spark, [("https://site.example/",)], "url string"), corpus(spark, [], RULES))
+    assert_same_rows(judged.select("rule", "p_allow", "verdict").collect(), [(None, None, ALLOW)])
+
+
 def test_calibration_recovers_a_known_curve(spark):
     shares = {step / 10: 1 / (1 + math.exp(-(4 * step / 10 - 1))) for step in range(-10, 11)}
     rows = [(ratio, round(1e5 * share), round(1e5 * (1 - share))) for ratio, share in shares.items()]
