@@ -28,7 +28,7 @@ from tablewright.llm.urls import url_host
 from tablewright.operators.joins import lookup
 
 _BLOCKS = """array<struct<text: string, region: tinyint, container: int, path: bigint, depth: int,
-    is_heading: boolean, is_links: boolean>>"""
+    heading: tinyint, is_links: boolean>>"""
 
 _BYTES_AT_ONCE = 2 << 20
 
@@ -96,6 +96,9 @@ def _article(blocks: Sequence[TextBlock], repeated: Sequence[bool], template: Se
     if region == FURNITURE:
         return []
     eligible = [place for place, block in enumerate(blocks) if block.region == region]
+    titled = {blocks[place].container for place in eligible if blocks[place].heading == 1}
+    if region == ARTICLE and len(titled) == 1:
+        eligible = [place for place in eligible if blocks[place].container in titled]
     prose = [place for place in eligible if region == ARTICLE or not blocks[place].is_links]
     unique = [place for place in prose if not repeated[place]]
 
@@ -123,7 +126,8 @@ def _article(blocks: Sequence[TextBlock], repeated: Sequence[bool], template: Se
     lead, is_unique = blocks[own[0]], set(unique).__contains__
 
     def goes_on(place: int) -> bool:
-        return is_unique(place) and (blocks[place].depth <= lead.depth or blocks[place].is_heading and place < own[0])
+        is_title = blocks[place].heading > 0 and place < own[0]
+        return is_unique(place) and (blocks[place].depth <= lead.depth or is_title)
 
     others = [place for place in unique if region == MAIN or blocks[place].path == lead.path]
     before, after = takewhile(goes_on, range(own[0] - 1, -1, -1)), takewhile(goes_on, range(own[-1] + 1, len(blocks)))
@@ -133,7 +137,8 @@ def _article(blocks: Sequence[TextBlock], repeated: Sequence[bool], template: Se
 def _main_region(blocks: Sequence[TextBlock], repeated: Sequence[bool]) -> int:
     """The most telling region that a page has.
 
-    Several articles that are each shorter than some unique body outside them are teasers or comments, and do not count.
+    Articles that are each shorter than some unique body outside them do not count if there are several, or if they
+    hold nothing but links: they are teasers or comments.
     """
     articles, bodies = Counter(), Counter()
     for block, is_repeated in zip(blocks, repeated):
@@ -142,8 +147,9 @@ def _main_region(blocks: Sequence[TextBlock], repeated: Sequence[bool]) -> int:
         elif block.region != FURNITURE and not (is_repeated or block.is_links):
             bodies[block.container] += len(block.text)
     regions = {block.region for block in blocks}
-    if len(articles) > 1 and max(articles.values()) < max(bodies.values(), default=0):
-        regions.remove(ARTICLE)
+    are_listed = len(articles) > 1 or all(block.is_links for block in blocks if block.region == ARTICLE)
+    if are_listed and max(articles.values(), default=0) < max(bodies.values(), default=0):
+        regions.discard(ARTICLE)
     return max(regions, default=FURNITURE)
 
 

@@ -16,17 +16,20 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article center div main section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Elements, roles and words in classes or ids that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments "
+    "consent cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies share sidebar sidenav social sponsor sponsored subscribe topbar topnav "
+    "widget".split()
 )
+# Ids that pages without a main element give to their content.
+_CONTENT_IDS = frozenset("content main main-content maincontent".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -43,18 +46,22 @@ _DESCRIPTIVE_CLASS = re.compile(
     r"|(?:ads?|comments)[-_]+(?:closed|disabled|enabled|free|open)(?![a-z]))"
 )
 _NAME_WORD = re.compile("[a-z]+")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class TextBlock(NamedTuple):
-    """Text between two block-level tags, with references decoded and white space made single."""
+    """Text between two block-level tags, with references decoded and white space made single.
+
+    ``heading`` is the level of a heading, and 0 for other text.
+    """
 
     text: str
     region: int
     container: int
     path: int
     depth: int
-    is_heading: bool
+    heading: int
     is_links: bool
 
 
@@ -73,10 +80,11 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[TextBlock]:
     """The blocks of a whole page in order, without scripts, styles, comments and markup.
 
-    If all of them seem to be furniture, some wrapper has a misleading name, and an article counts wherever it lies.
+    If all seem to be furniture or links, some wrapper has a misleading name, and an article counts wherever it lies.
     """
     blocks = _read(html, _Page(trusted=(MAIN,)))
-    return blocks if any(block.region != FURNITURE for block in blocks) else _read(html, _Page(trusted=(MAIN, ARTICLE)))
+    has_content = any(block.region != FURNITURE and not block.is_links for block in blocks)
+    return blocks if has_content else _read(html, _Page(trusted=(MAIN, ARTICLE)))
 
 
 def _read(html: str, page: "_Page") -> list[TextBlock]:
@@ -103,6 +111,7 @@ class _Page:
         self._stack = [_Element("")]
         self._n_open = Counter()
         self._n_containers = 0
+        self._begun_articles: set[int] = set()
         self._pieces: list[str] = []
         self._link_length = 0
 
@@ -150,18 +159,21 @@ class _Page:
             element = self._stack[-1]
             # Bare text makes its container a paragraph of the next one out.
             home = self._stack[-2] if element.tag in _CONTAINERS and element.region != ARTICLE else element
-            is_heading, is_links = element.tag in _HEADINGS, 2 * self._link_length > len(text)
-            block = TextBlock(text, element.region, home.container, home.path, home.depth, is_heading, is_links)
+            heading, is_links = _HEADINGS.get(element.tag, 0), 2 * self._link_length > len(text)
+            block = TextBlock(text, element.region, home.container, home.path, home.depth, heading, is_links)
             self.blocks.append(block)
+            if block.region == ARTICLE:
+                self._begun_articles.add(block.container)
         self._pieces, self._link_length = [], 0
 
     def _child(self, tag: str, declared: int | None, attributes: str) -> _Element:
         _, region, container, path, depth, veiled = parent = self._stack[-1]
-        if veiled is not None and (declared in (MAIN, ARTICLE) or tag in _HEADINGS and veiled > UNMARKED):
+        if veiled is not None and (declared not in (None, FURNITURE) or tag in _HEADINGS and veiled > UNMARKED):
             region, veiled = veiled, None
         elif declared in self._trusted and region == FURNITURE and self._n_open["article"] == 0:
             region = UNMARKED
-        if declared == FURNITURE or tag == "article" and region == ARTICLE:
+        # An article inside another is a comment on it, unless the outer one has no text yet and only wraps it.
+        if declared == FURNITURE or tag == "article" and region == ARTICLE and container in self._begun_articles:
             can_wrap = tag == "header" or tag == "form" and region == UNMARKED
             region, veiled = FURNITURE, region if can_wrap and region != FURNITURE else None
         elif declared is not None and region != FURNITURE:
@@ -177,15 +189,19 @@ def _declared_region(tag: str, attributes: str) -> int | None:
     if tag in _FURNITURE_TAGS:
         return FURNITURE
     if attributes and tag not in ("html", "body", "main"):
-        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+        lowered = attributes if attributes.islower() else _CAMEL_HUMP.sub("-", attributes).lower()
+        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(lowered)}
         # The id of a heading is usually made from its words.
         names = values.get("class", "") + " " + ("" if tag in _HEADINGS else values.get("id", ""))
         if (
             "hidden" in values
+            or values.get("aria-hidden") == "true"
             or values.get("role") in _FURNITURE_ROLES
             or _INVISIBLE.search(values.get("style", ""))
             or not _FURNITURE_WORDS.isdisjoint(_NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)))
         ):
             return FURNITURE
         tag = values.get("role", tag)
+        if tag == "div" and values.get("id") in _CONTENT_IDS:
+            return UNMARKED
     return ARTICLE if tag == "article" else MAIN if tag == "main" else None

@@ -91,6 +91,26 @@ def test_furniture_goes_even_if_it_never_repeats(spark):
     assert extracted(spark, pages) == {n: " ".join(paragraphs(n)) for n in range(len(layouts))}
 
 
+def test_misleading_markup(spark):
+    body = "<h1>{0}</h1><p>{1}<p>{2}"
+    layouts = [
+        "<article>BODY</article><section><h3>Comments</h3><article><p>{long}</article></section>",
+        "<div class=siteHeader>{x}</div><div>BODY<div class=adSlot>{x}</div></div><div id=commentList><p>{long}</div>",
+        "<div>BODY<ins class=adsbygoogle>{x}</ins></div><div id=disqus_thread><p>{long}</div>",
+        "<article class=page><article class=post>BODY</article><article>{long}</article></article><div>{x}</div>",
+        "<main>BODY</main><div><article><a href=x>{x}</a></article></div>",
+        "<article>BODY<div aria-hidden=true>{x}</div></article>",
+        "<a href=#top>Skip</a><div class='layout sidebar-left'><article>BODY</article></div>",
+        "<form><div>{x}</div><div id=content>BODY<form>{x}</form></div></form>",
+        "<table><tr><td><a href=a>{x}</a><br><a href=b>{x}</a></td><td>BODY</td></tr></table>",
+        "<div class=nav>{x}</div><div class=story>{0}<br><br>{1}<br><br>{2}</div><div class=footer>{x}</div>",
+    ]
+    others = {"x": prose("short", 9), "long": prose("long", 200)}
+    sources = [layout.replace("BODY", body).format(*paragraphs(n), **others) for n, layout in enumerate(layouts)]
+    pages = [(n, f"https://{n}.example/", source) for n, source in enumerate(sources)]
+    assert extracted(spark, pages) == {n: " ".join(paragraphs(n)) for n in range(len(layouts))}
+
+
 def test_odd_pages_and_clashing_columns(spark):
     long = prose("long", 100_000)
     cases = [(1, None, None, ""), (2, "x", "", ""), (3, "a://b", "<nav>menu</nav>", ""), (None, None, "plain", "plain")]
