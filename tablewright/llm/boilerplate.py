@@ -18,18 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from tablewright.llm.arrays import portions
-from tablewright.llm.host_repeats import HOST, HostShard, Repeats, frequent_substrings, with_findings
+from tablewright.llm.host_repeats import HOST, HostShard, Repeats, compressed, frequent_substrings, with_findings
 from tablewright.llm.markup import ARTICLE, FURNITURE, MAIN, TextBlock, text_blocks
 from tablewright.llm.urls import url_host
 from tablewright.operators.joins import lookup
 
-_BLOCKS = """array<struct<text: string, region: tinyint, container: int, path: bigint, depth: int,
-    heading: tinyint, is_links: boolean>>"""
-
 _BYTES_AT_ONCE = 2 << 20
 
 # The template of a host never takes more than this share of a body; if it seems to, the pages are near copies.
@@ -62,25 +58,22 @@ def extract_main_text(
         "html",
     )
 
-    blocks_type = DataType.fromDDL(_BLOCKS)
-    arrow_type = to_arrow_type(blocks_type)
-
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in portions(pc.binary_length(batch["html"]).to_numpy(), _BYTES_AT_ONCE):
                 sources = (_ENDLESS_REFERENCE.sub("\ufffd", source) for source in batch["html"][some].to_pylist())
-                blocks = pa.array([text_blocks(source) for source in sources], arrow_type)
+                blocks = pa.array([compressed(text_blocks(source)) for source in sources], pa.binary())
                 yield batch[some].drop_columns("html").append_column("blocks", blocks)
 
     # Pages are parsed where they are read, so only their text is shuffled. Every pass rereads that one shuffle.
-    parsed = rows.mapInArrow(parse, StructType(rows.schema.fields[:-1]).add("blocks", blocks_type))
+    parsed = rows.mapInArrow(parse, StructType(rows.schema.fields[:-1]).add("blocks", "binary"))
     schema = StructType(rows.schema.fields[2:4]).add("text", "string").add("n_repeated_blocks", "long")
     return with_findings(parsed, frequent_substrings(parsed, repeats), partial(_extract, repeats), schema)
 
 
-def _extract(repeats: Repeats, rows: pa.Table, frequent: pa.StructArray) -> pa.Table:
+def _extract(repeats: Repeats, rows: pa.Table, frequent: pa.Table) -> pa.Table:
     shard = HostShard(rows, repeats)
-    blocks = list(map(TextBlock, *(field.to_numpy(zero_copy_only=False).tolist() for field in shard.blocks.flatten())))
+    blocks = shard.blocks
     repeated, template = shard.covered_blocks(frequent)
     texts, n_removed = [], []
     for start, end in pairwise(shard.first_blocks.tolist()):

@@ -1,11 +1,14 @@
 """Which substrings repeat across the pages of a host, counted over all its pages however large it is.
 
-A large host is split into shards. Each concatenates the token streams of its pages and finds its own repeats with
-a suffix array. Whatever is frequent in the host is frequent in some shard, so these candidates are complete, and a
-second pass counts them in every shard (Savasere and others, 1995). Between shards a substring goes by its hash.
+A large host is split into shards. Each concatenates the token streams of its pages and counts the pages of every
+substring with a suffix array. The counts are added up in buckets, of which a host has as many as shards, and each
+shard is answered for its own substrings only. Between shards a substring goes by its hash. Most are on a single
+page, and a first pass (:mod:`~tablewright.llm.shared_slots`) proves that of nearly all such, so they need not travel.
 """
 
-from collections.abc import Callable
+import pickle
+import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,19 +16,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from tablewright.llm.arrays import MIXERS, offsets_of, runs, unroll
 from tablewright.llm.difference_cover import first_occurrences
-from tablewright.llm.markup import FURNITURE
+from tablewright.llm.markup import FURNITURE, TextBlock
+from tablewright.llm.shared_slots import SLOT_BITS, SLOTS, filled_slots, read_slots, shared_slots, slots_of
+from tablewright.llm.varints import read_numbers, read_sorted, write_numbers, write_sorted
 
 # A host of one shard need not state its number of pages.
 HOST = "struct<name: string, n_pages: bigint, n_shards: bigint>"
 
-_SHARDS_PER_TASK = 1000
-_COUNTS = f"host {HOST}, name bigint, n bigint, bar bigint"
+# Substrings are too many for a row each: those of one shard and one bucket travel together.
+# ``places`` says where they are among the names of their shard, so an answer need not name them again.
+_COUNTS = f"host {HOST}, shard bigint, bucket bigint, places binary, counts binary"
+_REPORTS = f"{_COUNTS}, names array<bigint>"
+_SLOTS = f"host {HOST}, {SLOTS}"
 
 
 @dataclass(frozen=True)
@@ -33,19 +40,18 @@ class Repeats:
     """What counts as boilerplate.
 
     A block is repeated if ``covered_share`` of its words lie in substrings of ``min_tokens`` or more that occur on
-    ``min_pages`` of the host's pages, and on ``min_share`` of them. Tokens are words and the starts of blocks. In the
-    body of an article the bar is ``template_pages`` and ``template_share``. A page's own copies do not count.
+    ``min_pages`` of the host's pages, however many it has. In the body of an article the bar is ``template_pages``
+    and ``template_share`` of them. A page's own copies do not count.
     """
 
     min_tokens: int = 6
     covered_share: float = 0.8
     min_pages: int = 2
-    min_share: float = 0.02
     template_pages: int = 4
     template_share: float = 0.9
 
     def __post_init__(self):
-        if self.min_tokens < 2 or self.template_pages < self.min_pages or self.template_share < self.min_share:
+        if self.min_tokens < 2 or self.template_pages < self.min_pages:
             raise ValueError("A repeat needs two tokens or more, and the bar of the template cannot be the lower one.")
 
 
@@ -53,10 +59,12 @@ class HostShard:
     """The token streams of some pages of one host, end to end. A *window* is ``min_tokens`` tokens of one page."""
 
     def __init__(self, rows: pa.Table, repeats: Repeats):
-        self.host, self.repeats, pages = rows["host"][0], repeats, rows["blocks"].combine_chunks()
-        self.n_host_pages = self.host["n_pages"].as_py() or len(pages)
-        self.blocks, self.first_blocks = pages.flatten(), offsets_of(pages.value_lengths().to_numpy())
-        words = pc.split_pattern(self.blocks.field("text"), " ")
+        pages = [list(zip(*pickle.loads(zlib.decompress(page)))) for page in rows["blocks"].to_pylist()]
+        self.host, self.number, self.repeats = rows["host"][0], rows["shard"][0].as_py(), repeats
+        self.n_host_pages, self.n_shards = self.host["n_pages"].as_py() or len(pages), self.host["n_shards"].as_py()
+        self.blocks = [TextBlock._make(block) for page in pages for block in page]
+        self.first_blocks = offsets_of([len(page) for page in pages])
+        words = pc.split_pattern(pa.array([block.text for block in self.blocks], pa.string()), " ")
         coded, self.n_words = words.flatten().dictionary_encode(), words.value_lengths().to_numpy()
         self.tokens = np.insert(coded.indices.to_numpy() + 1, offsets_of(self.n_words)[:-1], 0)
         self.block_starts = offsets_of(self.n_words + 1)
@@ -70,38 +78,38 @@ class HostShard:
         names = np.zeros(len(self.windows), np.uint64)
         for skip in range(repeats.min_tokens):
             names = names * MIXERS[0] + hashes[skip:][self.windows]
-        self.window_names = names.view(np.int64)
 
         # The whole content of a page is counted like one more substring, which tells how many copies it has.
-        is_content = np.repeat(self.blocks.field("region").to_numpy() != FURNITURE, self.n_words + 1)
+        is_content = np.repeat(np.array([block.region != FURNITURE for block in self.blocks], bool), self.n_words + 1)
         contents = (hashes[start:end][is_content[start:end]] for start, end in pairwise(self.page_starts))
         self.page_names = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+        self.names = np.concatenate((names.view(np.int64), self.page_names))
 
-    def candidates(self) -> pa.Table:
-        """What repeats here, with its pages beyond those that a silent shard may have, and the bar for their sum."""
-        bar, n_shards = self._bar(), self.host["n_shards"].as_py()
-        unreported = 3 * bar // (4 * n_shards)
+    def slots(self) -> pa.Table:
+        """The slots that these pages fill, if the host has other shards to compare them with."""
+        names = self.names if self.n_shards > 1 else self.names[:0]
+        return _of_host(self.host, filled_slots(self.number, slots_of(names, self.n_shards)))
+
+    def report(self, shared: pa.Table) -> pa.Table:
+        """What repeats here or lies in a ``shared`` slot, with its number of pages here, addressed to its bucket."""
         first = first_occurrences(self.tokens, self.page_starts, self.repeats.min_tokens)[self.windows]
         n_pages = self._n_pages(first, self.window_pages, len(self.tokens))[self.windows]
-        contents, n_copies = np.unique(self.page_names, return_counts=True)
-        names, counts = np.concatenate((self.window_names, contents)), np.concatenate((n_pages, n_copies))
-        return self._table(names, counts - unreported, bar - n_shards * unreported)
-
-    def count(self, candidates: pa.StructArray) -> pa.Table:
-        """On how many of these pages each candidate occurs."""
-        names = candidates.field("name").to_numpy()
-        places = _places(names, np.concatenate((self.window_names, self.page_names)))
-        pages = np.concatenate((self.window_pages, np.arange(len(self.page_names))))
-        known = places < len(names)
-        return self._table(names, self._n_pages(places[known], pages[known], len(names)), self._bar())
-
-    def covered_blocks(self, frequent: pa.StructArray) -> tuple[list[bool], list[bool]]:
+        _, originals, content = np.unique(self.page_names, return_index=True, return_inverse=True)
+        counts = np.concatenate((n_pages, np.bincount(originals[content], minlength=len(content))))
+        slots, known = slots_of(self.names, self.n_shards), np.sort(read_slots(shared)[1])
+        wanted = np.flatnonzero(counts >= np.where(_places(known, slots) < len(known), 1, self.repeats.min_pages))
+        shards, buckets = np.full(len(wanted), self.number), slots[wanted] >> SLOT_BITS
+        return _of_host(self.host, _pack(shards, buckets, wanted, counts[wanted], self.names[wanted]))
+
+    def covered_blocks(self, frequent: pa.Table) -> tuple[list[bool], list[bool]]:
         """For each block: whether the host's ``frequent`` substrings cover it, and whether its template does."""
-        names, counts, repeats = frequent.field("name").to_numpy(), np.append(frequent.field("n"), 1), self.repeats
-        own_copies = counts[_places(names, self.page_names)][self.window_pages] - 1
-        n_pages = counts[_places(names, self.window_names)] - own_copies
+        _, places, totals = _unpack(frequent)
+        order, repeats = np.argsort(self.names[places]), self.repeats
+        counts = np.append(totals[order], 1)[_places(self.names[places[order]], self.names)]
+        own_copies = counts[len(self.windows) :][self.window_pages] - 1
+        n_pages = counts[: len(self.windows)] - own_copies
 
-        def covered(min_pages: int, share: float) -> list[bool]:
+        def covered(min_pages: int, share: float = 0) -> list[bool]:
             starts = self.windows[n_pages >= np.maximum(min_pages, share * (self.n_host_pages - own_copies))]
             is_covered = np.zeros(len(self.tokens), bool)
             for skip in range(repeats.min_tokens):
@@ -109,54 +117,73 @@ class HostShard:
             n_covered = np.diff(offsets_of(is_covered & (self.tokens > 0))[self.block_starts])
             return (n_covered >= repeats.covered_share * self.n_words).tolist()
 
-        return covered(repeats.min_pages, repeats.min_share), covered(repeats.template_pages, repeats.template_share)
-
-    def _bar(self) -> int:
-        return int(max(self.repeats.min_pages, np.ceil(self.repeats.min_share * self.n_host_pages)))
+        return covered(repeats.min_pages), covered(repeats.template_pages, repeats.template_share)
 
     def _n_pages(self, numbers: np.ndarray, pages: np.ndarray, size: int) -> np.ndarray:
         """For each number below ``size``, the different pages beside it."""
         sightings = np.sort(numbers * len(self.page_names) + pages)
         return np.bincount(sightings[runs(sightings)[0]] // len(self.page_names), minlength=size)
 
-    def _table(self, names: np.ndarray, counts: np.ndarray, bar: int) -> pa.Table:
-        names, counts = names[counts > 0], counts[counts > 0]
-        host, bars = pa.repeat(self.host, len(names)), np.full(len(names), bar)
-        return pa.table({"host": host, "name": names, "n": counts, "bar": bars})
+
+def compressed(blocks: Sequence[TextBlock]) -> bytes:
+    """The blocks of a page as they travel to its shard, in less room than a shuffle's own compression leaves."""
+    return zlib.compress(pickle.dumps(list(zip(*blocks))))
 
 
 def frequent_substrings(pages: DataFrame, repeats: Repeats) -> DataFrame:
-    """``host``, ``name`` and the exact number of pages ``n`` of everything that reaches the lower bar in its host.
+    """For each shard, the ``names`` of its substrings that are on ``min_pages`` of its host, and their ``counts``.
 
-    ``pages`` has ``host`` (a :data:`HOST`), ``shard`` and ``blocks``.
+    ``pages`` has ``host`` (a :data:`HOST`), ``shard`` and ``blocks`` (:func:`compressed`).
     """
-
-    def reaching_the_bar(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("host", "name", "bar").agg(F.sum("n").alias("n")).where("n >= bar")
-
-    found = pages.groupBy("host", "shard").applyInArrow(lambda rows: HostShard(rows, repeats).candidates(), _COUNTS)
-    candidates = reaching_the_bar(found)
-    counted = with_findings(pages, candidates, lambda rows, own: HostShard(rows, repeats).count(own), _COUNTS)
-    return reaching_the_bar(counted)
+    filled = pages.groupBy("host", "shard").applyInArrow(lambda rows: HostShard(rows, repeats).slots(), _SLOTS)
+    shared = filled.groupBy("host", "bucket").applyInArrow(
+        lambda rows: _of_host(rows["host"][0], shared_slots(rows)), _SLOTS
+    )
+    reports = with_findings(pages, shared, lambda rows, own: HostShard(rows, repeats).report(own), _REPORTS)
+    return reports.groupBy("host", "bucket").applyInArrow(lambda rows: _answer(rows, repeats.min_pages), _COUNTS)
 
 
 def with_findings(
-    pages: DataFrame,
-    findings: DataFrame,
-    work: Callable[[pa.Table, pa.StructArray], pa.Table],
-    schema: StructType | str,
+    pages: DataFrame, findings: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    """The rows that ``work`` makes of each shard's pages and its host's findings, as (name, n) sorted by name.
-
-    A finding is on a fixed share of the pages, so a host has no more of them than a few hundred pages have tokens.
-    """
-    lists = findings.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("name", "n"))).alias("findings"))
-    spread = lists.selectExpr("*", f"explode(sequence(0, host.n_shards - 1, {_SHARDS_PER_TASK})) AS first")
-    copies = spread.repartition("host", "first").selectExpr(
-        "host", f"explode(sequence(first, least(first + {_SHARDS_PER_TASK}, host.n_shards) - 1)) AS shard", "findings"
-    )
-    paired = pages.groupBy("host", "shard").cogroup(copies.groupBy("host", "shard"))
-    return paired.applyInArrow(lambda rows, own: work(rows, own["findings"].combine_chunks().flatten()), schema)
+    """The rows that ``work`` makes of each shard's pages and its own findings, which do not grow with its host."""
+    paired = pages.groupBy("host", "shard").cogroup(findings.groupBy("host", "shard"))
+    return paired.applyInArrow(lambda rows, own: work(rows, own), schema)
+
+
+def _answer(reports: pa.Table, min_pages: int) -> pa.Table:
+    """The sums in one bucket that reach ``min_pages``, addressed to the shards that reported them."""
+    shards, places, counts = _unpack(reports)
+    names = reports["names"].combine_chunks().flatten().to_numpy()
+    order = np.argsort(names)
+    heads, n_shards = runs(names[order])
+    totals = np.repeat(np.add.reduceat(counts[order], heads), n_shards)
+    frequent = order[totals >= min_pages]
+    buckets = np.full(len(frequent), reports["bucket"][0].as_py())
+    sums = _pack(shards[frequent], buckets, places[frequent], totals[totals >= min_pages])
+    return _of_host(reports["host"][0], sums)
+
+
+def _of_host(host: pa.Scalar, rows: pa.Table) -> pa.Table:
+    return rows.add_column(0, "host", pa.repeat(host, len(rows)))
+
+
+def _pack(
+    shards: np.ndarray, buckets: np.ndarray, places: np.ndarray, counts: np.ndarray, names: np.ndarray | None = None
+) -> pa.Table:
+    addresses = shards << 32 | buckets
+    order = np.lexsort((places, addresses))
+    heads, lengths = runs(addresses[order])
+    columns = {"shard": shards[order[heads]], "bucket": buckets[order[heads]]}
+    columns |= {"places": write_sorted(places[order], heads), "counts": write_numbers(counts[order], heads)}
+    if names is not None:
+        columns["names"] = pa.ListArray.from_arrays(offsets_of(lengths), names[order])
+    return pa.table(columns)
+
+
+def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    places, lengths = read_sorted(rows["places"])
+    return np.repeat(rows["shard"].to_numpy(), lengths), places, read_numbers(rows["counts"])[0]
 
 
 def _places(known: np.ndarray, names: np.ndarray) -> np.ndarray:

@@ -56,13 +56,19 @@ def test_repeats_alone_find_the_template_of_each_host(spark, sharding):
 
 @pytest.mark.parametrize("shard_pages", [1000, 120, 25])
 def test_repeats_are_counted_over_the_whole_host(spark, shard_pages):
-    # Of 500 pages, ten reach the bar of one in fifty and nine do not.
-    endings = [prose("advert", 12)] * 10 + [prose("quotation", 12)] * 9 + [""] * 481
+    # Two pages of 500 make a repeat, in whichever shards they lie; only the ending of a single page stays.
+    endings = [prose(f"ending {n_pages}", 12) for n_pages in (1, 2, 3, 9, 10) for _ in range(n_pages)] + [""] * 475
     pages = [(n, "https://site.example/", bare_page("site", [*paragraphs(n), end])) for n, end in enumerate(endings)]
-    expected = {n: " ".join(paragraphs(n) + [end] * (10 <= n < 19)) for n, end in enumerate(endings)}
+    expected = {n: " ".join(paragraphs(n) + [end] * (n == 0)) for n, end in enumerate(endings)}
     assert extracted(spark, pages, shard_pages=shard_pages) == expected
 
 
+def test_a_large_host_loses_the_footers_of_its_smallest_sections(spark):
+    sources = [bare_page("site", [*paragraphs(n), prose(f"section {n // 2}", 12)]) for n in range(1200)]
+    pages = [(n, f"https://site.example/{n}", source) for n, source in enumerate(sources)]
+    assert extracted(spark, pages) == {n: " ".join(paragraphs(n)) for n in range(1200)}
+
+
 def test_copies_and_quotations_keep_their_text(spark):
     articles = [paragraphs(n) for n in range(8)] + [paragraphs(0)] * 20
     articles += [[paragraphs(20)[0], paragraphs(1)[1], paragraphs(20)[2]]]
