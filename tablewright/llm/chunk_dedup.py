@@ -2,8 +2,10 @@
 
 A gear rolling hash cuts each text where its last few bytes say so, whatever their position. An insertion therefore
 changes only the chunks around it, and the rest of a copied passage is recognised by the digests of its chunks.
+The two ends of a passage lie in chunks that differ, and are found by comparing bytes with the earlier document.
 """
 
+import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,15 +14,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tablewright.llm.arrays import excerpts, join_spans, mix, piece_at, split_spans
+from tablewright.llm.arrays import excerpts, join_spans, mix, piece_at, runs, split_spans
 from tablewright.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus, Spans
 
 # The hash has 16 bits and moves one bit per byte, so it depends on the last 16 bytes.
 GEAR_BITS = 16
 GEAR = mix(np.arange(1, 257)).astype(np.uint16)
 
+_TO_LAST_SPACE = re.compile(rb".*\s", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -38,12 +42,16 @@ class Chunking:
         if not (0 < self.mask_bits < GEAR_BITS and 4 <= self.min_bytes <= self.max_bytes):
             raise ValueError(f"Chunking needs 0 < mask_bits < {GEAR_BITS} and 4 <= min_bytes <= max_bytes.")
 
-    def chunks(self, block: Block) -> Spans:
-        """The start and end of every chunk of the block's documents."""
+    def cuts(self, block: Block) -> np.ndarray:
+        """The edges of the block's documents and the cuts that their content defines, in order."""
         marks = np.flatnonzero(gear_hashes(block.data) >> (GEAR_BITS - self.mask_bits) == 0)
         marks = marks[marks - block.offsets[piece_at(block.offsets, marks)] >= max(GEAR_BITS, self.min_bytes) - 1]
         marks = marks[np.diff(marks, prepend=-self.min_bytes) >= self.min_bytes]
-        edges = np.sort(np.concatenate((block.offsets, marks + 1)))
+        return np.sort(np.concatenate((block.offsets, marks + 1)))
+
+    def chunks(self, block: Block) -> Spans:
+        """The start and end of every chunk of the block's documents."""
+        edges = self.cuts(block)
         starts, _, _ = split_spans(edges[:-1], edges[1:], self.max_bytes)
         edges = np.sort(np.concatenate((block.offsets, block.between_characters(starts, 1))))
         filled = edges[:-1] < edges[1:]
@@ -61,47 +69,134 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def remove_repeated_chunks(
     documents: DataFrame,
-    min_run_bytes: int = 100,
+    min_run_bytes: int = 50,
     chunking: Chunking = Chunking(),
     spans_column: str | None = "removed",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Cut out the chunks whose 128-bit digest also occurs in a document with a smaller ``doc_id``.
 
-    Only runs of such chunks that reach ``min_run_bytes`` go, so that common phrases stay. Returns every row with all
-    its columns and ``text`` shortened. ``spans_column`` lists the (start, end) runs of bytes removed, in place of
-    any column of that name.
+    Each run of chunks that one document had first is extended byte by byte against that document, short of a word
+    that they share only in part, and goes if it then reaches ``min_run_bytes``. Common phrases line up by chance, so
+    shorter runs that touch go if together they reach twice that, or cover a whole document however short.
+
+    Returns every row with all its columns and ``text`` shortened. ``spans_column`` lists the (start, end) runs of
+    bytes removed, in place of any column of that name.
 
     Null and empty texts stay as they are. Rows with the same id, repeated rows too, remove nothing from each other;
     a row without an id comes after all others. An empty corpus gives no rows. ``block_bytes`` bounds the memory of a
     task, apart from one longer text, and does not affect the result.
     """
     corpus = BlockedCorpus(documents, block_bytes)
-    digests = corpus.scan(partial(_distinct_digests, chunking), "block int, digest binary, doc_id bigint")
+    schema = "block int, digest binary, doc_id bigint, text_hash bigint"
+    digests = corpus.scan(partial(_distinct_digests, chunking), schema)
     # A digest has at most one row per block, however many documents share it.
-    owned = digests.withColumn("owner", F.min("doc_id").over(Window.partitionBy("digest")))
-    taken = owned.where(F.col("doc_id") > F.col("owner")).select("block", "digest")
-    return corpus.cut(taken, partial(_repeated_runs, chunking, min_run_bytes), spans_column)
+    so_far = Window.partitionBy("digest").orderBy("doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
+    owned = digests.withColumns({"owner": F.first("doc_id").over(so_far), "source": F.first("block").over(so_far)})
+    taken = owned.where("block != source").select("block", "digest", "owner", "source").repartition("block")
+
+    questions = corpus.revisit(taken, partial(_questions, chunking), "block int, digest binary, asker int")
+    schema = "block int, digest binary, before binary, after binary"
+    margins = corpus.revisit(questions, partial(_margins, chunking, min_run_bytes), schema)
+    answers = taken.unionByName(margins, allowMissingColumns=True)
+    return corpus.cut(answers, partial(_repeated_runs, chunking, min_run_bytes), spans_column)
+
+
+class _Chunks:
+    """The chunks of a block: their different ``digests``, which one each has, and the ``first`` chunk with each."""
+
+    def __init__(self, chunking: Chunking, block: Block):
+        self.block, (self.starts, self.ends) = block, chunking.chunks(block)
+        contents = excerpts(block.data, self.starts, self.ends)
+        coded = pa.array(map(xxh3_128_digest, contents), pa.binary()).dictionary_encode()
+        self.digests, self.codes = coded.dictionary, coded.indices.to_numpy()
+        self.documents = piece_at(block.offsets, self.starts)
+        self.ids = block.ids[self.documents]
+
+        # Among documents with the same id the hash of the text decides, so that their blocks do not.
+        texts = excerpts(block.data, block.offsets[:-1], block.offsets[1:])
+        self.text_hashes = np.fromiter(map(xxh3_64_intdigest, texts), np.uint64).view(np.int64)[self.documents]
+        order = np.lexsort((self.text_hashes, self.ids))
+        self.first = order[np.unique(self.codes[order], return_index=True)[1]]
+
+    def codes_of(self, rows: pa.Table) -> np.ndarray:
+        """Which of the digests each row has."""
+        return pc.index_in(rows["digest"], self.digests).to_numpy()
+
+    def repeated(self, taken: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first and last chunk of each run from one earlier document, and the block that had each digest first."""
+        owners, sources = self.ids[self.first], np.full(len(self.first), self.block.number)
+        codes = self.codes_of(taken)
+        owners[codes], sources[codes] = taken["owner"].to_numpy(), taken["source"].to_numpy()
+        owners = owners[self.codes]
+        heads = np.union1d(runs(owners)[0], runs(self.documents)[0])
+        tails = heads + np.diff(heads, append=len(owners)) - 1
+        is_repeated = owners[heads] < self.ids[heads]
+        return heads[is_repeated], tails[is_repeated], sources
 
 
-def _digests(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different digests of these chunks, the smallest id that has each, and which one each chunk has."""
-    coded = pa.array(map(xxh3_128_digest, excerpts(block.data, starts, ends)), pa.binary()).dictionary_encode()
-    codes, earliest = coded.indices.to_numpy(), np.full(len(coded.dictionary), block.ids[-1])
-    np.minimum.at(earliest, codes, block.id_at(starts))
-    return coded.dictionary, earliest, codes
+def _distinct_digests(chunking: Chunking, block: Block) -> pa.Table:
+    chunks = _Chunks(chunking, block)
+    earliest = {"doc_id": chunks.ids[chunks.first], "text_hash": chunks.text_hashes[chunks.first]}
+    return pa.table({"block": np.full(len(chunks.first), block.number), "digest": chunks.digests} | earliest)
 
 
-def _distinct_digests(chunking: Chunking, block: Block) -> pa.Table:
-    digests, earliest, _ = _digests(block, *chunking.chunks(block))
-    return pa.table({"block": np.full(len(digests), block.number), "digest": digests, "doc_id": earliest})
-
-
-def _repeated_runs(chunking: Chunking, min_run_bytes: int, block: Block, taken: pa.Table) -> Spans:
-    starts, ends = chunking.chunks(block)
-    digests, earliest, codes = _digests(block, starts, ends)
-    is_taken = pc.is_in(digests, taken["digest"].combine_chunks()).to_numpy(zero_copy_only=False)
-    repeated = is_taken[codes] | (earliest[codes] < block.id_at(starts))
-    starts, ends, _ = join_spans(starts[repeated], ends[repeated], piece_at(block.offsets, starts[repeated]))
-    long_enough = ends - starts >= min_run_bytes
-    return starts[long_enough], ends[long_enough]
+def _questions(chunking: Chunking, block: Block, taken: pa.Table) -> pa.Table:
+    """Each different chunk that begins or ends a run, addressed to the block that had it first."""
+    chunks = _Chunks(chunking, block)
+    heads, tails, sources = chunks.repeated(taken)
+    codes = np.union1d(chunks.codes[heads], chunks.codes[tails])
+    asker = np.full(len(codes), block.number)
+    return pa.table({"block": sources[codes], "digest": chunks.digests.take(codes), "asker": asker})
+
+
+def _margins(chunking: Chunking, min_run_bytes: int, block: Block, questions: pa.Table) -> pa.Table:
+    """The text on both sides of each chunk asked for.
+
+    It reaches so far beyond the next cut that a match which went on would have whole chunks there, and so a run.
+    """
+    chunks, cuts = _Chunks(chunking, block), chunking.cuts(block)
+    asked, reach = chunks.first[chunks.codes_of(questions)], max(min_run_bytes, GEAR_BITS + chunking.min_bytes)
+    starts, ends, documents = chunks.starts[asked], chunks.ends[asked], chunks.documents[asked]
+    cuts = block.between_characters(cuts, 1)
+    lows = cuts.take(np.searchsorted(cuts, starts) - 1, mode="clip") - reach
+    highs = cuts.take(np.searchsorted(cuts, ends, "right"), mode="clip") + reach
+    before = excerpts(block.data, np.maximum(lows, block.offsets[documents]), starts)
+    after = excerpts(block.data, ends, np.minimum(highs, block.offsets[documents + 1]))
+    margins = {"before": pa.array(before, pa.binary()), "after": pa.array(after, pa.binary())}
+    return pa.table({"block": questions["asker"], "digest": questions["digest"]} | margins)
+
+
+def _repeated_runs(chunking: Chunking, min_run_bytes: int, block: Block, answers: pa.Table) -> Spans:
+    chunks, is_taken = _Chunks(chunking, block), answers["owner"].is_valid()
+    heads, tails, _ = chunks.repeated(answers.filter(is_taken))
+    starts, ends = _extended(chunks, heads, tails, answers.filter(pc.invert(is_taken)))
+    order = np.argsort(starts)
+    lows, highs, documents = join_spans(starts[order], ends[order], chunks.documents[heads[order]])
+    alone = ends - starts >= min_run_bytes
+    together = highs - lows >= np.minimum(2 * min_run_bytes, np.diff(block.offsets)[documents])
+    return np.concatenate((starts[alone], lows[together])), np.concatenate((ends[alone], highs[together]))
+
+
+def _extended(chunks: _Chunks, heads: np.ndarray, tails: np.ndarray, margins: pa.Table) -> Spans:
+    """The spans of these runs of chunks, grown on both sides as far as they agree with the ``margins``."""
+    block, content = chunks.block, chunks.block.data.tobytes()
+    rows = np.zeros(len(chunks.first), np.int64)
+    rows[chunks.codes_of(margins)] = np.arange(len(margins))
+    before, after = margins["before"].to_pylist(), margins["after"].to_pylist()
+    starts, ends, documents = chunks.starts[heads], chunks.ends[tails], chunks.documents[heads]
+    lows, highs = block.offsets[documents], block.offsets[documents + 1]
+    for run, (start, end, head, tail) in enumerate(zip(starts, ends, chunks.codes[heads], chunks.codes[tails])):
+        left, right = before[rows[head]], after[rows[tail]]
+        lows[run] = start - _agreement(content[max(lows[run], start - len(left) - 1) : start + 1][::-1], left[::-1])
+        highs[run] = end + _agreement(content[end - 1 : min(highs[run], end + len(right) + 1)], right)
+    return np.minimum(block.between_characters(lows, 1), starts), np.maximum(block.between_characters(highs, -1), ends)
+
+
+def _agreement(own: bytes, margin: bytes) -> int:
+    """How far a text agrees with ``margin``, both read away from a run. ``own`` starts with the run's outer byte."""
+    n = min(len(own) - 1, len(margin))
+    n -= ((int.from_bytes(own[1 : n + 1]) ^ int.from_bytes(margin[:n])).bit_length() + 7) // 8
+    ends_in_word = own[n + 1 : n + 2].strip()
+    words = ends_in_word and _TO_LAST_SPACE.match(own, 0, n + 1)
+    return words.end() - 1 if words else n

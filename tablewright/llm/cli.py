@@ -62,7 +62,7 @@ def dedup_substrings(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     return remove_repeated_substrings(documents, min_bytes)
 
 
-def dedup_chunks(documents: DataFrame, min_run_bytes: int = 100) -> DataFrame:
+def dedup_chunks(documents: DataFrame, min_run_bytes: int = 50) -> DataFrame:
     """The documents without the runs of chunks that an earlier one has too."""
     return remove_repeated_chunks(documents, min_run_bytes)
 

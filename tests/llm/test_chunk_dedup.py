@@ -1,9 +1,11 @@
 """Content-defined chunks and their removal, against a byte-by-byte version."""
 
-from itertools import pairwise
+from bisect import bisect_left, bisect_right
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_digest
 
 from tablewright.llm.chunk_dedup import GEAR, Chunking, remove_repeated_chunks
 from tablewright.llm.queries import texts_without_repeated_chunks
@@ -20,20 +22,55 @@ def chunks_of(text, rule=Chunking()):
         if place >= 15 and rolling < 2 ** (16 - rule.mask_bits):
             cuts += [place + 1] * (place - last_mark >= rule.min_bytes)
             last_mark = place
-    edges = {len(text)}
-    for start, end in pairwise([*cuts, len(text)]):
-        for cut in range(start, end, rule.max_bytes):
-            edges.add(next(place for place in range(cut, cut + 4) if place == len(text) or text[place] >> 6 != 2))
-    return [text[start:end] for start, end in pairwise(sorted(edges))]
+
+    def whole(cut):
+        return next(place for place in range(cut, cut + 4) if place == len(text) or text[place] >> 6 != 2)
+
+    cuts.append(len(text))
+    edges = {whole(cut) for start, end in pairwise(cuts) for cut in range(start, end, rule.max_bytes)}
+    return list(pairwise(sorted({*edges, len(text)}))), list(map(whole, cuts))
+
+
+def grown(text, outer, step, margin):
+    """The outermost byte of a run after it has followed ``margin`` from its byte ``outer``."""
+    places = [outer]
+    for byte in margin[::step]:
+        if not 0 <= places[-1] + step < len(text) or text[places[-1] + step] != byte:
+            break
+        places.append(places[-1] + step)
+    beyond = places[-1] + step
+    if 0 <= beyond < len(text) and not text[beyond : beyond + 1].isspace():
+        places = [place for place in places if text[place : place + 1].isspace()] or places
+    return next(place for place in reversed(places) if (text + b" ")[place + (step > 0)] >> 6 != 2)
 
 
 def by_brute_force(documents):
-    chunked, holder = [(doc_id, text, chunks_of((text or "").encode())) for doc_id, text in documents], {}
-    for doc_id, _, chunks in chunked:
-        holder.update({chunk: doc_id for chunk in chunks if chunk not in holder or comes_before(doc_id, holder[chunk])})
-    for doc_id, text, chunks in chunked:
-        seen = [comes_before(holder[chunk], doc_id) for chunk in chunks for _ in chunk]
-        spans, kept = [(start, end) for start, end in maximal_runs(seen) if end - start >= 100], b"".join(chunks)
+    def order(document):
+        doc_id, text = document
+        return doc_id is None, doc_id or 0, int.from_bytes(xxh3_64_digest((text or "").encode()), signed=True)
+
+    holder, before, after = {}, {}, {}
+    for doc_id, text in sorted(documents, key=order):
+        data = (text or "").encode()
+        chunks, cuts = chunks_of(data)
+        for start, end in chunks:
+            low, high = cuts[max(bisect_left(cuts, start) - 1, 0)], cuts[min(bisect_right(cuts, end), len(cuts) - 1)]
+            holder.setdefault(data[start:end], doc_id)
+            before.setdefault(data[start:end], data[max(low - 50, 0) : start])
+            after.setdefault(data[start:end], data[end : high + 50])
+    for doc_id, text in documents:
+        kept = (text or "").encode()
+        seen, gone = np.zeros((2, len(kept)), bool)
+        for owner, run in groupby(chunks_of(kept)[0], lambda chunk: holder[kept[slice(*chunk)]]):
+            if comes_before(owner, doc_id):
+                run = list(run)
+                start = grown(kept, run[0][0], -1, before[kept[slice(*run[0])]])
+                end = grown(kept, run[-1][1] - 1, 1, after[kept[slice(*run[-1])]]) + 1
+                seen[start:end] = True
+                gone[start:end] |= end - start >= 50
+        for start, end in maximal_runs(seen):
+            gone[start:end] |= end - start >= min(100, len(kept))
+        spans = maximal_runs(gone)
         for start, end in reversed(spans):
             kept = kept[:start] + kept[end:]
         yield doc_id, text and kept.decode(), spans
@@ -56,6 +93,35 @@ def test_shifted_passages_are_found_and_other_text_is_left_alone(spark):
     assert min(shares) > 0.3 and np.mean(shares) > 0.8
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 22, 1_000])
+def test_exact_copies_go_however_short(spark, block_bytes):
+    texts = ["x", "語", *(prose(f"short {n}", n) for n in range(1, 16))]
+    documents = corpus(spark, list(enumerate(texts * 2)))
+    kept = dict(remove_repeated_chunks(documents, spans_column=None, block_bytes=block_bytes).collect())
+    assert kept == dict(enumerate(texts + [""] * len(texts)))
+
+
+@pytest.mark.parametrize(("n_words", "share"), [(51, 1), (30, 0.98), (20, 0.9)])
+def test_thousands_of_shifted_passages_go_to_their_ends(spark, n_words, share):
+    # Some of the shorter passages hold no whole chunk.
+    def own(n):
+        return [prose(f"before {n}", 1 + n % 23), prose(f"after {n}", 1 + n % 7)]
+
+    documents = [(n, f" {prose(f'shared {n % 3000}', n_words)} ".join(own(n))) for n in range(6000)]
+    kept = dict(remove_repeated_chunks(corpus(spark, documents), spans_column=None, block_bytes=500_000).collect())
+    assert all(kept[n] == text for n, text in documents[:3000])
+    lost = [len(text) - len(kept[n]) >= len(prose(f"shared {n % 3000}", n_words)) for n, text in documents[3000:]]
+    assert np.mean(lost) >= share
+
+
+def test_a_passage_is_measured_with_its_ends(spark):
+    passage = prose("passage", 60)
+    documents = corpus(spark, [(1, f"{prose(1, 9)}! {passage} !{prose(2, 9)}"), (2, f"one two? {passage} ?three")])
+    for extra, spans in (2, 1), (3, 0):
+        result = remove_repeated_chunks(documents, len(passage.encode()) + extra).where("doc_id = 2").first()
+        assert (len(result.removed), result.text == "one two??three") == (spans, bool(spans))
+
+
 def test_other_columns_are_kept_and_no_documents_give_no_rows(spark):
     schema, rows = "digest int, doc_id bigint, owner string, text string, block int", [(1, 2, "o", "short", None)]
     assert_same_rows(remove_repeated_chunks(corpus(spark, rows, schema), spans_column=None).collect(), rows)
