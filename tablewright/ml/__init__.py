@@ -1 +1,8 @@
 """Training, tuning, saving, applying and explaining Spark ML models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The functions that tasks run travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,12 +4,16 @@ A model's location holds one numbered folder per save, and the newest finished o
 dies halfway therefore leaves the earlier model in force, and a job that starts meanwhile never loads half of one.
 """
 
+import json
+import time
+import uuid
 from fnmatch import filter as matching
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.ml import Model, PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.sources.folders import copy, entries, is_complete, mark_complete, require_only
+from tablewright.sources.tables import local_table
 from tablewright.workspace import scratch_path
 
 _DIGITS = 6
@@ -50,3 +54,33 @@ def publish_model(spark: SparkSession, model: PipelineModel, location: str) -> N
     copy(spark, f"{draft}/stages", f"{location}/stages")
     (new,), earlier = (matching(entries(spark, f"{folder}/metadata"), "part-*") for folder in (draft, location))
     copy(spark, f"{draft}/metadata/{new}", f"{location}/metadata/{earlier[0] if earlier else new}")
+
+
+def assemble_stage(
+    spark: SparkSession, kind: type[Model], params: dict[str, object], tables: dict[str, DataFrame], **facts: object
+) -> Model:
+    """One of Spark's own models, made of the ``tables`` that its saved form has.
+
+    Spark builds a model from given parts only when it loads one, so they are written to the shared folder.
+    """
+    location = scratch_path(spark, "stage")
+    description = stage_description(spark, kind, params, **facts)
+    local_table(spark, [(description,)], "value string").coalesce(1).write.text(f"{location}/metadata")
+    for name, table in tables.items():
+        table.write.parquet(f"{location}/{name}")
+    return kind.load(location)
+
+
+def stage_description(spark: SparkSession, kind: type[Model], params: dict[str, object], **facts: object) -> str:
+    """The JSON with which Spark describes a saved model of this kind."""
+    return json.dumps(
+        {
+            "class": f"{kind.__module__.replace('pyspark', 'org.apache.spark')}.{kind.__name__}",
+            "timestamp": round(time.time() * 1000),
+            "sparkVersion": spark.version,
+            "uid": f"{kind.__name__}_{uuid.uuid4().hex[-12:]}",
+            "paramMap": params,
+            "defaultParamMap": {},
+            **facts,
+        }
+    )

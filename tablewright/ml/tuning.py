@@ -3,13 +3,14 @@
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import batched, product
 from statistics import fmean
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.ml.boosting import boost_together, error_curves, is_numeric
 from tablewright.ml.examples import WEIGHT
 from tablewright.ml.learners import Boosting, Featurizer, Tree, fit_boosted_regressor, fit_probability_tree
 from tablewright.ml.scoring import rmse_by_tree_count, with_probability
@@ -105,14 +106,27 @@ def boosting_fold_errors(
     """The held-out root mean squared error of each setting in each fold.
 
     A boosted model's first k trees are the model that k trees would give. Settings that differ only in
-    their number of trees therefore share one fit per fold.
+    their number of trees therefore share one fit per fold. Over numeric features, a fold's fits also share their
+    passes over the rows.
     """
     most_trees = max(setting.n_trees for setting in grid)
     longest = {setting: replace(setting, n_trees=most_trees) for setting in grid}
 
-    def held_out_curve(trees: Boosting, training: DataFrame, held_out: DataFrame) -> list[float | None]:
-        return rmse_by_tree_count(held_out, fit_boosted_regressor(training, featurizer, label, trees))
-
-    slowest_first = sorted(dict.fromkeys(longest.values()), key=lambda trees: -trees.max_depth)
-    curves = cross_validate(examples, slowest_first, held_out_curve, n_folds, fits_at_once)
+    by_bins: dict[tuple[int, int], list[Boosting]] = {}
+    for trees in sorted(dict.fromkeys(longest.values()), key=lambda trees: -trees.max_depth):
+        by_bins.setdefault((trees.max_bins, trees.seed), []).append(trees)
+    n_together = fits_at_once if is_numeric(featurizer) else 1
+    groups = [group for alike in by_bins.values() for group in batched(alike, n_together)]
+    at_once = min(fits_at_once // max(map(len, groups)), len(groups) * n_folds)
+
+    def held_out_curves(group: Sequence[Boosting], training: DataFrame, held_out: DataFrame) -> list[list]:
+        if not is_numeric(featurizer):
+            return [rmse_by_tree_count(held_out, fit_boosted_regressor(training, featurizer, label, *group))]
+        return error_curves(held_out, featurizer, label, boost_together(training, featurizer, label, group, at_once))
+
+    curves = {
+        trees: [fold and fold[place] for fold in folds]
+        for group, folds in cross_validate(examples, groups, held_out_curves, n_folds, at_once).items()
+        for place, trees in enumerate(group)
+    }
     return {setting: [curve and curve[setting.n_trees - 1] for curve in curves[longest[setting]]] for setting in grid}

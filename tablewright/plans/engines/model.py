@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import all_finite
+from tablewright.ml.boosting import fit_on_cells
 from tablewright.ml.examples import training_examples
 from tablewright.ml.explain import describe_trees, feature_weights, node_table, tree_nodes
 from tablewright.ml.features import FeatureEncoder, fit_formula
@@ -118,16 +119,16 @@ def run_tune_job(
     """Cross-validate the remaining-life model over a grid of settings, refit the best, save it and test it.
 
     The result has every setting's cross-validated error, and for the best one the saved model's test error.
-    Each of the ``fits_at_once`` caches its own copy of the examples.
+    Each of the ``fits_at_once`` caches its own predictions; a fold's fits share one copy of the examples.
     """
     # The test set is read first, so that a wrong location is noticed before the long search.
     test = _holdout(spark, test_log, labels)
     readings = training_readings(read_log(spark, train_log))
-    folded = training_examples(assign_folds(readings, n_folds), [*FEATURES, LABEL, "fold"], fits_at_once)
-    settings = grid.settings(LIFE_TREES)
-    fold_errors = boosting_fold_errors(folded, FeatureEncoder(FEATURES), LABEL, settings, n_folds, fits_at_once)
+    folded = training_examples(assign_folds(readings, n_folds), [*FEATURES, LABEL, "fold"], min(fits_at_once, n_folds))
+    settings, encoder = grid.settings(LIFE_TREES), FeatureEncoder(FEATURES)
+    fold_errors = boosting_fold_errors(folded, encoder, LABEL, settings, n_folds, fits_at_once)
     best, errors = lowest_mean(fold_errors), {trees: mean_score(folds) for trees, folds in fold_errors.items()}
-    save_model(spark, _fit(training_examples(readings, [*FEATURES, LABEL]), best), model)
+    save_model(spark, fit_on_cells(training_examples(readings, [*FEATURES, LABEL]), encoder, LABEL, best), model)
 
     test_rmse = _rmse(with_prediction(test.rows, load_model(spark, model)))
     rows = [

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -24,6 +25,18 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def count_jobs(spark, action):
+    """How many Spark jobs ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def run_sql(sql, folder):
     """The rows of a DuckDB statement over the Parquet tables in ``folder``."""
     with duckdb.connect() as connection:
