@@ -1,25 +1,29 @@
 """Binary logistic regression with one weight for every value of every feature, however many or rare they are.
 
-A row is a sparse vector with a one for each of its values, so the work per row does not grow with the weights.
-The model is made of Spark's own stages and scores without a shuffle, streams too.
+A training row is a short code for each of its values, so the work per row does not grow with the weights, and rows
+are never shuffled. The model is made of Spark's own stages and scores without a shuffle, streams too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import quoted
-from tablewright.ml.examples import WEIGHT, training_examples
-from tablewright.ml.logistic import MAX_ITERATIONS
+from tablewright.ml.blocks import KEPT, as_blocks, in_tables
+from tablewright.ml.indicators import minimise_log_loss
+from tablewright.ml.store import assemble_stage
 from tablewright.operators.roc import is_labelled
 from tablewright.sources.tables import local_table
 
-_LONGEST_VECTOR = 2**31 - 1
-
 
 def fit_wide_model(rows: DataFrame, features: Sequence[str], label: str, penalty: float) -> PipelineModel:
     """Minimise the summed log loss of the rows labelled 0 or 1, plus ``penalty`` times half the squared weights.
@@ -32,20 +36,15 @@ def fit_wide_model(rows: DataFrame, features: Sequence[str], label: str, penalty
     sizes = rows.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first()
     if not all(sizes):
         return PipelineModel([SQLTransformer(statement="SELECT *, double(NULL) AS prediction FROM __THIS__")])
-    terms = ", ".join(f"concat_ws('=', '{name}', string({quoted(name)}))" for name in features)
-    stages = [
-        SQLTransformer(statement=f"SELECT *, array({terms}) AS terms FROM __THIS__"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_LONGEST_VECTOR),
-        LogisticRegression(
-            family="binomial",
-            labelCol=label,
-            weightCol=WEIGHT,
-            regParam=penalty / sum(sizes),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(training_examples(rows.where(is_labelled(label)), [*features, label]))
+    labelled = rows.where(is_labelled(label))
+    texts = [f"make_valid_utf8(string({quoted(name)})) AS x{i}" for i, name in enumerate(features)]
+    values = _distinct_values(labelled.selectExpr(*texts))
+    blocks = as_blocks(labelled.selectExpr(*texts, f"{quoted(label)} = 1 AS label"), partial(_coded, values))
+    try:
+        weights = minimise_log_loss(blocks.persist(KEPT), [*map(len, values)], sizes, penalty)
+    finally:
+        blocks.unpersist()
+    return _as_model(rows.sparkSession, features, label, values, weights)
 
 
 def value_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -58,3 +57,51 @@ def value_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
             name, has_value, value = term.partition("=")
             rows.append((name, value if has_value else None, weight))
     return local_table(spark, rows, "column_name string, value string, weight double")
+
+
+def _distinct_values(texts: DataFrame) -> list[pa.Array]:
+    """The values of each column, null included, sorted."""
+    n_columns = len(texts.columns)
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[int, list[pa.Array]] = {}
+        for table in in_tables(batches):
+            for place, own in enumerate(table.columns):
+                seen[place] = [pa.chunked_array(seen.get(place, []) + own.chunks).unique()]
+        for place, (own,) in seen.items():
+            yield pa.record_batch({"place": np.full(len(own), place, np.int32), "value": own})
+
+    found = texts.mapInArrow(of_task, "place int, value string").distinct().toArrow().sort_by("value")
+    return [found["value"].filter(pc.equal(found["place"], place)).combine_chunks() for place in range(n_columns)]
+
+
+def _coded(values: Sequence[pa.Array], table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    codes = [pc.index_in(own, known).to_numpy() for own, known in zip(table.columns, values)]
+    return np.array(codes, np.min_scalar_type(max(map(len, values)))), table["label"].to_numpy()
+
+
+def _as_model(
+    spark: SparkSession, features: Sequence[str], label: str, values: Sequence[pa.Array], weights: np.ndarray
+) -> PipelineModel:
+    terms = ", ".join(f"concat_ws('=', '{name}', string({quoted(name)}))" for name in features)
+    known = [
+        name if value is None else f"{name}={value}" for name, own in zip(features, values) for value in own.to_pylist()
+    ]
+    vocabulary = local_table(spark, [(known,)], "vocabulary array<string>")
+    regression = Row(
+        numClasses=2,
+        numFeatures=len(known),
+        interceptVector=DenseVector(weights[-1:]),
+        coefficientMatrix=DenseMatrix(1, len(known), weights[:-1], isTransposed=True),
+        isMultinomial=False,
+    )
+    counts = {name: F.col(name).cast("int") for name in ("numClasses", "numFeatures")}
+    coefficients = spark.createDataFrame([regression]).withColumns(counts).coalesce(1)
+    columns = {"inputCol": "terms", "outputCol": "features"}
+    return PipelineModel(
+        [
+            SQLTransformer(statement=f"SELECT *, array({terms}) AS terms FROM __THIS__"),
+            assemble_stage(spark, CountVectorizerModel, columns, {"data": vocabulary}),
+            assemble_stage(spark, LogisticRegressionModel, {"labelCol": label}, {"data": coefficients}),
+        ]
+    )
