@@ -1,9 +1,9 @@
 """What a fitted tree model relies on and how it decides. These tables are as large as the model, not the data."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tablewright.ml.features import FeatureEncoder
@@ -46,22 +46,29 @@ def feature_weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def tree_nodes(spark: SparkSession, model: PipelineModel) -> list[Node]:
-    """Every node of a regression tree or of boosted trees, each parent before its children.
+    """Every node of a regression tree or of boosted trees, each parent before its children."""
+    encoder, trees = model.stages
+    saved = enumerate(_saved_trees(spark, trees), start=1)
+    return [node for tree_no, (weight, rows) in saved for node in _walk(rows, tree_no, weight, encoder)]
 
-    Spark offers the nodes as a table only in a saved model, so the trees are saved to the shared folder.
+
+def scores_by_depth(spark: SparkSession, model: PipelineModel, depths: Sequence[int]) -> DataFrame:
+    """The ``score`` that the rows of each ``leaf`` of a regression tree would get if it ended at ``max_depth``.
+
+    Leaves are numbered from the left, as in the tree's own leaf column.
     """
-    encoder, trees = model.stages
-    location = scratch_path(spark, "trees")
-    trees.save(location)
-    saved = spark.read.parquet(f"{location}/data")
-    is_ensemble = "treeID" in saved.columns
-    saved = saved.select("treeID", "nodeData.*") if is_ensemble else saved.selectExpr("0 AS treeID", "*")
-    weights = trees.treeWeights if is_ensemble else [1.0]
+    ((_, rows),) = _saved_trees(spark, model.stages[1])
 
-    by_tree: list[dict[int, Row]] = [{} for _ in weights]
-    for row in saved.collect():
-        by_tree[row.treeID][row.id] = row
-    return [node for i, rows in enumerate(by_tree) for node in _walk(rows, i + 1, weights[i], encoder)]
+    def paths(row: Row, above: list[float]) -> Iterator[list[float]]:
+        if row.leftChild < 0:
+            yield [*above, row.prediction]
+        else:
+            for child in (row.leftChild, row.rightChild):
+                yield from paths(rows[child], [*above, row.prediction])
+
+    leaves = enumerate(paths(rows[0], []))
+    scores = [(leaf, depth, path[: depth + 1][-1]) for leaf, path in leaves for depth in depths]
+    return local_table(spark, scores, "leaf int, max_depth int, score double")
 
 
 def node_table(spark: SparkSession, nodes: Iterable[Node]) -> DataFrame:
@@ -84,6 +91,24 @@ def describe_trees(nodes: Iterable[Node]) -> str:
     return "\n".join(lines)
 
 
+def _saved_trees(spark: SparkSession, trees: Model) -> list[tuple[float, dict[int, Row]]]:
+    """The weight of each tree, and its nodes by id.
+
+    Spark offers the nodes as a table only in a saved model, so the trees are saved to the shared folder.
+    """
+    location = scratch_path(spark, "trees")
+    trees.save(location)
+    saved = spark.read.parquet(f"{location}/data")
+    is_ensemble = "treeID" in saved.columns
+    saved = saved.select("treeID", "nodeData.*") if is_ensemble else saved.selectExpr("0 AS treeID", "*")
+    weights = trees.treeWeights if is_ensemble else [1.0]
+
+    by_tree: list[dict[int, Row]] = [{} for _ in weights]
+    for row in saved.collect():
+        by_tree[row.treeID][row.id] = row
+    return list(zip(weights, by_tree))
+
+
 def _walk(rows: dict[int, Row], tree_no: int, weight: float, encoder: FeatureEncoder) -> Iterator[Node]:
     features, categories = encoder.features(), encoder.category_lists()
     pending = [(1, rows[0])]

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.boosting import boost_together, error_curves, is_numeric
 from tablewright.ml.examples import WEIGHT
+from tablewright.ml.explain import scores_by_depth
 from tablewright.ml.learners import Boosting, Featurizer, Tree, fit_boosted_regressor, fit_probability_tree
-from tablewright.ml.scoring import rmse_by_tree_count, with_probability
-from tablewright.operators.roc import area_under_roc
+from tablewright.ml.scoring import rmse_by_tree_count
+from tablewright.operators.roc import area_from_tallies, class_counts
 from tablewright.session import concurrently
 
 N_FOLDS = 3
@@ -75,13 +76,25 @@ def mean_score(scores: Iterable[float | None]) -> float | None:
 def tree_fold_areas(
     examples: DataFrame, featurizer: Featurizer, label: str, trees: Sequence[Tree], n_folds: int = N_FOLDS
 ) -> dict[Tree, list[float | None]]:
-    """The held-out area under ROC of each probability tree in each fold; features are learned anew per fold."""
+    """The held-out area under ROC of each probability tree in each fold; features are learned anew per fold.
 
-    def held_out_area(tree: Tree, training: DataFrame, held_out: DataFrame) -> float | None:
-        scored = with_probability(held_out, fit_probability_tree(training, featurizer, label, tree), "_score")
-        return area_under_roc(scored, "_score", label, weight=WEIGHT).first().auc
-
-    return cross_validate(examples, trees, held_out_area, n_folds)
+    A tree's first k levels are the tree that depth k would give. Settings that differ only in their depth
+    therefore share one fit per fold, and one pass over its held-out rows.
+    """
+    depths = sorted({tree.max_depth for tree in trees})
+    deepest = {tree: replace(tree, max_depth=depths[-1]) for tree in trees}
+
+    def held_out_areas(tree: Tree, training: DataFrame, held_out: DataFrame) -> dict[int, float | None]:
+        model = fit_probability_tree(training, featurizer, label, tree)
+        encoder, fitted = model.stages
+        placed = fitted.transform(encoder.transform(held_out), {fitted.leafCol: "_leaf"})
+        tallies = placed.groupBy(F.col("_leaf").cast("int").alias("leaf")).agg(*class_counts(label, WEIGHT))
+        # An inner join would push a test for null down, and run the model a second time.
+        scored = tallies.join(F.broadcast(scores_by_depth(examples.sparkSession, model, depths)), "leaf", "left")
+        return dict(area_from_tallies(scored.drop("leaf"), ["max_depth"]).select("max_depth", "auc").collect())
+
+    areas = cross_validate(examples, list(dict.fromkeys(deepest.values())), held_out_areas, n_folds)
+    return {tree: [(fold or {}).get(tree.max_depth) for fold in areas[deepest[tree]]] for tree in trees}
 
 
 def highest_mean(scores: dict[Setting, list[float | None]]) -> Setting:

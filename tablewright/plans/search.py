@@ -10,13 +10,13 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.ml.boosting import fit_on_cells
 from tablewright.ml.examples import WEIGHT, NothingToLearn, training_examples
 from tablewright.ml.explain import feature_weights
 from tablewright.ml.features import FeatureEncoder
-from tablewright.ml.learners import Featurizer, Tree, fit_boosted_regressor, fit_probability_tree
+from tablewright.ml.learners import Featurizer, Tree, fit_probability_tree
 from tablewright.ml.store import save_model
 from tablewright.ml.tuning import (
-    FITS_AT_ONCE,
     BoostingGrid,
     boosting_fold_errors,
     highest_mean,
@@ -75,7 +75,7 @@ def search_settings(
     search = searches[kind](spark, source, grid)
     folded = assign_group_folds(search.rows, search.entity, n_folds).drop(search.entity)
     try:
-        examples = training_examples(folded, folded.columns, min(len(search.settings) * n_folds, FITS_AT_ONCE))
+        examples = training_examples(folded, folded.columns, n_folds)
     except NothingToLearn:
         unscored = dict.fromkeys(search.settings, [None] * n_folds)
         return JobResult(_score_table(spark, kind, unscored, {}, search.choose(unscored)))
@@ -116,7 +116,7 @@ def _life_search(spark: SparkSession, source: str, grid: BoostingGrid) -> _Searc
         settings=grid.settings(LIFE_TREES),
         fold_scores=boosting_fold_errors,
         choose=lowest_mean,
-        fit=fit_boosted_regressor,
+        fit=fit_on_cells,
     )
 
 
