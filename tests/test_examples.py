@@ -22,7 +22,7 @@ def test_wide_examples_are_spread_however_few_cores_a_fit_has(spark):
     assert max(sizes) * len(rows.columns) <= 4_000_000
 
 
-@pytest.mark.parametrize("query", [model.click_feature_weights])
+@pytest.mark.parametrize("query", [model.click_feature_weights, model.delivery_scores])
 def test_click_models_train_on_bounded_tasks(spark, small_tables, monkeypatch, query):
     n_values = []
 
