@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.examples import training_examples
 from tablewright.ml.learners import fit_boosted_classifier
-from tablewright.plans.ads import model
+from tablewright.plans.ads import model, streams
 
 
 def task_sizes(examples):
@@ -22,7 +22,7 @@ def test_wide_examples_are_spread_however_few_cores_a_fit_has(spark):
     assert max(sizes) * len(rows.columns) <= 4_000_000
 
 
-@pytest.mark.parametrize("query", [model.click_feature_weights, model.delivery_scores])
+@pytest.mark.parametrize("query", [model.click_feature_weights, model.delivery_scores, streams.streamed_scores])
 def test_click_models_train_on_bounded_tasks(spark, small_tables, monkeypatch, query):
     n_values = []
 
