@@ -23,7 +23,8 @@ from tablewright.llm.arrays import MIXERS, offsets_of, runs, unroll
 from tablewright.llm.difference_cover import first_occurrences
 from tablewright.llm.markup import FURNITURE, TextBlock
 from tablewright.llm.shared_slots import SLOT_BITS, SLOTS, filled_slots, read_slots, shared_slots, slots_of
-from tablewright.llm.varints import read_numbers, read_sorted, write_numbers, write_sorted
+from tablewright.llm.sorted_lists import read_sorted, write_sorted
+from tablewright.llm.varints import read_numbers, write_numbers
 
 # A host of one shard need not state its number of pages.
 HOST = "struct<name: string, n_pages: bigint, n_shards: bigint>"
@@ -59,10 +60,10 @@ class HostShard:
     """The token streams of some pages of one host, end to end. A *window* is ``min_tokens`` tokens of one page."""
 
     def __init__(self, rows: pa.Table, repeats: Repeats):
-        pages = [list(zip(*pickle.loads(zlib.decompress(page)))) for page in rows["blocks"].to_pylist()]
+        pages = [decompressed(page) for page in rows["blocks"].to_pylist()]
         self.host, self.number, self.repeats = rows["host"][0], rows["shard"][0].as_py(), repeats
         self.n_host_pages, self.n_shards = self.host["n_pages"].as_py() or len(pages), self.host["n_shards"].as_py()
-        self.blocks = [TextBlock._make(block) for page in pages for block in page]
+        self.blocks = [block for page in pages for block in page]
         self.first_blocks = offsets_of([len(page) for page in pages])
         words = pc.split_pattern(pa.array([block.text for block in self.blocks], pa.string()), " ")
         coded, self.n_words = words.flatten().dictionary_encode(), words.value_lengths().to_numpy()
@@ -127,7 +128,15 @@ class HostShard:
 
 def compressed(blocks: Sequence[TextBlock]) -> bytes:
     """The blocks of a page as they travel to its shard, in less room than a shuffle's own compression leaves."""
-    return zlib.compress(pickle.dumps(list(zip(*blocks))))
+    # No block holds a line break, and texts compress better without their lengths between them.
+    lines, traits = "\n".join(block.text for block in blocks), list(zip(*blocks))[1:]
+    return zlib.compress(pickle.dumps((lines, *traits)), wbits=-zlib.MAX_WBITS)
+
+
+def decompressed(page: bytes) -> list[TextBlock]:
+    """The blocks that :func:`compressed` was given."""
+    lines, *traits = pickle.loads(zlib.decompress(page, wbits=-zlib.MAX_WBITS))
+    return list(map(TextBlock, lines.split("\n"), *traits)) if traits else []
 
 
 def frequent_substrings(pages: DataFrame, repeats: Repeats) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from tablewright.llm.arrays import mix, runs
-from tablewright.llm.varints import read_sorted, write_sorted
+from tablewright.llm.sorted_lists import read_sorted, write_sorted
 
 SLOTS = "shard bigint, bucket bigint, slots binary"
 

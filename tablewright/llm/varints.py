@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from tablewright.llm.arrays import binary_array, byte_view, offsets_of, unroll
+from tablewright.llm.arrays import binary_array, byte_view, unroll
 
 
 def write_numbers(numbers: np.ndarray, heads: np.ndarray) -> pa.Array:
@@ -21,17 +21,3 @@ def read_numbers(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     _, place = unroll(np.diff(firsts, append=len(data)))
     numbers = np.add.reduceat((data & 127).astype(np.int64) << 7 * place, firsts)
     return numbers, np.diff(np.searchsorted(firsts, offsets))
-
-
-def write_sorted(numbers: np.ndarray, heads: np.ndarray) -> pa.Array:
-    """Like :func:`write_numbers` for sorted lists, whose gaps take less room."""
-    gaps = np.diff(numbers, prepend=0)
-    gaps[heads] = numbers[heads]
-    return write_numbers(gaps, heads)
-
-
-def read_sorted(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`read_numbers` for what :func:`write_sorted` wrote."""
-    gaps, lengths = read_numbers(values)
-    sums = offsets_of(gaps)
-    return sums[1:] - np.repeat(sums[offsets_of(lengths)[:-1]], lengths), lengths
