@@ -90,7 +90,7 @@ def _steering(blocks: RDD, starts: np.ndarray, n_rows: int, prior: float) -> Ste
 
 
 def _best_link(probe: np.ndarray, sizes: np.ndarray, column: int, sources: np.ndarray, prior: float) -> tuple:
-    """The source that leaves least of ``column`` unexplained, that column, and the code that each of its own implies."""
+    """The source that leaves least of ``column`` unexplained, that column, and what each source code implies."""
     counts, candidates = np.bincount(probe[column], minlength=sizes[column]), []
     for source in sources:
         pairs, n_both = np.unique(probe[source] * sizes[column] + probe[column], return_counts=True)
