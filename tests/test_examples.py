@@ -1,5 +1,6 @@
 """Examples are dealt to tasks of a bounded size."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -8,12 +9,33 @@ from pyspark.sql import functions as F
 from tablewright.ml.examples import training_examples
 from tablewright.ml.learners import fit_boosted_classifier
 from tablewright.plans.ads import model, streams
+from tablewright.session import SHUFFLE_SETTING, private_session
+from tablewright.workspace import SHARED_FOLDER_SETTING, cut_lineage
+from tests.support import assert_same_rows, plan_of, settings
 
 
 def task_sizes(examples):
     return [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@pytest.fixture
+def merge_plans(monkeypatch):
+    """The plan of every merge of rows into examples."""
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return cut_lineage(rows)
+
+    monkeypatch.setattr("tablewright.ml.examples.cut_lineage", record)
+    return plans
+
+
+def shuffle_widths(plan):
+    """The partitions of each shuffle, last shuffle first."""
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)]
+
+
 def test_wide_examples_are_spread_however_few_cores_a_fit_has(spark):
     rows = spark.range(450_000).selectExpr("id", *(f"id % {n} AS c{n}" for n in range(2, 13)))
     examples = training_examples(rows, rows.columns, fits_at_once=spark.sparkContext.defaultParallelism)
@@ -35,3 +57,46 @@ def test_click_models_train_on_bounded_tasks(spark, small_tables, monkeypatch, q
     assert not query(spark, small_tables).isEmpty()
     # Examples are dealt by hash, so a task's share is only near the mean.
     assert max(n_values) < 7000 < sum(n_values)
+
+
+def test_few_shuffle_partitions_neither_narrow_the_merge_nor_change_the_examples(spark, merge_plans):
+    rows = spark.range(60_000).selectExpr("nullif(id % 40000, 0) AS a", "string(nullif(id % 4, 0)) AS `b.c`")
+    expected = training_examples(rows, rows.columns)
+    with settings(spark, {SHUFFLE_SETTING: "1"}):
+        examples = training_examples(rows, rows.columns)
+        assert spark.conf.get(SHUFFLE_SETTING) == "1"
+    assert shuffle_widths(merge_plans[-1]) == [expected.rdd.getNumPartitions()]
+    assert examples.sparkSession is spark
+    assert examples.dtypes == expected.dtypes
+    assert examples.rdd.glom().collect() == expected.rdd.glom().collect()
+
+
+def test_many_copies_of_few_examples_are_merged_by_many_tasks(spark, merge_plans, monkeypatch):
+    monkeypatch.setattr("tablewright.ml.examples._MAX_VALUES_PER_MERGE", 1000, raising=False)
+    rows = spark.range(20_000).selectExpr("array(0D, -0D, double('NaN'), NULL)[int(id % 4)] AS a")
+    examples = training_examples(rows, ["a"])
+    assert shuffle_widths(merge_plans[0]) == [20]
+    assert "partial_count" in merge_plans[0].rpartition("Exchange")[2]
+    assert_same_rows(examples.collect(), [(0.0, 10_000), (float("nan"), 5000), (None, 5000)])
+
+
+def test_a_private_session_keeps_the_application_settings_of_a_joined_one(spark, tmp_path):
+    joined = spark.newSession()
+    with settings(joined, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        joined.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    assert private_session(joined).conf.get(SHARED_FOLDER_SETTING) == str(tmp_path)
+
+
+@pytest.mark.parametrize("query", [model.delivery_scores])
+def test_click_models_merge_the_log_in_as_many_tasks_as_train(spark, small_tables, merge_plans, monkeypatch, query):
+    n_tasks = []
+
+    def fit(examples, encoder, label, trees):
+        n_tasks.append(len(task_sizes(examples)))
+        return fit_boosted_classifier(examples, encoder, label, replace(trees, n_trees=1, max_depth=1))
+
+    monkeypatch.setattr("tablewright.ml.examples._MAX_VALUES_PER_TASK", 1000)
+    monkeypatch.setattr(model, "fit_boosted_classifier", fit)
+    assert not query(spark, small_tables).isEmpty()
+    assert shuffle_widths(merge_plans[0]) == n_tasks
+    assert n_tasks[0] > int(spark.conf.get(SHUFFLE_SETTING))
