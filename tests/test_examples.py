@@ -87,7 +87,7 @@ def test_a_private_session_keeps_the_application_settings_of_a_joined_one(spark,
     assert private_session(joined).conf.get(SHARED_FOLDER_SETTING) == str(tmp_path)
 
 
-@pytest.mark.parametrize("query", [model.delivery_scores])
+@pytest.mark.parametrize("query", [model.delivery_scores, streams.streamed_scores])
 def test_click_models_merge_the_log_in_as_many_tasks_as_train(spark, small_tables, merge_plans, monkeypatch, query):
     n_tasks = []
 
